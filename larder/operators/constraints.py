@@ -8,6 +8,7 @@ key with a null part is not checked.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -68,52 +69,50 @@ def non_negative(name: str, *columns: str) -> Check:
 
 def check(subjects: Subjects) -> DataFrame:
     """`rule, checked_cnt, violation_cnt` for every rule of every (rows, rules) pair."""
-    names: list[str] = []
+    rules = [rule for _, own_rules in subjects for rule in own_rules]
+    numbers = {rule: number for number, rule in enumerate(rules)}
     # Rules that look up the same columns of the same table share a key space, and one scan of it.
-    key_spaces: dict[tuple[DataFrame, tuple[str, ...]], int] = {}
+    looked_up = dict.fromkeys((rule.table, rule.columns) for rule in rules if not isinstance(rule, Check))
+    spaces = {target: space for space, target in enumerate(looked_up)}
 
     def evidence(rule: Rule) -> str:
-        names.append(rule.name)
         if isinstance(rule, Check):
-            key, space, broken = "CAST(array() AS array<string>)", -1, f"NOT ({rule.condition})"
+            stated = f"0L AS key_1, 0L AS key_2, true AS applies, NOT ({rule.condition}) AS broken"
         else:
-            space = -1 if rule.table is None else key_spaces.setdefault((rule.table, rule.columns), len(key_spaces))
-            key, broken = _key(rule.columns), "false"
-        return (
-            f"struct({len(names) - 1} AS rule_no, '{type(rule).__name__}' AS kind, "
-            f"{space} AS space, {key} AS key, {broken} AS broken)"
-        )
+            key = ", ".join(_fingerprint(spaces[rule.table, rule.columns], rule.columns))
+            stated = f"{key}, {not_null('', *rule.columns).condition} AS applies, false AS broken"
+        return f"struct({numbers[rule]} AS rule_no, {stated})"
+
+    def is_a(kind: type) -> str:
+        return f"rule_no IN (-1{''.join(f', {numbers[rule]}' for rule in rules if isinstance(rule, kind))})"
 
     groups = (
-        union_all(rows.selectExpr(f"inline(array({', '.join(map(evidence, rules))}))") for rows, rules in subjects)
-        .where("NOT exists(key, part -> part IS NULL)")
-        .groupBy("rule_no", "kind", "space", "key")
+        union_all(rows.selectExpr(f"inline(array({', '.join(map(evidence, own))}))") for rows, own in subjects)
+        .where("applies")
+        .groupBy("rule_no", "key_1", "key_2")
         .agg(F.expr("count(*) AS row_cnt"), F.expr("count_if(broken) AS broken_cnt"))
     )
-    if key_spaces:
-        known = union_all(
-            table.selectExpr(f"{space} AS space", f"{_key(columns)} AS key")
-            for (table, columns), space in key_spaces.items()
-        )
-        groups = groups.join(known.groupBy("space", "key").agg(F.expr("count(*) AS known_cnt")), ["space", "key"], "left")
+    known = [table.selectExpr(*_fingerprint(space, key)) for (table, key), space in spaces.items() if table is not None]
+    if known:
+        counts = union_all(known).groupBy("key_1", "key_2").agg(F.expr("count(*) AS known_cnt"))
+        groups = groups.join(counts, ["key_1", "key_2"], "left")
     else:
         groups = groups.selectExpr("*", "bigint(NULL) AS known_cnt")
 
     findings = groups.selectExpr(
         "rule_no",
-        "if(kind = 'Unique', 1, row_cnt) AS checked",
-        """CASE kind
-             WHEN 'Unique' THEN if(greatest(row_cnt, known_cnt) > 1, 1, 0)
-             WHEN 'ForeignKey' THEN if(known_cnt IS NULL, row_cnt, 0)
-             ELSE broken_cnt
-           END AS violations""",
+        f"if({is_a(Unique)}, 1, row_cnt) AS checked",
+        f"""CASE WHEN {is_a(Unique)} THEN if(greatest(row_cnt, known_cnt) > 1, 1, 0)
+                 WHEN {is_a(ForeignKey)} THEN if(known_cnt IS NULL, row_cnt, 0)
+                 ELSE broken_cnt END AS violations""",
     )
-    every_rule = findings.sparkSession.range(0, len(names), 1, 1).selectExpr("int(id)", "0L", "0L")
+    every_rule = findings.sparkSession.range(0, len(rules), 1, 1).selectExpr("int(id)", "0L", "0L")
+    names = F.from_json(F.lit(json.dumps([rule.name for rule in rules])), "array<string>")
     return (
         findings.union(every_rule)
         .groupBy("rule_no")
         .agg(F.expr("sum(checked) AS checked_cnt"), F.expr("sum(violations) AS violation_cnt"))
-        .select(F.get(F.lit(names), "rule_no").alias("rule"), "checked_cnt", "violation_cnt")
+        .select(F.get(names, "rule_no").alias("rule"), "checked_cnt", "violation_cnt")
     )
 
 
@@ -124,5 +123,7 @@ def enforce(subjects: Subjects) -> None:
         raise ConstraintViolation({row.rule: row.violation_cnt for row in broken})
 
 
-def _key(columns: Sequence[str]) -> str:
-    return f"array({', '.join(f'string({column})' for column in columns)})"
+def _fingerprint(space: int, columns: Sequence[str]) -> list[str]:
+    """A key as 128 bits, which gives the keys of all tables one narrow shape to be shuffled in."""
+    values = ", ".join(f"string({column})" for column in columns)
+    return [f"xxhash64({half}, {space}, {values}) AS key_{half}" for half in (1, 2)]

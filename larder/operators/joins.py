@@ -15,7 +15,12 @@ _ROW_OVERHEAD_BYTES = 48
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, with columns matched by name."""
-    return reduce(lambda left, right: left.unionByName(right), frames)
+    frames = list(frames)
+    if len(frames) <= 2:
+        return reduce(lambda left, right: left.unionByName(right), frames)
+    # Every union analyses all frames under it, so a balanced tree is much cheaper than a chain.
+    middle = len(frames) // 2
+    return union_all(frames[:middle]).unionByName(union_all(frames[middle:]))
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -36,12 +41,12 @@ class KeySet:
     """The values that one column takes in a batch, used to cut large tables down to that batch.
 
     The set is measured once, on first use. `rows` is read again for every table, so it should be
-    cached or stored.
+    a stored table.
     """
 
     def __init__(self, rows: DataFrame, column: str, max_broadcast_bytes: int = MAX_BROADCAST_BYTES):
         self.column = column
-        self._values = rows.select(column)
+        self._rows = rows
         self._max_broadcast_bytes = max_broadcast_bytes
         self._extent: Row | None = None
         self._measuring = Lock()
@@ -53,16 +58,17 @@ class KeySet:
         the table is not shuffled; a larger one is joined by shuffle.
         """
         extent = self._measure()
-        kind = self._values.schema[0].dataType
+        values = self._rows.select(self.column)
+        kind = values.schema[0].dataType
         in_range = table.where(F.col(self.column).between(F.lit(extent.low).cast(kind), F.lit(extent.high).cast(kind)))
         if (extent.size or 0) <= self._max_broadcast_bytes:
-            return in_range.join(F.broadcast(self._values), self.column, "left_semi")
-        return lookup(in_range, self._values.distinct(), [self.column], "left_semi")
+            return in_range.join(F.broadcast(values), self.column, "left_semi")
+        return lookup(in_range, values.distinct(), [self.column], "left_semi")
 
     def _measure(self) -> Row:
         with self._measuring:
             if self._extent is None:
-                self._extent = self._values.selectExpr(
+                self._extent = self._rows.selectExpr(
                     f"string(min(`{self.column}`)) AS low",
                     f"string(max(`{self.column}`)) AS high",
                     f"sum(octet_length(string(`{self.column}`)) + {_ROW_OVERHEAD_BYTES}) AS size",

@@ -8,7 +8,7 @@ All of them are idempotent, and none deletes a row. In comparisons null equals n
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -32,17 +32,18 @@ def latest(rows: DataFrame, key: Sequence[str], *order: str) -> DataFrame:
     This is an aggregate, so a hot key is reduced before the shuffle, and columns that nothing
     downstream uses are not even read.
     """
-    return _pick(rows, key, F.max_by, order)
+    return _pick(rows, key, "max_by", order)
 
 
 def earliest(rows: DataFrame, key: Sequence[str], *order: str) -> DataFrame:
     """One row per key: the one that is least in `order`."""
-    return _pick(rows, key, F.min_by, order)
+    return _pick(rows, key, "min_by", order)
 
 
-def _pick(rows: DataFrame, key: Sequence[str], choose: Callable, order: Sequence[str]) -> DataFrame:
-    rank = F.struct(*order) if len(order) > 1 else order[0]
-    return rows.groupBy(*key).agg(*(choose(name, rank).alias(name) for name in rows.columns if name not in key))
+def _pick(rows: DataFrame, key: Sequence[str], choose: str, order: Sequence[str]) -> DataFrame:
+    rank = ", ".join(f"`{name}`" for name in order)
+    picked = [F.expr(f"{choose}(`{name}`, ({rank})) AS `{name}`") for name in rows.columns if name not in key]
+    return rows.groupBy(*key).agg(*picked)
 
 
 def absent_rows(target: DataFrame, incoming: DataFrame, key: Sequence[str], first_by: str | None = None) -> DataFrame:

@@ -32,7 +32,7 @@ def merge_orders(load: Load, messages: DataFrame) -> None:
         load.append(table, incoming)
         return
 
-    load.cache(incoming)
+    incoming = load.keep(incoming)
     stored = load.before.read(table, KeySet(incoming, "object_id"))
     winners = incoming.join(
         stored.selectExpr("object_id", "arrival AS old_arrival", "order_day AS old_day"), "object_id", "left"

@@ -73,7 +73,8 @@ def look_up_orders(decoded: DataFrame, documents: Documents) -> DataFrame:
 def judge(decoded: DataFrame, documents: Documents) -> DataFrame:
     """Give every decoded message a `verdict`, and replace its payload by the enriched one.
 
-    `decoded` is read twice. Cache it to parse the bodies only once.
+    `decoded` is read twice: once for the ids to look up, and once for the whole messages, which are
+    thus shuffled at most once and on a key that has no skew.
     """
     verdict = (
         F.when(~F.col("is_object"), MALFORMED)

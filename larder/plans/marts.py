@@ -33,6 +33,7 @@ from larder.plans.model import (
     S_PRODUCT_NAMES,
     USER_CATEGORY_COUNTERS,
     USER_PRODUCT_COUNTERS,
+    VaultTable,
 )
 from larder.plans.vault import hub_key, with_hubs
 from larder.schemas import CLOSED, ORDER_TYPE
@@ -41,12 +42,6 @@ from larder.sources.layer import Load, Snapshot, Table
 
 TABLES = (*MARTS, COLUMN_STATISTICS)
 
-# The part of the vault that each mart is counted from.
-SOURCES = {
-    USER_PRODUCT_COUNTERS: with_hubs(L_ORDER_USER, L_ORDER_PRODUCT, S_PRODUCT_NAMES, S_ORDER_STATUS),
-    USER_CATEGORY_COUNTERS: with_hubs(L_ORDER_USER, L_ORDER_PRODUCT, L_PRODUCT_CATEGORY, S_ORDER_STATUS),
-}
-
 CLOSED_EVENT = """struct<
     object_id: bigint, object_type: string, sent_dttm: string,
     payload: struct<
@@ -54,6 +49,12 @@ CLOSED_EVENT = """struct<
         products: array<struct<product_id: string, category_name: string>>>>"""
 
 
+def counted_from(*marts: Table) -> list[VaultTable]:
+    """The part of the vault that the given marts need."""
+    labels = {USER_PRODUCT_COUNTERS: S_PRODUCT_NAMES, USER_CATEGORY_COUNTERS: L_PRODUCT_CATEGORY}
+    return with_hubs(L_ORDER_USER, L_ORDER_PRODUCT, *(labels[mart] for mart in marts), S_ORDER_STATUS)
+
+
 def decode_events(messages: DataFrame) -> DataFrame:
     """The closed-order events among topic messages, with their fields as columns."""
     events = with_object(messages, "body", CLOSED_EVENT, "_event").select(*messages.columns, "_event.*")
@@ -67,13 +68,13 @@ def recount(load: Load, vault: Snapshot, requests: DataFrame, marts: Sequence[Ta
     but each order is visited once. A counter that would fall to zero keeps its last value; only
     `rebuild` clears it. The vault may already have moved past the instants.
     """
-    requests = load.cache(requests.distinct().select(hub_key(H_USER).alias(H_USER.pk), "as_of"))
+    requests = load.keep(requests.distinct().select(hub_key(H_USER).alias(H_USER.pk), "as_of"))
     if requests.isEmpty():
         return
-    owners = load.cache(vault.read(L_ORDER_USER, KeySet(requests, H_USER.pk)).select(*L_ORDER_USER.key, "load_dt"))
+    owners = load.keep(KeySet(requests, H_USER.pk).restrict(vault.read(L_ORDER_USER)).select(*L_ORDER_USER.key, "load_dt"))
     orders = KeySet(owners, H_ORDER.pk)
     counted = _at_last_request(_closed_spans(vault, owners, orders), requests)
-    purchases = load.cache(_purchases(vault, counted, orders))
+    purchases = load.keep(_purchases(vault, counted, orders))
     products = KeySet(purchases, H_PRODUCT.pk)
     load.focus(requests.withColumnRenamed(H_USER.pk, "user_id"), "user_id")
 
@@ -94,7 +95,7 @@ def rebuild(load: Load, vault: Snapshot, as_of: datetime | None, marts: Sequence
     )
     purchases = _purchases(vault, counted)
     if len(marts) > 1:
-        load.cache(purchases)
+        purchases = load.keep(purchases)
     run_together(load.layer.spark, [partial(load.replace, mart, _COUNTERS[mart](vault, purchases)) for mart in marts])
     certify(load, marts)
 

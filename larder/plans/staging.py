@@ -33,12 +33,12 @@ class RejectedMessages(Exception):
 
 
 def load_messages(load: Load, messages: DataFrame, documents: DocumentStore, strict: bool = False) -> DataFrame:
-    """Validate, enrich and stage raw messages. Returns the accepted ones, cached for the load.
+    """Validate, enrich and stage raw messages. Returns the accepted ones, readable until the load ends.
 
     Rejected messages go to the quarantine or, in `strict` mode, fail the whole load.
     """
-    decoded = load.cache(decode(spread(messages)))
-    judged = load.cache(_with_message(judge(decoded, documents.for_orders(decoded))))
+    decoded = decode(spread(messages))
+    judged = load.keep(_with_message(judge(decoded, documents.for_orders(decoded))))
     accepted = judged.where(is_accepted())
     run_together(load.layer.spark, [partial(quarantine, load, judged, strict), partial(upsert_orders, load, accepted)])
     return accepted
@@ -49,9 +49,9 @@ def forward(load: Load, accepted: DataFrame) -> None:
     load.send(as_topic_messages(accepted, F.col("message")))
 
 
-def verdicts(judged: DataFrame) -> DataFrame:
-    """Judged messages cut down to what `quarantine` needs: only rejected ones keep their body."""
-    return judged.withColumn("body", F.when(is_rejected(), F.col("body"))).select(*REJECTED_MESSAGES.columns)
+def without_accepted_bodies(judged: DataFrame) -> DataFrame:
+    """Judged messages in which only those bound for the quarantine keep their original body."""
+    return judged.withColumn("body", F.when(is_rejected(), F.col("body")))
 
 
 def quarantine(load: Load, judged: DataFrame, strict: bool = False) -> None:
@@ -72,12 +72,14 @@ def upsert_orders(load: Load, orders: DataFrame) -> None:
     An order is rewritten only if that message differs from the stored one. Batches may come in any
     order: a message that is older than one seen before is ignored.
     """
-    newest = load.cache(latest(orders.select(*ORDER_EVENTS.columns), ["object_id"], "arrival"))
-    load.focus(newest, "object_id")
+    load.focus(orders, "object_id")
     seen = load.stored(LAST_ARRIVALS).withColumnRenamed("arrival", "_seen")
-    newer = newest.join(seen, "object_id", "left").where("_seen IS NULL OR arrival > _seen")
-    changed = changed_rows(load.stored(ORDER_EVENTS), newer, ["object_id"], tracked=["message"])
-    load.append_all({LAST_ARRIVALS: newer, ORDER_EVENTS: changed})
+    newest = orders.groupBy("object_id").agg(F.max("arrival").alias("arrival"))
+    load.append(LAST_ARRIVALS, newest.join(seen, "object_id", "left").where("_seen IS NULL OR arrival > _seen"))
+
+    # The winners are picked on two narrow columns; whole messages only pass through a join by arrival.
+    winners = orders.join(load.written(LAST_ARRIVALS), "arrival", "left_semi")
+    load.append(ORDER_EVENTS, changed_rows(load.stored(ORDER_EVENTS), winners, ["object_id"], tracked=["message"]))
     certify(load, [ORDER_EVENTS])
 
 
@@ -89,8 +91,8 @@ def retry_quarantine(load: Load, documents: Documents) -> DataFrame:
     """
     held = load.stored(REJECTED_MESSAGES)
     retriable = F.col("verdict").isin(*LOOKUP_MISSES)
-    decoded = load.cache(decode(held.where(retriable).withColumnRenamed("verdict", "old_verdict")))
-    judged = load.cache(_with_message(judge(decoded, documents)))
+    decoded = decode(held.where(retriable).withColumnRenamed("verdict", "old_verdict"))
+    judged = load.keep(_with_message(judge(decoded, documents)))
     still_held = held.where(~retriable).unionByName(judged.where(is_rejected()).select(*held.columns))
     load.replace(REJECTED_MESSAGES, still_held)
     upsert_orders(load, judged.where(is_accepted()))
@@ -121,4 +123,4 @@ def change_counts(orders: DataFrame) -> DataFrame:
 
 
 def _with_message(judged: DataFrame) -> DataFrame:
-    return judged.withColumn("message", F.when(is_accepted(), enriched_json()))
+    return without_accepted_bodies(judged.withColumn("message", F.when(is_accepted(), enriched_json())))

@@ -124,24 +124,22 @@ def load_orders(
     load: Load, messages: DataFrame, tables: Sequence[VaultTable] = VAULT_TABLES, source: str = LOAD_SOURCE
 ) -> None:
     """Merge typed messages, none older than the vault's last load, into `tables` and certify them."""
-    loaded = load.cache(loaded_orders(messages))
-    newest_load = loaded.agg(F.max("load_dt")).first()[0]
+    orders = load.keep(
+        loaded_orders(messages).withColumns({"load_src": F.lit(source), **{hub.pk: hub_key(hub) for hub in _ORDER_HUBS}})
+    )
+    newest_load = orders.agg(F.max("load_dt")).first()[0]
     if newest_load is None:
         return
     load.progress[_LOADED_UNTIL] = newest_load.isoformat()
-
-    orders = loaded.withColumns({"load_src": F.lit(source), **{hub.pk: hub_key(hub) for hub in _ORDER_HUBS}})
-    items = (
-        orders.selectExpr("*", "posexplode(items) AS (item_no, item)")
-        .selectExpr("*", "item.id AS product_id", "item.name AS productname", "item.category AS category_name")
-        .withColumns({hub.pk: hub_key(hub) for hub in _ITEM_HUBS})
-    )
     load.focus(orders, *(hub.pk for hub in _ORDER_HUBS))
-    load.focus(items, *(hub.pk for hub in _ITEM_HUBS))
+
+    about_items = [table for table in tables if any(hub in _ITEM_HUBS for hub in (table, *table.parents))]
+    if about_items:
+        items = load.keep(_items(orders))
+        load.focus(items, *(hub.pk for hub in _ITEM_HUBS))
 
     def merge(table: VaultTable) -> None:
-        about_items = any(hub in _ITEM_HUBS for hub in (table, *table.parents))
-        load.append(table, _changes(table, load.stored(table), items if about_items else orders))
+        load.append(table, _changes(table, load.stored(table), items if table in about_items else orders))
 
     run_together(load.layer.spark, [partial(merge, table) for table in reversed(tables)])
     certify(load, tables)
@@ -183,6 +181,15 @@ def announced_closed(messages: DataFrame) -> DataFrame:
     return usable(messages).where(F.col("payload.final_status") == CLOSED)
 
 
+def _items(orders: DataFrame) -> DataFrame:
+    inherited = (H_ORDER.pk, H_RESTAURANT.pk, "arrival", "load_dt", "load_src")
+    return (
+        orders.selectExpr(*inherited, "posexplode(items) AS (item_no, item)")
+        .selectExpr(*inherited, "item_no", "item.id AS product_id", "item.name AS productname", "item.category AS category_name")
+        .withColumns({hub.pk: hub_key(hub) for hub in _ITEM_HUBS})
+    )
+
+
 def _changes(table: VaultTable, stored: DataFrame, source: DataFrame) -> DataFrame:
     if isinstance(table, Hub):
         return absent_rows(stored, source.select(*table.columns), table.key, first_by="load_dt")

@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 
 from larder.functions.times import instant
 from larder.plans import marts, staging, vault
-from larder.plans.documents import DocumentStore
+from larder.plans.documents import Documents, DocumentStore
 from larder.session import run_together
 from larder.sources.layer import Layer, Table
 from larder.sources.topics import FolderTopic, Topic
 
+_RELEASED = "released_from_quarantine"
+
 
 class Warehouse:
     """Three layers (`stg`, `dds`, `cdm`) and the two topics that hand over between them.
@@ -67,6 +69,15 @@ class Warehouse:
         """Load an archive of typed, enriched messages as the vault and mart jobs would load one batch."""
         self.create()._load_as_one_batch(orders, last_batch_time(orders), recount=vault.announced_closed(orders))
 
+    def retry_quarantine(self, documents: Documents) -> None:
+        """Retry the quarantined lookup misses with newer documents, and forward those that get staged."""
+        self._forward_released()
+        with self.staging.begin() as load:
+            staging.forward(load, staging.retry_quarantine(load, documents))
+            load.progress[_RELEASED] = load.outbox
+            load.commit()
+        self._forward_released()
+
     def rebuild_marts(self, as_of: datetime | None = None) -> None:
         """Replace both marts by a full recount; by default at the time of the vault's last load."""
         loaded = self.vault.snapshot()
@@ -74,6 +85,13 @@ class Warehouse:
             marts.rebuild(load, loaded, as_of or vault.loaded_until(loaded))
             load.commit()
 
+    def _forward_released(self) -> None:
+        """Deliver what a retry has committed, also if the run that committed it died before doing so."""
+        with self.staging.begin() as load:
+            if outbox := load.progress.pop(_RELEASED, None):
+                self.enriched.deliver(outbox)
+                load.commit(even_if_empty=True)
+
     def _load_as_one_batch(self, orders: DataFrame, load_time: datetime | None, recount: DataFrame) -> None:
         if load_time is None:
             return

@@ -4,14 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from larder.plans.documents import Documents
-from larder.plans.enrichment import judge
 from larder.plans.vault import loaded_orders
 from larder.plans.warehouse import last_batch_time
-from larder.queries.staging import decoded_messages
+from larder.queries.workspace import judged_messages
 from larder.reports import audits
 from larder.reports.orders import current_orders, order_messages
-from larder.session import cached
 from larder.sources import inputs
 
 
@@ -22,8 +19,7 @@ def message_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def failed_poll_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where a consumer that takes 50 messages all or nothing would fail, and how many orders it would lose."""
-    with cached(decoded_messages(spark, data_dir).drop("body")) as decoded:
-        return audits.failed_polls(judge(decoded, Documents.read(spark, data_dir)))
+    return audits.failed_polls(judged_messages(spark, data_dir))
 
 
 def message_lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,22 +7,17 @@ from pyspark.sql import functions as F
 
 from larder.functions.json_values import to_integer, with_object
 from larder.plans import staging
-from larder.plans.decoding import as_topic_messages, decode, is_order, order_as_json
+from larder.plans.decoding import as_topic_messages, is_order, order_as_json
 from larder.plans.documents import Documents, DocumentStore, menu_changes
-from larder.plans.enrichment import enriched_json, is_accepted, judge, look_up_items
+from larder.plans.enrichment import enriched_json, is_accepted, look_up_items
 from larder.plans.model import ORDER_EVENTS
-from larder.queries.workspace import new_layer, new_topic, new_warehouse, stored
-from larder.session import cached, materialize, work_folder
+from larder.queries.workspace import decoded_messages, judged_messages, new_layer, new_topic, new_warehouse, stored
+from larder.session import work_folder
 from larder.sources import inputs
 from larder.streaming.jobs import staging_job
 from larder.streaming.topic_monitors import LOOKUP_RESULTS, lookup_job
 
 
-def decoded_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every raw message with its typed fields."""
-    return decode(inputs.spread(inputs.read(spark, data_dir, "order_messages")))
-
-
 def decode_order_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typed row per order message. A value that cannot be read is null, and the others stay."""
     return (
@@ -46,9 +41,8 @@ def decode_order_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_order_messages(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Every raw message's verdict. Rejected ones are quarantined or, if `strict`, fail the run."""
+    verdicts = stored(staging.without_accepted_bodies(judged_messages(spark, data_dir)).drop("payload"), "verdicts")
     with new_layer(spark, staging.TABLES).begin() as load:
-        judged = judge(load.cache(decoded_messages(spark, data_dir)), Documents.read(spark, data_dir))
-        verdicts = materialize(staging.verdicts(judged))
         staging.quarantine(load, verdicts, strict)
         load.commit()
     return verdicts.select("arrival", "verdict")
@@ -95,9 +89,7 @@ def stream_enrich_live_documents(spark: SparkSession, data_dir: str) -> DataFram
 def publish_enriched_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every accepted order as enriched JSON, and read the messages back from the topic."""
     topic = new_topic(spark)
-    with cached(decoded_messages(spark, data_dir)) as decoded:
-        accepted = judge(decoded, Documents.read(spark, data_dir)).where(is_accepted())
-        topic.publish(as_topic_messages(accepted, enriched_json()))
+    topic.publish(as_topic_messages(judged_messages(spark, data_dir).where(is_accepted()), enriched_json()))
     shape = """struct<object_id: string, payload: struct<
         user: struct<login: string>, restaurant: struct<name: string>,
         order_items: array<struct<category: string>>, comment: string>>"""
@@ -145,11 +137,10 @@ def load_order_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reprocess_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the raw topic, then retry its lookup misses against the refreshed documents."""
-    layer = new_layer(spark, staging.TABLES)
-    with layer.begin() as load:
+    warehouse = new_warehouse(spark)
+    with warehouse.staging.begin() as load:
         staging.load_messages(load, inputs.read(spark, data_dir, "order_messages"), DocumentStore(data_dir))
         load.commit()
-    refreshed = Documents.read(spark, data_dir).refreshed(inputs.read(spark, data_dir, "document_writes"))
-    with layer.begin() as load:
-        staging.retry_quarantine(load, refreshed)
-        return load.commit().read(staging.LAST_RETRY)
+    log = inputs.read(spark, data_dir, "document_writes")
+    warehouse.retry_quarantine(Documents.read(spark, data_dir).refreshed(log))
+    return warehouse.staging.read(staging.LAST_RETRY)

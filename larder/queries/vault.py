@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +15,7 @@ from larder.plans import model, vault
 from larder.plans.certification import row_counts
 from larder.plans.marts import decode_events
 from larder.plans.warehouse import last_batch_time
-from larder.queries.workspace import new_layer, new_topic, new_warehouse, with_validity_as_text
+from larder.queries.workspace import loaded_vault, new_topic, new_warehouse, with_validity_as_text
 from larder.reports import history
 from larder.schemas import ENRICHED_ORDER
 from larder.sources import inputs
@@ -27,14 +26,6 @@ from larder.streaming.jobs import vault_job
 REPORTING_INSTANT = datetime(2024, 2, 12)
 
 
-def loaded_vault(spark: SparkSession, data_dir: str, tables: Sequence[model.VaultTable]) -> Snapshot:
-    """Load all batches of the enriched topic into the given tables and their hubs, in a new vault."""
-    tables = vault.with_hubs(*tables)
-    with new_layer(spark, tables).begin() as load:
-        vault.load_orders(load, inputs.read(spark, data_dir, "enriched_orders"), tables)
-        return load.commit()
-
-
 def load_h_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order hub. An order keeps the date that was first loaded for it."""
     return _with_business_keys(spark, data_dir, model.H_ORDER)

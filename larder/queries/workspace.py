@@ -1,4 +1,4 @@
-"""Fresh storage for one run, in the folder that all executors share."""
+"""What the runs have in common: their starting points, and fresh storage in the shared folder."""
 
 from __future__ import annotations
 
@@ -8,13 +8,37 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.functions.times import to_text
+from larder.plans import vault
+from larder.plans.decoding import decode
+from larder.plans.documents import Documents
+from larder.plans.enrichment import judge
+from larder.plans.model import VaultTable
 from larder.plans.warehouse import Warehouse
 from larder.schemas import MESSAGE
 from larder.session import work_folder
-from larder.sources.layer import Layer, Table
+from larder.sources import inputs
+from larder.sources.layer import Layer, Snapshot, Table
 from larder.sources.topics import FolderTopic
 
 
+def decoded_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw message with its typed fields."""
+    return decode(inputs.spread(inputs.read(spark, data_dir, "order_messages")))
+
+
+def judged_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw message with its verdict and its enriched payload."""
+    return judge(decoded_messages(spark, data_dir), Documents.read(spark, data_dir))
+
+
+def loaded_vault(spark: SparkSession, data_dir: str, tables: Sequence[VaultTable]) -> Snapshot:
+    """Load all batches of the enriched topic into the given tables and their hubs, in a new vault."""
+    tables = vault.with_hubs(*tables)
+    with new_layer(spark, tables).begin() as load:
+        vault.load_orders(load, inputs.read(spark, data_dir, "enriched_orders"), tables)
+        return load.commit()
+
+
 def new_warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse(spark, work_folder(spark, "warehouse")).create()
 

@@ -16,6 +16,7 @@ from larder.operators.ordering import Ordered
 from larder.plans.enrichment import is_accepted, is_rejected
 from larder.plans.model import L_ORDER_PRODUCT, L_ORDER_USER
 from larder.schemas import CLOSED, ORDER_TYPE
+from larder.session import materialize
 
 # The fields that senders have agreed to put into an order message, by level.
 DECLARED_FIELDS = {
@@ -65,7 +66,8 @@ def failed_polls(judged: DataFrame, poll_size: int = 50) -> DataFrame:
     outcomes = judged.select(
         "arrival", is_rejected().alias("bad"), F.when(is_accepted(), F.col("object_id")).alias("accepted_id")
     )
-    polled = Ordered.by(outcomes, ["arrival"]).row_number("row_no").rows
+    # Stored first, because sorting samples its input and would parse every body once more.
+    polled = Ordered.by(materialize(outcomes), ["arrival"]).row_number("row_no").rows
     polled = polled.withColumn("poll_no", F.expr(f"(row_no - 1) DIV {poll_size}"))
     polled = polled.withColumn("failed", F.bool_or("bad").over(Window.partitionBy("poll_no")))
     safe = polled.where("NOT failed AND accepted_id IS NOT NULL").selectExpr("accepted_id", "true AS safe").distinct()

@@ -64,10 +64,9 @@ def hot_keys(messages: DataFrame, share: float = 0.002) -> DataFrame:
     20 / share counters is off by less than a fifth of the share, so cutting at three quarters of it
     keeps both promises.
     """
+    ids = "map('user', array(user_id), 'restaurant', array(restaurant_id), 'product', items.id)"
     occurrences = (
-        messages.selectExpr(
-            "stack(3, 'user', array(user_id), 'restaurant', array(restaurant_id), 'product', items.id) AS (key_type, ids)"
-        )
+        messages.selectExpr(f"explode({ids}) AS (key_type, ids)")
         .selectExpr("key_type", "explode(ids) AS key_id")
         .where("key_id IS NOT NULL")
     )

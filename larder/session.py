@@ -5,9 +5,8 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -15,8 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 RUNTIME_DEFAULTS = {
     # A JSON object that repeats a key is still an object; the last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
-    # Lets adaptive execution split hot partitions and merge small ones in a cached batch too.
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # No stream here drops late data, so state never expires and must not live on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -80,16 +77,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache `rows` for the length of a block. Lost partitions are recomputed from lineage."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
-
-
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], object]]) -> None:
     """Run independent Spark actions side by side, wait for all, and raise the first failure."""
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:

@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from larder.session import work_folder
 
 
 class Folder:
     """A folder on the local disk, HDFS or an object store. Names are relative to it, or full paths."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         location = self._hadoop_path(path)
         self._fs = location.getFileSystem(spark._jsc.hadoopConfiguration())
         self.path: str = self._fs.makeQualified(location).toString()
@@ -57,3 +61,18 @@ class Folder:
 
     def _resolve(self, name: str):
         return self._hadoop_path(self.path, name)
+
+
+@contextmanager
+def spooled(rows: DataFrame, reader: SparkSession | None = None) -> Iterator[DataFrame]:
+    """Hold `rows` as a Parquet table in a new work folder for the length of a block, then remove that folder.
+
+    Unlike a cache, the table survives the loss of executors, and each use reads only its own columns.
+    """
+    spark = reader or rows.sparkSession
+    folder = Folder(spark, work_folder(spark, "spool"))
+    rows.write.parquet(folder.path, mode="errorifexists")
+    try:
+        yield spark.read.schema(rows.schema).parquet(folder.path)
+    finally:
+        folder._fs.delete(folder._resolve("."), True)

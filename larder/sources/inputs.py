@@ -8,6 +8,8 @@ from larder.schemas import INPUT_TABLES
 from larder.session import configure
 
 TRIGGER_BYTES_PER_CORE = 512 * 1024 * 1024
+# By default a file stream ignores files that are a week older than the newest it has seen.
+NO_AGE_LIMIT = "36500d"
 
 
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -15,15 +17,15 @@ def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(INPUT_TABLES[name]).parquet(f"{folder}/{name}.parquet")
 
 
-def stream(spark: SparkSession, folder: str, name: str, max_bytes_per_trigger: int | None = None) -> DataFrame:
-    """The input table as a stream from its first file on, in triggers sized to the cluster."""
-    limit = max_bytes_per_trigger or TRIGGER_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    return (
-        configure(spark)
-        .readStream.schema(INPUT_TABLES[name])
-        .options(maxBytesPerTrigger=limit, recursiveFileLookup=True, maxFileAge="36500d")
-        .parquet(f"{folder}/{name}.parquet")
-    )
+def stream(spark: SparkSession, folder: str, name: str, whole_batches: bool = False) -> DataFrame:
+    """The input table as a stream from its first file on, in triggers sized to the cluster.
+
+    That size can cut a batch in two. With `whole_batches`, a trigger takes all new files instead.
+    """
+    reader = configure(spark).readStream.schema(INPUT_TABLES[name]).option("maxFileAge", NO_AGE_LIMIT)
+    if not whole_batches:
+        reader = reader.option("maxBytesPerTrigger", TRIGGER_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
+    return reader.parquet(f"{folder}/{name}.parquet", recursiveFileLookup=True)
 
 
 def spread(scan: DataFrame) -> DataFrame:

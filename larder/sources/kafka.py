@@ -44,23 +44,6 @@ class KafkaTopic:
         return {f"kafka.{name}": value for name, value in {**defaults, **self.client}.items()}
 
 
-def scram_client(servers: str, user: str, password: str, ca_file: str) -> dict[str, str]:
-    """Client settings for a cluster that asks for TLS and a SCRAM-SHA-512 login."""
-
-    def quoted(text: str) -> str:
-        return '"' + text.replace("\\", "\\\\").replace('"', '\\"') + '"'
-
-    login = "org.apache.kafka.common.security.scram.ScramLoginModule"
-    return {
-        "bootstrap.servers": servers,
-        "security.protocol": "SASL_SSL",
-        "sasl.mechanism": "SCRAM-SHA-512",
-        "sasl.jaas.config": f"{login} required username={quoted(user)} password={quoted(password)};",
-        "ssl.truststore.type": "PEM",
-        "ssl.truststore.location": ca_file,
-    }
-
-
 def from_records(records: DataFrame) -> DataFrame:
     """Kafka records as topic messages. `batch_ts` is the time of the trigger, also when it is replayed.
 

@@ -3,8 +3,8 @@
 A load writes only its new and changed rows, each table into a fresh folder, and then adds one small
 entry to the layer's load log. The entry lists the folders that make up every table, together with
 the progress of the job that wrote it. Readers go by the newest entry, so they never see part of a
-load, and what a failed load left behind is never read. No file is ever replaced or removed, which
-also keeps earlier states readable. A layer has one writer at a time.
+load, and what a failed load left behind is never read. No table file is ever replaced or removed,
+which also keeps earlier states readable. A layer has one writer at a time.
 """
 
 from __future__ import annotations
@@ -21,13 +21,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from larder.operators.joins import KeySet
 from larder.operators.merge import ACTION, INSERTED, OPENED, latest
-from larder.session import cached, configure, run_together
-from larder.sources.files import Folder
+from larder.session import configure, run_together
+from larder.sources.files import Folder, spooled
 
 # Stored with every row: the load that wrote it, and whether its key was new to the table.
 LOAD_NO = "_load_no"
 IS_NEW = "_is_new"
 
+# Session setting: up to this many bytes, reading a whole table costs less than looking up keys in it.
+SMALL_TABLE_BYTES = "spark.larder.smallTableBytes"
+_DEFAULT_SMALL_TABLE_BYTES = 8 * 1024 * 1024
+
 
 @dataclass(frozen=True, eq=False)
 class Table:
@@ -73,7 +77,7 @@ class Layer:
     def create(self) -> Layer:
         """Create the layer with empty tables, unless it exists."""
         if not self.folder.exists(_log_entry(0)):
-            Snapshot(self, 0, {table.name: [] for table in self.tables}).record()
+            Snapshot(self, 0, {table.name: {} for table in self.tables}).record()
         return self
 
     def snapshot(self, load_no: int | None = None) -> Snapshot:
@@ -113,42 +117,46 @@ class Snapshot:
 
     layer: Layer
     load_no: int
-    folders: Mapping[str, Sequence[str]] = field(default_factory=dict)
+    folders: Mapping[str, Mapping[str, int]] = field(default_factory=dict)
     progress: Mapping[str, Any] = field(default_factory=dict)
     replaced_at: Mapping[str, int] = field(default_factory=dict)
 
-    def folders_of(self, table: Table) -> list[str]:
-        """The table's folders, oldest first."""
-        return list(self.folders.get(table.name, ()))
-
-    def scan(self, table: Table, keys: KeySet | None = None, folders: Sequence[str] | None = None) -> DataFrame:
-        """The stored rows, replaced ones and bookkeeping columns included."""
-        folders = self.folders_of(table) if folders is None else folders
-        columns = {**table.columns, LOAD_NO: "bigint", IS_NEW: "boolean"}
-        spark = self.layer.spark
-        if not folders:
-            return spark.range(0).limit(0).selectExpr(*(f"CAST(NULL AS {kind}) AS {name}" for name, kind in columns.items()))
-        schema = ", ".join(f"{name} {kind}" for name, kind in columns.items())
-        rows = spark.read.schema(schema).parquet(*(self.layer.folder / folder for folder in folders))
-        return keys.restrict(rows) if keys else rows
-
-    def read(self, table: Table, keys: KeySet | None = None) -> DataFrame:
-        """The current rows; only those in `keys`, a set over one of the key columns, if given."""
-        rows = self.scan(table, keys)
-        if table.revised_at or len(self.folders_of(table)) > 1:
-            rows = newest_rows(table, rows)
-        return (rows.where(table.live_if) if table.live_if else rows).select(*table.columns)
+    def folders_of(self, table: Table) -> Mapping[str, int]:
+        """The table's folders, oldest first, with their sizes in bytes."""
+        return self.folders.get(table.name, {})
 
     def partition_folders(self, table: Table, values: Collection[object]) -> list[str]:
         """The folders of a partitioned table that hold the given values."""
         wanted = {"null" if value is None else str(value) for value in values}
         return [folder for folder in self.folders_of(table) if folder.rpartition("=")[2] in wanted]
 
+    def read(self, table: Table, needed: KeySet | None = None) -> DataFrame:
+        """The current rows. Those outside `needed`, a set over one of the key columns, may be left out."""
+        rows = self.scan(table, needed)
+        if table.revised_at or len(self.folders_of(table)) > 1:
+            rows = newest_rows(table, rows)
+        return (rows.where(table.live_if) if table.live_if else rows).selectExpr(*table.columns)
+
+    def scan(self, table: Table, needed: KeySet | None = None, folders: Collection[str] | None = None) -> DataFrame:
+        """Like `read`, but with replaced rows and the bookkeeping columns, and of some folders only."""
+        spark = self.layer.spark
+        folders = self.folders_of(table) if folders is None else folders
+        columns = {**table.columns, LOAD_NO: "bigint", IS_NEW: "boolean"}.items()
+        if not folders:
+            return spark.sql(f"SELECT {', '.join(f'CAST(NULL AS {kind}) AS {name}' for name, kind in columns)} LIMIT 0")
+        schema = ", ".join(f"{name} {kind}" for name, kind in columns)
+        rows = spark.read.schema(schema).parquet(*(self.layer.folder / folder for folder in folders))
+        return needed.restrict(rows) if needed and not self._is_small(table) else rows
+
     def record(self) -> None:
         """Add this state to the load log. Fails if another writer has taken its number."""
         entry = {"folders": self.folders, "progress": self.progress, "replaced_at": self.replaced_at}
         self.layer.folder.write_text(_log_entry(self.load_no), json.dumps(entry, indent=1))
 
+    def _is_small(self, table: Table) -> bool:
+        limit = self.layer.spark.conf.get(SMALL_TABLE_BYTES, str(_DEFAULT_SMALL_TABLE_BYTES))
+        return sum(self.folders_of(table).values()) <= int(limit)
+
 
 class Load(ExitStack):
     """Writes to a layer that stay invisible until `commit`. Tables may be written side by side."""
@@ -169,29 +177,25 @@ class Load(ExitStack):
         """The layer as it will be if the load commits now."""
         return Snapshot(self.layer, self.load_no, dict(self._folders), self.progress, self._replaced_at)
 
-    def cache(self, rows: DataFrame) -> DataFrame:
-        """Keep `rows` cached until the load's `with` block ends."""
-        return self.enter_context(cached(rows))
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """Compute `rows` once, for repeated use until the load's `with` block ends."""
+        return self.enter_context(spooled(rows, self.layer.spark))
 
     def focus(self, rows: DataFrame, *columns: str) -> None:
         """Declare that the load touches only the values that these key columns have in `rows`."""
         self._focus.update({column: KeySet(rows, column) for column in columns})
 
     def stored(self, table: Table) -> DataFrame:
-        """The table's rows before the load, cut down to the load's focus."""
+        """The table's rows before the load: at least those in the load's focus."""
         return self.before.read(table, self._keys_for(table))
 
     def merged(self, table: Table) -> DataFrame:
-        """The table's rows with the load's writes so far, cut down to the load's focus."""
+        """Like `stored`, with the load's own writes so far."""
         return self.after.read(table, self._keys_for(table))
 
-    def new_folders(self, table: Table) -> list[str]:
-        existing = set(self.before.folders_of(table))
-        return [folder for folder in self.after.folders_of(table) if folder not in existing]
-
     def written(self, table: Table) -> DataFrame:
         """The rows that this load has written to the table, read back from its files."""
-        return self.after.scan(table, folders=self.new_folders(table))
+        return self.after.scan(table, folders=self.after.folders_of(table).keys() - self.before.folders_of(table).keys())
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add new rows and, to a mutable table, changed ones, as marked by a merge's `action`."""
@@ -207,19 +211,18 @@ class Load(ExitStack):
         if folders is None:
             folders = current
             self._replaced_at[table.name] = self.load_no
-        self._folders[table.name] = [name for name in current if name not in folders] + self._write(table, rows)
+        kept = {folder: size for folder, size in current.items() if folder not in folders}
+        self._folders[table.name] = kept | self._write(table.name, self._laid_out(table, rows))
 
     def send(self, messages: DataFrame) -> None:
         """Store messages in the load's `outbox`, to be delivered to a topic after the commit."""
-        path = self.layer.folder / self._fresh_folder("_outbox")
-        messages.write.parquet(path)
-        if not self.layer.spark.read.schema(messages.schema).parquet(path).isEmpty():
-            self.outbox = path
-
-    def commit(self) -> Snapshot:
-        """Make all writes visible at once. A load that changed and sent nothing leaves no entry."""
-        changed = any(list(folders) != list(self.before.folders.get(name, ())) for name, folders in self._folders.items())
-        if not (changed or self.outbox):
+        for folder in self._write("_outbox", messages.selectExpr("*", f"'{uuid.uuid4().hex}' AS part")):
+            self.outbox = self.layer.folder / folder
+
+    def commit(self, even_if_empty: bool = False) -> Snapshot:
+        """Make all writes visible at once. By default, a load that changed and sent nothing leaves no entry."""
+        changed = any(folders != self.before.folders.get(name, {}) for name, folders in self._folders.items())
+        if not (changed or self.outbox or even_if_empty):
             return self.before
         self.after.record()
         return self.after
@@ -227,11 +230,7 @@ class Load(ExitStack):
     def _keys_for(self, table: Table) -> KeySet | None:
         return next((self._focus[column] for column in table.key if column in self._focus), None)
 
-    def _fresh_folder(self, parent: str) -> str:
-        return f"{parent}/{self.load_no:08d}-{uuid.uuid4().hex}"
-
-    def _write(self, table: Table, rows: DataFrame) -> list[str]:
-        """Write the rows, and return the folders that got any."""
+    def _laid_out(self, table: Table, rows: DataFrame) -> DataFrame:
         given = rows.columns
         bookkeeping = {
             LOAD_NO: f"{self.load_no}L",
@@ -240,17 +239,19 @@ class Load(ExitStack):
         rows = rows.selectExpr(
             *(f"CAST({name} AS {kind}) AS {name}" for name, kind in table.columns.items()),
             *(name if name in given else f"{value} AS {name}" for name, value in bookkeeping.items()),
+            f"coalesce(string({table.partitioned_by}), 'null') AS part" if table.partitioned_by else "'all' AS part",
         )
-        folder = self._fresh_folder(table.name)
-        path = self.layer.folder / folder
         if table.partitioned_by:
             # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-            labelled = rows.selectExpr("*", f"coalesce(string({table.partitioned_by}), 'null') AS part")
-            labelled.hint("rebalance", "part").sortWithinPartitions("part", *table.key).write.parquet(path, partitionBy="part")
-            return [f"{folder}/{name}" for name in self.layer.folder.subfolders(folder)]
+            rows = rows.hint("rebalance", "part")
         # Sorted files have narrow key ranges per row group, which later loads use to skip them.
-        rows.sortWithinPartitions(*table.key).write.parquet(path)
-        return [] if self.before.scan(table, folders=[folder]).isEmpty() else [folder]
+        return rows.sortWithinPartitions("part", *table.key)
+
+    def _write(self, parent: str, rows: DataFrame) -> dict[str, int]:
+        """Write a folder for each value of `part`, and so none without rows. Returns them with their sizes."""
+        root, attempt = self.layer.folder, f"{parent}/{self.load_no:08d}-{uuid.uuid4().hex}"
+        rows.write.parquet(root / attempt, partitionBy="part")
+        return {f"{attempt}/{part}": root.size(f"{attempt}/{part}") for part in root.subfolders(attempt)}
 
 
 def newest_rows(table: Table, stored: DataFrame) -> DataFrame:

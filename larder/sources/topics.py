@@ -16,6 +16,7 @@ from larder.functions.times import to_text
 from larder.schemas import MESSAGE
 from larder.session import configure
 from larder.sources.files import Folder
+from larder.sources.inputs import NO_AGE_LIMIT
 
 
 class Topic(Protocol):
@@ -47,11 +48,11 @@ class FolderTopic:
 
     def stream(self) -> DataFrame:
         """The topic as a stream. A trigger takes whole batches: all that came since the last one."""
-        reader = self._spark.readStream.schema(self._schema).option("maxFileAge", "36500d")
+        reader = self._spark.readStream.schema(self._schema).option("maxFileAge", NO_AGE_LIMIT)
         return reader.parquet(self._folder.path, recursiveFileLookup=True)
 
     def deliver(self, batch_folder: str) -> None:
-        name = posixpath.basename(batch_folder)
+        name = posixpath.basename(batch_folder).replace("=", "-")
         if not self._folder.exists(name):
             self._folder.rename(batch_folder, name)
 

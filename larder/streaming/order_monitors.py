@@ -95,7 +95,7 @@ def hourly_closed_job(enriched: DataFrame, path: str) -> StreamJob:
     )
 
     def apply(load: Load, batch: DataFrame) -> None:
-        seen = load.cache(batch.groupBy(*HOURLY_MEMBERS.key).count())
+        seen = load.keep(batch.groupBy(*HOURLY_MEMBERS.key).count())
         load.focus(seen, "hour_start")
         load.append(HOURLY_MEMBERS, absent_rows(load.stored(HOURLY_MEMBERS), seen, HOURLY_MEMBERS.key))
         newcomers = load.written(HOURLY_MEMBERS).selectExpr(
@@ -120,10 +120,10 @@ def restaurant_totals_job(enriched: DataFrame, path: str) -> StreamJob:
         )
 
     def apply(load: Load, batch: DataFrame) -> None:
-        newest = load.cache(latest(batch, ["order_id"], "arrival"))
+        newest = load.keep(latest(batch, ["order_id"], "arrival"))
         load.focus(newest, "order_id")
         stored = load.stored(ORDER_STATES).selectExpr("order_id", "struct(*) AS old")
-        moves = load.cache(newest.join(stored, "order_id", "left").where("old IS NULL OR arrival > old.arrival"))
+        moves = load.keep(newest.join(stored, "order_id", "left").where("old IS NULL OR arrival > old.arrival"))
         deltas = contributions(moves, 1).unionByName(contributions(moves.select("old.*"), -1))
         load.focus(deltas, "restaurant_id")
         load.append_all({ORDER_STATES: moves, RESTAURANT_TOTALS: _added_up(load, RESTAURANT_TOTALS, deltas)})
@@ -136,7 +136,7 @@ def close_latency_job(enriched: DataFrame, path: str, limit_seconds: int = 2 * H
     milestones = order_messages(enriched).where(F.col("final_status").isin(OPEN, CLOSED))
 
     def apply(load: Load, batch: DataFrame) -> None:
-        seen = load.cache(batch.distinct())
+        seen = load.keep(batch.distinct())
         load.focus(seen, "order_id")
         load.append(ORDER_MILESTONES, absent_rows(load.stored(ORDER_MILESTONES), seen, ORDER_MILESTONES.key))
 
@@ -201,12 +201,12 @@ def user_sessions_job(enriched: DataFrame, path: str, gap_seconds: int = 30 * MI
     gap = seconds(gap_seconds)
 
     def apply(load: Load, batch: DataFrame) -> None:
-        seen = load.cache(batch.distinct())
+        seen = load.keep(batch.distinct())
         load.focus(seen, "user_id")
         load.append(PLACEMENTS, absent_rows(load.stored(PLACEMENTS), seen, PLACEMENTS.key))
 
         added = _extent(load.written(PLACEMENTS).select("user_id", "order_dt", "order_dt"))
-        touched = load.cache(
+        touched = load.keep(
             lookup(load.stored(USER_SESSIONS), added, ["user_id"])
             .where((F.col("session_end") + gap >= F.col("first")) & (F.col("session_start") - gap <= F.col("last")))
             .select(*USER_SESSIONS.columns)

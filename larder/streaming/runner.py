@@ -20,6 +20,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from larder.sources.compaction import compact
 from larder.sources.layer import Layer, Load, Snapshot
 from larder.sources.topics import Topic
 
@@ -75,6 +76,7 @@ class StreamJob:
             committed = load.commit()
         if self.publish and committed.progress.get("stream", last)["batch_id"] == batch_id:
             self.publish(committed)
+        compact(self.layer)
         _log.info("%s finished micro-batch %d at load %d", self.name, batch_id, committed.load_no)
 
 

@@ -97,7 +97,7 @@ def lookup_job(messages: DataFrame, documents: DocumentStore, path: str) -> Stre
     """Keep `lookup_results`: what the documents said about each order message when it was taken."""
 
     def apply(load: Load, batch: DataFrame) -> None:
-        orders = load.cache(decode(spread(batch)).where(is_order()).drop("body"))
+        orders = load.keep(decode(spread(batch)).where(is_order()).drop("body"))
         resolved = F.expr("user_found AND restaurant_found AND unknown_item_cnt = 0")
         load.append(LOOKUP_RESULTS, look_up_orders(orders, documents.for_orders(orders)).withColumn("resolved", resolved))
 
