@@ -15,23 +15,52 @@ _INTEGER = r"^[+-]?\d+\z"
 _NUMBER = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d{1,4})?\z"
 _TIME = r"^(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(\.\d{1,6})?\z"
 
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "_flaw"}
+
 OBJECT = "map<string, variant>"
 
 
-def with_object(rows: DataFrame, text: str, shape: str, name: str) -> DataFrame:
-    """Add column `name`: the JSON in column `text` as the struct or map `shape`.
+def with_object(rows: DataFrame, text: str, fields: str, name: str) -> DataFrame:
+    """Add column `name`: a struct of the given `fields` of the JSON in column `text`.
 
     It is null unless the text is exactly one JSON object.
     """
     configure(rows.sparkSession)
-    # Spark stops parsing after the first value. Inside an array that ends with the text's own
-    # hash, anything trailing either breaks the syntax or displaces the hash.
-    seal = F.xxhash64(text).cast("string")
-    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
+    # `from_json` is several times faster than VARIANT, but may lose the neighbours of a misshapen
+    # field. So it reads first, and only the texts in which it notices a flaw are read again.
+    wrapped = F.concat(F.lit('{"_sealed":'), _sealed(text), F.lit("}"))
+    quick = F.from_json(wrapped, f"_sealed array<struct<{fields}, _seal: boolean>>, _flaw string", _STRICT)
+    is_sound = F.expr(f"{name}._flaw IS NULL AND get({name}._sealed, 1)._seal")
+    value = F.when(is_sound, F.get(f"{name}._sealed", 0).dropFields("_seal"))
+    return _with_once(_with_once(rows, name, quick), name, value.otherwise(_only_value(text, f"struct<{fields}>")))
+
+
+def with_members_of(rows: DataFrame, text: str, name: str) -> DataFrame:
+    """Like `with_object` for unknown fields: `name` is a map from each key to its value as a VARIANT."""
+    configure(rows.sparkSession)
+    return _with_once(rows, name, _only_value(text, OBJECT))
+
+
+def _sealed(text: str) -> Column:
+    # Spark stops parsing after the first value. Here, anything trailing breaks the syntax or displaces the seal.
+    return F.concat(F.lit("["), text, F.lit(',{"_seal":true}]'))
+
+
+def _only_value(text: str, shape: str) -> Column:
+    def unsealed(sealed: Column) -> Column:
+        return F.when(F.try_variant_get(sealed, "$[1]._seal", "boolean"), F.try_variant_get(sealed, "$[0]", shape))
+
+    return unsealed(F.try_parse_json(_sealed(text)))
+
+
+def _with_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     # Filters cannot be pushed through a generator, so none of them repeats the parse.
-    parsed = rows.withColumn(name, F.explode(F.array(sealed)))
-    value = F.when(F.try_variant_get(name, "$[1]", "string") == seal, F.try_variant_get(name, "$[0]", shape))
-    return parsed.withColumn(name, F.explode(F.array(value)))
+    return rows.withColumn(name, F.explode(F.array(value)))
+
+
+def type_at(text: str, path: str) -> Column:
+    """The VARIANT type name of the value at a JSON path, or null if there is none. Parses the text anew."""
+    return F.schema_of_variant(F.try_variant_get(F.try_parse_json(text), path, "variant"))
 
 
 def to_integer(text: Column) -> Column:
@@ -49,11 +78,6 @@ def to_time(text: Column) -> Column:
     return F.when(text.rlike(_TIME), text.try_cast(TIME))
 
 
-def scalar_text(value: Column) -> Column:
-    """A VARIANT as text, or null if it is an object or an array."""
-    return F.when(~F.schema_of_variant(value).rlike("^(OBJECT|ARRAY)"), value.try_cast("string"))
-
-
 def with_members(value: Column, **members: Column) -> Column:
     """The JSON object `value` with the given members set and all others kept, as a VARIANT."""
     kept = F.map_filter(value.try_cast(OBJECT), lambda key, _: ~key.isin(*members))

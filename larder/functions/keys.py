@@ -32,4 +32,7 @@ def ordered_key(namespace: str, number: Column | str) -> Column:
 
 
 def _with_dashes(hex_digits: Column) -> Column:
-    return F.regexp_replace(hex_digits, "^(.{8})(.{4})(.{4})(.{4})", "$1-$2-$3-$4-")
+    text, dash = hex_digits, F.lit("-")
+    for position in (9, 14, 19, 24):
+        text = F.overlay(text, dash, position, 0)
+    return text

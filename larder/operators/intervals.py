@@ -36,21 +36,18 @@ def timeline(rows: DataFrame, entries: str) -> DataFrame:
     """Unroll a list of `{status, dttm}` entries into `status, start_dt, end_dt` rows.
 
     Incomplete entries are ignored, and of those with the same time the last one listed counts.
-    `next_status` and `next_dt` describe the successor. The work stays within each input row.
+    `next_dt` is the start of the successor, if there is one. The work stays within each input row.
     """
-    listed = f"transform(`{entries}`, (entry, i) -> struct(entry.dttm AS dttm, i, entry.status AS status))"
-    ordered = f"sort_array(filter({listed}, entry -> entry.dttm IS NOT NULL AND entry.status IS NOT NULL))"
-    last_of_ties = "filter(_ordered, (entry, i) -> NOT (entry.dttm <=> get(_ordered, i + 1).dttm))"
-    steps = """inline(transform(_kept, (entry, i) -> struct(
-        entry.status AS status, entry.dttm AS start_dt,
-        get(_kept, i + 1).status AS next_status, get(_kept, i + 1).dttm AS next_dt)))"""
+    complete = f"filter(`{entries}`, entry -> entry.dttm IS NOT NULL AND entry.status IS NOT NULL)"
+    ordered = "sort_array(arrays_zip(_complete.dttm, sequence(1, size(_complete)), _complete.status))"
+    steps = "arrays_zip(_ordered.status, _ordered.dttm, slice(_ordered.dttm, 2, size(_ordered)))"
     return (
-        rows.selectExpr("*", f"{ordered} AS _ordered")
-        # Behind a generator, the sort cannot be inlined into the lambdas that index its result.
-        .selectExpr("*", f"explode(array({last_of_ties})) AS _kept")
-        .selectExpr("*", steps)
+        rows.selectExpr("*", f"{complete} AS _complete")
+        .selectExpr("*", f"{ordered} AS _ordered")
+        .selectExpr("*", f"inline({steps}) AS (status, start_dt, next_dt)")
+        .where("start_dt IS DISTINCT FROM next_dt")
         .withColumn("end_dt", end_before(F.col("next_dt")))
-        .drop(entries, "_ordered", "_kept")
+        .drop(entries, "_complete", "_ordered")
     )
 
 

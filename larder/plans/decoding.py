@@ -5,19 +5,23 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from larder.functions.json_values import encode, scalar_text, to_integer, to_money, to_time, with_object
+from larder.functions.json_values import encode, to_integer, to_money, to_time, type_at, with_object
 from larder.schemas import MONEY, ORDER_TYPE
 
 # Numbers and times are read as text first, so that bare and quoted values follow the same rules.
-_ORDER_AS_SENT = """struct<
+_ORDER_AS_SENT = """
     object_id: string, object_type: string, sent_dttm: string,
     payload: struct<
-        user: struct<id: variant, name: string, login: string>,
-        restaurant: struct<id: variant, name: string>,
-        date: string, cost: variant, payment: variant, final_status: variant,
+        user: struct<id: string, name: string, login: string>,
+        restaurant: struct<id: string, name: string>,
+        date: string, cost: variant, payment: variant, final_status: string,
         order_items: array<struct<id: string, name: string, category: string>>,
-        statuses: variant>>"""
-_STATUSES_AS_SENT = "array<struct<status: string, dttm: string>>"
+        statuses: array<struct<status: string, dttm: string>>>"""
+_IDS = """
+    object_type: string,
+    payload: struct<
+        user: struct<id: string>, restaurant: struct<id: string>,
+        order_items: array<struct<id: string, name: string>>>"""
 _AMOUNTS = f"payload struct<cost: {MONEY}, payment: {MONEY}>"
 
 
@@ -34,23 +38,21 @@ def decode(messages: DataFrame) -> DataFrame:
     """
     sent = F.col("_sent")
     payload = sent["payload"]
-    user, restaurant = payload["user"], payload["restaurant"]
-    statuses = payload["statuses"].try_cast(_STATUSES_AS_SENT)
     typed_payload = F.struct(
-        user.withField("id", scalar_text(user["id"])).alias("user"),
-        restaurant.withField("id", scalar_text(restaurant["id"])).alias("restaurant"),
+        payload["user"].withField("id", _scalar("payload.user.id")).alias("user"),
+        payload["restaurant"].withField("id", _scalar("payload.restaurant.id")).alias("restaurant"),
         to_time(payload["date"]).alias("date"),
         _amount(payload, "cost"),
         _amount(payload, "payment"),
-        scalar_text(payload["final_status"]).alias("final_status"),
+        _scalar("payload.final_status").alias("final_status"),
         payload["order_items"].alias("order_items"),
-        F.transform(statuses, lambda entry: entry.withField("dttm", to_time(entry["dttm"]))).alias("statuses"),
+        F.transform(payload["statuses"], lambda entry: entry.withField("dttm", to_time(entry["dttm"]))).alias("statuses"),
     )
-    has_statuses = payload["statuses"].isNotNull() & ~F.is_variant_null(payload["statuses"])
+    misshapen = payload["statuses"].isNull() & (type_at("body", "$.payload.statuses") != "VOID").eqNullSafe(True)
     return with_object(messages, "body", _ORDER_AS_SENT, "_sent").select(
         *messages.columns,
         sent.isNotNull().alias("is_object"),
-        (has_statuses & statuses.isNull()).alias("statuses_misshapen"),
+        misshapen.alias("statuses_misshapen"),
         to_integer(sent["object_id"]).alias("object_id"),
         sent["object_type"].alias("object_type"),
         to_time(sent["sent_dttm"]).alias("sent_dttm"),
@@ -58,6 +60,17 @@ def decode(messages: DataFrame) -> DataFrame:
     )
 
 
+def decode_ids(messages: DataFrame) -> DataFrame:
+    """The order messages with only as much of a `payload` as lookups need, at under half the cost of `decode`."""
+    return with_object(messages, "body", _IDS, "_sent").select("arrival", "batch_ts", "_sent.*").where(is_order())
+
+
+def _scalar(path: str) -> Column:
+    """The text at `path`, or null if it is the JSON of an object or an array and not a value of its own."""
+    text = F.col(f"_sent.{path}")
+    return F.when(~F.substring(text, 1, 1).isin("{", "[") | (type_at("body", f"$.{path}") == "STRING"), text)
+
+
 def _amount(payload: Column, name: str) -> Column:
     # VARIANT keeps a number with an exponent or over 38 digits as a double. Those few are read again.
     reread = F.from_json("body", _AMOUNTS)["payload"][name]

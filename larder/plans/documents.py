@@ -13,7 +13,7 @@ from larder.operators.merge import latest
 from larder.schemas import MENU
 from larder.sources import inputs
 
-_BODY_SHAPES = {"user": "struct<name: string, login: string>", "restaurant": f"struct<name: string, menu: {MENU}>"}
+_FIELDS = {"user": "name: string, login: string", "restaurant": f"name: string, menu: {MENU}"}
 
 
 @dataclass(frozen=True)
@@ -81,7 +81,7 @@ class DocumentStore:
 
 def written_documents(log: DataFrame, doc_type: str) -> DataFrame:
     """The readable writes of one type as whole documents, with `write_seq` and `written_at`."""
-    writes = with_object(log.where(F.col("doc_type") == doc_type), "body", _BODY_SHAPES[doc_type], "document")
+    writes = with_object(log.where(F.col("doc_type") == doc_type), "body", _FIELDS[doc_type], "document")
     return writes.where("document IS NOT NULL").selectExpr("doc_key AS _id", "document.*", "write_seq", "written_at")
 
 

@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from larder.functions.json_values import with_members
 from larder.operators.joins import lookup
-from larder.plans.decoding import has_bad_field, is_order
+from larder.plans.decoding import decode, decode_ids, has_bad_field, is_order
 from larder.plans.documents import Documents
 
 ACCEPTED = "accepted"
@@ -30,11 +29,11 @@ def is_rejected() -> Column:
     return ~F.col("verdict").isin(ACCEPTED, SKIPPED)
 
 
-def look_up_items(decoded: DataFrame, documents: Documents) -> DataFrame:
+def look_up_items(orders: DataFrame, documents: Documents) -> DataFrame:
     """One row per ordered item with what the documents say; an order without items gets one too.
 
-    Menus are joined entry by entry, so a long menu is never copied to each of its orders. Only ids
-    and names pass through these joins, not whole messages.
+    `orders` comes from `decode_ids`. Menus are joined entry by entry, so a long menu is never copied
+    to each of its orders.
     """
     scope = documents.scope
     users = documents.users.selectExpr(
@@ -45,7 +44,7 @@ def look_up_items(decoded: DataFrame, documents: Documents) -> DataFrame:
     )
     menus = documents.menu_categories().selectExpr("restaurant_id", "product_id", *scope, "category", "true AS on_menu")
 
-    orders = decoded.where(is_order()).selectExpr(
+    orders = orders.selectExpr(
         "arrival", *scope, "payload.user.id AS user_id", "payload.restaurant.id AS restaurant_id", "payload.order_items"
     )
     orders = lookup(orders, users, ["user_id", *scope], "left")
@@ -57,25 +56,26 @@ def look_up_items(decoded: DataFrame, documents: Documents) -> DataFrame:
     return items.fillna(False, ["user_found", "restaurant_found", "on_menu"])
 
 
-def look_up_orders(decoded: DataFrame, documents: Documents) -> DataFrame:
+def look_up_orders(orders: DataFrame, documents: Documents) -> DataFrame:
     """`look_up_items` gathered into one row per `arrival`, with `items` in their original order."""
     # The collected list is the item list of a single message, so it is no larger than its input row.
     items = """transform(
         sort_array(collect_list(struct(item_no, product_id, product_name, category)) FILTER (WHERE item_no IS NOT NULL)),
         item -> struct(item.product_id AS id, item.product_name AS name, item.category AS category))"""
     return (
-        look_up_items(decoded, documents)
+        look_up_items(orders, documents)
         .groupBy("arrival", *_PER_ORDER)
         .agg(F.expr(f"{items} AS items"), F.expr("count_if(item_no IS NOT NULL AND NOT on_menu) AS unknown_item_cnt"))
     )
 
 
-def judge(decoded: DataFrame, documents: Documents) -> DataFrame:
-    """Give every decoded message a `verdict`, and replace its payload by the enriched one.
+def judge(messages: DataFrame, documents: Documents) -> DataFrame:
+    """Decode raw messages, give each a `verdict`, and enrich its payload.
 
-    `decoded` is read twice: once for the ids to look up, and once for the whole messages, which are
+    `messages` is read twice: once for the ids to look up, and once for the whole messages, which are
     thus shuffled at most once and on a key that has no skew.
     """
+    decoded = decode(messages)
     verdict = (
         F.when(~F.col("is_object"), MALFORMED)
         .when(~is_order().eqNullSafe(True), SKIPPED)
@@ -93,29 +93,7 @@ def judge(decoded: DataFrame, documents: Documents) -> DataFrame:
     )
     return (
         decoded.withColumn("_bad_field", has_bad_field())
-        .join(look_up_orders(decoded, documents), "arrival", "left")
+        .join(look_up_orders(decode_ids(messages), documents), "arrival", "left")
         .withColumns({"verdict": verdict, "payload": payload})
         .select(*decoded.columns, "verdict")
     )
-
-
-def enriched_json() -> Column:
-    """An accepted message's body with the looked-up user, restaurant and categories written into it.
-
-    The body is edited rather than rebuilt, so undeclared fields pass through at every depth.
-    """
-
-    def categorised(item: Column, position: Column) -> Column:
-        return with_members(item, category=F.get("payload.order_items", position)["category"])
-
-    def edited(body: Column) -> Column:
-        payload = with_members(
-            F.try_variant_get(body, "$.payload", "variant"),
-            user=F.col("payload.user"),
-            restaurant=F.col("payload.restaurant"),
-            order_items=F.transform(F.try_variant_get(body, "$.payload.order_items", "array<variant>"), categorised),
-        )
-        return F.to_json(with_members(body, payload=payload))
-
-    # As a lambda's argument the parsed body is evaluated once, however often it is used.
-    return F.get(F.transform(F.array(F.try_parse_json("body")), edited), 0)

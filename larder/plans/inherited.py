@@ -1,4 +1,8 @@
-"""Loading into a vault that another system started, whose surrogate keys cannot be computed."""
+"""Going on from a vault that another system started, whose surrogate keys are random.
+
+Either keep its keys and look them up for every load (`resolve_keys`, `extend_hub`,
+`extend_satellite`), or `adopt` its tables once, after which the ordinary jobs continue them.
+"""
 
 from __future__ import annotations
 
@@ -8,11 +12,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder.functions.times import instant
-from larder.operators.joins import lookup
-from larder.operators.merge import insert_absent, merge_versions
-from larder.plans.model import LOAD_SOURCE, Hub, Satellite
-from larder.plans.vault import hub_key, version_key
+from larder.functions.json_values import encode
+from larder.functions.times import EPOCH, instant
+from larder.operators.joins import lookup, union_all
+from larder.operators.merge import earliest, insert_absent, merge_versions
+from larder.plans.certification import certify
+from larder.plans.model import LOAD_SOURCE, UNADOPTED_ROWS, Hub, Satellite, VaultTable
+from larder.plans.vault import LOADED_UNTIL, hub_key, own_key
+from larder.sources.layer import Load
 
 
 def resolve_keys(rows: DataFrame, hubs: Mapping[Hub, DataFrame]) -> DataFrame:
@@ -40,6 +47,46 @@ def extend_satellite(
     incoming = (
         resolve_keys(values.dropna(subset=satellite.attributes), {satellite.hub: stored_hub})
         .withColumns({"load_src": F.lit(LOAD_SOURCE), "start_dt": instant(load_time)})
-        .withColumn(satellite.pk, version_key(satellite))
+        .withColumn(satellite.pk, own_key(satellite))
     )
     return merge_versions(stored, incoming, [satellite.hub.pk], satellite.attributes)
+
+
+def adopt(load: Load, stored: Mapping[VaultTable, DataFrame]) -> None:
+    """Fill an empty vault with another system's tables, giving every row the key that this one computes.
+
+    A row whose hub key is unknown, or that repeats a unique key, goes to `unadopted_rows` instead.
+    """
+    if load.before.load_no:
+        raise ValueError("Tables can only be adopted into an empty vault.")
+    rekeyed = {table: load.keep(_rekeyed(table, stored)) for table in stored}
+    load.append_all({table: _without_repeats(table, rows) for table, rows in rekeyed.items()})
+    certify(load, list(stored))
+
+    left_out = union_all(
+        rows.join(_without_repeats(table, rows), "old_pk", "left_anti").selectExpr(
+            f"'{table.name}' AS table_name", "old_pk", "content", f"nvl2({table.pk}, 'repeat', 'orphan') AS reason"
+        )
+        for table, rows in rekeyed.items()
+    )
+    load.append(UNADOPTED_ROWS, left_out)
+    if last_load := union_all(rows.select("load_dt") for rows in rekeyed.values()).agg(F.max("load_dt")).first()[0]:
+        load.progress[LOADED_UNTIL] = last_load.isoformat()
+
+
+def _rekeyed(table: VaultTable, stored: Mapping[VaultTable, DataFrame]) -> DataFrame:
+    rows = stored[table].withColumns({"old_pk": F.col(table.pk), "content": encode(F.struct(*stored[table].columns))})
+    if "load_dt" not in rows.columns:
+        # A version starts when it is loaded. Statuses have no load time, and count as always known.
+        rows = rows.withColumn("load_dt", instant(EPOCH) if table.revised_at else F.col("start_dt"))
+    for hub in table.parents:
+        rows = lookup(rows, stored[hub].select(hub.pk, hub.business_key), [hub.pk], "left")
+        rows = rows.withColumn(hub.pk, hub_key(hub))
+    return rows.withColumn(table.pk, own_key(table))
+
+
+def _without_repeats(table: VaultTable, rekeyed: DataFrame) -> DataFrame:
+    rows = rekeyed.dropna(subset=[table.pk])
+    for key in table.unique:
+        rows = earliest(rows, key, "load_dt", "old_pk")
+    return rows

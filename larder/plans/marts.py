@@ -42,11 +42,11 @@ from larder.sources.layer import Load, Snapshot, Table
 
 TABLES = (*MARTS, COLUMN_STATISTICS)
 
-CLOSED_EVENT = """struct<
+CLOSED_EVENT = """
     object_id: bigint, object_type: string, sent_dttm: string,
     payload: struct<
         final_status: string, date: string, user_id: string,
-        products: array<struct<product_id: string, category_name: string>>>>"""
+        products: array<struct<product_id: string, category_name: string>>>"""
 
 
 def counted_from(*marts: Table) -> list[VaultTable]:

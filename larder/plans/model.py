@@ -141,6 +141,11 @@ UNUSABLE_MESSAGES = Table(
     {"arrival": "bigint", "batch_ts": TIME, "object_id": "bigint", "message": "string", "reason": "string"},
     key=("arrival",),
 )
+UNADOPTED_ROWS = Table(
+    "unadopted_rows",
+    {"table_name": "string", "old_pk": "string", "content": "string", "reason": "string"},
+    key=("table_name", "old_pk"),
+)
 
 # Marts. The id columns hold hub keys.
 USER_PRODUCT_COUNTERS = Table(

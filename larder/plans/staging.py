@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -10,14 +11,17 @@ from pyspark.sql import functions as F
 from larder.operators.merge import absent_rows, changed_rows, latest
 from larder.operators.ordering import Ordered
 from larder.plans.certification import COLUMN_STATISTICS, certify
-from larder.plans.decoding import as_topic_messages, decode, order_as_json
+from larder.plans.decoding import as_topic_messages, decode_ids, order_as_json
 from larder.plans.documents import Documents, DocumentStore
-from larder.plans.enrichment import LOOKUP_MISSES, enriched_json, is_accepted, is_rejected, judge
+from larder.plans.enrichment import ACCEPTED, LOOKUP_MISSES, SKIPPED, is_accepted, is_rejected, judge
 from larder.plans.model import LAST_ARRIVALS, ORDER_EVENTS, REJECTED_MESSAGES
+from larder.plans.republishing import with_enriched_json
 from larder.session import run_together
 from larder.sources.inputs import spread
 from larder.sources.layer import Load, Table
 
+_log = logging.getLogger(__name__)
+
 # What the most recent `retry_quarantine` made of each message that it tried.
 LAST_RETRY = Table(
     "last_retry",
@@ -32,18 +36,39 @@ class RejectedMessages(Exception):
     """A batch that is loaded in strict mode holds messages that cannot be accepted."""
 
 
-def load_messages(load: Load, messages: DataFrame, documents: DocumentStore, strict: bool = False) -> DataFrame:
+def load_messages(
+    load: Load, messages: DataFrame, documents: DocumentStore, strict: bool = False, forwarding: bool = False
+) -> DataFrame:
     """Validate, enrich and stage raw messages. Returns the accepted ones, readable until the load ends.
 
     Rejected messages go to the quarantine or, in `strict` mode, fail the whole load.
     """
-    decoded = decode(spread(messages))
-    judged = load.keep(_with_message(judge(decoded, documents.for_orders(decoded))))
+    messages = spread(messages)
+    judged = load.keep(_with_message(judge(messages, documents.for_orders(decode_ids(messages)))))
     accepted = judged.where(is_accepted())
-    run_together(load.layer.spark, [partial(quarantine, load, judged, strict), partial(upsert_orders, load, accepted)])
+    verdicts = count_verdicts(judged, strict)
+
+    writes = []
+    if verdicts.keys() - {ACCEPTED, SKIPPED}:
+        writes.append(partial(quarantine, load, judged))
+    if ACCEPTED in verdicts:
+        writes.append(partial(upsert_orders, load, accepted))
+        if forwarding:
+            writes.append(partial(forward, load, accepted))
+    run_together(load.layer.spark, writes)
     return accepted
 
 
+def count_verdicts(judged: DataFrame, strict: bool = False) -> dict[str, int]:
+    """Log and return how many messages got each verdict. In `strict` mode, any rejection raises."""
+    counts = dict(sorted(judged.groupBy("verdict").count().collect()))
+    _log.info("verdicts: %s", counts)
+    if strict and counts.keys() - {ACCEPTED, SKIPPED}:
+        first = judged.where(is_rejected()).agg(F.min("arrival")).first()[0]
+        raise RejectedMessages(f"{counts}, first rejected at arrival {first}")
+    return counts
+
+
 def forward(load: Load, accepted: DataFrame) -> None:
     """Send every accepted message on as enriched JSON, whether or not it changed its order."""
     load.send(as_topic_messages(accepted, F.col("message")))
@@ -54,14 +79,9 @@ def without_accepted_bodies(judged: DataFrame) -> DataFrame:
     return judged.withColumn("body", F.when(is_rejected(), F.col("body")))
 
 
-def quarantine(load: Load, judged: DataFrame, strict: bool = False) -> None:
-    """Keep the rejected messages with their body and verdict, or refuse them in `strict` mode."""
+def quarantine(load: Load, judged: DataFrame) -> None:
+    """Keep the rejected messages with their body and verdict."""
     rejected = judged.where(is_rejected())
-    if strict:
-        counts = rejected.groupBy("verdict").agg(F.count("*"), F.min("arrival")).collect()
-        if counts:
-            raise RejectedMessages("; ".join(f"{n} {verdict}, first at {first}" for verdict, n, first in sorted(counts)))
-        return
     load.focus(rejected, "arrival")
     load.append(REJECTED_MESSAGES, absent_rows(load.stored(REJECTED_MESSAGES), rejected, ["arrival"]))
 
@@ -91,8 +111,8 @@ def retry_quarantine(load: Load, documents: Documents) -> DataFrame:
     """
     held = load.stored(REJECTED_MESSAGES)
     retriable = F.col("verdict").isin(*LOOKUP_MISSES)
-    decoded = decode(held.where(retriable).withColumnRenamed("verdict", "old_verdict"))
-    judged = load.keep(_with_message(judge(decoded, documents)))
+    misses = held.where(retriable).withColumnRenamed("verdict", "old_verdict")
+    judged = load.keep(_with_message(judge(misses, documents)))
     still_held = held.where(~retriable).unionByName(judged.where(is_rejected()).select(*held.columns))
     load.replace(REJECTED_MESSAGES, still_held)
     upsert_orders(load, judged.where(is_accepted()))
@@ -123,4 +143,4 @@ def change_counts(orders: DataFrame) -> DataFrame:
 
 
 def _with_message(judged: DataFrame) -> DataFrame:
-    return without_accepted_bodies(judged.withColumn("message", F.when(is_accepted(), enriched_json())))
+    return without_accepted_bodies(with_enriched_json(judged))

@@ -18,6 +18,7 @@ from larder.functions.json_values import encode
 from larder.functions.keys import hash_key, ordered_key
 from larder.functions.times import instant, seconds, to_text
 from larder.operators.intervals import timeline
+from larder.operators.joins import lookup
 from larder.operators.merge import absent_rows, latest, revised_rows, version_changes
 from larder.plans.certification import COLUMN_STATISTICS, certify
 from larder.plans.decoding import as_topic_messages, is_order, order_as_json
@@ -29,6 +30,7 @@ from larder.plans.model import (
     H_USER,
     LOAD_SOURCE,
     S_ORDER_STATUS,
+    UNADOPTED_ROWS,
     UNUSABLE_MESSAGES,
     VAULT_TABLES,
     Hub,
@@ -40,11 +42,12 @@ from larder.schemas import CLOSED
 from larder.session import run_together
 from larder.sources.layer import Load, Snapshot
 
-TABLES = (*VAULT_TABLES, UNUSABLE_MESSAGES, COLUMN_STATISTICS)
+TABLES = (*VAULT_TABLES, UNUSABLE_MESSAGES, UNADOPTED_ROWS, COLUMN_STATISTICS)
+# The entry in the layer's progress that holds its latest load time.
+LOADED_UNTIL = "loaded_until"
 
 _ORDER_HUBS = (H_ORDER, H_USER, H_RESTAURANT)
 _ITEM_HUBS = (H_PRODUCT, H_CATEGORY)
-_LOADED_UNTIL = "loaded_until"
 
 
 def unusable_reason() -> Column:
@@ -96,14 +99,29 @@ def hub_key(hub: Hub) -> Column:
     return make_key(hub.name, hub.business_key)
 
 
+def own_key(table: VaultTable) -> Column:
+    """A row's own surrogate key, from the columns that identify it and never change."""
+    if isinstance(table, Hub):
+        return hub_key(table)
+    return hash_key(table.name, *(F.expr(f"string({name})") for name in table.key))
+
+
 def with_hubs(*tables: VaultTable) -> list[VaultTable]:
     """The given tables and the hubs that they depend on."""
     return list(dict.fromkeys(needed for table in tables for needed in (*table.parents, table)))
 
 
+def with_business_keys(vault: Snapshot, table: VaultTable) -> DataFrame:
+    """A table's current rows, with the business key of each hub that they point to."""
+    rows = vault.read(table)
+    for hub in table.parents:
+        rows = lookup(rows, vault.read(hub).select(hub.pk, hub.business_key), [hub.pk])
+    return rows
+
+
 def loaded_until(vault: Snapshot) -> datetime | None:
     """The latest load time in the vault."""
-    recorded = vault.progress.get(_LOADED_UNTIL)
+    recorded = vault.progress.get(LOADED_UNTIL)
     return datetime.fromisoformat(recorded) if recorded else None
 
 
@@ -130,7 +148,7 @@ def load_orders(
     newest_load = orders.agg(F.max("load_dt")).first()[0]
     if newest_load is None:
         return
-    load.progress[_LOADED_UNTIL] = newest_load.isoformat()
+    load.progress[LOADED_UNTIL] = newest_load.isoformat()
     load.focus(orders, *(hub.pk for hub in _ORDER_HUBS))
 
     about_items = [table for table in tables if any(hub in _ITEM_HUBS for hub in (table, *table.parents))]
@@ -195,7 +213,7 @@ def _changes(table: VaultTable, stored: DataFrame, source: DataFrame) -> DataFra
         return absent_rows(stored, source.select(*table.columns), table.key, first_by="load_dt")
     if isinstance(table, Link):
         pairs = absent_rows(stored, source.select(*table.key, "load_dt", "load_src"), table.key, first_by="load_dt")
-        return pairs.withColumn(table.pk, hash_key(table.name, *table.key))
+        return pairs.withColumn(table.pk, own_key(table))
     if table is S_ORDER_STATUS:
         return _status_changes(stored, source)
     return _version_changes(table, stored, source)
@@ -205,18 +223,12 @@ def _version_changes(table: Satellite, stored: DataFrame, source: DataFrame) ->
     # Where one batch gives a key several values, the last message wins, and in it the last item.
     recency = [name for name in ("arrival", "item_no") if name in source.columns]
     values = source.selectExpr(table.hub.pk, *table.attributes, "load_src", "load_dt AS start_dt", *recency)
-    incoming = latest(values, table.key, *recency).withColumn(table.pk, version_key(table))
+    incoming = latest(values, table.key, *recency).withColumn(table.pk, own_key(table))
     return version_changes(stored, incoming, [table.hub.pk], table.attributes)
 
 
 def _status_changes(stored: DataFrame, orders: DataFrame) -> DataFrame:
     table = S_ORDER_STATUS
     intervals = timeline(orders.select(H_ORDER.pk, "load_dt", "load_src", "statuses"), "statuses")
-    incoming = intervals.withColumn(table.pk, version_key(table))
+    incoming = intervals.withColumn(table.pk, own_key(table))
     return revised_rows(stored, incoming, table.key, tracked=["status", "start_dt"], loaded_at="load_dt")
-
-
-def version_key(table: Satellite) -> Column:
-    """A satellite row's own key, from its hub key and the end of its interval that never changes."""
-    hub_pk, fixed_end = table.key
-    return hash_key(table.name, hub_pk, to_text(F.col(fixed_end)))

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from larder.functions.json_values import to_integer, with_object
 from larder.plans import staging
-from larder.plans.decoding import as_topic_messages, is_order, order_as_json
+from larder.plans.decoding import as_topic_messages, decode, decode_ids, is_order, order_as_json
 from larder.plans.documents import Documents, DocumentStore, menu_changes
-from larder.plans.enrichment import enriched_json, is_accepted, look_up_items
+from larder.plans.enrichment import is_accepted, look_up_items
 from larder.plans.model import ORDER_EVENTS
-from larder.queries.workspace import decoded_messages, judged_messages, new_layer, new_topic, new_warehouse, stored
+from larder.plans.republishing import with_enriched_json
+from larder.queries.workspace import judged_messages, new_layer, new_topic, new_warehouse, raw_messages, stored
 from larder.session import work_folder
 from larder.sources import inputs
 from larder.streaming.jobs import staging_job
@@ -21,7 +22,7 @@ from larder.streaming.topic_monitors import LOOKUP_RESULTS, lookup_job
 def decode_order_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typed row per order message. A value that cannot be read is null, and the others stay."""
     return (
-        decoded_messages(spark, data_dir)
+        decode(raw_messages(spark, data_dir))
         .where(is_order())
         .selectExpr(
             "arrival",
@@ -42,8 +43,9 @@ def decode_order_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_order_messages(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Every raw message's verdict. Rejected ones are quarantined or, if `strict`, fail the run."""
     verdicts = stored(staging.without_accepted_bodies(judged_messages(spark, data_dir)).drop("payload"), "verdicts")
+    staging.count_verdicts(verdicts, strict)
     with new_layer(spark, staging.TABLES).begin() as load:
-        staging.quarantine(load, verdicts, strict)
+        staging.quarantine(load, verdicts)
         load.commit()
     return verdicts.select("arrival", "verdict")
 
@@ -63,7 +65,7 @@ def refresh_restaurant_documents(spark: SparkSession, data_dir: str) -> DataFram
 def enrich_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every ordered item with its user, restaurant and category, and whether all three were found."""
     return (
-        look_up_items(decoded_messages(spark, data_dir), Documents.read(spark, data_dir))
+        look_up_items(decode_ids(raw_messages(spark, data_dir)), Documents.read(spark, data_dir))
         .where("item_no IS NOT NULL")
         .selectExpr(
             "arrival",
@@ -89,11 +91,12 @@ def stream_enrich_live_documents(spark: SparkSession, data_dir: str) -> DataFram
 def publish_enriched_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every accepted order as enriched JSON, and read the messages back from the topic."""
     topic = new_topic(spark)
-    topic.publish(as_topic_messages(judged_messages(spark, data_dir).where(is_accepted()), enriched_json()))
-    shape = """struct<object_id: string, payload: struct<
+    accepted = with_enriched_json(judged_messages(spark, data_dir).where(is_accepted()))
+    topic.publish(as_topic_messages(accepted, F.col("message")))
+    fields = """object_id: string, payload: struct<
         user: struct<login: string>, restaurant: struct<name: string>,
-        order_items: array<struct<category: string>>, comment: string>>"""
-    return with_object(topic.read(), "body", shape, "sent").select(
+        order_items: array<struct<category: string>>, comment: string>"""
+    return with_object(topic.read(), "body", fields, "sent").select(
         "arrival",
         to_integer(F.col("sent.object_id")).alias("object_id"),
         F.col("sent.payload.user.login").alias("user_login"),

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from larder.functions.times import instant
 from larder.operators import constraints, intervals, merge
 from larder.operators.joins import union_all
-from larder.plans import certification, inherited
+from larder.plans import certification, inherited, vault
 from larder.plans.daily_orders import ORDERS_BY_DAY, merge_orders
 from larder.plans.decoding import is_order
 from larder.plans.documents import written_documents
@@ -64,6 +64,20 @@ def merge_scd2(spark: SparkSession, data_dir: str, load_time: datetime = SNAPSHO
     return with_validity_as_text(merged).drop(S_USER_NAMES.pk)
 
 
+def adopt_inherited_vault(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take over the inherited tables and load the enriched topic on top; returns the whole user name history."""
+    tables = vault.with_hubs(S_USER_NAMES, S_PRODUCT_NAMES)
+    layer = new_layer(spark, vault.TABLES)
+    with layer.begin() as load:
+        inherited.adopt(load, {table: _inherited(spark, data_dir, table) for table in tables})
+        load.commit()
+    with layer.begin() as load:
+        messages = vault.after_last_load(load.before, inputs.read(spark, data_dir, "enriched_orders"))
+        vault.load_orders(load, messages, tables)
+        names = vault.with_business_keys(load.commit(), S_USER_NAMES)
+    return with_validity_as_text(names).select("user_id", "username", "userlogin", "load_src", "start_dt", "end_dt")
+
+
 def window_status_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's event log as status intervals. Of simultaneous events the highest id counts."""
     events = inputs.read(spark, data_dir, "events").dropna(subset=["user_id", "ts", "event_type"])

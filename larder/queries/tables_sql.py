@@ -1,6 +1,6 @@
 """The expected results of `larder.queries.tables`, in DuckDB SQL."""
 
-from larder.queries.common_sql import DOCUMENT_VERSIONS, OPEN_END, ORDERS, as_text
+from larder.queries.common_sql import DOCUMENT_VERSIONS, OPEN_END, ORDERS, as_text, vault
 from larder.queries.vault_sql import hub_key
 
 UPSERTED_USERS = f"""
@@ -38,6 +38,25 @@ UNION ALL
 SELECT h_user_pk, name, login, 'stg-service-orders', '2024-02-26 00:00:00.000000', {as_text(OPEN_END)}, 'opened'
 FROM changed"""
 
+_NEXT_VERSION = f"coalesce(lead(start_dt) OVER versions - INTERVAL 1 SECOND, {OPEN_END})"
+CONTINUED_USER_NAMES = f"""
+WITH {vault()},
+inherited AS (
+    SELECT user_id, username, userlogin, s.load_src, start_dt, end_dt
+    FROM stored_s_user_names s JOIN stored_h_user USING (h_user_pk)),
+changes AS (
+    SELECT * FROM (
+        SELECT * EXCLUDE (end_dt) FROM inherited WHERE end_dt = {OPEN_END}
+        UNION ALL
+        SELECT user_id, arg_max(username, arrival), arg_max(userlogin, arrival), 'stg-service-orders', batch_ts
+        FROM loaded GROUP BY user_id, batch_ts)
+    WINDOW versions AS (PARTITION BY user_id ORDER BY start_dt)
+    QUALIFY (username, userlogin) IS DISTINCT FROM lag((username, userlogin)) OVER versions)
+SELECT * REPLACE ({as_text("start_dt")} AS start_dt, {as_text("end_dt")} AS end_dt)
+FROM (SELECT * FROM inherited WHERE end_dt != {OPEN_END}
+      UNION ALL
+      SELECT *, {_NEXT_VERSION} FROM changes WINDOW versions AS (PARTITION BY user_id ORDER BY start_dt))"""
+
 _NEXT_EVENT = f"coalesce(lead(ts) OVER (PARTITION BY user_id ORDER BY ts) - INTERVAL 1 SECOND, {OPEN_END})"
 EVENT_INTERVALS = f"""
 SELECT user_id, status, {as_text("ts")} AS start_dt, {as_text(_NEXT_EVENT)} AS end_dt

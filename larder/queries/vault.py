@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from larder.functions.json_values import to_time
 from larder.functions.times import instant
 from larder.operators.intervals import is_open
-from larder.operators.joins import lookup, union_all
+from larder.operators.joins import union_all
 from larder.plans import model, vault
 from larder.plans.certification import row_counts
 from larder.plans.marts import decode_events
@@ -20,35 +20,37 @@ from larder.reports import history
 from larder.schemas import ENRICHED_ORDER
 from larder.sources import inputs
 from larder.sources.layer import Snapshot
+from larder.sources.topics import FolderTopic
 from larder.streaming import drills
 from larder.streaming.jobs import vault_job
+from larder.streaming.runner import StreamJob
 
 REPORTING_INSTANT = datetime(2024, 2, 12)
 
 
 def load_h_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order hub. An order keeps the date that was first loaded for it."""
-    return _with_business_keys(spark, data_dir, model.H_ORDER)
+    return _loaded(spark, data_dir, model.H_ORDER)
 
 
 def load_h_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """The user hub."""
-    return _with_business_keys(spark, data_dir, model.H_USER)
+    return _loaded(spark, data_dir, model.H_USER)
 
 
 def load_h_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product hub. Products come from ordered items, not from menus."""
-    return _with_business_keys(spark, data_dir, model.H_PRODUCT)
+    return _loaded(spark, data_dir, model.H_PRODUCT)
 
 
 def load_h_restaurant(spark: SparkSession, data_dir: str) -> DataFrame:
     """The restaurant hub."""
-    return _with_business_keys(spark, data_dir, model.H_RESTAURANT)
+    return _loaded(spark, data_dir, model.H_RESTAURANT)
 
 
 def load_h_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """The category hub. A category's name is its business key."""
-    return _with_business_keys(spark, data_dir, model.H_CATEGORY)
+    return _loaded(spark, data_dir, model.H_CATEGORY)
 
 
 def load_l_order_product(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,12 +145,10 @@ def stream_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     topic, warehouse = new_topic(spark, ENRICHED_ORDER), new_warehouse(spark)
     job = vault_job(warehouse, topic.stream(), tables=vault.with_hubs(model.S_ORDER_COST))
-    crashed = False
-    for _ in topic.replay(inputs.read(spark, data_dir, "enriched_orders")):
-        crashed = crashed or drills.fail_before_progress(job)
-        job.catch_up()
+    _replay_up_to_last_batch(job, topic, inputs.read(spark, data_dir, "enriched_orders"))
+    drills.fail_before_progress(job)
+    loaded = job.catch_up()
 
-    loaded = warehouse.vault.snapshot()
     amounts = [F.max(F.when(is_open(), F.col(name))).alias(name) for name in ("cost", "payment")]
     costs = loaded.read(model.S_ORDER_COST).groupBy(model.H_ORDER.pk).agg(*amounts, F.count("*").alias("version_cnt"))
     events = decode_events(warehouse.closed.read()).groupBy(F.col("object_id").alias("order_id")).count()
@@ -176,30 +176,30 @@ def stream_publish_batch(spark: SparkSession, data_dir: str) -> DataFrame:
             for table in tables
         ]
 
-    archive = inputs.read(spark, data_dir, "enriched_orders")
-    last = last_batch_time(archive)
-    for batch_ts in topic.replay(archive):
-        if batch_ts < last:
-            job.catch_up()
+    _replay_up_to_last_batch(job, topic, inputs.read(spark, data_dir, "enriched_orders"))
     drills.fail_before_commit(halfway)
     after_failure = visible("after_failure")
     job.catch_up()
     return union_all(after_failure + visible("after_retry"))
 
 
-def _with_business_keys(spark: SparkSession, data_dir: str, table: model.VaultTable) -> DataFrame:
-    loaded = loaded_vault(spark, data_dir, [table])
-    rows = loaded.read(table)
-    for hub in table.parents:
-        rows = lookup(rows, loaded.read(hub).select(hub.pk, hub.business_key), [hub.pk])
-    return rows
+def _replay_up_to_last_batch(job: StreamJob, topic: FolderTopic, archive: DataFrame) -> None:
+    """Pass the batches through the job one by one, but leave the last one waiting in the topic."""
+    last = last_batch_time(archive)
+    for batch_ts in topic.replay(archive):
+        if batch_ts < last:
+            job.catch_up()
+
+
+def _loaded(spark: SparkSession, data_dir: str, table: model.VaultTable) -> DataFrame:
+    return vault.with_business_keys(loaded_vault(spark, data_dir, [table]), table)
 
 
 def _link(spark: SparkSession, data_dir: str, link: model.Link) -> DataFrame:
     business_keys = [hub.business_key for hub in link.parents]
-    return _with_business_keys(spark, data_dir, link).select(link.pk, *link.key, *business_keys, "load_dt", "load_src")
+    return _loaded(spark, data_dir, link).select(link.pk, *link.key, *business_keys, "load_dt", "load_src")
 
 
 def _satellite(spark: SparkSession, data_dir: str, satellite: model.Satellite) -> DataFrame:
-    versions = with_validity_as_text(_with_business_keys(spark, data_dir, satellite))
+    versions = with_validity_as_text(_loaded(spark, data_dir, satellite))
     return versions.select(satellite.hub.business_key, *satellite.attributes, "load_src", "start_dt", "end_dt")

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from larder.functions.times import to_text
 from larder.plans import vault
-from larder.plans.decoding import decode
 from larder.plans.documents import Documents
 from larder.plans.enrichment import judge
 from larder.plans.model import VaultTable
@@ -21,14 +20,14 @@ from larder.sources.layer import Layer, Snapshot, Table
 from larder.sources.topics import FolderTopic
 
 
-def decoded_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every raw message with its typed fields."""
-    return decode(inputs.spread(inputs.read(spark, data_dir, "order_messages")))
+def raw_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw topic, ready to be parsed on all cores."""
+    return inputs.spread(inputs.read(spark, data_dir, "order_messages"))
 
 
 def judged_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw message with its verdict and its enriched payload."""
-    return judge(decoded_messages(spark, data_dir), Documents.read(spark, data_dir))
+    return judge(raw_messages(spark, data_dir), Documents.read(spark, data_dir))
 
 
 def loaded_vault(spark: SparkSession, data_dir: str, tables: Sequence[VaultTable]) -> Snapshot:

@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from larder.functions.json_values import OBJECT, with_object
+from larder.functions.json_values import OBJECT, with_members_of
 from larder.functions.times import DAY, HOUR, MINUTE, WEEK, instant, seconds_between
 from larder.operators.constraints import Check, Subjects, Unique, non_negative, not_null
 from larder.operators.intervals import status_at
@@ -44,7 +44,7 @@ def schema_drift(messages: DataFrame) -> DataFrame:
         for level, agreed in DECLARED_FIELDS.items()
     ]
     return (
-        with_object(messages, "body", OBJECT, "_body")
+        with_members_of(messages, "body", "_body")
         .where(F.try_element_at(body, F.lit("object_type")).try_cast("string") == ORDER_TYPE)
         .select("received_at", F.inline(F.array(*levels)))
         .withColumn("field", F.explode("fields"))

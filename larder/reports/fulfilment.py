@@ -18,6 +18,7 @@ def transition_times(orders: DataFrame) -> DataFrame:
     move = ["restaurant_id", "from_status", "to_status"]
     moves = materialize(
         timeline(orders.where("restaurant_id IS NOT NULL").select("order_id", "restaurant_id", "statuses"), "statuses")
+        .withColumn("next_status", F.lead("status").over(Window.partitionBy("order_id").orderBy("start_dt")))
         .where("next_dt IS NOT NULL")
         .withColumn("seconds", seconds_between(F.col("start_dt"), F.col("next_dt")))
         .selectExpr("order_id", "restaurant_id", "status AS from_status", "next_status AS to_status", "seconds")

@@ -14,10 +14,11 @@ only step 3 is repeated.
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from larder.sources.compaction import compact
@@ -60,10 +61,8 @@ class StreamJob:
         return writer.foreachBatch(self._process)
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
-        # Spark turns adaptive execution off for streams. Merges are batch queries, and rely on it.
-        batch.sparkSession.conf.set("spark.sql.adaptive.enabled", "true")
         stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        with self.layer.begin() as load:
+        with _adaptive(batch.sparkSession), self.layer.begin() as load:
             last = load.progress.get("stream", {"id": stream_id, "batch_id": -1})
             if last["id"] != stream_id or last["batch_id"] > batch_id:
                 raise ProgressMismatch(f"{self.layer.folder.path} was loaded with another checkpoint: {last}")
@@ -88,3 +87,15 @@ def deliver_to(topic: Topic) -> Callable[[Snapshot], None]:
             topic.deliver(outbox)
 
     return deliver
+
+
+@contextmanager
+def _adaptive(stream_session: SparkSession) -> Iterator[None]:
+    """Spark turns adaptive execution off for stateful streams, but the merges after them rely on it."""
+    setting = "spark.sql.adaptive.enabled"
+    before = stream_session.conf.get(setting)
+    stream_session.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        stream_session.conf.set(setting, before)

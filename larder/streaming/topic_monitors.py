@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions.json_values import with_object
-from larder.plans.decoding import decode, is_order
+from larder.plans.decoding import decode_ids
 from larder.plans.documents import DocumentStore
 from larder.plans.enrichment import look_up_orders
 from larder.schemas import ORDER_TYPE, TIME
@@ -60,7 +60,7 @@ def batch_log_job(messages: DataFrame, path: str) -> StreamJob:
     is_object = F.col("envelope").isNotNull()
     has_order_type = F.col("envelope.object_type").eqNullSafe(ORDER_TYPE)
     counts = (
-        with_object(messages, "body", "struct<object_type: string>", "envelope")
+        with_object(messages, "body", "object_type: string", "envelope")
         .groupBy("batch_ts")
         .agg(
             F.count("*").alias("message_cnt"),
@@ -97,7 +97,7 @@ def lookup_job(messages: DataFrame, documents: DocumentStore, path: str) -> Stre
     """Keep `lookup_results`: what the documents said about each order message when it was taken."""
 
     def apply(load: Load, batch: DataFrame) -> None:
-        orders = load.keep(decode(spread(batch)).where(is_order()).drop("body"))
+        orders = load.keep(decode_ids(spread(batch)))
         resolved = F.expr("user_found AND restaurant_found AND unknown_item_cnt = 0")
         load.append(LOOKUP_RESULTS, look_up_orders(orders, documents.for_orders(orders)).withColumn("resolved", resolved))
 

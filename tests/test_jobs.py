@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -10,15 +11,16 @@ from larder import cli
 from larder.plans import model, staging, vault
 from larder.plans.documents import DocumentStore
 from larder.plans.warehouse import Warehouse
+from larder.queries import monitors_sql
 from larder.schemas import MESSAGE
 from larder.sources import inputs
 from larder.sources.layer import Layer, Table
 from larder.sources.topics import FolderTopic
-from larder.streaming import drills
+from larder.streaming import drills, topic_monitors
 from larder.streaming.jobs import JOB_NAMES, FreeRunning, job_named, staging_job
 from larder.streaming.runner import StreamJob, deliver_to
 from tests.builders import OPEN_END, RESTAURANTS, USERS, at, frame, raw_order, topic_rows, write_inputs
-from tests.comparing import assert_rows
+from tests.comparing import assert_matches_sql, assert_rows
 
 SOUPS = raw_order(1, items=[("p1", "Borscht"), ("p1", "Borscht"), ("p2", "Ramen")])
 LUNCH = raw_order(2, items=[("p1", "Borscht"), ("p3", "Чай")], timeline=[("OPEN", "11:00")], cost=12.5, payment=0)
@@ -53,6 +55,9 @@ class Site:
     def load_numbers(self):
         return [layer.snapshot().load_no for layer in self.warehouse.layers.values()]
 
+    def table_folders(self):
+        return {path for path in Path(self.path).glob("*/*/*") if path.parent.name != "_checkpoint"}
+
     def sql(self, statement):
         self.warehouse.register_views()
         return self.spark.sql(statement)
@@ -97,10 +102,10 @@ def test_orders_flow_through_all_layers_and_corrections_follow(site, large_table
     site.command("rebuild-marts")
     assert_rows(counters()[1], [("Soup", 1)])
 
-    before = site.load_numbers()
+    before = site.load_numbers(), site.table_folders()
     site.receive("15:00", 8, PING)
     site.run(*JOB_NAMES)
-    assert site.load_numbers() == before
+    assert (site.load_numbers(), site.table_folders()) == before
 
 
 def test_staging_keeps_the_last_arrival_whatever_order_batches_come_in(site):
@@ -117,7 +122,7 @@ def test_staging_keeps_the_last_arrival_whatever_order_batches_come_in(site):
 def test_a_bad_message_stops_a_strict_job_and_is_otherwise_quarantined(site):
     # The cut-off body is made up for the test.
     site.receive("12:00", 1, SOUPS, '{"object_id": 4, "obj')
-    with pytest.raises(StreamingQueryException, match="1 malformed, first at 2"):
+    with pytest.raises(StreamingQueryException, match="'malformed': 1}, first rejected at arrival 2"):
         site.run("staging", "--strict")
     assert site.load_numbers() == [0, 0, 0]
     assert site.warehouse.enriched.read().isEmpty()
@@ -217,6 +222,26 @@ def test_a_crash_at_any_step_loses_and_doubles_nothing(copying, crash, stored, d
     assert_rows(outlet.read().select("body"), [("first",), ("second",)])
 
 
+@pytest.mark.parametrize(
+    ("monitor", "table", "sql"),
+    [
+        (topic_monitors.batch_log_job, topic_monitors.BATCH_LOG, monitors_sql.BATCH_COUNTS),
+        (topic_monitors.deduplication_job, topic_monitors.DISTINCT_MESSAGES, monitors_sql.MESSAGE_COPIES),
+    ],
+    ids=["batch log", "deduplication"],
+)
+def test_stateful_monitors_carry_their_state_over_triggers_and_a_crash(site, monitor, table, sql):
+    site.receive("12:00", 20, SOUPS, "Чай", None)
+    site.receive("13:00", 30, SOUPS, PING, "")
+    site.receive("12:00", 10, "Чай", "чай", SOUPS)
+    files = site.spark.readStream.schema(MESSAGE).option("maxFilesPerTrigger", 1)
+    job = monitor(files.parquet(f"{site.input}/order_messages.parquet"), f"{site.path}/monitor")
+    assert drills.fail_before_progress(job)
+    state = job.catch_up()
+    assert state.load_no == 3
+    assert_matches_sql(state.read(table).drop("digest"), sql, site.input)
+
+
 def test_tables_that_another_stream_loaded_are_refused(copying):
     job, _ = copying
     with job.layer.begin() as load:

@@ -7,12 +7,15 @@ import pytest
 
 from larder.plans.decoding import as_topic_messages, decode, order_as_json
 from larder.plans.documents import Documents
-from larder.plans.enrichment import enriched_json, judge
+from larder.plans.enrichment import judge
+from larder.plans.republishing import with_enriched_json
 from larder.queries import staging, staging_sql, vault, vault_sql
 from larder.schemas import ENRICHED_ORDER, INPUT_TABLES, MESSAGE
-from tests.builders import RESTAURANTS, USERS, at, frame, raw_order, topic_rows, unruly_orders, write_inputs
+from tests.builders import MENU, RESTAURANTS, USERS, at, frame, raw_order, topic_rows, unruly_orders, write_inputs
 from tests.comparing import assert_matches_sql, assert_rows, run_sql
 
+AWKWARD_TEXT = '$1 \\ ], "user": {"id": "u1"}}'
+
 
 def decoded(spark, bodies):
     return decode(frame(spark, MESSAGE, topic_rows(bodies)))
@@ -25,7 +28,7 @@ def column(rows, name):
 @pytest.fixture
 def documents(spark):
     menu = [{"_id": "p1", "category": "Old"}, None, {"_id": None, "category": "X"}, {"_id": "p1", "category": None}]
-    restaurants = [*RESTAURANTS, ("bare", None, None), ("twice", "Twice", menu)]
+    restaurants = [*RESTAURANTS, ("bare", None, None), ("twice", AWKWARD_TEXT, [*menu, {"_id": "p3", "category": AWKWARD_TEXT}])]
     return Documents(
         frame(spark, INPUT_TABLES["user_docs"], [*USERS, ("anonymous", None, None)]),
         frame(spark, INPUT_TABLES["restaurant_docs"], restaurants),
@@ -96,18 +99,48 @@ def test_the_first_verdict_that_applies_is_given(spark, documents):
         (raw_order(user="anonymous", restaurant={"id": "twice"}, statuses=None), "accepted"),
     ]
     bodies, verdicts = zip(*cases, strict=True)
-    assert tuple(column(judge(decoded(spark, bodies), documents), "verdict")) == verdicts
+    assert tuple(column(judge(frame(spark, MESSAGE, topic_rows(bodies)), documents), "verdict")) == verdicts
 
 
 def test_enrichment_edits_three_places_and_passes_the_rest_through(spark, documents):
-    items = [{"id": "p1", "name": 'The "pie"', "category": "mine", "extras": [{"a": None}, 1.25]}, {"id": "p1", "name": ""}]
-    body = {**raw_order("7", restaurant={"id": "twice", "own": 1}, order_items=items, note={"": "🙂"}), "v": None}
-    judged = judge(decoded(spark, [body]), documents).withColumn("message", enriched_json())
-
-    body["payload"].update(user={"id": "u1", "name": "Ann", "login": "ann"}, restaurant={"id": "twice", "name": "Twice"})
-    for item in items:
-        item["category"] = None
-    assert [json.loads(message) for message in column(judged, "message")] == [body]
+    def item(product="p1", name="Borscht", **undeclared):
+        return {"id": product, "name": name, **undeclared}
+
+    def enriched(body):
+        payload = body["payload"]
+        restaurant = payload["restaurant"]["id"]
+        name, menu = ("Blue Pot", MENU) if restaurant == "r1" else (AWKWARD_TEXT, {"p1": None, "p3": AWKWARD_TEXT})
+        looked_up = {
+            "user": {"id": "u1", "name": "Ann", "login": "ann"},
+            "restaurant": {"id": restaurant, "name": name},
+            "order_items": [{**sent, "category": menu[sent["id"]]} for sent in payload["order_items"]],
+        }
+        return {**body, "payload": {**payload, **looked_up}}
+
+    values = [
+        raw_order(items=[]),
+        raw_order("7", order_items=[item(price=1.25, tags=["a", None])] * 5000 + [item("p3")], note={"": "🙂"}),
+        raw_order(restaurant={"id": "twice", "own": 1}, order_items=[item(name=AWKWARD_TEXT), item("p3")]),
+        raw_order(order_items=[item(category="mine"), item("p3")]),
+        raw_order(order_items=[item(), item("p3", extras=[{"a": None}])]),
+        raw_order(restaurant={"id": "r1", "address": {"floor": 1}}),
+        {"sender": {"user": {"id": "u1"}, "order_items": []}, **raw_order()},
+        {"note": AWKWARD_TEXT, 'a"user': {}, **raw_order()},
+    ]
+    spellings = [
+        json.dumps,
+        lambda value: json.dumps(value, indent=1, sort_keys=True, ensure_ascii=False, separators=(" , ", " : ")),
+        lambda value: '"\\u0075ser"'.join(json.dumps(value).rsplit('"user"', 1)),
+    ]
+    bodies = [spell(value) for value in values for spell in spellings]
+    judged = with_enriched_json(judge(frame(spark, MESSAGE, topic_rows(bodies)), documents))
+    for body, message in zip(bodies, column(judged, "message"), strict=True):
+        assert json.loads(message, object_pairs_hook=without_repeats) == enriched(json.loads(body))
+
+
+def without_repeats(members):
+    assert len(dict(members)) == len(members)
+    return dict(members)
 
 
 def test_each_batch_sees_the_highest_write_made_by_its_time(spark, tmp_path):

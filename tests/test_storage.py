@@ -6,11 +6,21 @@ from urllib.parse import urlparse
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import functions as F
 
 from larder.operators.constraints import ConstraintViolation
-from larder.plans import certification
+from larder.plans import certification, vault
 from larder.plans.daily_orders import ORDERS_BY_DAY, merge_orders
-from larder.plans.model import MARTS, USER_CATEGORY_COUNTERS, USER_PRODUCT_COUNTERS
+from larder.plans.inherited import adopt
+from larder.plans.model import (
+    H_ORDER,
+    H_USER,
+    L_ORDER_USER,
+    MARTS,
+    UNADOPTED_ROWS,
+    USER_CATEGORY_COUNTERS,
+    USER_PRODUCT_COUNTERS,
+)
 from larder.schemas import ENRICHED_ORDER, MESSAGE
 from larder.sources import kafka
 from larder.sources.compaction import compact
@@ -138,6 +148,22 @@ def test_an_order_moves_to_its_new_day_and_other_days_are_not_rewritten(spark, t
     assert list(untouched) == before.partition_folders(ORDERS_BY_DAY, [date(2024, 3, 12)])
 
 
+def test_adoption_rekeys_rows_and_sets_orphans_and_repeats_aside(spark, tmp_path):
+    one, two = at("01:00"), at("02:00")
+    stored = {
+        H_USER: [("old-a", "u1", one, "legacy"), ("old-b", "u1", two, "legacy")],
+        H_ORDER: [("old-o", 7, one, one, "legacy")],
+        L_ORDER_USER: [("link", "old-o", "old-b", two, "legacy"), ("lost", "old-o", "gone", one, "legacy")],
+    }
+    with Layer(spark, str(tmp_path), vault.TABLES).begin() as load:
+        adopt(load, {table: rows_of(spark, table, rows) for table, rows in stored.items()})
+        adopted = load.commit()
+    assert_rows(vault.with_business_keys(adopted, L_ORDER_USER).select("order_id", "user_id"), [(7, "u1")])
+    assert adopted.read(H_USER).where(F.col(H_USER.pk) == vault.hub_key(H_USER)).first().load_dt == one
+    assert_rows(adopted.read(UNADOPTED_ROWS).select("old_pk", "reason"), [("old-b", "repeat"), ("lost", "orphan")])
+    assert vault.loaded_until(adopted) == two
+
+
 def test_a_topic_shows_whole_batches_only(spark, tmp_path):
     topic = FolderTopic(spark, str(tmp_path))
     archive = frame(spark, MESSAGE, topic_rows(["c"], "02:30:00.5", 3) + topic_rows(["a", "b"], "02:30"))

@@ -33,11 +33,9 @@ def load_marts(warehouse, messages):
 
 
 def by_business_keys(snapshot, table):
-    rows = snapshot.read(table)
+    rows = vault.with_business_keys(snapshot, table)
     if isinstance(table, Hub):
         return rows.drop(table.pk, "load_src")
-    for hub in table.parents:
-        rows = rows.join(snapshot.read(hub).select(hub.pk, hub.business_key), hub.pk, "left")
     values = [*table.attributes, "start_dt", "end_dt"] if isinstance(table, Satellite) else ["load_dt"]
     return rows.select(*(hub.business_key for hub in table.parents), *values)
 
