@@ -1,4 +1,4 @@
-"""Reading and editing JSON inside the JVM, through Spark's VARIANT type.
+"""Reading and editing JSON with Spark's built-in functions.
 
 A field of the wrong shape becomes null on its own and leaves the rest of its record readable.
 """
@@ -47,10 +47,8 @@ def _sealed(text: str) -> Column:
 
 
 def _only_value(text: str, shape: str) -> Column:
-    def unsealed(sealed: Column) -> Column:
-        return F.when(F.try_variant_get(sealed, "$[1]._seal", "boolean"), F.try_variant_get(sealed, "$[0]", shape))
-
-    return unsealed(F.try_parse_json(_sealed(text)))
+    sealed = F.try_parse_json(_sealed(text))
+    return F.when(F.try_variant_get(sealed, "$[1]._seal", "boolean"), F.try_variant_get(sealed, "$[0]", shape))
 
 
 def _with_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
@@ -85,6 +83,11 @@ def with_members(value: Column, **members: Column) -> Column:
     return F.to_variant_object(F.map_concat(kept, given.cast(OBJECT)))
 
 
+def is_same_value(text: Column, other: Column) -> Column:
+    """Whether two JSON texts differ at most in key order, spacing, escapes and the spelling of numbers."""
+    return (text == other) | (F.to_json(F.try_parse_json(text)) == F.to_json(F.try_parse_json(other)))
+
+
 def encode(record: Column) -> Column:
     """A struct as JSON text, with explicit nulls and times that `to_time` reads back exactly."""
     return F.to_json(record, {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"})

@@ -18,17 +18,11 @@ FOLDS = 5
 def order_features() -> list[Column]:
     """What an order shows when it is placed: its hour of day, its cost and its number of items."""
     items = "zeroifnull(item_cnt)"
-    return [
-        F.expr(feature)
-        for feature in (
-            "log1p(greatest(double(cost), 0))",
-            "double(cost IS NULL)",
-            f"log1p({items})",
-            f"double(least({items}, 10))",
-            *(f"double(hour(order_dt) DIV 2 = {pair})" for pair in range(1, 12)),
-            *(f"double(hour(order_dt) = {hour})" for hour in range(11, 22, 2)),
-        )
-    ]
+    amounts = ["log1p(greatest(double(cost), 0))", "double(cost IS NULL)", f"log1p({items})", f"least({items}, 10)"]
+    # Quiet hours have few orders each, so they are paired. From late morning on, every hour stands alone.
+    hour_pairs = [f"double(hour(order_dt) DIV 2 = {pair})" for pair in range(1, 12)]
+    busy_hours = [f"double(hour(order_dt) = {hour})" for hour in range(11, 22, 2)]
+    return [F.expr(feature) for feature in amounts + hour_pairs + busy_hours]
 
 
 def with_group_effect(orders: DataFrame, training: DataFrame, group: str, prior_weight: float) -> DataFrame:
@@ -68,4 +62,6 @@ def regress(rows: DataFrame, features: Sequence[Column], family: str, default: f
     least, greatest = training.agg(F.min("label"), F.max("label")).first()
     if least == greatest:
         return others.withColumn("prediction", F.lit(float(default if least is None else least)))
-    return GeneralizedLinearRegression(family=family, regParam=0.01).fit(training).transform(others)
+    predicted = GeneralizedLinearRegression(family=family, regParam=0.01).fit(training).transform(others)
+    # The last digits depend on the order in which tasks were summed up.
+    return predicted.withColumn("prediction", F.round("prediction", 8))

@@ -43,7 +43,9 @@ def recommend(closed: DataFrame, limit: int = 10) -> DataFrame:
 
 def _shelves(bought: DataFrame) -> DataFrame:
     """`shelf, place, product_id, share, length`, with a shelf's most bought product in place 1."""
-    ranked = Ordered.by(bought.groupBy("shelf", "product_id").count(), [F.desc("count"), "product_id"], within=["shelf"])
+    ranked = Ordered.by(
+        bought.groupBy("shelf", "product_id").count(), [F.desc("count"), "product_id"], within=["shelf"]
+    )
     totals = ranked.rows.groupBy("shelf").agg(F.sum("count").alias("total"), F.count("*").alias("length"))
     return lookup(ranked.row_number("place").rows, totals, ["shelf"]).selectExpr(
         "shelf", "place", "product_id", "count / total AS share", "length"

@@ -38,7 +38,9 @@ def _vectors(shares: DataFrame, max_dimensions: int) -> DataFrame:
         .groupBy("user_id", "axis")
         .agg(F.expr("sum(order_cnt) / max(total) AS share"))
         .groupBy("user_id")
+        # A user has at most `max_dimensions` entries here.
         .agg(F.expr("map_from_entries(collect_list(struct(axis, share))) AS sparse"))
+        # The generator keeps the map from being rebuilt for every axis.
         .selectExpr("user_id", "explode(array(sparse)) AS sparse")
         .select("user_id", array_to_vector(dense).alias("features"))
     )

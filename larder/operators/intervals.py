@@ -54,7 +54,9 @@ def timeline(rows: DataFrame, entries: str) -> DataFrame:
 def status_at(entries: Column, time: Column) -> Column:
     """The status whose `timeline` interval contains `time`, or null, without unrolling the list."""
     complete = F.filter(entries, lambda entry: entry["status"].isNotNull())
-    listed = F.transform(complete, lambda entry, i: F.struct(entry["dttm"].alias("dttm"), i, entry["status"].alias("status")))
+    listed = F.transform(
+        complete, lambda entry, i: F.struct(entry["dttm"].alias("dttm"), i, entry["status"].alias("status"))
+    )
     # An entry less than a second ahead has already ended the interval before it.
     deciding = F.array_max(F.filter(listed, lambda entry: entry["dttm"] < time + seconds(1)))
     return F.when(deciding["dttm"] <= time, deciding["status"])

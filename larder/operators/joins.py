@@ -32,9 +32,8 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
     gives the join a partitioning of its own, so the split always applies. Spark still broadcasts a
     `table` that it measures to be small.
     """
-    key_hash = F.xxhash64(*on)
-    joined = rows.withColumn("_key_hash", key_hash).join(table.withColumn("_key_hash", key_hash), [*on, "_key_hash"], how)
-    return joined.drop("_key_hash")
+    rows, table = (side.withColumn("_key_hash", F.xxhash64(*on)) for side in (rows, table))
+    return rows.join(table, [*on, "_key_hash"], how).drop("_key_hash")
 
 
 class KeySet:

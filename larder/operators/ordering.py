@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from larder.session import materialize
@@ -22,8 +22,9 @@ _PART = ["_group", "_slice"]
 class Ordered:
     """Rows in a fixed order within their groups. Each method adds a column; `rows` ends the chain."""
 
-    def __init__(self, sliced: DataFrame):
+    def __init__(self, sliced: DataFrame, slice_cnt: int):
         self._sliced = sliced
+        self._slice_cnt = slice_cnt
 
     @classmethod
     def by(cls, rows: DataFrame, order: Sequence[Column | str], within: Sequence[str] = ()) -> Ordered:
@@ -40,7 +41,8 @@ class Ordered:
             )
         )
         # Slice edges come from a sample, so they are stored before anything depends on them.
-        return cls(materialize(sliced))
+        sliced = materialize(sliced)
+        return cls(sliced, max(sliced.rdd.getNumPartitions(), 1))
 
     @property
     def rows(self) -> DataFrame:
@@ -83,15 +85,18 @@ class Ordered:
             .select(*_PART, carried.alias("_carried"))
             .where("_carried IS NOT NULL")
         )
-        joined = self._sliced.withColumn(name, own).join(F.broadcast(handovers), _PART, "left")
-        return Ordered(joined.withColumn(name, combine(F.col(name), F.col("_carried"))).drop("_carried"))
+        # One slice per task; hashing the slice numbers would give some tasks several and others none.
+        by_slice = self._sliced.repartitionById(self._slice_cnt, "_slice")
+        joined = by_slice.withColumn(name, own).join(F.broadcast(handovers), _PART, "left")
+        stitched = joined.withColumn(name, combine(F.col(name), F.col("_carried"))).drop("_carried")
+        return Ordered(stitched, self._slice_cnt)
 
 
-def _in_slice():
+def _in_slice() -> WindowSpec:
     return Window.partitionBy(*_PART).orderBy("_position")
 
 
-def _across_slices():
+def _across_slices() -> WindowSpec:
     return Window.partitionBy("_group").orderBy("_slice")
 
 

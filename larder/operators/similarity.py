@@ -66,7 +66,11 @@ def _candidates(items: DataFrame, threshold: float) -> DataFrame:
         "item", f"pmod(xxhash64(set), {blocks}) AS block", "set AS small", "size AS small_size", "left AS small_left"
     )
     larger = items.where(f"frequency > 1 AND left >= size * {threshold}D").selectExpr(
-        "item", f"explode(sequence(0L, {blocks} - 1)) AS block", "set AS large", "size AS large_size", "left AS large_left"
+        "item",
+        f"explode(sequence(0L, {blocks} - 1)) AS block",
+        "set AS large",
+        "size AS large_size",
+        "left AS large_left",
     )
     return (
         smaller.join(larger, ["item", "block"])

@@ -28,15 +28,16 @@ COLUMN_STATISTICS = Table(
 
 
 def certify(load: Load, tables: Sequence[Table]) -> None:
-    """Check what the load wrote to `tables` and add it to their statistics.
+    """Check what the load wrote to `tables` and, if the layer keeps statistics, add it to them.
 
     Raises `ConstraintViolation` on a broken rule, so that the load is never committed.
     """
-    after = load.after
-    changed = [table for table in tables if after.folders_of(table) != load.before.folders_of(table)]
-    if changed:
-        written = {table: load.written(table) for table in changed}
-        run_together(load.layer.spark, [partial(_enforce_rules, load, written), partial(_add_statistics, load, written)])
+    changed = [table for table in tables if load.after.folders_of(table) != load.before.folders_of(table)]
+    if not changed:
+        return
+    written = {table: load.written(table) for table in changed}
+    steps = [_enforce_rules, _add_statistics] if COLUMN_STATISTICS in load.layer.tables else [_enforce_rules]
+    run_together(load.layer.spark, [partial(step, load, written) for step in steps])
 
 
 def table_statistics(snapshot: Snapshot) -> DataFrame:

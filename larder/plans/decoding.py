@@ -38,6 +38,7 @@ def decode(messages: DataFrame) -> DataFrame:
     """
     sent = F.col("_sent")
     payload = sent["payload"]
+    statuses = F.transform(payload["statuses"], lambda entry: entry.withField("dttm", to_time(entry["dttm"])))
     typed_payload = F.struct(
         payload["user"].withField("id", _scalar("payload.user.id")).alias("user"),
         payload["restaurant"].withField("id", _scalar("payload.restaurant.id")).alias("restaurant"),
@@ -46,9 +47,10 @@ def decode(messages: DataFrame) -> DataFrame:
         _amount(payload, "payment"),
         _scalar("payload.final_status").alias("final_status"),
         payload["order_items"].alias("order_items"),
-        F.transform(payload["statuses"], lambda entry: entry.withField("dttm", to_time(entry["dttm"]))).alias("statuses"),
+        statuses.alias("statuses"),
     )
-    misshapen = payload["statuses"].isNull() & (type_at("body", "$.payload.statuses") != "VOID").eqNullSafe(True)
+    has_statuses = (type_at("body", "$.payload.statuses") != "VOID").eqNullSafe(True)
+    misshapen = payload.isNotNull() & payload["statuses"].isNull() & has_statuses
     return with_object(messages, "body", _ORDER_AS_SENT, "_sent").select(
         *messages.columns,
         sent.isNotNull().alias("is_object"),

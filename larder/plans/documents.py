@@ -49,7 +49,9 @@ class Documents:
             known = lookup(_versions(snapshot, log, doc_type), wanted, ["_id"])
             return _newest(known.where("NOT _logged OR written_at <= batch_ts"), ["_id", "batch_ts"])
 
-        return Documents(as_of_batches(self.users, "user"), as_of_batches(self.restaurants, "restaurant"), ("batch_ts",))
+        return Documents(
+            as_of_batches(self.users, "user"), as_of_batches(self.restaurants, "restaurant"), ("batch_ts",)
+        )
 
     def menu_categories(self) -> DataFrame:
         """`restaurant_id, product_id, category, entry_cnt`: a product's last entry on a menu counts."""

@@ -60,7 +60,8 @@ def look_up_orders(orders: DataFrame, documents: Documents) -> DataFrame:
     """`look_up_items` gathered into one row per `arrival`, with `items` in their original order."""
     # The collected list is the item list of a single message, so it is no larger than its input row.
     items = """transform(
-        sort_array(collect_list(struct(item_no, product_id, product_name, category)) FILTER (WHERE item_no IS NOT NULL)),
+        sort_array(
+            collect_list(struct(item_no, product_id, product_name, category)) FILTER (WHERE item_no IS NOT NULL)),
         item -> struct(item.product_id AS id, item.product_name AS name, item.category AS category))"""
     return (
         look_up_items(orders, documents)

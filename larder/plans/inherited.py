@@ -32,9 +32,9 @@ def resolve_keys(rows: DataFrame, hubs: Mapping[Hub, DataFrame]) -> DataFrame:
 
 def extend_hub(hub: Hub, stored: DataFrame, sightings: DataFrame) -> DataFrame:
     """The stored hub plus the business keys in `sightings` that it lacks, each at its first `load_dt`."""
-    candidates = sightings.dropna(subset=[hub.business_key]).withColumn("load_src", F.lit(LOAD_SOURCE))
-    incoming = candidates.withColumn(hub.pk, hub_key(hub)).select(*hub.columns)
-    return insert_absent(stored, incoming, [hub.business_key], first_by="load_dt")
+    key = [hub.business_key]
+    candidates = earliest(sightings.dropna(subset=key), key, "load_dt")
+    return insert_absent(stored, candidates.withColumns({hub.pk: hub_key(hub), "load_src": F.lit(LOAD_SOURCE)}), key)
 
 
 def extend_satellite(

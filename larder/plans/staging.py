@@ -8,7 +8,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder.operators.merge import absent_rows, changed_rows, latest
+from larder.functions.json_values import is_same_value
+from larder.operators.merge import absent_rows
 from larder.operators.ordering import Ordered
 from larder.plans.certification import COLUMN_STATISTICS, certify
 from larder.plans.decoding import as_topic_messages, decode_ids, order_as_json
@@ -18,7 +19,7 @@ from larder.plans.model import LAST_ARRIVALS, ORDER_EVENTS, REJECTED_MESSAGES
 from larder.plans.republishing import with_enriched_json
 from larder.session import run_together
 from larder.sources.inputs import spread
-from larder.sources.layer import Load, Table
+from larder.sources.layer import IS_NEW, Load, Table
 
 _log = logging.getLogger(__name__)
 
@@ -99,7 +100,11 @@ def upsert_orders(load: Load, orders: DataFrame) -> None:
 
     # The winners are picked on two narrow columns; whole messages only pass through a join by arrival.
     winners = orders.join(load.written(LAST_ARRIVALS), "arrival", "left_semi")
-    load.append(ORDER_EVENTS, changed_rows(load.stored(ORDER_EVENTS), winners, ["object_id"], tracked=["message"]))
+    stored = load.stored(ORDER_EVENTS).selectExpr("object_id", "sent_dttm AS _sent", "message AS _message")
+    # Nearly every change comes with a new sender time, which spares comparing the JSON.
+    is_equal = F.equal_null("sent_dttm", "_sent") & is_same_value(F.col("message"), F.col("_message"))
+    changed = winners.join(stored, "object_id", "left").where(~is_equal.eqNullSafe(True))
+    load.append(ORDER_EVENTS, changed.withColumn(IS_NEW, F.isnull("_message")))
     certify(load, [ORDER_EVENTS])
 
 

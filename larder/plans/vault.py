@@ -34,11 +34,10 @@ from larder.plans.model import (
     UNUSABLE_MESSAGES,
     VAULT_TABLES,
     Hub,
-    Link,
     Satellite,
     VaultTable,
 )
-from larder.schemas import CLOSED
+from larder.schemas import CLOSED, TIME
 from larder.session import run_together
 from larder.sources.layer import Load, Snapshot
 
@@ -139,26 +138,31 @@ def after_last_load(vault: Snapshot, messages: DataFrame) -> DataFrame:
 
 
 def load_orders(
-    load: Load, messages: DataFrame, tables: Sequence[VaultTable] = VAULT_TABLES, source: str = LOAD_SOURCE
+    load: Load, messages: DataFrame, tables: Sequence[VaultTable] = VAULT_TABLES, load_src: str = LOAD_SOURCE
 ) -> None:
     """Merge typed messages, none older than the vault's last load, into `tables` and certify them."""
-    orders = load.keep(
-        loaded_orders(messages).withColumns({"load_src": F.lit(source), **{hub.pk: hub_key(hub) for hub in _ORDER_HUBS}})
-    )
+    about_items = [table for table in tables if any(hub in _ITEM_HUBS for hub in (table, *table.parents))]
+    # The columns that the chosen tables need. No others are shuffled or kept.
+    needed = {"arrival", "item_no", "load_dt", *(name for table in tables for name in table.columns)}
+    lists = {name for name, wanted in (("items", about_items), ("statuses", S_ORDER_STATUS in tables)) if wanted}
+
+    def prepare(rows: DataFrame, hubs: Sequence[Hub], columns: set[str]) -> DataFrame:
+        rows = rows.withColumns({hub.pk: hub_key(hub) for hub in hubs})
+        rows = load.keep(rows.select(*(name for name in rows.columns if name in columns)))
+        load.focus(rows, *(hub.pk for hub in hubs))
+        return rows
+
+    orders = prepare(loaded_orders(messages), _ORDER_HUBS, needed | lists)
     newest_load = orders.agg(F.max("load_dt")).first()[0]
     if newest_load is None:
         return
     load.progress[LOADED_UNTIL] = newest_load.isoformat()
-    load.focus(orders, *(hub.pk for hub in _ORDER_HUBS))
-
-    about_items = [table for table in tables if any(hub in _ITEM_HUBS for hub in (table, *table.parents))]
-    if about_items:
-        items = load.keep(_items(orders))
-        load.focus(items, *(hub.pk for hub in _ITEM_HUBS))
+    items = prepare(_items(orders), _ITEM_HUBS, needed) if about_items else None
 
     def merge(table: VaultTable) -> None:
-        load.append(table, _changes(table, load.stored(table), items if table in about_items else orders))
+        load.append(table, _changes(table, load.stored(table), items if table in about_items else orders, load_src))
 
+    # Satellites take longest, and come last in the list.
     run_together(load.layer.spark, [partial(merge, table) for table in reversed(tables)])
     certify(load, tables)
 
@@ -200,25 +204,29 @@ def announced_closed(messages: DataFrame) -> DataFrame:
 
 
 def _items(orders: DataFrame) -> DataFrame:
-    inherited = (H_ORDER.pk, H_RESTAURANT.pk, "arrival", "load_dt", "load_src")
-    return (
-        orders.selectExpr(*inherited, "posexplode(items) AS (item_no, item)")
-        .selectExpr(*inherited, "item_no", "item.id AS product_id", "item.name AS productname", "item.category AS category_name")
-        .withColumns({hub.pk: hub_key(hub) for hub in _ITEM_HUBS})
+    of_order = [name for name in (H_ORDER.pk, H_RESTAURANT.pk, "arrival", "load_dt") if name in orders.columns]
+    return orders.selectExpr(*of_order, "posexplode(items) AS (item_no, item)").selectExpr(
+        *of_order, "item_no", "item.id AS product_id", "item.name AS productname", "item.category AS category_name"
     )
 
 
-def _changes(table: VaultTable, stored: DataFrame, source: DataFrame) -> DataFrame:
-    if isinstance(table, Hub):
-        return absent_rows(stored, source.select(*table.columns), table.key, first_by="load_dt")
-    if isinstance(table, Link):
-        pairs = absent_rows(stored, source.select(*table.key, "load_dt", "load_src"), table.key, first_by="load_dt")
-        return pairs.withColumn(table.pk, own_key(table))
+def _changes(table: VaultTable, stored: DataFrame, source: DataFrame, load_src: str) -> DataFrame:
+    if not table.mutable:
+        return _first_sightings(table, stored, source, load_src)
+    source = source.withColumn("load_src", F.lit(load_src))
     if table is S_ORDER_STATUS:
         return _status_changes(stored, source)
     return _version_changes(table, stored, source)
 
 
+def _first_sightings(table: VaultTable, stored: DataFrame, source: DataFrame, load_src: str) -> DataFrame:
+    # With text only in the key, picking each key's first row is a hash aggregation and needs no sort.
+    key = [table.business_key] if isinstance(table, Hub) else list(table.key)
+    times = [name for name, kind in table.columns.items() if kind == TIME]
+    added = absent_rows(stored, source.select(*key, *times), key, first_by="load_dt")
+    return added.withColumns({table.pk: own_key(table), "load_src": F.lit(load_src)})
+
+
 def _version_changes(table: Satellite, stored: DataFrame, source: DataFrame) -> DataFrame:
     # Where one batch gives a key several values, the last message wins, and in it the last item.
     recency = [name for name in ("arrival", "item_no") if name in source.columns]

@@ -49,7 +49,8 @@ def _category_counters(requests: str) -> str:
 
 
 def _as_one_batch(messages: str, topic: str) -> str:
-    return f"SELECT arrival, (SELECT max(batch_ts) FROM {topic}) AS batch_ts, object_id, object_type, payload FROM {messages}"
+    load_time = f"(SELECT max(batch_ts) FROM {topic})"
+    return f"SELECT arrival, {load_time} AS batch_ts, object_id, object_type, payload FROM {messages}"
 
 
 MAINTAINED_PRODUCT_COUNTERS = f"WITH {vault()} SELECT * FROM ({_product_counters(_ANNOUNCED_USERS)})"

@@ -108,7 +108,11 @@ def satellite_interval_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gaps, overlaps, inverted intervals and missing open versions in both inherited name histories."""
     versions = union_all(
         _inherited(spark, data_dir, table).selectExpr(
-            f"'{table.name}' AS satellite", f"{table.pk} AS version_pk", f"{table.hub.pk} AS hub_pk", "start_dt", "end_dt"
+            f"'{table.name}' AS satellite",
+            f"{table.pk} AS version_pk",
+            f"{table.hub.pk} AS hub_pk",
+            "start_dt",
+            "end_dt",
         )
         for table in (S_USER_NAMES, S_PRODUCT_NAMES)
     )
@@ -130,7 +134,9 @@ def check_constraints(spark: SparkSession, data_dir: str, refuse: bool = False)
     orders = merge.latest(inputs.read(spark, data_dir, "enriched_orders").where(is_order()), ["object_id"], "arrival")
     subjects = list(audits.order_rules(orders))
     for table in (S_USER_NAMES, S_PRODUCT_NAMES):
-        rule = constraints.ForeignKey(f"{table.hub.entity}_hub_key", table.hub.key, _inherited(spark, data_dir, table.hub))
+        rule = constraints.ForeignKey(
+            f"{table.hub.entity}_hub_key", table.hub.key, _inherited(spark, data_dir, table.hub)
+        )
         subjects.append((_inherited(spark, data_dir, table), [rule]))
     if refuse:
         constraints.enforce(subjects)

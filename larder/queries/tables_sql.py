@@ -93,7 +93,8 @@ WITH versions AS (
 SELECT satellite, version_pk, hub_pk, 'inverted' AS issue FROM versions WHERE end_dt < start_dt
 UNION ALL SELECT satellite, version_pk, hub_pk, 'gap' FROM versions WHERE next_dt > end_dt + INTERVAL 1 SECOND
 UNION ALL SELECT satellite, version_pk, hub_pk, 'overlap' FROM versions WHERE next_dt <= end_dt
-UNION ALL SELECT satellite, version_pk, hub_pk, 'not_open' FROM versions WHERE next_dt IS NULL AND end_dt != {OPEN_END}"""
+UNION ALL SELECT satellite, version_pk, hub_pk, 'not_open' FROM versions
+          WHERE next_dt IS NULL AND end_dt != {OPEN_END}"""
 
 COMPACTED_PRODUCT_NAMES = f"""
 WITH marked AS (
@@ -113,7 +114,10 @@ _RULES = {
     "amount_non_negative": ("current_orders", "cost < 0 OR payment < 0"),
     "item_not_null": ("order_items", "item.id IS NULL OR item.name IS NULL OR item.category IS NULL"),
     "status_not_null": ("entries", "entry.status IS NULL OR entry.dttm IS NULL"),
-    "status_unique": ("(SELECT count(*) AS n FROM entries WHERE entry.dttm IS NOT NULL GROUP BY order_id, entry.dttm)", "n > 1"),
+    "status_unique": (
+        "(SELECT count(*) AS n FROM entries WHERE entry.dttm IS NOT NULL GROUP BY order_id, entry.dttm)",
+        "n > 1",
+    ),
     "product_name_unique": (
         "(SELECT count(DISTINCT item.name) AS n FROM order_items WHERE item.id IS NOT NULL GROUP BY item.id)",
         "n > 1",

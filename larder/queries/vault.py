@@ -131,7 +131,9 @@ def stream_vault(spark: SparkSession, data_dir: str) -> DataFrame:
     job = vault_job(new_warehouse(spark), topic.stream())
 
     def sizes(batch_ts: datetime | None, loaded: Snapshot) -> DataFrame:
-        return row_counts(loaded, model.VAULT_TABLES).select(instant(batch_ts).alias("batch_ts"), "table_name", "row_cnt")
+        return row_counts(loaded, model.VAULT_TABLES).select(
+            instant(batch_ts).alias("batch_ts"), "table_name", "row_cnt"
+        )
 
     no_batches = sizes(None, job.layer.snapshot()).limit(0)
     batches = topic.replay(inputs.read(spark, data_dir, "enriched_orders"))

@@ -91,17 +91,19 @@ RESTAURANT_NAME_HISTORY = _history("restaurant_id", "restaurantname", "loaded")
 USER_NAME_HISTORY = _history("user_id", "username, userlogin", "loaded")
 
 _STORED_STATUSES = """
-    SELECT * FROM loaded_statuses QUALIFY row_number() OVER (PARTITION BY order_id, end_dt ORDER BY batch_ts DESC) = 1"""
+    SELECT * FROM loaded_statuses
+    QUALIFY row_number() OVER (PARTITION BY order_id, end_dt ORDER BY batch_ts DESC) = 1"""
 
 STATUS_TIMELINES = f"""
 WITH {vault()}
 SELECT order_id, status, {_SOURCE}, {as_text("start_dt")} AS start_dt, {as_text("end_dt")} AS end_dt
 FROM ({_STORED_STATUSES})"""
 
-TABLE_SIZES_BY_BATCH = f"WITH {vault()}, batches AS (SELECT DISTINCT batch_ts FROM enriched_orders) " + " UNION ALL ".join(
+TABLE_SIZES_BY_BATCH = f"WITH {vault()} " + " UNION ALL ".join(
     f"""
     SELECT batch_ts, '{table}' AS table_name, count(load_dt) AS row_cnt
-    FROM batches LEFT JOIN ({rows}) ON load_dt <= batch_ts GROUP BY batch_ts"""
+    FROM (SELECT DISTINCT batch_ts FROM enriched_orders)
+    LEFT JOIN ({rows}) ON load_dt <= batch_ts GROUP BY batch_ts"""
     for table, rows in _ROWS.items()
 )
 

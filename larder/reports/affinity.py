@@ -52,7 +52,9 @@ def product_sets(closed: DataFrame, min_baskets: int = 5, one_in: int = 10_000,
 
 def look_alike_users(closed: DataFrame, threshold: float = 0.5, min_products: int = 5) -> DataFrame:
     """All pairs of users whose sets of bought products have at least the given Jaccard similarity."""
-    return similar_pairs(purchases(closed), threshold, min_products).toDF("user_a", "user_b", "shared_cnt", "similarity")
+    return similar_pairs(purchases(closed), threshold, min_products).toDF(
+        "user_a", "user_b", "shared_cnt", "similarity"
+    )
 
 
 def product_centrality(closed: DataFrame, iterations: int = 10) -> DataFrame:

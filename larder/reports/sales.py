@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.functions.times import week_start
-from larder.operators.joins import lookup
 from larder.operators.ordering import Ordered, top_per_group
 from larder.operators.quantiles import with_quantile_band
 from larder.schemas import CANCELLED, CLOSED, MONEY_TOTAL
@@ -117,5 +116,5 @@ def spend_summary(closed: DataFrame) -> DataFrame:
     return with_quantile_band(buyers, "spend", tiebreak="user_id", bands=5, name="spend_quintile")
 
 
-def _total(amount: str):
+def _total(amount: str) -> Column:
     return F.expr(f"sum(CAST(zeroifnull({amount}) AS {MONEY_TOTAL}))")

@@ -23,7 +23,9 @@ def weekly_buyers(closed: DataFrame) -> DataFrame:
         .withColumn("category_name", F.explode("categories"))
         .groupBy("category_name", week_start(F.col("order_dt")).alias("week"))
         # Hashing first lets an empty id count, which the sketch would otherwise ignore.
-        .agg(F.count("*").alias("order_cnt"), F.hll_sketch_agg(F.xxhash64("user_id"), BUYER_SKETCH_BITS).alias("buyers"))
+        .agg(
+            F.count("*").alias("order_cnt"), F.hll_sketch_agg(F.xxhash64("user_id"), BUYER_SKETCH_BITS).alias("buyers")
+        )
     )
 
 
@@ -52,7 +54,10 @@ def close_time_quantiles(closed: DataFrame) -> DataFrame:
         closed.select("restaurant_id", seconds_to_close().alias("seconds"))
         .dropna()
         .groupBy("restaurant_id")
-        .agg(F.count("*").alias("order_cnt"), F.percentile_approx("seconds", [0.5, 0.9, 0.99], QUANTILE_ACCURACY).alias("p"))
+        .agg(
+            F.count("*").alias("order_cnt"),
+            F.percentile_approx("seconds", [0.5, 0.9, 0.99], QUANTILE_ACCURACY).alias("p"),
+        )
         .selectExpr("restaurant_id", "order_cnt", "p[0] AS p50_seconds", "p[1] AS p90_seconds", "p[2] AS p99_seconds")
     )
 
@@ -72,7 +77,9 @@ def hot_keys(messages: DataFrame, share: float = 0.002) -> DataFrame:
     )
     return (
         occurrences.groupBy("key_type")
-        .agg(F.expr(f"approx_top_k(key_id, {int(2 / share)}, {int(20 / share)}) AS top"), F.expr("count(*) AS total_cnt"))
+        .agg(
+            F.expr(f"approx_top_k(key_id, {int(2 / share)}, {int(20 / share)}) AS top"), F.expr("count(*) AS total_cnt")
+        )
         .selectExpr("key_type", "inline(top) AS (key_id, estimated_cnt)", "total_cnt")
         .where(F.col("estimated_cnt") >= 0.75 * share * F.col("total_cnt"))
     )

@@ -195,7 +195,8 @@ class Load(ExitStack):
 
     def written(self, table: Table) -> DataFrame:
         """The rows that this load has written to the table, read back from its files."""
-        return self.after.scan(table, folders=self.after.folders_of(table).keys() - self.before.folders_of(table).keys())
+        added = self.after.folders_of(table).keys() - self.before.folders_of(table).keys()
+        return self.after.scan(table, folders=added)
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add new rows and, to a mutable table, changed ones, as marked by a merge's `action`."""

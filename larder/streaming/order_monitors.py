@@ -8,6 +8,8 @@ read back only the part that a batch touches.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,7 +28,13 @@ HOURLY_MEMBERS = Table(
 )
 HOURLY_CLOSED_ORDERS = Table(
     "hourly_closed_orders",
-    {"restaurant_id": "string", "hour_start": TIME, "order_cnt": "bigint", "buyer_cnt": "bigint", "message_cnt": "bigint"},
+    {
+        "restaurant_id": "string",
+        "hour_start": TIME,
+        "order_cnt": "bigint",
+        "buyer_cnt": "bigint",
+        "message_cnt": "bigint",
+    },
     key=("hour_start", "restaurant_id"),
     mutable=True,
 )
@@ -65,7 +73,13 @@ CLOSE_LATENCIES = Table(
 
 UNFINISHED_ORDERS = Table(
     "unfinished_orders",
-    {"order_id": "bigint", "restaurant_id": "string", "final_status": "string", "last_sent": TIME, "last_received": TIME},
+    {
+        "order_id": "bigint",
+        "restaurant_id": "string",
+        "final_status": "string",
+        "last_sent": TIME,
+        "last_received": TIME,
+    },
     key=("order_id",),
     mutable=True,
     live_if=f"final_status IS NULL OR final_status NOT IN ('{CLOSED}', '{CANCELLED}')",
@@ -101,7 +115,9 @@ def hourly_closed_job(enriched: DataFrame, path: str) -> StreamJob:
         newcomers = load.written(HOURLY_MEMBERS).selectExpr(
             *hour, "int(role = 'order') AS order_cnt", "int(role = 'buyer') AS buyer_cnt", "0 AS message_cnt"
         )
-        traffic = seen.where("role = 'order'").selectExpr(*hour, "0 AS order_cnt", "0 AS buyer_cnt", "count AS message_cnt")
+        traffic = seen.where("role = 'order'").selectExpr(
+            *hour, "0 AS order_cnt", "0 AS buyer_cnt", "count AS message_cnt"
+        )
         load.append(HOURLY_CLOSED_ORDERS, _added_up(load, HOURLY_CLOSED_ORDERS, newcomers.unionByName(traffic)))
 
     return _job(members, path, apply, HOURLY_CLOSED_ORDERS, HOURLY_MEMBERS)
@@ -142,7 +158,8 @@ def close_latency_job(enriched: DataFrame, path: str, limit_seconds: int = 2 * H
 
         # An earlier opening that arrives late can bring any of the order's closings into range.
         known = load.merged(ORDER_MILESTONES)
-        openings = known.where(F.col("final_status") == OPEN).groupBy("order_id").agg(F.min("sent_dttm").alias("opened_at"))
+        opening = known.where(F.col("final_status") == OPEN)
+        openings = opening.groupBy("order_id").agg(F.min("sent_dttm").alias("opened_at"))
         waited = seconds_between(F.col("opened_at"), F.col("sent_dttm"))
         closes_in_time = (F.col("final_status") == CLOSED) & waited.between(0, limit_seconds)
         latencies = (
@@ -257,5 +274,5 @@ def _added_up(load: Load, totals: Table, deltas: DataFrame) -> DataFrame:
     )
 
 
-def _job(source: DataFrame, path: str, apply, *tables: Table) -> StreamJob:
+def _job(source: DataFrame, path: str, apply: Callable[[Load, DataFrame], None], *tables: Table) -> StreamJob:
     return StreamJob(tables[0].name, source, Layer(source.sparkSession, path, tables), apply)

@@ -99,7 +99,9 @@ def lookup_job(messages: DataFrame, documents: DocumentStore, path: str) -> Stre
     def apply(load: Load, batch: DataFrame) -> None:
         orders = load.keep(decode_ids(spread(batch)))
         resolved = F.expr("user_found AND restaurant_found AND unknown_item_cnt = 0")
-        load.append(LOOKUP_RESULTS, look_up_orders(orders, documents.for_orders(orders)).withColumn("resolved", resolved))
+        load.append(
+            LOOKUP_RESULTS, look_up_orders(orders, documents.for_orders(orders)).withColumn("resolved", resolved)
+        )
 
     return StreamJob("lookups", messages, Layer(messages.sparkSession, path, [LOOKUP_RESULTS]), apply)
 

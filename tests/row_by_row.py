@@ -60,7 +60,11 @@ class RowByRowWarehouse:
             end = start - SECOND
 
     def _recount(self, user, now):
-        closed = {order for order, status, start, end in self.rows("s_order_status") if status == "CLOSED" and start <= now <= end}
+        closed = {
+            order
+            for order, status, start, end in self.rows("s_order_status")
+            if status == "CLOSED" and start <= now <= end
+        }
         by_product, by_category = defaultdict(set), defaultdict(set)
         for order, product in self.first_seen["l_order_product"]:
             if order in closed and (order, user) in self.first_seen["l_order_user"]:

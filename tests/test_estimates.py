@@ -56,8 +56,12 @@ def test_distinct_buyers_are_within_five_percent(spark, large_dir):
 
 
 def test_weekly_sketches_combine_over_any_range(spark):
-    orders = [(user, at("12:00") + timedelta(weeks=week), ["Soup"]) for user, week in [("a", 0), ("", 1), ("", 2), ("b", 3)]]
-    weeks = sketches.weekly_buyers(frame(spark, "user_id string, order_dt timestamp_ntz, categories array<string>", orders))
+    orders = [
+        (user, at("12:00") + timedelta(weeks=week), ["Soup"]) for user, week in [("a", 0), ("", 1), ("", 2), ("b", 3)]
+    ]
+    weeks = sketches.weekly_buyers(
+        frame(spark, "user_id string, order_dt timestamp_ntz, categories array<string>", orders)
+    )
     assert_rows(sketches.buyers_between(weeks, date(2024, 3, 11), date(2024, 3, 18)), [("Soup", 2, 1)])
 
 
@@ -72,7 +76,9 @@ def test_close_time_quantiles_are_real_values_near_their_rank(spark, large_dir):
 
 
 def test_hot_keys_are_all_found(spark, large_dir):
-    found = {(kind, key): (count, total) for kind, key, count, total in reports.approx_hot_keys(spark, large_dir).collect()}
+    found = {
+        (kind, key): (count, total) for kind, key, count, total in reports.approx_hot_keys(spark, large_dir).collect()
+    }
     for kind, key, count, total in run_sql(reports_sql.EXACT_KEY_COUNTS, large_dir)[1]:
         if (kind, key) in found:
             assert count >= 0.001 * total
@@ -83,7 +89,9 @@ def test_hot_keys_are_all_found(spark, large_dir):
 
 def test_hot_keys_stand_out_among_far_more_keys_than_counters(spark):
     user = "CASE WHEN id % 500 = 0 THEN 'hot' WHEN id % 1100 = 1 THEN 'warm' ELSE string(id) END AS user_id"
-    messages = spark.range(500_000).selectExpr(user, "string(NULL) AS restaurant_id", "array(struct(string(NULL) AS id)) AS items")
+    messages = spark.range(500_000).selectExpr(
+        user, "string(NULL) AS restaurant_id", "array(struct(string(NULL) AS id)) AS items"
+    )
     (row,) = sketches.hot_keys(messages).collect()
     assert tuple(row) == ("user", "hot", pytest.approx(1000, abs=500), 500_000)
 
@@ -129,7 +137,9 @@ def test_forecast_beats_repeating_last_week(spark, large_dir, enriched):
 
 def test_forecast_continues_a_steady_restaurant_even_from_one_day(spark):
     days = [("steady", day) for day in range(1, 24)] * 3
-    orders = frame(spark, "restaurant_id string, order_dt timestamp_ntz", [(r, at("02:30") - timedelta(d)) for r, d in days])
+    orders = frame(
+        spark, "restaurant_id string, order_dt timestamp_ntz", [(r, at("02:30") - timedelta(d)) for r, d in days]
+    )
     for history in (orders, orders.where(F.col("order_dt") >= instant(at("00:00") - timedelta(1)))):
         forecast = demand.forecast_orders(history, at("00:00").date())
         assert [row.forecast_cnt for row in forecast.collect()] == pytest.approx([3] * 7)
@@ -174,7 +184,9 @@ def test_segments_are_tight_and_distances_exact(spark, large_dir, enriched):
 
 def test_equal_profiles_share_a_segment_even_when_categories_share_dimensions(spark):
     counts = [("a", "x", 1), ("a", "y", 2), ("b", "x", 2), ("b", "y", 4), ("c", "z", 1)]
-    found = segments.taste_segments(frame(spark, "user_id string, category_name string, order_cnt bigint", counts), 6, 2)
+    found = segments.taste_segments(
+        frame(spark, "user_id string, category_name string, order_cnt bigint", counts), 6, 2
+    )
     a, b, c = found.orderBy("user_id").collect()
     assert a.segment == b.segment != c.segment
     assert [a.distance, b.distance, c.distance] == pytest.approx([0, 0, 0], abs=1e-7)

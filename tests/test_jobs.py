@@ -14,6 +14,7 @@ from larder.plans.warehouse import Warehouse
 from larder.queries import monitors_sql
 from larder.schemas import MESSAGE
 from larder.sources import inputs
+from larder.sources.compaction import MAX_FOLDERS
 from larder.sources.layer import Layer, Table
 from larder.sources.topics import FolderTopic
 from larder.streaming import drills, topic_monitors
@@ -25,7 +26,11 @@ from tests.comparing import assert_matches_sql, assert_rows
 SOUPS = raw_order(1, items=[("p1", "Borscht"), ("p1", "Borscht"), ("p2", "Ramen")])
 LUNCH = raw_order(2, items=[("p1", "Borscht"), ("p3", "Чай")], timeline=[("OPEN", "11:00")], cost=12.5, payment=0)
 LUNCH_PAID = raw_order(
-    2, items=[("p1", "Red borscht"), ("p3", "Чай")], timeline=[("OPEN", "11:00"), ("CLOSED", "12:30")], cost=12.5, payment=12.5
+    2,
+    items=[("p1", "Red borscht"), ("p3", "Чай")],
+    timeline=[("OPEN", "11:00"), ("CLOSED", "12:30")],
+    cost=12.5,
+    payment=12.5,
 )
 NO_ITEMS = raw_order("3", user="u2", items=[])
 PING = {"object_id": 1, "object_type": "ping"}
@@ -82,8 +87,9 @@ def test_orders_flow_through_all_layers_and_corrections_follow(site, large_table
     assert_rows(categories, [("Soup", 2), ("Drink", 1)])
     assert site.warehouse.enriched.read().count() == 4
     assert_rows(site.warehouse.closed.read().select("message_key"), [("1",), ("2",), ("3",)])
+    costs = "SELECT payment, start_dt, end_dt FROM dds_s_order_cost JOIN dds_h_order USING (h_order_pk)"
     assert_rows(
-        site.sql("SELECT payment, start_dt, end_dt FROM dds_s_order_cost JOIN dds_h_order USING (h_order_pk) WHERE order_id = 2"),
+        site.sql(f"{costs} WHERE order_id = 2"),
         [(0, at("12:00"), at("12:59:59")), (Decimal("12.5"), at("13:00"), OPEN_END)],
     )
     assert_rows(
@@ -134,16 +140,29 @@ def test_a_bad_message_stops_a_strict_job_and_is_otherwise_quarantined(site):
 
 def test_a_released_message_reaches_the_vault_unless_a_later_one_was_accepted(site):
     newcomer = {order: raw_order(order, user="u3") for order in (1, 7)}
-    site.receive("12:00", 1, newcomer[1], SOUPS, newcomer[7], raw_order(8, user="u3", items=[("p9", "Pie")]), raw_order(9, user="u4"))
+    site.receive(
+        "12:00",
+        1,
+        newcomer[1],
+        SOUPS,
+        newcomer[7],
+        raw_order(8, user="u3", items=[("p9", "Pie")]),
+        raw_order(9, user="u4"),
+    )
     site.run("staging", "vault")
     writes = [(1, at("13:00"), "user", "u3", '{"name": "Cy", "login": "cy"}'), (2, at("13:00"), "user", "u4", "{}")]
     write_inputs(site.input, document_writes=writes)
     site.command("retry-quarantine", "--input", site.input)
     site.run("vault")
 
-    assert_rows(site.warehouse.staging.read(staging.LAST_RETRY).select("arrival", "staged"), [(1, False), (3, True), (4, False), (5, True)])
+    assert_rows(
+        site.warehouse.staging.read(staging.LAST_RETRY).select("arrival", "staged"),
+        [(1, False), (3, True), (4, False), (5, True)],
+    )
     assert_rows(site.sql("SELECT arrival, verdict FROM stg_rejected_messages"), [(4, "unknown_product")])
-    assert_rows(site.sql("SELECT object_id, payload.user.name FROM stg_order_events"), [(1, "Ann"), (7, "Cy"), (9, None)])
+    assert_rows(
+        site.sql("SELECT object_id, payload.user.name FROM stg_order_events"), [(1, "Ann"), (7, "Cy"), (9, None)]
+    )
     assert_rows(site.sql("SELECT order_id, load_dt FROM dds_h_order"), [(1, at("12:00")), (7, at("12:00:01"))])
     assert_rows(site.sql("SELECT object_id, reason FROM dds_unusable_messages"), [(9, "incomplete_user")])
 
@@ -161,7 +180,9 @@ def test_a_free_running_vault_skips_the_versions_that_staging_has_replaced(site)
     site.receive("12:00", 1, SOUPS, LUNCH)
     site.receive("13:00", 5, LUNCH_PAID)
     documents = DocumentStore(site.input)
-    running = FreeRunning([job_named(name, site.warehouse, site.messages(), documents, reread_staging=True) for name in JOB_NAMES])
+    running = FreeRunning(
+        [job_named(name, site.warehouse, site.messages(), documents, reread_staging=True) for name in JOB_NAMES]
+    )
     assert [query.isActive for query in running.queries] == [True] * 3
     assert_rows(site.warehouse.counters(model.USER_CATEGORY_COUNTERS), [("u1", "Soup", 2), ("u1", "Drink", 1)])
     running.drain()
@@ -242,6 +263,16 @@ def test_stateful_monitors_carry_their_state_over_triggers_and_a_crash(site, mon
     assert_matches_sql(state.read(table).drop("digest"), sql, site.input)
 
 
+def test_a_long_running_job_merges_its_small_folders(site):
+    for arrival in range(MAX_FOLDERS + 2):
+        site.receive("12:00", arrival, PING)
+    files = site.spark.readStream.schema(MESSAGE).option("maxFilesPerTrigger", 1)
+    source, layer = files.parquet(f"{site.input}/order_messages.parquet"), Layer(site.spark, site.path, [COPIES])
+    state = StreamJob("copy", source, layer, lambda load, batch: load.append(COPIES, batch)).catch_up()
+    assert len(state.folders_of(COPIES)) == 2
+    assert_rows(state.read(COPIES), [(arrival,) for arrival in range(MAX_FOLDERS + 2)])
+
+
 def test_tables_that_another_stream_loaded_are_refused(copying):
     job, _ = copying
     with job.layer.begin() as load:

@@ -1,6 +1,7 @@
 """Decoding, judging and republishing messages. The broken bodies are made up for these tests."""
 
 import json
+import random
 from decimal import Decimal
 
 import pytest
@@ -28,7 +29,11 @@ def column(rows, name):
 @pytest.fixture
 def documents(spark):
     menu = [{"_id": "p1", "category": "Old"}, None, {"_id": None, "category": "X"}, {"_id": "p1", "category": None}]
-    restaurants = [*RESTAURANTS, ("bare", None, None), ("twice", AWKWARD_TEXT, [*menu, {"_id": "p3", "category": AWKWARD_TEXT}])]
+    restaurants = [
+        *RESTAURANTS,
+        ("bare", None, None),
+        ("twice", AWKWARD_TEXT, [*menu, {"_id": "p3", "category": AWKWARD_TEXT}]),
+    ]
     return Documents(
         frame(spark, INPUT_TABLES["user_docs"], [*USERS, ("anonymous", None, None)]),
         frame(spark, INPUT_TABLES["restaurant_docs"], restaurants),
@@ -49,7 +54,9 @@ def test_amounts_keep_every_digit_and_reject_the_rest(spark):
         "12345678901234.12345": "12345678901234.12345",
         "1.234567890123412345e13": "12345678901234.12345",
         "0.0000049999999999999999999999999999999999999": "0",
-        **dict.fromkeys(["100000000000000", "99999999999999.999995", "1e14", '"1,5"', '"n/a"', '""', "true", "[1]", "null"]),
+        **dict.fromkeys(
+            ["100000000000000", "99999999999999.999995", "1e14", '"1,5"', '"n/a"', '""', "true", "[1]", "null"]
+        ),
     }
     rows = decoded(spark, ['{"payload": {"cost": %s, "payment": 2}}' % text for text in amounts])
     assert column(rows, "payload.cost") == [amount and Decimal(amount) for amount in amounts.values()]
@@ -62,8 +69,19 @@ def test_ids_are_64_bit_integers_bare_or_quoted(spark):
 
 
 def test_times_must_be_real_and_fully_spelled(spark):
-    wrong = ["2024-02-30 12:00:00", "2024-03-10", "2024-03-10T02:30:00", "2024-03-10 24:00:00", "2024-03-10 02:30:00Z", 5]
-    times = {"2024-03-10 02:30:00": at("02:30"), "2024-03-10 02:30:00.000001": at("02:30:00.000001"), **dict.fromkeys(wrong)}
+    wrong = [
+        "2024-02-30 12:00:00",
+        "2024-03-10",
+        "2024-03-10T02:30:00",
+        "2024-03-10 24:00:00",
+        "2024-03-10 02:30:00Z",
+        5,
+    ]
+    times = {
+        "2024-03-10 02:30:00": at("02:30"),
+        "2024-03-10 02:30:00.000001": at("02:30:00.000001"),
+        **dict.fromkeys(wrong),
+    }
     assert column(decoded(spark, [{"sent_dttm": sent} for sent in times]), "sent_dttm") == list(times.values())
 
 
@@ -74,6 +92,46 @@ def test_a_misshapen_field_leaves_its_neighbours_intact(spark):
     assert (payload.cost, payload.date, payload.final_status) == (30, at("10:00"), "CLOSED")
 
 
+def test_damaged_bodies_are_read_as_a_plain_json_parser_reads_them(spark):
+    rng = random.Random(7)
+
+    def misshapen(value):
+        if rng.random() < 0.05:
+            return rng.choice([None, "", "text", 5, True, [], [[1], {"id": []}], {}, {"id": {"id": "x"}}])
+        if isinstance(value, dict):
+            return {key: misshapen(value[key]) for key in rng.sample(list(value), len(value))}
+        return [misshapen(element) for element in value] if isinstance(value, list) else value
+
+    def damaged(text):
+        cut = rng.randrange(len(text) + 1)
+        return text if rng.random() < 0.7 else text[:cut] + rng.choice('{}[],:" 1') + text[cut + rng.randrange(2) :]
+
+    def at_path(value, *path):
+        for key in path:
+            value = value.get(key) if isinstance(value, dict) else None
+        return value
+
+    def expected(body):
+        try:
+            value = json.loads(body)
+        except ValueError:
+            value = None
+        texts = [at_path(value, "payload", *path) for path in (["user", "id"], ["restaurant", "id"], ["final_status"])]
+        lists = [at_path(value, "payload", key) for key in ("order_items", "statuses")]
+        return (
+            isinstance(value, dict),
+            *(text if isinstance(text, str) else json.dumps(text) if isinstance(text, int) else None for text in texts),
+            *(len(entries) if isinstance(entries, list) else None for entries in lists),
+            lists[1] is not None and not isinstance(lists[1], list),
+        )
+
+    bodies = [damaged(json.dumps(misshapen(raw_order(items=[("p1", "a"), ("p2", "b")])))) for _ in range(3000)]
+    read = """struct(is_object, payload.user.id, payload.restaurant.id, payload.final_status,
+                     array_size(payload.order_items), array_size(payload.statuses), statuses_misshapen) AS read"""
+    for body, row in zip(bodies, column(decoded(spark, bodies).selectExpr("arrival", read), "read"), strict=True):
+        assert tuple(row) == expected(body), body
+
+
 def test_typed_orders_survive_encoding_and_decoding(spark):
     orders = frame(spark, ENRICHED_ORDER, unruly_orders(seed=5))
     read_back = decode(as_topic_messages(orders, order_as_json())).select(*orders.columns)
@@ -151,13 +209,19 @@ def test_each_batch_sees_the_highest_write_made_by_its_time(spark, tmp_path):
         (7, at("13:00"), "restaurant", "r1", '{"name": "Empty Pot", "menu": "none"}'),
         (8, at("09:00"), "restaurant", "u1", '{"name": "another type"}'),
     ]
-    messages = [row for n, clock in enumerate(["10:00", "12:00", "13:00"]) for row in topic_rows([raw_order()], clock, n)]
+    messages = [
+        row for n, clock in enumerate(["10:00", "12:00", "13:00"]) for row in topic_rows([raw_order()], clock, n)
+    ]
     folder = write_inputs(
         tmp_path, order_messages=messages, user_docs=USERS, restaurant_docs=RESTAURANTS, document_writes=writes * 2
     )
     assert_rows(
         staging.stream_enrich_live_documents(spark, folder),
-        [(0, "Ann", "ann", "Blue Pot", 0, True), (1, "Anna", None, "Blue Pot", 0, True), (2, "Anna", None, "Empty Pot", 1, False)],
+        [
+            (0, "Ann", "ann", "Blue Pot", 0, True),
+            (1, "Anna", None, "Blue Pot", 0, True),
+            (2, "Anna", None, "Empty Pot", 1, False),
+        ],
     )
 
 
@@ -184,5 +248,10 @@ def test_published_events_have_the_agreed_shape(spark, data_dir):
         event = json.loads(row.event)
         products = event["payload"].pop("products")
         payload = {"final_status": "CLOSED", "date": str(row.order_dt), "user_id": row.user_id}
-        assert event == {"object_id": row.object_id, "object_type": "order", "sent_dttm": row.sent_dttm, "payload": payload}
+        assert event == {
+            "object_id": row.object_id,
+            "object_type": "order",
+            "sent_dttm": row.sent_dttm,
+            "payload": payload,
+        }
         assert all(product.keys() == {"product_id", "category_name"} for product in products)

@@ -99,7 +99,9 @@ def test_sliced_windows_equal_whole_ones(spark, many_slices, within):
         boxed = [(value,) for value in values]
         highs = accumulate(values, lambda a, b: max((v for v in (a, b) if v is not None), default=None))
         sums = accumulate(value or 0 for value in values)
-        expected += zip(positions, range(1, len(group) + 1), sums, highs, [None, *boxed[:-1]], [*boxed[1:], None], strict=True)
+        expected += zip(
+            positions, range(1, len(group) + 1), sums, highs, [None, *boxed[:-1]], [*boxed[1:], None], strict=True
+        )
 
     ordered = Ordered.by(frame(spark, "key string, position int, value int", rows), ["position"], within)
     assert ordered.rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 80

@@ -130,7 +130,15 @@ def test_compaction_keeps_the_rows_and_spares_a_large_old_folder(spark, layer):
 def test_an_order_moves_to_its_new_day_and_other_days_are_not_rewritten(spark, tmp_path, large_tables):
     def merged(*orders):
         rows = [
-            (arrival, at("12:00"), at("12:00"), order, "order", at("12:00"), days and {"date": at("02:30") + timedelta(days)})
+            (
+                arrival,
+                at("12:00"),
+                at("12:00"),
+                order,
+                "order",
+                at("12:00"),
+                days and {"date": at("02:30") + timedelta(days)},
+            )
             for arrival, order, days in orders
         ]
         with Layer(spark, str(tmp_path), [ORDERS_BY_DAY]).begin() as load:
@@ -176,7 +184,9 @@ def test_a_topic_shows_whole_batches_only(spark, tmp_path):
 
 def test_kafka_records_keep_key_body_and_arrival(spark):
     sent = kafka.to_records(frame(spark, MESSAGE, [(77, at("01:00"), at("01:00"), "5", '{"a": "Чай"}')]))
-    stored = sent.selectExpr("*", "3 AS partition", "2L AS offset", "TIMESTAMP '2024-03-10 02:30:00.000001Z' AS timestamp")
+    stored = sent.selectExpr(
+        "*", "3 AS partition", "2L AS offset", "TIMESTAMP '2024-03-10 02:30:00.000001Z' AS timestamp"
+    )
     foreign = stored.selectExpr("* EXCEPT (headers)", "slice(headers, 1, 0) AS headers")
     assert_rows(
         kafka.from_records(stored.unionByName(foreign)).drop("batch_ts"),

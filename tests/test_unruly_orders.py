@@ -8,7 +8,18 @@ from larder.plans import marts, vault
 from larder.plans.certification import row_counts
 from larder.plans.model import USER_CATEGORY_COUNTERS, USER_PRODUCT_COUNTERS, VAULT_TABLES, Hub, Satellite
 from larder.plans.warehouse import Warehouse
-from larder.queries import audits, audits_sql, monitors_sql, reports, reports_sql, staging, staging_sql, tables, tables_sql, vault_sql
+from larder.queries import (
+    audits,
+    audits_sql,
+    monitors_sql,
+    reports,
+    reports_sql,
+    staging,
+    staging_sql,
+    tables,
+    tables_sql,
+    vault_sql,
+)
 from larder.queries.vault import revenue_restatements
 from larder.schemas import ENRICHED_ORDER
 from larder.sources import inputs
