@@ -69,10 +69,11 @@ def recount(load: Load, vault: Snapshot, requests: DataFrame, marts: Sequence[Ta
     `rebuild` clears it. The vault may already have moved past the instants.
     """
     requests = load.keep(requests.distinct().select(hub_key(H_USER).alias(H_USER.pk), "as_of"))
-    if requests.isEmpty():
+    users = KeySet(requests, H_USER.pk)
+    if users.is_empty():
         return
     ownership = vault.read(L_ORDER_USER).select(*L_ORDER_USER.key, "load_dt")
-    owners = load.keep(KeySet(requests, H_USER.pk).restrict(ownership))
+    owners = load.keep(users.restrict(ownership))
     orders = KeySet(owners, H_ORDER.pk)
     counted = _at_last_request(_closed_spans(vault, owners, orders), requests)
     purchases = load.keep(_purchases(vault, counted, orders))

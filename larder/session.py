@@ -27,10 +27,11 @@ STARTUP_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Every batch runs the same few hundred stages; keep their generated code between batches.
     "spark.sql.codegen.cache.maxEntries": "4000",
+    # Recording the Python call site of every column expression costs a dozen calls into the JVM.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-MAX_CONCURRENT_ACTIONS = 8
+MAX_CONCURRENT_ACTIONS = 16
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:

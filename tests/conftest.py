@@ -16,7 +16,8 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         # A zone with daylight saving, so that any dependence on the session's zone shows.
         "spark.sql.session.timeZone": "America/New_York",
-        "spark.driver.memory": "4g",
+        "spark.driver.memory": "6g",
+        "spark.sql.ui.retainedExecutions": "20",
         # The tests run thousands of tiny stages, on which the optimising compiler never pays off.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
