@@ -50,9 +50,6 @@ class KeySet:
         self._extent: Row | None = None
         self._measuring = Lock()
 
-    def is_empty(self) -> bool:
-        return self._measure().size is None
-
     def restrict(self, table: DataFrame) -> DataFrame:
         """The rows of `table` whose value is in the set.
 

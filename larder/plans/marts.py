@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.functions.json_values import with_object
-from larder.functions.times import instant
+from larder.functions.times import instant, seconds
 from larder.operators.joins import KeySet, lookup
 from larder.operators.merge import changed_rows, latest
 from larder.plans.certification import COLUMN_STATISTICS, certify
@@ -69,19 +69,19 @@ def recount(load: Load, vault: Snapshot, requests: DataFrame, marts: Sequence[Ta
     `rebuild` clears it. The vault may already have moved past the instants.
     """
     requests = load.keep(requests.distinct().select(hub_key(H_USER).alias(H_USER.pk), "as_of"))
-    users = KeySet(requests, H_USER.pk)
-    if users.is_empty():
+    first, last = requests.agg(F.min("as_of"), F.max("as_of")).first()
+    if first is None:
         return
     ownership = vault.read(L_ORDER_USER).select(*L_ORDER_USER.key, "load_dt")
-    owners = load.keep(users.restrict(ownership))
+    owners = load.keep(KeySet(requests, H_USER.pk).restrict(ownership))
     orders = KeySet(owners, H_ORDER.pk)
-    counted = _at_last_request(_closed_spans(vault, owners, orders), requests)
+    counted = _at_last_request(_closed_spans(vault, owners, orders), requests, last)
     purchases = load.keep(_purchases(vault, counted, orders))
     products = KeySet(purchases, H_PRODUCT.pk)
     load.focus(requests.withColumnRenamed(H_USER.pk, "user_id"), "user_id")
 
     def upsert(mart: Table) -> None:
-        counters = _COUNTERS[mart](vault, purchases, products)
+        counters = _counters(mart, vault, purchases, first, products)
         load.append(mart, changed_rows(load.stored(mart), counters, mart.key, mart.values))
 
     run_together(load.layer.spark, [partial(upsert, mart) for mart in marts])
@@ -98,7 +98,8 @@ def rebuild(load: Load, vault: Snapshot, as_of: datetime | None, marts: Sequence
     purchases = _purchases(vault, counted)
     if len(marts) > 1:
         purchases = load.keep(purchases)
-    run_together(load.layer.spark, [partial(load.replace, mart, _COUNTERS[mart](vault, purchases)) for mart in marts])
+    writes = [partial(load.replace, mart, _counters(mart, vault, purchases, as_of)) for mart in marts]
+    run_together(load.layer.spark, writes)
     certify(load, marts)
 
 
@@ -147,14 +148,20 @@ def _closed_spans(vault: Snapshot, owners: DataFrame, orders: KeySet | None = No
     )
 
 
-def _at_last_request(spans: DataFrame, requests: DataFrame) -> DataFrame:
+def _at_last_request(spans: DataFrame, requests: DataFrame, final: datetime) -> DataFrame:
     """Give each span the last `as_of` in it at which its user is recounted; drop spans with none.
 
     A counter ends up with the value of the last recount that found any order for it, and the
     orders which that recount finds are exactly those for which it is the last one, too.
     """
     next_request = F.lead("as_of").over(Window.partitionBy(H_USER.pk).orderBy("as_of"))
-    return lookup(spans, requests.withColumn("next_as_of", next_request), [H_USER.pk]).where(
+    # Nearly all spans outlast `final`, the last request of all. They meet only their user's last
+    # request, so a busy user's orders are not each compared with every batch.
+    candidates = requests.withColumn("next_as_of", next_request).selectExpr(
+        "*", "explode(if(next_as_of IS NULL, array(true, false), array(false))) AS outlasts"
+    )
+    spans = spans.withColumn("outlasts", F.col("counts_through") >= instant(final))
+    return lookup(spans, candidates, [H_USER.pk, "outlasts"]).where(
         "as_of BETWEEN counts_from AND counts_through AND (next_as_of IS NULL OR next_as_of > counts_through)"
     )
 
@@ -170,31 +177,38 @@ def _purchases(vault: Snapshot, counted: DataFrame, orders: KeySet | None = None
     )
 
 
-def _product_counters(vault: Snapshot, purchases: DataFrame, products: KeySet | None = None) -> DataFrame:
+def _counters(
+    mart: Table, vault: Snapshot, purchases: DataFrame, since: datetime | None, products: KeySet | None = None
+) -> DataFrame:
+    """The mart's rows from purchases whose `as_of` is `since` or later; each counter's last `as_of` wins."""
+    if mart is USER_CATEGORY_COUNTERS:
+        return _category_counters(purchases, vault.read(L_PRODUCT_CATEGORY, products), vault.read(H_CATEGORY))
+    # A name holds right up to its successor, through the second that their intervals leave out.
+    names = vault.read(S_PRODUCT_NAMES, products).withColumn("replaced_dt", F.col("end_dt") + seconds(1))
+    return _product_counters(purchases, names.where(F.col("replaced_dt") > instant(since)))
+
+
+def _product_counters(purchases: DataFrame, names: DataFrame) -> DataFrame:
     key = [H_USER.pk, H_PRODUCT.pk]
     counts = latest(purchases.groupBy(*key, "as_of").agg(F.count("*").alias("order_cnt")), key, "as_of")
     return (
-        lookup(counts, vault.read(S_PRODUCT_NAMES, products), [H_PRODUCT.pk])
-        # A name holds right up to its successor, through the second that their intervals leave out.
-        .where("start_dt <= as_of AND as_of < end_dt + INTERVAL 1 SECOND")
+        lookup(counts, names, [H_PRODUCT.pk])
+        .where("start_dt <= as_of AND as_of < replaced_dt")
         .select(*key, "productname", "order_cnt")
         .toDF(*USER_PRODUCT_COUNTERS.columns)
     )
 
 
-def _category_counters(vault: Snapshot, purchases: DataFrame, products: KeySet | None = None) -> DataFrame:
+def _category_counters(purchases: DataFrame, filed_under: DataFrame, categories: DataFrame) -> DataFrame:
     key = [H_USER.pk, H_CATEGORY.pk]
     counts = (
-        lookup(purchases, vault.read(L_PRODUCT_CATEGORY, products), [H_PRODUCT.pk])
+        lookup(purchases, filed_under, [H_PRODUCT.pk])
         .where("load_dt <= as_of")
         .groupBy(*key, "as_of")
         .agg(F.count_distinct(H_ORDER.pk).alias("order_cnt"))
     )
     return (
-        lookup(latest(counts, key, "as_of"), vault.read(H_CATEGORY), [H_CATEGORY.pk])
+        lookup(latest(counts, key, "as_of"), categories, [H_CATEGORY.pk])
         .select(*key, "category_name", "order_cnt")
         .toDF(*USER_CATEGORY_COUNTERS.columns)
     )
-
-
-_COUNTERS = {USER_PRODUCT_COUNTERS: _product_counters, USER_CATEGORY_COUNTERS: _category_counters}

@@ -162,8 +162,7 @@ def load_orders(
     def merge(table: VaultTable) -> None:
         load.append(table, _changes(table, load.stored(table), items if table in about_items else orders, load_src))
 
-    # Satellites take longest, and come last in the list.
-    run_together(load.layer.spark, [partial(merge, table) for table in reversed(tables)])
+    run_together(load.layer.spark, [partial(merge, table) for table in tables])
     certify(load, tables)
 
 
