@@ -17,7 +17,7 @@ from larder.plans.warehouse import Warehouse
 from larder.queries import catalog
 from larder.session import build_session
 from larder.sources import inputs
-from larder.sources.compaction import compact
+from larder.sources.compaction import compact, obsolete_folders
 from larder.sources.database import Database
 from larder.sources.kafka import KafkaTopic
 from larder.streaming.jobs import DEFAULT_INTERVAL, JOB_NAMES, FreeRunning, job_named
@@ -78,6 +78,22 @@ def compact_tables(spark: SparkSession, args: argparse.Namespace) -> None:
         compact(layer, max_folders=1)
 
 
+def check_tables(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Check all stored rows against their tables' rules, and fail if any is broken."""
+    report = _warehouse(spark, args).audit().orderBy("rule").collect()
+    for rule, checked, violations in report:
+        print(f"{rule}: {violations} of {checked} fail")
+    if any(row.violation_cnt for row in report):
+        raise SystemExit(1)
+
+
+def list_obsolete(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Print the table folders that recent states no longer need, for a retention job to remove."""
+    for layer in _warehouse(spark, args).layers.values():
+        for folder in obsolete_folders(layer, args.keep_loads):
+            print(folder)
+
+
 def sql(spark: SparkSession, args: argparse.Namespace) -> None:
     """Query the warehouse with Spark SQL; tables are named like dds_h_order."""
     _warehouse(spark, args).register_views()
@@ -122,6 +138,8 @@ def _parser() -> argparse.ArgumentParser:
     add(sql, warehouse, output).add_argument("statement")
     add(export, warehouse)
     add(compact_tables, warehouse)
+    add(check_tables, warehouse)
+    add(list_obsolete, warehouse).add_argument("--keep-loads", type=int, default=1440, help="default: %(default)s")
     return parser
 
 

@@ -40,6 +40,12 @@ def certify(load: Load, tables: Sequence[Table]) -> None:
     run_together(load.layer.spark, [partial(step, load, written) for step in steps])
 
 
+def audit(snapshot: Snapshot, tables: Sequence[Table]) -> DataFrame:
+    """`rule, checked_cnt, violation_cnt` over the whole of the stored tables, not just one load's rows."""
+    read = cache(snapshot.read)
+    return constraints.check([(read(table), _rules(table, read)) for table in tables])
+
+
 def table_statistics(snapshot: Snapshot) -> DataFrame:
     """Rows, nulls, greatest text length and estimated distinct values of each certified column."""
     return statistics.readable(snapshot.read(COLUMN_STATISTICS))
@@ -68,20 +74,23 @@ def analyze(layer: Layer, table_name: str, rows: DataFrame, columns: Sequence[st
 
 def _enforce_rules(load: Load, written: dict[Table, DataFrame]) -> None:
     merged = cache(load.merged)
-    constraints.enforce([(rows, _rules(load, table, merged)) for table, rows in written.items()])
+
+    def whole(table: Table) -> DataFrame | None:
+        # In a mutable table a repeated key replaces its row. In any other it must not repeat across loads.
+        return merged(table) if load.before.folders_of(table) and not table.mutable else None
+
+    constraints.enforce([(rows, _rules(table, merged, whole(table))) for table, rows in written.items()])
 
 
-def _rules(load: Load, table: Table, merged: Callable[[Table], DataFrame]) -> list[Rule]:
+def _rules(table: Table, read: Callable[[Table], DataFrame], whole: DataFrame | None = None) -> list[Rule]:
     required = [name for name in table.columns if name not in table.nullable]
     revision = (table.revised_at,) if table.revised_at else ()
-    # In a mutable table a repeated key replaces its row. In any other it must not repeat across loads.
-    whole = merged(table) if load.before.folders_of(table) and not table.mutable else None
     return [
         constraints.not_null(f"{table.name}: not null", *required),
         Unique(f"{table.name}: key", table.key + revision, whole),
         *(Unique(f"{table.name}: unique {', '.join(columns)}", columns + revision) for columns in table.unique),
         *(constraints.non_negative(f"{table.name}: non-negative {name}", name) for name in table.non_negative),
-        *(ForeignKey(f"{table.name}: key in {parent.name}", parent.key, merged(parent)) for parent in table.parents),
+        *(ForeignKey(f"{table.name}: key in {parent.name}", parent.key, read(parent)) for parent in table.parents),
     ]
 
 

@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.functions.times import instant
-from larder.plans import marts, staging, vault
+from larder.operators.joins import union_all
+from larder.plans import certification, marts, staging, vault
 from larder.plans.documents import Documents, DocumentStore
+from larder.plans.model import MARTS, ORDER_EVENTS, VAULT_TABLES
 from larder.session import run_together
 from larder.sources.layer import Layer, Table
 from larder.sources.topics import FolderTopic, Topic
@@ -55,6 +57,11 @@ class Warehouse:
         rows = self.marts.read(mart)
         return marts.with_business_ids(self.vault.snapshot(), rows)
 
+    def audit(self) -> DataFrame:
+        """How all rows of the seventeen tables fare against their declared rules."""
+        certified = {self.staging: [ORDER_EVENTS], self.vault: VAULT_TABLES, self.marts: MARTS}
+        return union_all(certification.audit(layer.snapshot(), tables) for layer, tables in certified.items())
+
     def backfill(self, messages: DataFrame, documents: DocumentStore, strict: bool = False) -> None:
         """Load an archive of raw messages through all three layers at once, and count all its users.
 

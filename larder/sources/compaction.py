@@ -23,6 +23,26 @@ def compact(layer: Layer, max_folders: int = MAX_FOLDERS) -> Snapshot:
         return load.commit()
 
 
+def obsolete_folders(layer: Layer, keep_loads: int) -> list[str]:
+    """The table folders of failed and superseded loads that none of the last `keep_loads` states needs.
+
+    Nothing is removed here. Keep as many states as the longest-running reader may lag behind.
+    """
+    if keep_loads < 1:
+        raise ValueError("At least the current state has to be kept.")
+    newest = layer.snapshot().load_no
+    oldest = layer.snapshot(max(newest - keep_loads + 1, 0))
+    # A folder that drops out never returns, so the oldest kept state has all older folders still in use.
+    in_use = {folder.rpartition("/")[0] for folders in oldest.folders.values() for folder in folders}
+    return [
+        layer.folder / f"{table.name}/{attempt}"
+        for table in layer.tables
+        if layer.folder.exists(table.name)
+        for attempt in layer.folder.subfolders(table.name)
+        if int(attempt.partition("-")[0]) <= oldest.load_no and f"{table.name}/{attempt}" not in in_use
+    ]
+
+
 def _merge(load: Load, table: Table, max_untouched: int) -> None:
     folders = _worth_merging(load.before.folders_of(table), max_untouched)
     rows = load.before.scan(table, folders=folders)

@@ -1,6 +1,7 @@
 """Sketches against exact figures, and models against what happened after their cutoff."""
 
 import math
+import random
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from datetime import date, timedelta
@@ -19,7 +20,7 @@ from larder.reports.orders import closed_orders, current_orders
 from larder.reports.sales import category_counts
 from larder.schemas import ENRICHED_ORDER
 from larder.sources import inputs
-from tests.builders import at, frame, unruly_orders
+from tests.builders import at, frame, unruly_orders, write_inputs
 from tests.comparing import assert_rows, run_sql
 
 
@@ -33,6 +34,11 @@ def enriched(spark, large_dir):
     return inputs.read(spark, large_dir, "enriched_orders")
 
 
+@pytest.fixture(params=["sample", "unruly"])
+def any_dir(request, spark, large_dir, tmp_path):
+    return large_dir if request.param == "sample" else write_inputs(tmp_path, enriched_orders=unruly_orders(8, 1500))
+
+
 def assert_estimates(estimated, exact, tolerance):
     """All columns agree but the last, which may be off by the tolerance or by 2."""
     truth = {tuple(key): value for *key, value in exact}
@@ -45,14 +51,14 @@ def area_under_roc(rows, outcome):
     return fmean(bisect_left(negatives, p) + bisect_right(negatives, p) for p in positives) / (2 * len(negatives))
 
 
-def test_column_statistics_are_exact_but_for_distinct_values(spark, large_dir):
-    exact = run_sql(tables_sql.EXACT_COLUMN_STATISTICS, large_dir)[1]
-    assert_estimates(tables.table_statistics(spark, large_dir), exact, 0.08)
+def test_column_statistics_are_exact_but_for_distinct_values(spark, any_dir):
+    exact = run_sql(tables_sql.EXACT_COLUMN_STATISTICS, any_dir)[1]
+    assert_estimates(tables.table_statistics(spark, any_dir), exact, 0.08)
 
 
-def test_distinct_buyers_are_within_five_percent(spark, large_dir):
-    exact = run_sql(reports_sql.EXACT_DISTINCT_BUYERS, large_dir)[1]
-    assert_estimates(reports.approx_distinct_buyers(spark, large_dir), exact, 0.05)
+def test_distinct_buyers_are_within_five_percent(spark, any_dir):
+    exact = run_sql(reports_sql.EXACT_DISTINCT_BUYERS, any_dir)[1]
+    assert_estimates(reports.approx_distinct_buyers(spark, any_dir), exact, 0.05)
 
 
 def test_weekly_sketches_combine_over_any_range(spark):
@@ -65,9 +71,9 @@ def test_weekly_sketches_combine_over_any_range(spark):
     assert_rows(sketches.buyers_between(weeks, date(2024, 3, 11), date(2024, 3, 18)), [("Soup", 2, 1)])
 
 
-def test_close_time_quantiles_are_real_values_near_their_rank(spark, large_dir):
-    exact = dict(run_sql(reports_sql.SORTED_CLOSE_TIMES, large_dir)[1])
-    rows = reports.approx_close_time_quantiles(spark, large_dir).collect()
+def test_close_time_quantiles_are_real_values_near_their_rank(spark, any_dir):
+    exact = dict(run_sql(reports_sql.SORTED_CLOSE_TIMES, any_dir)[1])
+    rows = reports.approx_close_time_quantiles(spark, any_dir).collect()
     assert {row.restaurant_id: row.order_cnt for row in rows} == {key: len(times) for key, times in exact.items()}
     for restaurant, count, *estimates in rows:
         for quantile, estimate in zip((0.5, 0.9, 0.99), estimates, strict=True):
@@ -75,11 +81,11 @@ def test_close_time_quantiles_are_real_values_near_their_rank(spark, large_dir):
             assert min(abs(rank - quantile * count) for rank in ranks) <= 0.01 * count + 1
 
 
-def test_hot_keys_are_all_found(spark, large_dir):
+def test_hot_keys_are_all_found(spark, any_dir):
     found = {
-        (kind, key): (count, total) for kind, key, count, total in reports.approx_hot_keys(spark, large_dir).collect()
+        (kind, key): (count, total) for kind, key, count, total in reports.approx_hot_keys(spark, any_dir).collect()
     }
-    for kind, key, count, total in run_sql(reports_sql.EXACT_KEY_COUNTS, large_dir)[1]:
+    for kind, key, count, total in run_sql(reports_sql.EXACT_KEY_COUNTS, any_dir)[1]:
         if (kind, key) in found:
             assert count >= 0.001 * total
             assert found[kind, key] == (pytest.approx(count, abs=0.001 * total), total)
@@ -161,6 +167,35 @@ def test_recommendations_beat_popularity(spark, large_dir, enriched):
     assert sum(not later[user].isdisjoint(recommended[user]) for user in owned) > 1.5 * popular_hits
 
 
+def test_recommendations_equal_scoring_every_product_for_every_user(spark, many_slices):
+    rng = random.Random(9)
+    orders = [
+        (rng.choice(["busy", f"u{rng.randrange(12)}"]), rng.choice(["r1", "r1", "r2", "*", None]), products)
+        for products in ([f"p{n}" for n in rng.sample(range(60), rng.randrange(1, 4))] for _ in range(70))
+    ]
+    shelves, visits, owned = defaultdict(set), Counter(), defaultdict(set)
+    for user, restaurant, products in orders:
+        owned[user].update(products)
+        for shelf in {restaurant, None}:
+            visits[user, shelf] += 1
+            shelves[shelf].update((user, product) for product in products)
+
+    def score(user, product):
+        def through(shelf):
+            weight = visits[user, shelf] if shelf else recommendations.CURIOSITY
+            share = sum(bought == product for _, bought in shelves[shelf]) / len(shelves[shelf])
+            return weight / (visits[user, None] + recommendations.CURIOSITY) * share
+
+        return max(map(through, shelves))
+
+    expected = []
+    for user in owned:
+        best = sorted((-score(user, product), product) for product in set().union(*owned.values()) - owned[user])
+        expected += [(user, rank, product, -value) for rank, (value, product) in enumerate(best[:3], 1)]
+    closed = frame(spark, "user_id string, restaurant_id string, product_ids array<string>", orders)
+    assert_rows(recommendations.recommend(closed, limit=3), expected)
+
+
 def test_recommendations_run_out_only_with_the_catalogue(spark):
     orders = [("all", "r1", ["a", "b", "c"]), ("some", None, ["a"]), ("none", "r1", []), (None, "r1", ["z"])]
     closed = frame(spark, "user_id string, restaurant_id string, product_ids array<string>", orders)

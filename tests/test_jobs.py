@@ -20,7 +20,7 @@ from larder.sources.topics import FolderTopic
 from larder.streaming import drills, topic_monitors
 from larder.streaming.jobs import JOB_NAMES, FreeRunning, job_named, staging_job
 from larder.streaming.runner import StreamJob, deliver_to
-from tests.builders import OPEN_END, RESTAURANTS, USERS, at, frame, raw_order, topic_rows, write_inputs
+from tests.builders import MENU, OPEN_END, RESTAURANTS, USERS, at, frame, raw_order, topic_rows, write_inputs
 from tests.comparing import assert_matches_sql, assert_rows
 
 SOUPS = raw_order(1, items=[("p1", "Borscht"), ("p1", "Borscht"), ("p2", "Ramen")])
@@ -167,24 +167,27 @@ def test_a_released_message_reaches_the_vault_unless_a_later_one_was_accepted(si
     assert_rows(site.sql("SELECT object_id, reason FROM dds_unusable_messages"), [(9, "incomplete_user")])
 
 
-def test_a_second_backfill_changes_nothing(site):
+def test_a_second_backfill_changes_nothing(site, capsys):
     site.receive("12:00", 1, SOUPS, LUNCH, None)
     site.receive("13:00", 5, LUNCH_PAID)
     for _ in range(2):
         site.command("backfill", "--input", site.input)
         assert site.load_numbers() == [1, 1, 1]
+    site.command("check-tables")
+    assert "l_order_product: key in h_product: 0 of 4 fail" in capsys.readouterr().out
     assert_rows(site.warehouse.counters(model.USER_CATEGORY_COUNTERS), [("u1", "Soup", 2), ("u1", "Drink", 1)])
 
 
 def test_a_free_running_vault_skips_the_versions_that_staging_has_replaced(site):
-    site.receive("12:00", 1, SOUPS, LUNCH)
+    site.receive("12:00", 1, raw_order(1, user="u2"), LUNCH)
     site.receive("13:00", 5, LUNCH_PAID)
     documents = DocumentStore(site.input)
     running = FreeRunning(
         [job_named(name, site.warehouse, site.messages(), documents, reread_staging=True) for name in JOB_NAMES]
     )
     assert [query.isActive for query in running.queries] == [True] * 3
-    assert_rows(site.warehouse.counters(model.USER_CATEGORY_COUNTERS), [("u1", "Soup", 2), ("u1", "Drink", 1)])
+    counted = [("u1", "Soup", 1), ("u1", "Drink", 1), ("u2", "Soup", 1)]
+    assert_rows(site.warehouse.counters(model.USER_CATEGORY_COUNTERS), counted)
     running.drain()
     assert not site.spark.streams.active
     assert_rows(site.warehouse.vault.read(model.S_ORDER_COST).select("payment"), [(30,), (Decimal("12.5"),)])
@@ -199,6 +202,11 @@ def test_a_failing_job_stops_the_others(site):
     assert not site.spark.streams.active
 
 
+def test_a_ready_made_run_can_be_started_by_name(site):
+    cli.main(["query", "map_menu_categories", "--input", site.input, "--output", f"{site.path}/menus"], site.spark)
+    assert_rows(site.spark.read.parquet(f"{site.path}/menus"), [("r1", *entry, 1) for entry in MENU.items()])
+
+
 def test_other_job_names_are_refused(site):
     with pytest.raises(ValueError, match="Unknown job"):
         job_named("reports", site.warehouse)

@@ -23,7 +23,7 @@ from larder.plans.model import (
 )
 from larder.schemas import ENRICHED_ORDER, MESSAGE
 from larder.sources import kafka
-from larder.sources.compaction import compact
+from larder.sources.compaction import compact, obsolete_folders
 from larder.sources.database import embedded_database
 from larder.sources.layer import Layer, Table
 from larder.sources.topics import FolderTopic
@@ -127,6 +127,20 @@ def test_compaction_keeps_the_rows_and_spares_a_large_old_folder(spark, layer):
     assert_rows(wholly.scan(STOCK).select(*STOCK.columns), expected)
 
 
+def test_folders_become_obsolete_only_when_no_kept_state_or_open_load_has_them(spark, layer):
+    with layer.begin() as failed:
+        failed.append(STOCK, rows_of(spark, STOCK, [(9, "a", 9)]))
+    for amount in (1, 2):
+        append(layer, {STOCK: [(1, "a", amount)]})
+    (merged,) = compact(layer, max_folders=1).folders_of(STOCK)
+    with layer.begin() as still_open:
+        still_open.append(STOCK, rows_of(spark, STOCK, [(2, "a", 1)]))
+        assert len(obsolete_folders(layer, keep_loads=2)) == 1
+        obsolete = obsolete_folders(layer, keep_loads=1)
+    assert len(obsolete) == 3
+    assert not (layer.folder / merged).startswith(tuple(obsolete))
+
+
 def test_an_order_moves_to_its_new_day_and_other_days_are_not_rewritten(spark, tmp_path, large_tables):
     def merged(*orders):
         rows = [
