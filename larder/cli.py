@@ -159,7 +159,8 @@ def _raw_messages(spark: SparkSession, args: argparse.Namespace) -> DataFrame |
 
 def _kafka(spark: SparkSession, args: argparse.Namespace, role: str) -> KafkaTopic | None:
     name = args.connections.get("topics", {}).get(role)
-    return KafkaTopic(spark, name, args.connections["kafka"]) if name else None
+    batch_size = args.connections.get("max_messages_per_trigger", KafkaTopic.max_messages_per_trigger)
+    return KafkaTopic(spark, name, args.connections["kafka"], batch_size) if name else None
 
 
 def _database(spark: SparkSession, args: argparse.Namespace) -> Database | None:

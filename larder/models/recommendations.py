@@ -17,8 +17,9 @@ from larder.session import materialize
 
 # Every user leans towards the shelf of all products as if they had placed this many orders there.
 CURIOSITY = 3.0
+PLACES_PER_PAGE = 1000
+# As SQL. Restaurants' shelves start with an "r", so none can have this name.
 _ALL_PRODUCTS = "'*'"
-_PLACES_PER_PAGE = 1000
 
 
 def recommend(closed: DataFrame, limit: int = 10) -> DataFrame:
@@ -71,6 +72,6 @@ def _places_to_look(orders: DataFrame, owned: DataFrame, shelves: DataFrame, lim
             f"least(owned_cnt + {limit}, length) AS depth",
         )
         # Two steps keep the array of places small for a user with very many products.
-        .withColumn("page", F.expr(f"explode(sequence(1L, depth, {_PLACES_PER_PAGE}))"))
-        .withColumn("place", F.expr(f"explode(sequence(page, least(page + {_PLACES_PER_PAGE - 1}, depth)))"))
+        .withColumn("page", F.expr(f"explode(sequence(1L, depth, {PLACES_PER_PAGE}))"))
+        .withColumn("place", F.expr(f"explode(sequence(page, least(page + {PLACES_PER_PAGE - 1}, depth)))"))
     )

@@ -58,12 +58,18 @@ def _extend(frequent: DataFrame, min_count: int, wide_basket: int) -> DataFrame:
         [F.desc("width"), "basket"],
         min(min_count - 1, _MAX_PROBED_BASKETS),
     )
-    found = (
-        lookup(frequent.join(widest, occurrence, "left_anti"), partners, ["basket", "prefix"])
-        .where("basket_cnt < partner_cnt OR (basket_cnt = partner_cnt AND item < partner)")
-        .select(*occurrence, "width", "partner")
-    )
-    extensions = found.select("prefix", "item", "partner").distinct()
+    expanded = frequent.join(widest, occurrence, "left_anti")
+
+    def extensions_of(sets: DataFrame) -> DataFrame:
+        return (
+            lookup(sets, partners, ["basket", "prefix"])
+            .where("basket_cnt < partner_cnt OR (basket_cnt = partner_cnt AND item < partner)")
+            .select(*occurrence, "width", "partner")
+        )
+
+    found = extensions_of(expanded)
+    incomplete = lookup(expanded, widest.where("rank = 1"), ["prefix", "item"], "left_semi")
+    extensions = extensions_of(incomplete).select("prefix", "item", "partner").distinct()
     probed = lookup(extensions, widest, ["prefix", "item"]).join(partners, ["basket", "prefix", "partner"], "left_semi")
     return found.unionByName(probed.select(*found.columns)).selectExpr(
         "basket", "width", "array_append(prefix, item) AS prefix", "partner AS item"

@@ -17,7 +17,8 @@ from larder.session import materialize
 
 # Keeps floating-point error from making a filter stricter than the threshold is.
 _SLACK = 1e-9
-_SETS_PER_BLOCK = 1000
+# The sets that share an item, or that are equal, are paired up in blocks of this size.
+SETS_PER_BLOCK = 1000
 
 
 def similar_pairs(memberships: DataFrame, threshold: float, min_size: int = 1) -> DataFrame:
@@ -61,7 +62,7 @@ def _rare_first(items: DataFrame) -> DataFrame:
 def _candidates(items: DataFrame, threshold: float) -> DataFrame:
     """Pairs of sets that could still overlap enough from an item that they share on."""
     overlap = threshold / (1 + threshold)
-    blocks = f"ceil(frequency / {_SETS_PER_BLOCK})"
+    blocks = f"ceil(frequency / {SETS_PER_BLOCK})"
     smaller = items.where(f"frequency > 1 AND left >= 2 * size * {overlap}D").selectExpr(
         "item", f"pmod(xxhash64(set), {blocks}) AS block", "set AS small", "size AS small_size", "left AS small_left"
     )
@@ -94,7 +95,7 @@ def _verify(candidates: DataFrame, items: DataFrame) -> DataFrame:
 def _owner_pairs(set_pairs: DataFrame, owners: DataFrame) -> DataFrame:
     """Spell out pairs of sets as pairs of their owners, a block of each large group at a time."""
     blocked = owners.selectExpr(
-        "set AS large", f"pmod(xxhash64(owner), ceil(copies / {_SETS_PER_BLOCK})) AS block", "owner AS other"
+        "set AS large", f"pmod(xxhash64(owner), ceil(copies / {SETS_PER_BLOCK})) AS block", "owner AS other"
     )
     pairs = lookup(set_pairs, blocked.select("large", "block").distinct(), ["large"])
     pairs = lookup(pairs, owners.selectExpr("set AS small", "owner"), ["small"])

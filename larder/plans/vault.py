@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from larder.functions.json_values import encode
 from larder.functions.keys import hash_key, ordered_key
 from larder.functions.times import instant, seconds, to_text
-from larder.operators.intervals import timeline
+from larder.operators.intervals import is_open, timeline
 from larder.operators.joins import lookup
 from larder.operators.merge import absent_rows, latest, revised_rows, version_changes
 from larder.plans.certification import COLUMN_STATISTICS, certify
@@ -237,5 +237,6 @@ def _version_changes(table: Satellite, stored: DataFrame, source: DataFrame) ->
 def _status_changes(stored: DataFrame, orders: DataFrame) -> DataFrame:
     table = S_ORDER_STATUS
     intervals = timeline(orders.select(H_ORDER.pk, "load_dt", "load_src", "statuses"), "statuses")
-    incoming = intervals.withColumn(table.pk, own_key(table))
+    # A status dated one second past the open end would give its predecessor the same key.
+    incoming = intervals.where(F.isnull("next_dt") | ~is_open()).withColumn(table.pk, own_key(table))
     return revised_rows(stored, incoming, table.key, tracked=["status", "start_dt"], loaded_at="load_dt")

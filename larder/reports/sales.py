@@ -48,11 +48,10 @@ def favourite_categories(closed: DataFrame, limit: int = 3) -> DataFrame:
 def top_products(closed: DataFrame, limit: int = 10) -> DataFrame:
     """Each category's products in the most orders, with their buyers and repeat buyers."""
     counts = (
-        closed.selectExpr(
-            "user_id",
-            "inline(array_distinct(arrays_zip(items.category, items.id))) AS (category_name, product_id)",
-        )
+        closed.selectExpr("order_id", "user_id", "inline(items)")
+        .selectExpr("order_id", "user_id", "category AS category_name", "id AS product_id")
         .where("category_name IS NOT NULL AND product_id IS NOT NULL")
+        .distinct()
         .groupBy("category_name", "product_id", "user_id")
         .count()
         .groupBy("category_name", "product_id")

@@ -167,7 +167,8 @@ def test_recommendations_beat_popularity(spark, large_dir, enriched):
     assert sum(not later[user].isdisjoint(recommended[user]) for user in owned) > 1.5 * popular_hits
 
 
-def test_recommendations_equal_scoring_every_product_for_every_user(spark, many_slices):
+def test_recommendations_equal_scoring_every_product_for_every_user(spark, many_slices, monkeypatch):
+    monkeypatch.setattr(recommendations, "PLACES_PER_PAGE", 4)
     rng = random.Random(9)
     orders = [
         (rng.choice(["busy", f"u{rng.randrange(12)}"]), rng.choice(["r1", "r1", "r2", "*", None]), products)

@@ -203,8 +203,9 @@ def test_giant_baskets_are_probed_and_not_expanded(spark):
     assert_rows(found, [([2 * n, 2 * n + 1], 3) for n in range(50_000)])
 
 
-@pytest.mark.parametrize("threshold", [0.5, 0.8])
-def test_similar_pairs_equal_comparing_every_pair(spark, many_slices, threshold):
+@pytest.mark.parametrize(("threshold", "block"), [(0.5, 1000), (0.5, 7), (0.8, 7)])
+def test_similar_pairs_equal_comparing_every_pair(spark, many_slices, monkeypatch, threshold, block):
+    monkeypatch.setattr("larder.operators.similarity.SETS_PER_BLOCK", block)
     rng = random.Random(5)
     sets = [{0, *rng.sample(range(14), rng.randrange(13))} for _ in range(90)] + [{0, 1, 2, 3}] * 30
     memberships = [(owner, item) for owner, items in enumerate(sets) for item in items]

@@ -20,12 +20,12 @@ from larder.queries import (
     tables_sql,
     vault_sql,
 )
-from larder.queries.vault import revenue_restatements
+from larder.queries.vault import load_s_order_status, revenue_restatements
 from larder.schemas import ENRICHED_ORDER
 from larder.sources import inputs
 from larder.sources.compaction import compact
 from larder.streaming import order_monitors as monitors
-from tests.builders import frame, unruly_orders, write_inputs
+from tests.builders import OPEN_END, SECOND, at, frame, unruly_orders, write_inputs
 from tests.comparing import assert_matches_sql, assert_rows
 from tests.row_by_row import RowByRowWarehouse
 
@@ -76,6 +76,16 @@ def test_any_grouping_of_batches_equals_loading_row_by_row(spark, tmp_path, larg
         assert_rows(warehouse.counters(mart), [(*key, *values) for key, values in rows.items()])
 
 
+def test_a_status_beyond_the_open_end_does_not_block_the_load(spark, tmp_path):
+    message = next(m for m in unruly_orders(seed=1) if RowByRowWarehouse([m]).rows("h_order"))
+    message["payload"]["statuses"] = [
+        {"status": "OPEN", "dttm": at("01:00")},
+        {"status": "X", "dttm": OPEN_END + SECOND},
+    ]
+    statuses = load_s_order_status(spark, write_inputs(tmp_path, enriched_orders=[message]))
+    assert_rows(statuses.select("status", "end_dt"), [("X", "4000-01-01 00:00:00.000000")])
+
+
 MONITORS = {
     monitors.hourly_closed_job: (lambda s: s.read(monitors.HOURLY_CLOSED_ORDERS), monitors_sql.HOURLY_CLOSED_ORDERS),
     monitors.restaurant_totals_job: (lambda s: s.read(monitors.RESTAURANT_TOTALS), monitors_sql.RESTAURANT_TOTALS),
