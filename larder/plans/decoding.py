@@ -74,10 +74,12 @@ def _scalar(path: str) -> Column:
 
 
 def _amount(payload: Column, name: str) -> Column:
-    # VARIANT keeps a number with an exponent or over 38 digits as a double. Those few are read again.
+    # VARIANT keeps a number with an exponent or over 38 digits as a double. Those few are read again,
+    # unless they are so large or small that no digit matters and spelling them out could take minutes.
+    value = payload[name]
+    lost_digits = (F.schema_of_variant(value) == "DOUBLE") & F.abs(value.try_cast("double")).between(1e-6, 1e15)
     reread = F.from_json("body", _AMOUNTS)["payload"][name]
-    exact = to_money(payload[name].try_cast("string"))
-    return F.when(F.schema_of_variant(payload[name]) == "DOUBLE", reread).otherwise(exact).alias(name)
+    return F.when(lost_digits, reread).otherwise(to_money(value.try_cast("string"))).alias(name)
 
 
 def has_bad_field() -> Column:

@@ -53,6 +53,8 @@ def test_amounts_keep_every_digit_and_reject_the_rest(spark):
         '"7.5"': "7.5",
         "12345678901234.12345": "12345678901234.12345",
         "1.234567890123412345e13": "12345678901234.12345",
+        "1e-99999999": "0",
+        "1e99999999": None,
         "0.0000049999999999999999999999999999999999999": "0",
         **dict.fromkeys(
             ["100000000000000", "99999999999999.999995", "1e14", '"1,5"', '"n/a"', '""', "true", "[1]", "null"]
