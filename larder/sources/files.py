@@ -37,18 +37,24 @@ class Folder:
         return self._fs.getContentSummary(self._resolve(name)).getLength()
 
     def read_text(self, name: str) -> str:
+        return self.read_bytes(name).decode()
+
+    def read_bytes(self, name: str) -> bytes:
         stream = self._fs.open(self._resolve(name))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
     def write_text(self, name: str, text: str) -> None:
+        self.write_bytes(name, text.encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
         """Create a file that appears whole or not at all, and never replaces another."""
         draft = f"{name}.{uuid.uuid4().hex}.draft"
         stream = self._fs.create(self._resolve(draft), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         self.rename(draft, name)
@@ -63,6 +69,13 @@ class Folder:
         return self._hadoop_path(self.path, name)
 
 
+def stored(rows: DataFrame, purpose: str) -> DataFrame:
+    """Compute `rows` once into a Parquet table in a new work folder, which lasts as long as the application."""
+    folder = work_folder(rows.sparkSession, purpose)
+    rows.write.parquet(folder, mode="errorifexists")
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 @contextmanager
 def spooled(rows: DataFrame, reader: SparkSession | None = None) -> Iterator[DataFrame]:
     """Hold `rows` as a Parquet table in a new work folder for the length of a block, then remove that folder.
