@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from larder.session import materialize
 
 HALF_LIFE_DAYS = 28
-PROFILE_WEEKS = 6
 
 
 def forecast_orders(orders: DataFrame, first_day: date, days: int = 7) -> DataFrame:
@@ -26,8 +25,8 @@ def forecast_orders(orders: DataFrame, first_day: date, days: int = 7) -> DataFr
         .count()
     )
     history = daily.where("day < 0")
-    factors = _weekday_factors(history)
     decay = 0.5 ** (1 / HALF_LIFE_DAYS)
+    factors = _weekday_factors(history, decay)
 
     # The weights of a weekday's past occurrences form a geometric series.
     exposure = sum(
@@ -49,9 +48,13 @@ def forecast_orders(orders: DataFrame, first_day: date, days: int = 7) -> DataFr
     )
 
 
-def _weekday_factors(history: DataFrame) -> list[float]:
-    """How busy each of the seven days from day 0 on is against the mean, drawn towards 1 on thin data."""
-    recent = history.where(F.col("day") >= -7 * PROFILE_WEEKS).groupBy("day").agg(F.sum("count").alias("total"))
-    means = dict(recent.groupBy(F.pmod("day", F.lit(7))).agg(F.avg("total")).collect())
+def _weekday_factors(history: DataFrame, decay: float) -> list[float]:
+    """How busy each of the seven days from day 0 on is against the mean, drawn towards 1 on thin data.
+
+    All days with orders count, the older ones less.
+    """
+    days = history.groupBy("day").agg(F.sum("count").alias("total")).withColumn("weight", F.pow(decay, -F.col("day")))
+    mean = F.try_divide(F.sum(F.col("total") * F.col("weight")), F.sum("weight"))
+    means = dict(days.groupBy(F.pmod("day", F.lit(7))).agg(mean).dropna().collect())
     overall = sum(means.values()) / max(len(means), 1)
     return [(means.get(weekday, overall) + 1) / (overall + 1) for weekday in range(7)]

@@ -3,46 +3,42 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from larder.operators.joins import lookup
 from larder.operators.ordering import Ordered
 from larder.session import materialize
 
-MAX_DIMENSIONS = 512
 SEED = 7
 
 
-def taste_segments(counts: DataFrame, segments: int = 6, max_dimensions: int = MAX_DIMENSIONS) -> DataFrame:
+def taste_segments(counts: DataFrame, segments: int = 6) -> DataFrame:
     """Each user's k-means `segment`, and the `distance` of their profile from the segment's mean.
 
     `counts` has `user_id, category_name, order_cnt`; a profile is a user's counts as shares of their
-    sum. With more categories than `max_dimensions`, the rarer ones share dimensions while the
-    segments are fitted. Distances always keep every category apart.
+    sum. Profiles are sparse vectors with one axis per category.
     """
     totals = counts.groupBy("user_id").agg(F.sum("order_cnt").alias("total"))
     shares = materialize(lookup(counts, totals, ["user_id"]).withColumn("share", F.expr("order_cnt / total")))
-    members = materialize(_cluster(_vectors(shares, max_dimensions), segments))
+    members = materialize(_cluster(_vectors(shares), segments))
     return _distances(lookup(shares, members, ["user_id"]), members)
 
 
-def _vectors(shares: DataFrame, max_dimensions: int) -> DataFrame:
-    by_use = Ordered.by(shares.groupBy("category_name").count(), [F.desc("count"), "category_name"])
-    dimensions = max(min(by_use.rows.count(), max_dimensions), 1)
-    axes = by_use.row_number("rank").rows.selectExpr("category_name", f"int((rank - 1) % {dimensions}) AS axis")
-    dense = F.expr(f"transform(sequence(0, {dimensions - 1}), axis -> zeroifnull(try_element_at(sparse, axis)))")
+def _vectors(shares: DataFrame) -> DataFrame:
+    categories = Ordered.by(shares.select("category_name").distinct(), ["category_name"])
+    axes = categories.row_number("rank").rows.selectExpr("category_name", "int(rank - 1) AS axis")
+    # No SQL function builds a sparse vector, but one can be read from JSON without leaving the JVM.
+    sparse = f"struct(0 AS type, {categories.rows.count()} AS size, entries.axis AS indices, entries.share AS values)"
+    vector = F.from_json(F.to_json(F.expr(f"struct({sparse} AS vector)")), StructType().add("vector", VectorUDT()))
     return (
         lookup(shares, axes, ["category_name"])
-        .groupBy("user_id", "axis")
-        .agg(F.expr("sum(order_cnt) / max(total) AS share"))
         .groupBy("user_id")
-        # A user has at most `max_dimensions` entries here.
-        .agg(F.expr("map_from_entries(collect_list(struct(axis, share))) AS sparse"))
-        # The generator keeps the map from being rebuilt for every axis.
-        .selectExpr("user_id", "explode(array(sparse)) AS sparse")
-        .select("user_id", array_to_vector(dense).alias("features"))
+        # A user has at most one entry per category, which is also the size of a segment's mean.
+        .agg(F.expr("sort_array(collect_list(struct(axis, share))) AS entries"))
+        .select("user_id", vector["vector"].alias("features"))
     )
 
 

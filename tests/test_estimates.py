@@ -4,7 +4,7 @@ import math
 import random
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 from statistics import fmean, median
 
 import numpy as np
@@ -218,16 +218,36 @@ def test_segments_are_tight_and_distances_exact(spark, large_dir, enriched):
     assert (rows.distance**2).sum() < 0.85 * ((profiles - profiles.mean(axis=0)) ** 2).sum()
 
 
-def test_equal_profiles_share_a_segment_even_when_categories_share_dimensions(spark):
+def test_equal_profiles_share_a_segment(spark):
     counts = [("a", "x", 1), ("a", "y", 2), ("b", "x", 2), ("b", "y", 4), ("c", "z", 1)]
-    found = segments.taste_segments(
-        frame(spark, "user_id string, category_name string, order_cnt bigint", counts), 6, 2
-    )
+    found = segments.taste_segments(frame(spark, "user_id string, category_name string, order_cnt bigint", counts))
     a, b, c = found.orderBy("user_id").collect()
     assert a.segment == b.segment != c.segment
     assert [a.distance, b.distance, c.distance] == pytest.approx([0, 0, 0], abs=1e-7)
 
 
+def test_users_are_nearest_to_their_own_segment_among_thousands_of_categories(spark):
+    rng = np.random.default_rng(1)
+    counts = (rng.random((240, 2048)) < 0.05).astype(int)
+    counts[np.arange(240), rng.choice(2048, 40)[np.arange(240) % 40]] += 200
+    rows = [(f"u{user:03}", f"c{category}", int(counts[user, category])) for user, category in np.argwhere(counts)]
+    found = segments.taste_segments(frame(spark, "user_id string, category_name string, order_cnt bigint", rows))
+    assigned = np.array([row.segment for row in found.orderBy("user_id").collect()])
+    profiles = counts / counts.sum(axis=1, keepdims=True)
+    means = np.array([profiles[assigned == segment].mean(axis=0) for segment in range(6)])
+    assert np.array_equal(np.linalg.norm(profiles[:, None] - means, axis=2).argmin(axis=1), assigned)
+
+
+def test_the_weekly_pattern_is_learned_from_all_history(spark):
+    monday = datetime(2024, 3, 11)
+    busy_mondays = [-7 * week for week in range(7, 12)] * 30
+    orders = [("r1", monday + timedelta(day)) for day in [*range(-80, 0), *busy_mondays]]
+    history = frame(spark, "restaurant_id string, order_dt timestamp_ntz", orders)
+    forecast = demand.forecast_orders(history, monday.date())
+    first, *others = (row.forecast_cnt for row in forecast.orderBy("order_day").collect())
+    assert first > 2 * max(others)
+
+
 @pytest.mark.parametrize("cutoff", ["00:00", "00:45", "03:00"])
 def test_predictions_stay_finite_with_little_or_no_history(spark, cutoff):
     messages = frame(spark, ENRICHED_ORDER, unruly_orders(seed=6))
