@@ -5,7 +5,8 @@ no size bound, so a few equal large baskets would make it list every one of thei
 
 A wide basket is not expanded into its combinations where that can be avoided. A set that needs `n`
 baskets must show up outside any `n - 1` of them. So each set leaves out its widest baskets when it
-looks for extensions, and then only probes those baskets for the extensions it has found.
+looks for extensions, and then only probes those baskets for the extensions it has found. A wide
+basket that has to be expanded after all is cut into blocks, which go to different tasks.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from larder.operators.ordering import top_per_group
 from larder.session import materialize
 
 WIDE_BASKET = 32
+ITEMS_PER_BLOCK = 128
 _MAX_PROBED_BASKETS = 100
 
 
@@ -51,7 +53,10 @@ def _extend(frequent: DataFrame, min_count: int, wide_basket: int) -> DataFrame:
     They are complete for every set that reaches `min_count`.
     """
     occurrence = ["basket", "prefix", "item"]
-    partners = frequent.selectExpr("basket", "prefix", "item AS partner", "basket_cnt AS partner_cnt")
+    blocks = f"ceil(width / {ITEMS_PER_BLOCK})"
+    partners = frequent.selectExpr(
+        "basket", "prefix", f"pmod(xxhash64(item), {blocks}) AS block", "item AS partner", "basket_cnt AS partner_cnt"
+    )
     widest = top_per_group(
         frequent.where(F.col("width") > wide_basket),
         ["prefix", "item"],
@@ -61,8 +66,9 @@ def _extend(frequent: DataFrame, min_count: int, wide_basket: int) -> DataFrame:
     expanded = frequent.join(widest, occurrence, "left_anti")
 
     def extensions_of(sets: DataFrame) -> DataFrame:
+        in_every_block = sets.selectExpr("*", f"explode(sequence(0L, {blocks} - 1)) AS block")
         return (
-            lookup(sets, partners, ["basket", "prefix"])
+            lookup(in_every_block, partners, ["basket", "prefix", "block"])
             .where("basket_cnt < partner_cnt OR (basket_cnt = partner_cnt AND item < partner)")
             .select(*occurrence, "width", "partner")
         )
