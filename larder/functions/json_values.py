@@ -5,6 +5,9 @@ A field of the wrong shape becomes null on its own and leaves the rest of its re
 
 from __future__ import annotations
 
+import secrets
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,43 +15,65 @@ from larder.schemas import MONEY, TIME
 from larder.session import configure
 
 _INTEGER = r"^[+-]?\d+\z"
-_NUMBER = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d{1,4})?\z"
+_NUMBER = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z"
 _TIME = r"^(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(\.\d{1,6})?\z"
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "_flaw"}
 
 OBJECT = "map<string, variant>"
+STRING = r'"(?:[^"\\]++|\\.)*+"'
+
+# Everything up to the next number that a parser would respell, and then that number.
+_PLAIN_INTEGER = r"(?:0|-?[1-9]\d{0,18}+)(?![\d.eE])"
+_FRAGILE_NUMBER = (
+    rf'\G((?:[^"\d-]++|{STRING}|{_PLAIN_INTEGER})*+)(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)(?=\s*+[,\]}}])'
+)
+
+# Spark stops parsing after the first value. So a text is parsed with a seal behind it, which anything trailing
+# would break or displace. Senders cannot know the seal's name, and so cannot supply one of their own.
+_SEAL = f"_seal_{secrets.token_hex(8)}"
 
 
 def with_object(rows: DataFrame, text: str, fields: str, name: str) -> DataFrame:
     """Add column `name`: a struct of the given `fields` of the JSON in column `text`.
 
-    It is null unless the text is exactly one JSON object.
+    It is null unless the text is exactly one JSON object. A number in a string field keeps its spelling.
     """
     configure(rows.sparkSession)
     # `from_json` is several times faster than VARIANT, but may lose the neighbours of a misshapen
     # field. So it reads first, and only the texts in which it notices a flaw are read again.
-    wrapped = F.concat(F.lit('{"_sealed":'), _sealed(text), F.lit("}"))
-    quick = F.from_json(wrapped, f"_sealed array<struct<{fields}, _seal: boolean>>, _flaw string", _STRICT)
-    is_sound = F.expr(f"{name}._flaw IS NULL AND get({name}._sealed, 1)._seal")
-    value = F.when(is_sound, F.get(f"{name}._sealed", 0).dropFields("_seal"))
-    return _with_once(_with_once(rows, name, quick), name, value.otherwise(_only_value(text, f"struct<{fields}>")))
+    exact = with_numbers_quoted(F.col(text))
+    wrapped = F.concat(F.lit(f'{{"{_SEAL}":'), _sealed(exact), F.lit("}"))
+    quick = F.from_json(wrapped, f"{_SEAL} array<struct<{fields}, {_SEAL}: boolean>>, _flaw string", _STRICT)
+    is_sound = F.expr(f"{name}._flaw IS NULL AND get({name}.{_SEAL}, 1).{_SEAL}")
+    value = F.when(is_sound, F.get(f"{name}.{_SEAL}", 0).dropFields(_SEAL))
+    return _with_once(_with_once(rows, name, quick), name, value.otherwise(_only_value(exact, f"struct<{fields}>")))
 
 
 def with_members_of(rows: DataFrame, text: str, name: str) -> DataFrame:
     """Like `with_object` for unknown fields: `name` is a map from each key to its value as a VARIANT."""
     configure(rows.sparkSession)
-    return _with_once(rows, name, _only_value(text, OBJECT))
+    return _with_once(rows, name, _only_value(F.col(text), OBJECT))
+
+
+def with_numbers_quoted(text: Column, mark: str = "") -> Column:
+    """JSON text in which all numbers but plain integers are strings, starting with `mark`. Invalid JSON stays so."""
+    return F.regexp_replace(text, _FRAGILE_NUMBER, f'$1"{mark}$2"')
+
+
+def edited(text: Column, edit: Callable[[Column], Column]) -> Column:
+    """JSON text after an `edit` of its value as a VARIANT. Numbers pass through with every digit."""
+    value = F.try_parse_json(with_numbers_quoted(text, _SEAL))
+    return F.regexp_replace(F.to_json(edit(value)), f'"{_SEAL}([^"]*+)"', "$1")
 
 
-def _sealed(text: str) -> Column:
-    # Spark stops parsing after the first value. Here, anything trailing breaks the syntax or displaces the seal.
-    return F.concat(F.lit("["), text, F.lit(',{"_seal":true}]'))
+def _sealed(text: Column) -> Column:
+    return F.concat(F.lit("["), text, F.lit(f',{{"{_SEAL}":true}}]'))
 
 
-def _only_value(text: str, shape: str) -> Column:
+def _only_value(text: Column, shape: str) -> Column:
     sealed = F.try_parse_json(_sealed(text))
-    return F.when(F.try_variant_get(sealed, "$[1]._seal", "boolean"), F.try_variant_get(sealed, "$[0]", shape))
+    return F.when(F.try_variant_get(sealed, f"$[1].{_SEAL}", "boolean"), F.try_variant_get(sealed, "$[0]", shape))
 
 
 def _with_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
@@ -68,7 +93,9 @@ def to_integer(text: Column) -> Column:
 
 def to_money(text: Column) -> Column:
     """A number rounded half up to five places, or null if it is unreadable or too large."""
-    return F.when(text.rlike(_NUMBER), text.try_cast(MONEY))
+    # Far outside the range no digit matters, and spelling a huge exponent out could take minutes.
+    size = F.when(text.rlike(_NUMBER), F.abs(text.try_cast("double")))
+    return F.when(size.between(1e-6, 1e15), text.try_cast(MONEY)).when(size < 1e-6, F.lit(0).cast(MONEY))
 
 
 def to_time(text: Column) -> Column:

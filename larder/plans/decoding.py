@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions.json_values import encode, to_integer, to_money, to_time, type_at, with_object
-from larder.schemas import MONEY, ORDER_TYPE
+from larder.schemas import ORDER_TYPE
 
 # Numbers and times are read as text first, so that bare and quoted values follow the same rules.
 _ORDER_AS_SENT = """
@@ -14,7 +14,7 @@ _ORDER_AS_SENT = """
     payload: struct<
         user: struct<id: string, name: string, login: string>,
         restaurant: struct<id: string, name: string>,
-        date: string, cost: variant, payment: variant, final_status: string,
+        date: string, cost: string, payment: string, final_status: string,
         order_items: array<struct<id: string, name: string, category: string>>,
         statuses: array<struct<status: string, dttm: string>>>"""
 _IDS = """
@@ -22,7 +22,6 @@ _IDS = """
     payload: struct<
         user: struct<id: string>, restaurant: struct<id: string>,
         order_items: array<struct<id: string, name: string>>>"""
-_AMOUNTS = f"payload struct<cost: {MONEY}, payment: {MONEY}>"
 
 
 def is_order() -> Column:
@@ -43,8 +42,8 @@ def decode(messages: DataFrame) -> DataFrame:
         payload["user"].withField("id", _scalar("payload.user.id")).alias("user"),
         payload["restaurant"].withField("id", _scalar("payload.restaurant.id")).alias("restaurant"),
         to_time(payload["date"]).alias("date"),
-        _amount(payload, "cost"),
-        _amount(payload, "payment"),
+        to_money(payload["cost"]).alias("cost"),
+        to_money(payload["payment"]).alias("payment"),
         _scalar("payload.final_status").alias("final_status"),
         payload["order_items"].alias("order_items"),
         statuses.alias("statuses"),
@@ -73,15 +72,6 @@ def _scalar(path: str) -> Column:
     return F.when(~F.substring(text, 1, 1).isin("{", "[") | (type_at("body", f"$.{path}") == "STRING"), text)
 
 
-def _amount(payload: Column, name: str) -> Column:
-    # VARIANT keeps a number with an exponent or over 38 digits as a double. Those few are read again,
-    # unless they are so large or small that no digit matters and spelling them out could take minutes.
-    value = payload[name]
-    lost_digits = (F.schema_of_variant(value) == "DOUBLE") & F.abs(value.try_cast("double")).between(1e-6, 1e15)
-    reread = F.from_json("body", _AMOUNTS)["payload"][name]
-    return F.when(lost_digits, reread).otherwise(to_money(value.try_cast("string"))).alias(name)
-
-
 def has_bad_field() -> Column:
     """Whether a decoded order lacks a value that every order must have."""
     required = (

@@ -11,12 +11,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from larder.functions.json_values import encode, with_members
+from larder.functions.json_values import STRING, edited, encode, with_members
 from larder.plans.enrichment import is_accepted
 
-_STRING = r'"(?:[^"\\]++|\\.)*+"'
 # An object without objects inside it, and a list of such objects.
-_FLAT_OBJECT = r'\{(?:[^{}"]++|' + _STRING + r")*+\}"
+_FLAT_OBJECT = r'\{(?:[^{}"]++|' + STRING + r")*+\}"
 _FLAT_LIST = r"\[(?:[\s,]++|" + _FLAT_OBJECT + r")*+\]"
 _ESCAPED_LETTER = r"\\u00[5-7]"
 
@@ -31,7 +30,7 @@ def with_enriched_json(judged: DataFrame) -> DataFrame:
         & ~F.col("body").rlike(_ESCAPED_LETTER)
         & ~F.col("body").contains('"category"')
     )
-    message = F.when(~is_accepted(), None).when(is_plain, _spliced()).otherwise(_reassembled())
+    message = F.when(~is_accepted(), None).when(is_plain, _spliced()).otherwise(edited(F.col("body"), _reassembled))
     return judged.withColumns(found).withColumn("message", message).drop(*found)
 
 
@@ -57,11 +56,10 @@ def _spliced() -> Column:
     return text
 
 
-def _reassembled() -> Column:
+def _reassembled(body: Column) -> Column:
     def categorised(item: Column, category: Column) -> Column:
         return with_members(item, category=category)
 
-    body = F.try_parse_json("body")
     items = F.try_variant_get(body, "$.payload.order_items", "array<variant>")
     payload = with_members(
         F.try_variant_get(body, "$.payload", "variant"),
@@ -69,4 +67,4 @@ def _reassembled() -> Column:
         restaurant=F.col("payload.restaurant"),
         order_items=F.zip_with(items, "payload.order_items.category", categorised),
     )
-    return F.to_json(with_members(body, payload=payload))
+    return with_members(body, payload=payload)
