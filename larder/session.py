@@ -7,8 +7,9 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 RUNTIME_DEFAULTS = {
@@ -25,6 +26,7 @@ STARTUP_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Every batch runs the same few hundred stages; keep their generated code between batches.
     "spark.sql.codegen.cache.maxEntries": "4000",
     # Recording the Python call site of every column expression costs a dozen calls into the JVM.
@@ -68,8 +70,19 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    """A path in the shared folder that nothing has used yet. What is written there lasts as long as the application."""
+    return f"{_scratch_folder(spark.sparkContext, shared_folder(spark))}/{purpose}-{uuid.uuid4().hex}"
+
+
+@cache
+def _scratch_folder(context: SparkContext, parent: str) -> str:
+    """A new folder of this application's own making, which is removed when its JVM exits."""
+    folder = f"{parent}/work-{uuid.uuid4().hex}"
+    path = getattr(context._jvm, "org.apache.hadoop.fs.Path")(folder)
+    file_system = path.getFileSystem(context._jsc.hadoopConfiguration())
+    file_system.mkdirs(path)
+    file_system.deleteOnExit(path)
+    return folder
 
 
 def materialize(rows: DataFrame) -> DataFrame:
