@@ -109,6 +109,7 @@ def _parser() -> argparse.ArgumentParser:
     warehouse, validation, output = (argparse.ArgumentParser(add_help=False) for _ in range(3))
     warehouse.add_argument("--warehouse", required=True, help="folder of the warehouse")
     warehouse.add_argument("--connections", type=_json_file, default={}, help="JSON file with Kafka and JDBC settings")
+    warehouse.add_argument("--trigger-bytes", type=int, help="most that a job takes from a folder at a time")
     validation.add_argument("--strict", action="store_true", help="fail on a bad message instead of quarantining it")
     validation.add_argument("--follow-writes", action="store_true", help="apply document_writes to the documents")
     output.add_argument("--output", help="new folder for the result as Parquet; by default its first rows are printed")
@@ -148,13 +149,14 @@ def _json_file(path: str) -> dict:
 
 
 def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
-    return Warehouse(spark, args.warehouse, _kafka(spark, args, "enriched"), _kafka(spark, args, "closed"))
+    topics = _kafka(spark, args, "enriched"), _kafka(spark, args, "closed")
+    return Warehouse(spark, args.warehouse, *topics, args.trigger_bytes)
 
 
 def _raw_messages(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
     if topic := _kafka(spark, args, "orders"):
         return topic.stream()
-    return inputs.stream(spark, args.input, "order_messages") if args.input else None
+    return inputs.stream(spark, args.input, "order_messages", args.trigger_bytes) if args.input else None
 
 
 def _kafka(spark: SparkSession, args: argparse.Namespace, role: str) -> KafkaTopic | None:

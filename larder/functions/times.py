@@ -26,6 +26,16 @@ def instant(value: date | str | None) -> Column:
     return F.lit(None if value is None else str(value)).cast("timestamp_ntz")
 
 
+def in_utc(moment: Column) -> Column:
+    """A timestamp with a zone, as one without."""
+    return instant(EPOCH) + F.unix_micros(moment) * F.expr("INTERVAL 1 MICROSECOND")
+
+
+def trigger_time() -> Column:
+    """In a stream, the time at which the micro-batch was first started, also when it is repeated."""
+    return in_utc(F.current_timestamp())
+
+
 def seconds(count: int) -> Column:
     """A literal duration."""
     return F.expr(f"INTERVAL {count} SECONDS")

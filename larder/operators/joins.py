@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 from threading import Lock
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
+MAX_LISTED_KEYS = 100
+# Parquet skips data by a longer list only as it would by that list's range.
+_KEYS_PER_LIST = 10
 _ROW_OVERHEAD_BYTES = 48
 
 
@@ -36,40 +39,67 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
     return rows.join(table, [*on, "_key_hash"], how).drop("_key_hash")
 
 
+def without_keys(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The `rows` whose key is not among those of `others`, which are measured and, if they are few, broadcast."""
+    keys = others.select(*key)
+    is_small = (keys.selectExpr(_total_bytes(key)).first()[0] or 0) <= MAX_BROADCAST_BYTES
+    return rows.join(F.broadcast(keys) if is_small else keys, list(key), "left_anti")
+
+
 class KeySet:
-    """The values that one column takes in a batch, used to cut large tables down to that batch.
+    """The distinct values that one column takes in a batch, used to cut large tables down to that batch.
 
-    The set is measured once, on first use. `rows` is read again for every table, so it should be
-    a stored table.
+    The set is measured once, on first use. `rows` is read again for every table, so it should be a
+    stored table. If there are many tables, pass a `keep` that stores the distinct values.
     """
 
-    def __init__(self, rows: DataFrame, column: str, max_broadcast_bytes: int = MAX_BROADCAST_BYTES):
+    def __init__(
+        self,
+        rows: DataFrame,
+        column: str,
+        max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
+        keep: Callable[[DataFrame], DataFrame] | None = None,
+    ):
         self.column = column
         self._rows = rows
         self._max_broadcast_bytes = max_broadcast_bytes
-        self._extent: Row | None = None
+        self._keep = keep
+        self._restriction: Callable[[DataFrame], DataFrame] | None = None
         self._measuring = Lock()
 
     def restrict(self, table: DataFrame) -> DataFrame:
         """The rows of `table` whose value is in the set.
 
-        The set's range is pushed into the scan. A set under the size limit is broadcast, so that
-        the table is not shuffled; a larger one is joined by shuffle.
+        The least values are pushed into the scan one by one, and the others as their range. So a small set
+        reads only its own pages of a sorted table, and a few old keys do not widen the range of recent ones.
+        A larger set is then broadcast if it is under the size limit, and otherwise joined by shuffle.
         """
-        extent = self._measure()
-        values = self._rows.select(self.column)
-        kind = values.schema[0].dataType
-        in_range = table.where(F.col(self.column).between(F.lit(extent.low).cast(kind), F.lit(extent.high).cast(kind)))
-        if (extent.size or 0) <= self._max_broadcast_bytes:
-            return in_range.join(F.broadcast(values), self.column, "left_semi")
-        return lookup(in_range, values.distinct(), [self.column], "left_semi")
-
-    def _measure(self) -> Row:
         with self._measuring:
-            if self._extent is None:
-                self._extent = self._rows.selectExpr(
-                    f"string(min(`{self.column}`)) AS low",
-                    f"string(max(`{self.column}`)) AS high",
-                    f"sum(octet_length(string(`{self.column}`)) + {_ROW_OVERHEAD_BYTES}) AS size",
-                ).first()
-            return self._extent
+            self._restriction = self._restriction or self._measure()
+        return self._restriction(table)
+
+    def _measure(self) -> Callable[[DataFrame], DataFrame]:
+        key = F.col(self.column)
+        values = self._rows.select(key).dropna().distinct()
+        least = values.orderBy(key).limit(MAX_LISTED_KEYS + 1).agg(F.sort_array(F.collect_list(key)))
+        extent = values.agg(F.max(key).cast("string"), F.expr(_total_bytes([self.column])))
+        greatest, size, least = extent.select("*", least.scalar().cast("array<string>")).first()
+
+        kind = values.schema[0].dataType.simpleString()
+        *listed, greatest = (F.lit(text).cast(kind) for text in (*least, greatest))
+        may_match = F.lit(False)
+        for start in range(0, min(len(listed), MAX_LISTED_KEYS), _KEYS_PER_LIST):
+            may_match |= key.isin(listed[start : start + _KEYS_PER_LIST])
+        if len(listed) <= MAX_LISTED_KEYS:
+            return lambda table: table.where(may_match)
+
+        may_match |= key.between(listed[-1], greatest)
+        values = self._keep(values) if self._keep else values
+        if size <= self._max_broadcast_bytes:
+            return lambda table: table.where(may_match).join(F.broadcast(values), self.column, "left_semi")
+        return lambda table: lookup(table.where(may_match), values, [self.column], "left_semi")
+
+
+def _total_bytes(columns: Sequence[str]) -> str:
+    lengths = "".join(f"zeroifnull(octet_length(string(`{name}`))) + " for name in columns)
+    return f"sum({lengths}{_ROW_OVERHEAD_BYTES}) AS size"

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from larder.operators import constraints, statistics
 from larder.operators.constraints import ForeignKey, Rule, Unique
 from larder.session import run_together
-from larder.sources.layer import IS_NEW, Layer, Load, Snapshot, Table
+from larder.sources.layer import IS_NEW, Layer, Load, Snapshot, Table, newest_rows
 
 COLUMN_STATISTICS = Table(
     "column_statistics",
@@ -30,6 +30,7 @@ COLUMN_STATISTICS = Table(
 def certify(load: Load, tables: Sequence[Table]) -> None:
     """Check what the load wrote to `tables` and, if the layer keeps statistics, add it to them.
 
+    Keys are checked against the stored rows too: all of them, or those in the load's focus if it has one.
     Raises `ConstraintViolation` on a broken rule, so that the load is never committed.
     """
     changed = [table for table in tables if load.after.folders_of(table) != load.before.folders_of(table)]
@@ -43,7 +44,7 @@ def certify(load: Load, tables: Sequence[Table]) -> None:
 def audit(snapshot: Snapshot, tables: Sequence[Table]) -> DataFrame:
     """`rule, checked_cnt, violation_cnt` over the whole of the stored tables, not just one load's rows."""
     read = cache(snapshot.read)
-    return constraints.check([(read(table), _rules(table, read)) for table in tables])
+    return constraints.check([(read(table), _rules(table, read) + _unique_rules(table)) for table in tables])
 
 
 def table_statistics(snapshot: Snapshot) -> DataFrame:
@@ -74,12 +75,16 @@ def analyze(layer: Layer, table_name: str, rows: DataFrame, columns: Sequence[st
 
 def _enforce_rules(load: Load, written: dict[Table, DataFrame]) -> None:
     merged = cache(load.merged)
-
-    def whole(table: Table) -> DataFrame | None:
+    subjects = []
+    for table, rows in written.items():
+        whole = merged(table) if load.before.folders_of(table) and (table.unique or not table.mutable) else None
         # In a mutable table a repeated key replaces its row. In any other it must not repeat across loads.
-        return merged(table) if load.before.folders_of(table) and not table.mutable else None
-
-    constraints.enforce([(rows, _rules(table, merged, whole(table))) for table, rows in written.items()])
+        rules, unique = _rules(table, merged, None if table.mutable else whole), _unique_rules(table, whole)
+        if table.revised_at and unique:
+            subjects += [(rows, rules), (newest_rows(table, rows), unique)]
+        else:
+            subjects.append((rows, rules + unique))
+    constraints.enforce(subjects)
 
 
 def _rules(table: Table, read: Callable[[Table], DataFrame], whole: DataFrame | None = None) -> list[Rule]:
@@ -88,12 +93,15 @@ def _rules(table: Table, read: Callable[[Table], DataFrame], whole: DataFrame |
     return [
         constraints.not_null(f"{table.name}: not null", *required),
         Unique(f"{table.name}: key", table.key + revision, whole),
-        *(Unique(f"{table.name}: unique {', '.join(columns)}", columns + revision) for columns in table.unique),
         *(constraints.non_negative(f"{table.name}: non-negative {name}", name) for name in table.non_negative),
         *(ForeignKey(f"{table.name}: key in {parent.name}", parent.key, read(parent)) for parent in table.parents),
     ]
 
 
+def _unique_rules(table: Table, whole: DataFrame | None = None) -> list[Rule]:
+    return [Unique(f"{table.name}: unique {', '.join(columns)}", columns, whole) for columns in table.unique]
+
+
 def _add_statistics(load: Load, written: dict[Table, DataFrame]) -> None:
     rewritten = [table.name for table in written if load.after.replaced_at.get(table.name) == load.load_no]
     earlier = load.before.read(COLUMN_STATISTICS).where(~F.col("table_name").isin(rewritten))

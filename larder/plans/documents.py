@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from larder.functions.json_values import with_object
-from larder.operators.joins import lookup
+from larder.operators.joins import KeySet, lookup
 from larder.operators.merge import latest
 from larder.schemas import MENU
 from larder.sources import inputs
@@ -20,45 +20,44 @@ _FIELDS = {"user": "name: string, login: string", "restaurant": f"name: string,
 class Documents:
     """`users` (`_id, name, login`) and `restaurants` (`_id, name, menu`), one row per `_id`.
 
-    If `scope` names further columns, there is one row per `_id` and their values, and an order
-    sees only the documents that agree with it in those columns.
+    Documents that change over time have one row per `_id` and `batch_ts` instead. Their restaurants
+    then name a `version`, and `menus` holds the menu of each such version once.
     """
 
     users: DataFrame
     restaurants: DataFrame
-    scope: tuple[str, ...] = ()
+    menus: DataFrame | None = None
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str) -> Documents:
         """The snapshot in `user_docs` and `restaurant_docs`."""
         return cls(inputs.read(spark, folder, "user_docs"), inputs.read(spark, folder, "restaurant_docs"))
 
+    @property
+    def scope(self) -> tuple[str, ...]:
+        """The columns besides the id in which an order and its documents agree."""
+        return () if self.menus is None else ("batch_ts",)
+
+    @property
+    def menu_scope(self) -> tuple[str, ...]:
+        """The columns besides the id in which a restaurant and its menu agree."""
+        return () if self.menus is None else ("version",)
+
     def refreshed(self, log: DataFrame) -> Documents:
         """The documents after a log of writes, each with the `write_seq` that it now stems from."""
 
         def refresh(snapshot: DataFrame, doc_type: str) -> DataFrame:
-            return _newest(_versions(snapshot, log, doc_type), ["_id"])
+            return latest(_versions(snapshot, log, doc_type), ["_id"], "version").drop("version", "written_at")
 
         return Documents(refresh(self.users, "user"), refresh(self.restaurants, "restaurant"))
 
-    def as_seen_by(self, orders: DataFrame, log: DataFrame) -> Documents:
-        """The documents that decoded `orders` name, as they stood at each order's `batch_ts`."""
-
-        def as_of_batches(snapshot: DataFrame, doc_type: str) -> DataFrame:
-            wanted = orders.select(F.col(f"payload.{doc_type}.id").alias("_id"), "batch_ts").distinct()
-            known = lookup(_versions(snapshot, log, doc_type), wanted, ["_id"])
-            return _newest(known.where("NOT _logged OR written_at <= batch_ts"), ["_id", "batch_ts"])
-
-        return Documents(
-            as_of_batches(self.users, "user"), as_of_batches(self.restaurants, "restaurant"), ("batch_ts",)
-        )
-
     def menu_categories(self) -> DataFrame:
         """`restaurant_id, product_id, category, entry_cnt`: a product's last entry on a menu counts."""
+        menus = self.restaurants if self.menus is None else self.menus
         return (
-            self.restaurants.select(F.col("_id").alias("restaurant_id"), *self.scope, F.posexplode("menu"))
+            menus.select(F.col("_id").alias("restaurant_id"), *self.menu_scope, F.posexplode("menu"))
             .where("col._id IS NOT NULL")
-            .groupBy("restaurant_id", F.col("col._id").alias("product_id"), *self.scope)
+            .groupBy("restaurant_id", F.col("col._id").alias("product_id"), *self.menu_scope)
             .agg(F.max_by("col.category", "pos").alias("category"), F.count("*").alias("entry_cnt"))
         )
 
@@ -74,11 +73,19 @@ class DocumentStore:
     follow_writes: bool = False
 
     def for_orders(self, orders: DataFrame) -> Documents:
+        """Only the documents that stored, decoded `orders` name. No other menu is unrolled, no other write parsed."""
         spark = orders.sparkSession
-        snapshot = Documents.read(spark, self.folder)
+        wanted = {kind: orders.select(F.col(f"payload.{kind}.id").alias("_id"), "batch_ts") for kind in _FIELDS}
+        keys = {kind: KeySet(wanted[kind], "_id") for kind in _FIELDS}
+        named = {kind: keys[kind].restrict(inputs.read(spark, self.folder, f"{kind}_docs")) for kind in _FIELDS}
         if not self.follow_writes:
-            return snapshot
-        return snapshot.as_seen_by(orders, inputs.read(spark, self.folder, "document_writes"))
+            return Documents(named["user"], named["restaurant"])
+
+        log = inputs.read(spark, self.folder, "document_writes").withColumn("_id", F.col("doc_key"))
+        versions = {kind: _versions(named[kind], keys[kind].restrict(log), kind) for kind in _FIELDS}
+        users, restaurants = (_as_of_batches(versions[kind].drop("menu"), wanted[kind]) for kind in _FIELDS)
+        menus = versions["restaurant"].join(restaurants, ["_id", "version"], "left_semi")
+        return Documents(users, restaurants, menus)
 
 
 def written_documents(log: DataFrame, doc_type: str) -> DataFrame:
@@ -106,9 +113,19 @@ def menu_changes(before: DataFrame, after: DataFrame) -> DataFrame:
 
 
 def _versions(snapshot: DataFrame, log: DataFrame, doc_type: str) -> DataFrame:
-    written = written_documents(log, doc_type).withColumn("_logged", F.lit(True))
-    return snapshot.withColumn("_logged", F.lit(False)).unionByName(written, allowMissingColumns=True)
+    """The snapshot's and the log's documents, each with a `version` that is greater the later it counts."""
+    documents = snapshot.unionByName(written_documents(log, doc_type), allowMissingColumns=True)
+    return documents.withColumn("version", F.struct("write_seq"))
 
 
-def _newest(versions: DataFrame, key: list[str]) -> DataFrame:
-    return latest(versions, key, "write_seq", "_logged").drop("_logged", "written_at")
+def _as_of_batches(versions: DataFrame, wanted: DataFrame) -> DataFrame:
+    """For each wanted `_id, batch_ts`, the greatest version written by then.
+
+    Writes and batches are merged into one timeline per document, so their numbers add up and do not multiply.
+    """
+    fields = [name for name in versions.columns if name not in ("_id", "version", "write_seq", "written_at")]
+    writes = versions.selectExpr("_id", "written_at AS batch_ts", f"struct(version, {', '.join(fields)}) AS written")
+    timeline = writes.unionByName(wanted.dropna().distinct(), allowMissingColumns=True)
+    so_far = Window.partitionBy("_id").orderBy("batch_ts")
+    seen = timeline.withColumn("seen", F.max("written").over(so_far)).where("written IS NULL AND seen IS NOT NULL")
+    return seen.select("_id", "batch_ts", "seen.*")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.operators.joins import lookup
-from larder.plans.decoding import decode, decode_ids, has_bad_field, is_order
+from larder.plans.decoding import has_bad_field, is_order
 from larder.plans.documents import Documents
 
 ACCEPTED = "accepted"
@@ -32,27 +32,29 @@ def is_rejected() -> Column:
 def look_up_items(orders: DataFrame, documents: Documents) -> DataFrame:
     """One row per ordered item with what the documents say; an order without items gets one too.
 
-    `orders` comes from `decode_ids`. Menus are joined entry by entry, so a long menu is never copied
-    to each of its orders.
+    `orders` comes from `decode` or `decode_ids`. Menus are joined entry by entry, so a long menu is
+    never copied to each of its orders.
     """
-    scope = documents.scope
+    scope, menu_scope = documents.scope, documents.menu_scope
     users = documents.users.selectExpr(
         "_id AS user_id", *scope, "name AS user_name", "login AS user_login", "true AS user_found"
     )
     restaurants = documents.restaurants.selectExpr(
-        "_id AS restaurant_id", *scope, "name AS restaurant_name", "true AS restaurant_found"
+        "_id AS restaurant_id", *scope, *menu_scope, "name AS restaurant_name", "true AS restaurant_found"
     )
-    menus = documents.menu_categories().selectExpr("restaurant_id", "product_id", *scope, "category", "true AS on_menu")
+    entry = ["restaurant_id", "product_id", *menu_scope]
+    menus = documents.menu_categories().selectExpr(*entry, "category", "true AS on_menu")
 
     orders = orders.selectExpr(
         "arrival", *scope, "payload.user.id AS user_id", "payload.restaurant.id AS restaurant_id", "payload.order_items"
     )
     orders = lookup(orders, users, ["user_id", *scope], "left")
     orders = lookup(orders, restaurants, ["restaurant_id", *scope], "left")
+    of_order = ["arrival", "restaurant_id", *menu_scope, *_PER_ORDER]
     items = orders.selectExpr("*", "posexplode_outer(order_items) AS (item_no, item)").selectExpr(
-        "arrival", *scope, "restaurant_id", *_PER_ORDER, "item_no", "item.id AS product_id", "item.name AS product_name"
+        *of_order, "item_no", "item.id AS product_id", "item.name AS product_name"
     )
-    items = lookup(items, menus, ["restaurant_id", "product_id", *scope], "left")
+    items = lookup(items, menus, entry, "left")
     return items.fillna(False, ["user_found", "restaurant_found", "on_menu"])
 
 
@@ -70,13 +72,12 @@ def look_up_orders(orders: DataFrame, documents: Documents) -> DataFrame:
     )
 
 
-def judge(messages: DataFrame, documents: Documents) -> DataFrame:
-    """Decode raw messages, give each a `verdict`, and enrich its payload.
+def judge(decoded: DataFrame, documents: Documents) -> DataFrame:
+    """Give each decoded message a `verdict`, and enrich its payload.
 
-    `messages` is read twice: once for the ids to look up, and once for the whole messages, which are
-    thus shuffled at most once and on a key that has no skew.
+    `decoded` should be a stored table, as it is read twice: once for the ids to look up, and once for the
+    whole messages, which are thus shuffled at most once and on a key that has no skew.
     """
-    decoded = decode(messages)
     verdict = (
         F.when(~F.col("is_object"), MALFORMED)
         .when(~is_order().eqNullSafe(True), SKIPPED)
@@ -94,7 +95,7 @@ def judge(messages: DataFrame, documents: Documents) -> DataFrame:
     )
     return (
         decoded.withColumn("_bad_field", has_bad_field())
-        .join(look_up_orders(decode_ids(messages), documents), "arrival", "left")
+        .join(look_up_orders(decoded.where(is_order()), documents), "arrival", "left")
         .withColumns({"verdict": verdict, "payload": payload})
         .select(*decoded.columns, "verdict")
     )

@@ -1,13 +1,14 @@
 """Going on from a vault that another system started, whose surrogate keys are random.
 
-Either keep its keys and look them up for every load (`resolve_keys`, `extend_hub`,
-`extend_satellite`), or `adopt` its tables once, after which the ordinary jobs continue them.
+Either merge into its tables one by one (`resolve_keys`, `extend_hub`, `extend_satellite`), or `adopt`
+them once, after which the ordinary jobs continue them. Its keys stay as they are.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,9 +17,11 @@ from larder.functions.json_values import encode
 from larder.functions.times import EPOCH, instant
 from larder.operators.joins import lookup, union_all
 from larder.operators.merge import earliest, insert_absent, merge_versions
+from larder.plans import by_user
 from larder.plans.certification import certify
 from larder.plans.model import LOAD_SOURCE, UNADOPTED_ROWS, Hub, Satellite, VaultTable
-from larder.plans.vault import LOADED_UNTIL, hub_key, own_key
+from larder.plans.vault import HAS_INHERITED_KEYS, LOADED_UNTIL, hub_key, own_key
+from larder.session import run_together
 from larder.sources.layer import Load
 
 
@@ -53,40 +56,49 @@ def extend_satellite(
 
 
 def adopt(load: Load, stored: Mapping[VaultTable, DataFrame]) -> None:
-    """Fill an empty vault with another system's tables, giving every row the key that this one computes.
+    """Fill an empty vault with those rows of another system's tables that keep its unique and foreign keys.
 
-    A row whose hub key is unknown, or that repeats a unique key, goes to `unadopted_rows` instead.
+    The others go to `unadopted_rows`, whole. An `orphan` names a hub key that no admitted hub row has. A
+    `duplicate` shares its unique key with a row that wins: in hubs and links the one loaded first, in
+    satellites the one that starts last, and then the one with the least key of its own.
     """
     if load.before.load_no:
         raise ValueError("Tables can only be adopted into an empty vault.")
-    rekeyed = {table: load.keep(_rekeyed(table, stored)) for table in stored}
-    load.append_all({table: _without_repeats(table, rows) for table, rows in rekeyed.items()})
-    certify(load, list(stored))
-
-    left_out = union_all(
-        rows.join(_without_repeats(table, rows), "old_pk", "left_anti").selectExpr(
-            f"'{table.name}' AS table_name", "old_pk", "content", f"nvl2({table.pk}, 'repeat', 'orphan') AS reason"
-        )
-        for table, rows in rekeyed.items()
+    judged: dict[VaultTable, DataFrame] = {}
+
+    def admit(table: VaultTable) -> None:
+        judged[table] = load.keep(_judged(load, table, stored[table]))
+        admitted = judged[table].where("reason IS NULL")
+        # Inherited statuses have no load time, and count as always known.
+        load.append(table, admitted.withColumn("load_dt", instant(EPOCH)) if table.revised_at else admitted)
+
+    run_together(load.layer.spark, [partial(admit, table) for table in stored if not table.parents])
+    run_together(load.layer.spark, [partial(admit, table) for table in stored if table.parents])
+
+    refused = union_all(
+        rows.where("reason IS NOT NULL")
+        .select(F.lit(table.name), table.pk, "reason", "kept_pk", encode(F.struct(*stored[table].columns)))
+        .toDF(*UNADOPTED_ROWS.columns)
+        for table, rows in judged.items()
     )
-    load.append(UNADOPTED_ROWS, left_out)
-    if last_load := union_all(rows.select("load_dt") for rows in rekeyed.values()).agg(F.max("load_dt")).first()[0]:
+    steps = [partial(certify, load, list(stored)), partial(load.append, UNADOPTED_ROWS, refused)]
+    run_together(load.layer.spark, [*steps, partial(by_user.extend, load)])
+
+    load.progress[HAS_INHERITED_KEYS] = True
+    # A version starts when it is loaded.
+    times = (load.written(table).select("load_dt" if "load_dt" in table.columns else "start_dt") for table in stored)
+    if last_load := union_all(own.toDF("time") for own in times).agg(F.max("time")).first()[0]:
         load.progress[LOADED_UNTIL] = last_load.isoformat()
 
 
-def _rekeyed(table: VaultTable, stored: Mapping[VaultTable, DataFrame]) -> DataFrame:
-    rows = stored[table].withColumns({"old_pk": F.col(table.pk), "content": encode(F.struct(*stored[table].columns))})
-    if "load_dt" not in rows.columns:
-        # A version starts when it is loaded. Statuses have no load time, and count as always known.
-        rows = rows.withColumn("load_dt", instant(EPOCH) if table.revised_at else F.col("start_dt"))
+def _judged(load: Load, table: VaultTable, rows: DataFrame) -> DataFrame:
+    """The rows with the `reason` to refuse each, if any, and for a duplicate the winner's key in `kept_pk`."""
+    if isinstance(table, Satellite):
+        unique, rank = [table.hub.pk, "end_dt"], instant(EPOCH) - F.col("start_dt")
+    else:
+        unique, rank = table.natural_key, F.col("load_dt")
+    winners = rows.groupBy(*unique).agg(F.min(F.struct(rank, table.pk))[table.pk].alias("kept_pk"))
     for hub in table.parents:
-        rows = lookup(rows, stored[hub].select(hub.pk, hub.business_key), [hub.pk], "left")
-        rows = rows.withColumn(hub.pk, hub_key(hub))
-    return rows.withColumn(table.pk, own_key(table))
-
-
-def _without_repeats(table: VaultTable, rekeyed: DataFrame) -> DataFrame:
-    rows = rekeyed.dropna(subset=[table.pk])
-    for key in table.unique:
-        rows = earliest(rows, key, "load_dt", "old_pk")
-    return rows
+        winners = lookup(winners, load.written(hub), [hub.pk], "left_semi")
+    reason = F.when(F.isnull("kept_pk"), "orphan").when(F.col("kept_pk") != F.col(table.pk), "duplicate")
+    return lookup(rows, winners, unique, "left").withColumn("reason", reason)

@@ -1,9 +1,10 @@
 """The mart layer: in how many closed orders did each user buy each product, and each category?
 
 Counters are recounted from the vault, never incremented, so re-sent and late messages cannot be
-counted twice. An order counts at an instant if the vault, as loaded by then, has a closed status
-interval that contains the instant. Links are never removed, so an item that was taken off an order
-still counts, and a product counts in every category that it was ever ordered under.
+counted twice. An order counts at an instant, `as_of`, if the vault as loaded by `known_at` has a closed
+status interval that contains the instant. The two times differ only for a batch that was loaded late.
+Links are never removed, so an item that was taken off an order still counts, and a product counts in
+every category that it was ever ordered under.
 """
 
 from __future__ import annotations
@@ -12,13 +13,15 @@ from collections.abc import Sequence
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.functions.json_values import with_object
 from larder.functions.times import instant, seconds
 from larder.operators.joins import KeySet, lookup
 from larder.operators.merge import changed_rows, latest
+from larder.plans import by_user
+from larder.plans.batches import with_load_times
 from larder.plans.certification import COLUMN_STATISTICS, certify
 from larder.plans.model import (
     H_CATEGORY,
@@ -31,16 +34,23 @@ from larder.plans.model import (
     MARTS,
     S_ORDER_STATUS,
     S_PRODUCT_NAMES,
+    TAKEN_EVENTS,
     USER_CATEGORY_COUNTERS,
+    USER_CLOSINGS,
     USER_PRODUCT_COUNTERS,
+    USER_PURCHASES,
     VaultTable,
 )
-from larder.plans.vault import hub_key, with_hubs
+from larder.plans.vault import with_hub_keys, with_hubs
 from larder.schemas import CLOSED, ORDER_TYPE
 from larder.session import run_together
 from larder.sources.layer import Load, Snapshot, Table
 
-TABLES = (*MARTS, COLUMN_STATISTICS)
+TABLES = (*MARTS, TAKEN_EVENTS, COLUMN_STATISTICS)
+# The entry in the layer's progress that holds the time of the latest batch of events.
+_COUNTED_UNTIL = "counted_until"
+
+_IN_SPAN = "as_of BETWEEN start_dt AND end_dt AND known_at >= known_from AND (known_at < revised_dt) IS NOT FALSE"
 
 CLOSED_EVENT = """
     object_id: bigint, object_type: string, sent_dttm: string,
@@ -61,44 +71,67 @@ def decode_events(messages: DataFrame) -> DataFrame:
     return events.where((F.col("object_type") == ORDER_TYPE) & (F.col("payload.final_status") == CLOSED))
 
 
+def take_events(load: Load, vault: Snapshot, events: DataFrame) -> None:
+    """Keep closed-order events (`user_id, batch_ts, arrival, order_id`), and recount their users as of their batches.
+
+    Batches may come in any order: an older one is followed by its users' later recounts once more.
+    """
+    load.append(TAKEN_EVENTS, events)
+    events = load.written(TAKEN_EVENTS)
+    earliest, newest = events.agg(F.min("batch_ts"), F.max("batch_ts")).first()
+    if earliest is None:
+        return
+    counted_until = datetime.fromisoformat(load.progress.get(_COUNTED_UNTIL, earliest.isoformat()))
+    if earliest < counted_until:
+        taken_before = load.before.scan(TAKEN_EVENTS, KeySet(events, "user_id"))
+        events = events.unionByName(taken_before.where(F.col("batch_ts") > instant(earliest)))
+    load.progress[_COUNTED_UNTIL] = max(newest, counted_until).isoformat()
+    requests = with_load_times(vault, events).selectExpr("user_id", "batch_ts AS as_of", "load_dt AS known_at")
+    recount(load, vault, requests)
+
+
 def recount(load: Load, vault: Snapshot, requests: DataFrame, marts: Sequence[Table] = MARTS) -> None:
     """Recount the whole history of the users in `requests` (`user_id, as_of`) and upsert the counts.
 
-    A user may be asked for at several instants. The outcome is that of recounting at each in turn,
-    but each order is visited once. A counter that would fall to zero keeps its last value; only
-    `rebuild` clears it. The vault may already have moved past the instants.
+    `known_at` is `as_of` unless `requests` has it; the two must rise together. A user may be asked for
+    at several instants. The outcome is that of recounting at each in turn, but each order is visited once,
+    and no other user's are read. A counter that would fall to zero keeps its last value; only `rebuild`
+    clears it. The vault may already have moved past the instants.
     """
-    requests = load.keep(requests.distinct().select(hub_key(H_USER).alias(H_USER.pk), "as_of"))
-    first, last = requests.agg(F.min("as_of"), F.max("as_of")).first()
-    if first is None:
+    known_at = "known_at" if "known_at" in requests.columns else "as_of AS known_at"
+    requests = requests.selectExpr("user_id", "as_of", known_at).distinct()
+    requests = load.keep(with_hub_keys(load, vault, requests, [H_USER]).drop("user_id"))
+    first_known, *final = requests.agg(F.min("known_at"), F.max("as_of"), F.max("known_at")).first()
+    if first_known is None:
         return
-    ownership = vault.read(L_ORDER_USER).select(*L_ORDER_USER.key, "load_dt")
-    owners = load.keep(KeySet(requests, H_USER.pk).restrict(ownership))
-    orders = KeySet(owners, H_ORDER.pk)
-    counted = _at_last_request(_closed_spans(vault, owners, orders), requests, last)
-    purchases = load.keep(_purchases(vault, counted, orders))
+    users = KeySet(requests, H_USER.pk)
+    counted = _at_last_request(_closed_spans(vault.read(USER_CLOSINGS, users)), requests, *final)
+    purchases = load.keep(_purchases(counted, vault.read(USER_PURCHASES, users)))
     products = KeySet(purchases, H_PRODUCT.pk)
     load.focus(requests.withColumnRenamed(H_USER.pk, "user_id"), "user_id")
 
     def upsert(mart: Table) -> None:
-        counters = _counters(mart, vault, purchases, first, products)
+        counters = _counters(mart, vault, purchases, first_known, products)
         load.append(mart, changed_rows(load.stored(mart), counters, mart.key, mart.values))
 
     run_together(load.layer.spark, [partial(upsert, mart) for mart in marts])
     certify(load, marts)
 
 
-def rebuild(load: Load, vault: Snapshot, as_of: datetime | None, marts: Sequence[Table] = MARTS) -> None:
-    """Replace the marts by a count of all users at `as_of`, clearing stale counters and names."""
-    counted = (
-        _closed_spans(vault, vault.read(L_ORDER_USER))
-        .withColumn("as_of", instant(as_of))
-        .where("as_of BETWEEN counts_from AND counts_through")
-    )
-    purchases = _purchases(vault, counted)
+def rebuild(
+    load: Load,
+    vault: Snapshot,
+    as_of: datetime | None,
+    marts: Sequence[Table] = MARTS,
+    known_at: datetime | None = None,
+) -> None:
+    """Replace the marts by a count of all users from the links and satellites, clearing stale counters and names."""
+    known_at = known_at or as_of
+    spans = _closed_spans(by_user.closings(vault)).withColumns({"as_of": instant(as_of), "known_at": instant(known_at)})
+    purchases = _purchases(spans.where(_IN_SPAN), vault.read(L_ORDER_PRODUCT))
     if len(marts) > 1:
         purchases = load.keep(purchases)
-    writes = [partial(load.replace, mart, _counters(mart, vault, purchases, as_of)) for mart in marts]
+    writes = [partial(load.replace, mart, _counters(mart, vault, purchases, known_at)) for mart in marts]
     run_together(load.layer.spark, writes)
     certify(load, marts)
 
@@ -130,57 +163,51 @@ def drift(stored: DataFrame, recounted: DataFrame) -> DataFrame:
     )
 
 
-def _closed_spans(vault: Snapshot, owners: DataFrame, orders: KeySet | None = None) -> DataFrame:
-    """Per user and order, the stretches `counts_from .. counts_through` in which a recount counts it."""
-    revisions = Window.partitionBy(*S_ORDER_STATUS.key).orderBy("load_dt")
-    closed = (
-        vault.scan(S_ORDER_STATUS, orders)
-        .withColumn("revised_dt", F.lead("load_dt").over(revisions))
-        .where(F.col("status") == CLOSED)
-        .selectExpr(
-            H_ORDER.pk,
-            "greatest(start_dt, load_dt) AS closed_from",
-            "least(end_dt, revised_dt - INTERVAL 1 MICROSECOND) AS counts_through",
-        )
-    )
-    return owners.join(closed, H_ORDER.pk).selectExpr(
-        H_USER.pk, H_ORDER.pk, "greatest(closed_from, load_dt) AS counts_from", "counts_through"
+def _closed_spans(closings: DataFrame) -> DataFrame:
+    """Per user and order, the closed intervals, each known from `known_from` until its `revised_dt`, if any."""
+    revisions = Window.partitionBy(H_USER.pk, *S_ORDER_STATUS.key).orderBy("load_dt")
+    spans = closings.withColumn("revised_dt", F.lead("load_dt").over(revisions)).where("is_closed")
+    return spans.selectExpr(
+        H_USER.pk, H_ORDER.pk, "start_dt", "end_dt", "greatest(load_dt, linked_dt) AS known_from", "revised_dt"
     )
 
 
-def _at_last_request(spans: DataFrame, requests: DataFrame, final: datetime) -> DataFrame:
-    """Give each span the last `as_of` in it at which its user is recounted; drop spans with none.
+def _at_last_request(spans: DataFrame, requests: DataFrame, final_as_of: datetime, final_known: datetime) -> DataFrame:
+    """Give each span the last request in it for its user; drop spans with none.
 
     A counter ends up with the value of the last recount that found any order for it, and the
     orders which that recount finds are exactly those for which it is the last one, too.
     """
-    next_request = F.lead("as_of").over(Window.partitionBy(H_USER.pk).orderBy("as_of"))
-    # Nearly all spans outlast `final`, the last request of all. They meet only their user's last
+
+    def ends_before(as_of: Column, known_at: Column) -> Column:
+        return (F.col("end_dt") < as_of) | (F.col("revised_dt") <= known_at).eqNullSafe(True)
+
+    following = F.lead(F.struct("as_of", "known_at")).over(Window.partitionBy(H_USER.pk).orderBy("known_at"))
+    # Nearly all spans outlast the final request of all. They meet only their user's last
     # request, so a busy user's orders are not each compared with every batch.
-    candidates = requests.withColumn("next_as_of", next_request).selectExpr(
-        "*", "explode(if(next_as_of IS NULL, array(true, false), array(false))) AS outlasts"
-    )
-    spans = spans.withColumn("outlasts", F.col("counts_through") >= instant(final))
-    return lookup(spans, candidates, [H_USER.pk, "outlasts"]).where(
-        "as_of BETWEEN counts_from AND counts_through AND (next_as_of IS NULL OR next_as_of > counts_through)"
+    candidates = requests.withColumn("next", following).selectExpr(
+        "*", "explode(if(next IS NULL, array(true, false), array(false))) AS outlasts"
     )
+    spans = spans.withColumn("outlasts", ~ends_before(instant(final_as_of), instant(final_known)))
+    is_last = F.isnull("next") | ends_before(F.col("next.as_of"), F.col("next.known_at"))
+    return lookup(spans, candidates, [H_USER.pk, "outlasts"]).where(F.expr(_IN_SPAN) & is_last)
 
 
-def _purchases(vault: Snapshot, counted: DataFrame, orders: KeySet | None = None) -> DataFrame:
-    """One row per user, `as_of`, counted order, and product that the order had held by then."""
+def _purchases(counted: DataFrame, items: DataFrame) -> DataFrame:
+    """One row per user, `known_at`, counted order, and product that the order had held by then."""
     return (
-        counted.select(H_ORDER.pk, H_USER.pk, "as_of")
+        counted.select(H_ORDER.pk, H_USER.pk, "known_at")
         .distinct()
-        .join(vault.read(L_ORDER_PRODUCT, orders), H_ORDER.pk)
-        .where("load_dt <= as_of")
-        .select(H_USER.pk, "as_of", H_ORDER.pk, H_PRODUCT.pk)
+        .join(items, [name for name in (H_ORDER.pk, H_USER.pk) if name in items.columns])
+        .where("load_dt <= known_at")
+        .select(H_USER.pk, "known_at", H_ORDER.pk, H_PRODUCT.pk)
     )
 
 
 def _counters(
     mart: Table, vault: Snapshot, purchases: DataFrame, since: datetime | None, products: KeySet | None = None
 ) -> DataFrame:
-    """The mart's rows from purchases whose `as_of` is `since` or later; each counter's last `as_of` wins."""
+    """The mart's rows from purchases whose `known_at` is `since` or later; each counter's last one wins."""
     if mart is USER_CATEGORY_COUNTERS:
         return _category_counters(purchases, vault.read(L_PRODUCT_CATEGORY, products), vault.read(H_CATEGORY))
     # A name holds right up to its successor, through the second that their intervals leave out.
@@ -190,25 +217,23 @@ def _counters(
 
 def _product_counters(purchases: DataFrame, names: DataFrame) -> DataFrame:
     key = [H_USER.pk, H_PRODUCT.pk]
-    counts = latest(purchases.groupBy(*key, "as_of").agg(F.count("*").alias("order_cnt")), key, "as_of")
-    return (
-        lookup(counts, names, [H_PRODUCT.pk])
-        .where("start_dt <= as_of AND as_of < replaced_dt")
-        .select(*key, "productname", "order_cnt")
-        .toDF(*USER_PRODUCT_COUNTERS.columns)
-    )
+    counts = latest(purchases.groupBy(*key, "known_at").agg(F.count("*").alias("order_cnt")), key, "known_at")
+    named = lookup(counts, names, [H_PRODUCT.pk]).where("start_dt <= known_at AND known_at < replaced_dt")
+    # Inherited versions may overlap. The one that starts last counts, and then the one that ends last.
+    counters = latest(named, key, "start_dt", "end_dt")
+    return counters.select(*key, "productname", "order_cnt").toDF(*USER_PRODUCT_COUNTERS.columns)
 
 
 def _category_counters(purchases: DataFrame, filed_under: DataFrame, categories: DataFrame) -> DataFrame:
     key = [H_USER.pk, H_CATEGORY.pk]
     counts = (
         lookup(purchases, filed_under, [H_PRODUCT.pk])
-        .where("load_dt <= as_of")
-        .groupBy(*key, "as_of")
+        .where("load_dt <= known_at")
+        .groupBy(*key, "known_at")
         .agg(F.count_distinct(H_ORDER.pk).alias("order_cnt"))
     )
     return (
-        lookup(latest(counts, key, "as_of"), categories, [H_CATEGORY.pk])
+        lookup(latest(counts, key, "known_at"), categories, [H_CATEGORY.pk])
         .select(*key, "category_name", "order_cnt")
         .toDF(*USER_CATEGORY_COUNTERS.columns)
     )

@@ -24,6 +24,11 @@ class VaultTable(Table):
         """The column with the row's own surrogate key."""
         return next(iter(self.columns))
 
+    @property
+    def natural_key(self) -> list[str]:
+        """The columns that a new row's surrogate key is computed from. They never change."""
+        return [name for name in self.key if name != self.pk]
+
 
 class Hub(VaultTable):
     """Gives every business key a surrogate key. Rows never change."""
@@ -42,6 +47,10 @@ class Hub(VaultTable):
     def business_key(self) -> str:
         return list(self.columns)[1]
 
+    @property
+    def natural_key(self) -> list[str]:
+        return [self.business_key]
+
 
 class Link(VaultTable):
     """Records every pair of two hubs' keys that was ever seen together. Rows never change."""
@@ -64,7 +73,8 @@ class Satellite(VaultTable):
         return cls(
             f"s_{name}",
             {pk: "string", hub.pk: "string", **attributes, **_VALIDITY},
-            key=(hub.pk, "start_dt"),
+            # Versions that another system wrote may share their start.
+            key=(hub.pk, "start_dt", pk),
             mutable=True,
             unique=((pk,), (hub.pk, "end_dt")),
             parents=(hub,),
@@ -143,8 +153,47 @@ UNUSABLE_MESSAGES = Table(
 )
 UNADOPTED_ROWS = Table(
     "unadopted_rows",
-    {"table_name": "string", "old_pk": "string", "content": "string", "reason": "string"},
-    key=("table_name", "old_pk"),
+    {"table_name": "string", "row_pk": "string", "reason": "string", "kept_pk": "string", "content": "string"},
+    key=("table_name", "row_pk"),
+)
+# What the vault job has received, so that it can load a batch again when more of it turns up.
+RECEIVED_ORDERS = Table(
+    "received_orders",
+    {
+        "arrival": "bigint",
+        "received_at": TIME,
+        "batch_ts": TIME,
+        "object_id": "bigint",
+        "object_type": "string",
+        "sent_dttm": TIME,
+        "payload": ORDER_PAYLOAD,
+    },
+    key=("batch_ts", "arrival"),
+    mutable=True,
+)
+# The batches that were not loaded at their own time, because an archive had already passed it.
+LATE_BATCHES = Table("late_batches", {"batch_ts": TIME, "load_dt": TIME}, key=("batch_ts",), mutable=True)
+
+# What a recount needs of the links and the statuses, laid out by user instead of by order.
+USER_PURCHASES = Table(
+    "user_purchases",
+    {H_USER.pk: "string", H_ORDER.pk: "string", H_PRODUCT.pk: "string", "load_dt": TIME},
+    key=(H_USER.pk, H_ORDER.pk, H_PRODUCT.pk),
+    clustered=True,
+)
+USER_CLOSINGS = Table(
+    "user_closings",
+    {
+        H_USER.pk: "string",
+        H_ORDER.pk: "string",
+        "end_dt": TIME,
+        "load_dt": TIME,
+        "start_dt": TIME,
+        "is_closed": "boolean",
+        "linked_dt": TIME,
+    },
+    key=(H_USER.pk, H_ORDER.pk, "end_dt", "load_dt"),
+    clustered=True,
 )
 
 # Marts. The id columns hold hub keys.
@@ -163,8 +212,17 @@ USER_CATEGORY_COUNTERS = Table(
     non_negative=("order_cnt",),
 )
 
+# The closed-order events that the mart job has taken.
+TAKEN_EVENTS = Table(
+    "taken_events",
+    {"user_id": "string", "batch_ts": TIME, "arrival": "bigint", "order_id": "bigint"},
+    key=("user_id", "batch_ts", "arrival"),
+    mutable=True,
+)
+
 HUBS = (H_ORDER, H_USER, H_PRODUCT, H_RESTAURANT, H_CATEGORY)
 LINKS = (L_ORDER_PRODUCT, L_ORDER_USER, L_PRODUCT_CATEGORY, L_PRODUCT_RESTAURANT)
 SATELLITES = (S_ORDER_COST, S_ORDER_STATUS, S_PRODUCT_NAMES, S_RESTAURANT_NAMES, S_USER_NAMES)
 VAULT_TABLES = (*HUBS, *LINKS, *SATELLITES)
+BY_USER = (USER_PURCHASES, USER_CLOSINGS)
 MARTS = (USER_PRODUCT_COUNTERS, USER_CATEGORY_COUNTERS)

@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 import logging
+from datetime import datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions.json_values import is_same_value
+from larder.functions.times import instant
 from larder.operators.merge import absent_rows
 from larder.operators.ordering import Ordered
 from larder.plans.certification import COLUMN_STATISTICS, certify
-from larder.plans.decoding import as_topic_messages, decode_ids, order_as_json
+from larder.plans.decoding import as_topic_messages, decode, is_order, order_as_json
 from larder.plans.documents import Documents, DocumentStore
 from larder.plans.enrichment import ACCEPTED, LOOKUP_MISSES, SKIPPED, is_accepted, is_rejected, judge
 from larder.plans.model import LAST_ARRIVALS, ORDER_EVENTS, REJECTED_MESSAGES
@@ -31,6 +33,8 @@ LAST_RETRY = Table(
 )
 
 TABLES = (ORDER_EVENTS, LAST_ARRIVALS, REJECTED_MESSAGES, LAST_RETRY, COLUMN_STATISTICS)
+# The entry in the layer's progress that holds the time of its latest batch.
+_STAGED_UNTIL = "staged_until"
 
 
 class RejectedMessages(Exception):
@@ -44,12 +48,12 @@ def load_messages(
 
     Rejected messages go to the quarantine or, in `strict` mode, fail the whole load.
     """
-    messages = spread(messages)
-    judged = load.keep(_with_message(judge(messages, documents.for_orders(decode_ids(messages)))))
+    decoded = load.keep(decode(spread(messages)))
+    judged = load.keep(_with_message(judge(decoded, documents.for_orders(decoded.where(is_order())))))
     accepted = judged.where(is_accepted())
     verdicts = count_verdicts(judged, strict)
 
-    writes = []
+    writes = [partial(_note_batch_time, load, judged)]
     if verdicts.keys() - {ACCEPTED, SKIPPED}:
         writes.append(partial(quarantine, load, judged))
     if ACCEPTED in verdicts:
@@ -112,12 +116,13 @@ def retry_quarantine(load: Load, documents: Documents) -> DataFrame:
     """Judge the messages that failed a lookup again, with newer documents.
 
     Those that now pass leave the quarantine, and are staged unless a later message of their order
-    was accepted. The outcomes go to `last_retry`. Returns the staged messages.
+    was accepted. The outcomes go to `last_retry`. Returns the staged messages as a batch of their own,
+    one second after the latest.
     """
     held = load.stored(REJECTED_MESSAGES)
     retriable = F.col("verdict").isin(*LOOKUP_MISSES)
     misses = held.where(retriable).withColumnRenamed("verdict", "old_verdict")
-    judged = load.keep(_with_message(judge(misses, documents)))
+    judged = load.keep(_with_message(judge(load.keep(decode(misses)), documents)))
     still_held = held.where(~retriable).unionByName(judged.where(is_rejected()).select(*held.columns))
     load.replace(REJECTED_MESSAGES, still_held)
     upsert_orders(load, judged.where(is_accepted()))
@@ -125,7 +130,8 @@ def retry_quarantine(load: Load, documents: Documents) -> DataFrame:
     winners = load.written(LAST_ARRIVALS).selectExpr("arrival", "true AS staged")
     outcomes = judged.join(winners, "arrival", "left").fillna(False, ["staged"])
     load.replace(LAST_RETRY, outcomes.withColumnRenamed("verdict", "new_verdict"))
-    return outcomes.where("staged")
+    released_at = _note_batch_time(load, judged, timedelta(seconds=1))
+    return outcomes.where("staged").withColumn("batch_ts", instant(released_at))
 
 
 def change_counts(orders: DataFrame) -> DataFrame:
@@ -147,5 +153,16 @@ def change_counts(orders: DataFrame) -> DataFrame:
     )
 
 
+def _note_batch_time(load: Load, messages: DataFrame, delay: timedelta = timedelta()) -> datetime | None:
+    """Record and return the latest batch time that the layer has seen, plus `delay`."""
+    recorded = load.progress.get(_STAGED_UNTIL)
+    times = [messages.agg(F.max("batch_ts")).first()[0], recorded and datetime.fromisoformat(recorded)]
+    if not any(times):
+        return None
+    newest = max(filter(None, times)) + delay
+    load.progress[_STAGED_UNTIL] = newest.isoformat()
+    return newest
+
+
 def _with_message(judged: DataFrame) -> DataFrame:
     return without_accepted_bodies(with_enriched_json(judged))

@@ -16,19 +16,23 @@ from pyspark.sql import functions as F
 
 from larder.functions.json_values import encode
 from larder.functions.keys import hash_key, ordered_key
-from larder.functions.times import instant, seconds, to_text
+from larder.functions.times import to_text
 from larder.operators.intervals import is_open, timeline
-from larder.operators.joins import lookup
+from larder.operators.joins import KeySet, lookup
 from larder.operators.merge import absent_rows, latest, revised_rows, version_changes
+from larder.plans import by_user
 from larder.plans.certification import COLUMN_STATISTICS, certify
 from larder.plans.decoding import as_topic_messages, is_order, order_as_json
 from larder.plans.model import (
+    BY_USER,
     H_CATEGORY,
     H_ORDER,
     H_PRODUCT,
     H_RESTAURANT,
     H_USER,
+    LATE_BATCHES,
     LOAD_SOURCE,
+    RECEIVED_ORDERS,
     S_ORDER_STATUS,
     UNADOPTED_ROWS,
     UNUSABLE_MESSAGES,
@@ -41,9 +45,15 @@ from larder.schemas import CLOSED, TIME
 from larder.session import run_together
 from larder.sources.layer import Load, Snapshot
 
-TABLES = (*VAULT_TABLES, UNUSABLE_MESSAGES, UNADOPTED_ROWS, COLUMN_STATISTICS)
-# The entry in the layer's progress that holds its latest load time.
+# What follows from the batches that have been loaded.
+DERIVED_TABLES = (*VAULT_TABLES, *BY_USER, LATE_BATCHES, COLUMN_STATISTICS)
+TABLES = (*DERIVED_TABLES, RECEIVED_ORDERS, UNUSABLE_MESSAGES, UNADOPTED_ROWS)
+
+# Entries in the layer's progress: its latest load time, the batches that can still be loaded again, and
+# whether some of its hub keys were chosen by another system.
 LOADED_UNTIL = "loaded_until"
+OPEN_BATCHES = "open_batches"
+HAS_INHERITED_KEYS = "has_inherited_keys"
 
 _ORDER_HUBS = (H_ORDER, H_USER, H_RESTAURANT)
 _ITEM_HUBS = (H_PRODUCT, H_CATEGORY)
@@ -102,7 +112,18 @@ def own_key(table: VaultTable) -> Column:
     """A row's own surrogate key, from the columns that identify it and never change."""
     if isinstance(table, Hub):
         return hub_key(table)
-    return hash_key(table.name, *(F.expr(f"string({name})") for name in table.key))
+    return hash_key(table.name, *(F.expr(f"string({name})") for name in table.natural_key))
+
+
+def with_hub_keys(load: Load, vault: Snapshot, rows: DataFrame, hubs: Sequence[Hub]) -> DataFrame:
+    """Add the hubs' keys for the business keys in `rows`. Only inherited ones have to be looked up."""
+    if not vault.progress.get(HAS_INHERITED_KEYS):
+        return rows.withColumns({hub.pk: hub_key(hub) for hub in hubs})
+    keyed = rows = load.keep(rows)
+    for hub in hubs:
+        known = KeySet(rows, hub.business_key).restrict(vault.read(hub).select(hub.business_key, hub.pk))
+        keyed = lookup(keyed, known, [hub.business_key], "left").withColumn(hub.pk, F.coalesce(hub.pk, hub_key(hub)))
+    return keyed
 
 
 def with_hubs(*tables: VaultTable) -> list[VaultTable]:
@@ -124,19 +145,6 @@ def loaded_until(vault: Snapshot) -> datetime | None:
     return datetime.fromisoformat(recorded) if recorded else None
 
 
-def after_last_load(vault: Snapshot, messages: DataFrame) -> DataFrame:
-    """Move messages whose `batch_ts` the vault has already passed to a second after its last load.
-
-    Histories need load times that only rise. This lets a straggler, such as a message released
-    from quarantine, load as a batch of its own instead of being lost.
-    """
-    until = loaded_until(vault)
-    if until is None:
-        return messages
-    passed = F.col("batch_ts") <= instant(until)
-    return messages.withColumn("batch_ts", F.when(passed, instant(until) + seconds(1)).otherwise(F.col("batch_ts")))
-
-
 def load_orders(
     load: Load, messages: DataFrame, tables: Sequence[VaultTable] = VAULT_TABLES, load_src: str = LOAD_SOURCE
 ) -> None:
@@ -147,7 +155,7 @@ def load_orders(
     lists = {name for name, wanted in (("items", about_items), ("statuses", S_ORDER_STATUS in tables)) if wanted}
 
     def prepare(rows: DataFrame, hubs: Sequence[Hub], columns: set[str]) -> DataFrame:
-        rows = rows.withColumns({hub.pk: hub_key(hub) for hub in hubs})
+        rows = with_hub_keys(load, load.before, rows, hubs)
         rows = load.keep(rows.select(*(name for name in rows.columns if name in columns)))
         load.focus(rows, *(hub.pk for hub in hubs))
         return rows
@@ -157,13 +165,14 @@ def load_orders(
     if newest_load is None:
         return
     load.progress[LOADED_UNTIL] = newest_load.isoformat()
+    load.progress.pop(OPEN_BATCHES, None)
     items = prepare(_items(orders), _ITEM_HUBS, needed) if about_items else None
 
     def merge(table: VaultTable) -> None:
         load.append(table, _changes(table, load.stored(table), items if table in about_items else orders, load_src))
 
     run_together(load.layer.spark, [partial(merge, table) for table in tables])
-    certify(load, tables)
+    run_together(load.layer.spark, [partial(certify, load, tables), partial(by_user.extend, load)])
 
 
 def quarantine(load: Load, messages: DataFrame) -> None:
@@ -220,7 +229,7 @@ def _changes(table: VaultTable, stored: DataFrame, source: DataFrame, load_src:
 
 def _first_sightings(table: VaultTable, stored: DataFrame, source: DataFrame, load_src: str) -> DataFrame:
     # With text only in the key, picking each key's first row is a hash aggregation and needs no sort.
-    key = [table.business_key] if isinstance(table, Hub) else list(table.key)
+    key = table.natural_key
     times = [name for name, kind in table.columns.items() if kind == TIME]
     added = absent_rows(stored, source.select(*key, *times), key, first_by="load_dt")
     return added.withColumns({table.pk: own_key(table), "load_src": F.lit(load_src)})
@@ -230,7 +239,7 @@ def _version_changes(table: Satellite, stored: DataFrame, source: DataFrame) ->
     # Where one batch gives a key several values, the last message wins, and in it the last item.
     recency = [name for name in ("arrival", "item_no") if name in source.columns]
     values = source.selectExpr(table.hub.pk, *table.attributes, "load_src", "load_dt AS start_dt", *recency)
-    incoming = latest(values, table.key, *recency).withColumn(table.pk, own_key(table))
+    incoming = latest(values, table.natural_key, *recency).withColumn(table.pk, own_key(table))
     return version_changes(stored, incoming, [table.hub.pk], table.attributes)
 
 

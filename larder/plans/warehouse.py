@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,25 +14,37 @@ from larder.plans import certification, marts, staging, vault
 from larder.plans.documents import Documents, DocumentStore
 from larder.plans.model import MARTS, ORDER_EVENTS, VAULT_TABLES
 from larder.session import run_together
+from larder.sources.inputs import default_trigger_bytes
 from larder.sources.layer import Layer, Table
 from larder.sources.topics import FolderTopic, Topic
 
 _RELEASED = "released_from_quarantine"
+_ORDER_BYTES_PER_EVENT_BYTE = 3
 
 
 class Warehouse:
     """Three layers (`stg`, `dds`, `cdm`) and the two topics that hand over between them.
 
-    The topics are folders next to the layers unless others are given.
+    The topics are folders next to the layers unless others are given. `trigger_bytes` bounds what the
+    vault job takes from its folder at a time, and the mart job takes the events of about as many orders.
     """
 
-    def __init__(self, spark: SparkSession, path: str, enriched: Topic | None = None, closed: Topic | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        enriched: Topic | None = None,
+        closed: Topic | None = None,
+        trigger_bytes: int | None = None,
+    ):
         self.spark = spark
         self.staging = Layer(spark, f"{path}/stg", staging.TABLES)
         self.vault = Layer(spark, f"{path}/dds", vault.TABLES)
         self.marts = Layer(spark, f"{path}/cdm", marts.TABLES)
-        self.enriched = enriched or FolderTopic(spark, f"{path}/topics/enriched_orders")
-        self.closed = closed or FolderTopic(spark, f"{path}/topics/closed_orders")
+        order_bytes = trigger_bytes or default_trigger_bytes(spark)
+        event_bytes = -(-order_bytes // _ORDER_BYTES_PER_EVENT_BYTE)
+        self.enriched = enriched or FolderTopic(spark, f"{path}/topics/enriched_orders", trigger_bytes=order_bytes)
+        self.closed = closed or FolderTopic(spark, f"{path}/topics/closed_orders", trigger_bytes=event_bytes)
 
     @property
     def layers(self) -> dict[str, Layer]:
@@ -99,17 +111,19 @@ class Warehouse:
                 self.enriched.deliver(outbox)
                 load.commit(even_if_empty=True)
 
-    def _load_as_one_batch(self, orders: DataFrame, load_time: datetime | None, recount: DataFrame) -> None:
-        if load_time is None:
+    def _load_as_one_batch(self, orders: DataFrame, batch_time: datetime | None, recount: DataFrame) -> None:
+        if batch_time is None:
             return
         with self.vault.begin() as load:
-            batch = vault.after_last_load(load.before, orders.withColumn("batch_ts", instant(load_time)))
+            # Histories need load times that only rise.
+            passed = vault.loaded_until(load.before)
+            load_time = passed + timedelta(seconds=1) if passed and passed >= batch_time else batch_time
+            batch = orders.withColumn("batch_ts", instant(load_time))
             run_together(self.spark, [partial(vault.load_orders, load, batch), partial(vault.quarantine, load, batch)])
-            load.commit()
-        loaded = self.vault.snapshot()
-        as_of = instant(max(load_time, vault.loaded_until(loaded) or load_time))
+            loaded = load.commit()
+        times = {"as_of": instant(batch_time), "known_at": instant(load_time)}
         with self.marts.begin() as load:
-            marts.recount(load, loaded, recount.select(F.col("payload.user.id").alias("user_id"), as_of.alias("as_of")))
+            marts.recount(load, loaded, recount.selectExpr("payload.user.id AS user_id").withColumns(times))
             load.commit()
 
 

@@ -74,15 +74,11 @@ both_topics AS (
 {vault("both_topics")}
 SELECT * FROM ({_category_counters(_ANNOUNCED_USERS)})"""
 
-# Holds for free-running jobs if staging has taken the whole topic before the vault's timer first fires.
-_ANNOUNCED_ON_RAW_TOPIC = f"""
-    WITH {vault("accepted")}
-    SELECT DISTINCT user_id, (SELECT max(batch_ts) FROM accepted) AS as_of FROM usable WHERE final_status = 'CLOSED'"""
-PRODUCT_COUNTERS_FROM_FINAL_STAGING = f"""
-WITH {JUDGED},
-announced AS ({_ANNOUNCED_ON_RAW_TOPIC}),
-staged AS ({_as_one_batch("accepted", "accepted")} QUALIFY arrival = max(arrival) OVER (PARTITION BY object_id))
-SELECT * FROM (WITH {vault("staged")} SELECT * FROM ({_product_counters("FROM announced")}))"""
+NEWEST_AMOUNTS_AND_EVENT_COUNTS = f"""
+WITH {JUDGED}, {vault("accepted")}
+SELECT order_id, last(cost ORDER BY arrival) AS cost, last(payment ORDER BY arrival) AS payment,
+       count(*) FILTER (final_status = 'CLOSED') AS closed_event_cnt
+FROM usable GROUP BY order_id"""
 
 PRODUCT_COUNTER_DRIFT = f"""
 SELECT user_id, product_id,

@@ -12,9 +12,10 @@ from larder.plans.documents import Documents, DocumentStore, menu_changes
 from larder.plans.enrichment import is_accepted, look_up_items
 from larder.plans.model import ORDER_EVENTS
 from larder.plans.republishing import with_enriched_json
-from larder.queries.workspace import judged_messages, new_layer, new_topic, new_warehouse, raw_messages, stored
+from larder.queries.workspace import judged_messages, new_layer, new_topic, new_warehouse, raw_messages
 from larder.session import work_folder
 from larder.sources import inputs
+from larder.sources.files import stored
 from larder.streaming.jobs import staging_job
 from larder.streaming.topic_monitors import LOOKUP_RESULTS, lookup_job
 

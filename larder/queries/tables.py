@@ -11,17 +11,29 @@ from pyspark.sql import functions as F
 from larder.functions.times import instant
 from larder.operators import constraints, intervals, merge
 from larder.operators.joins import union_all
-from larder.plans import certification, inherited, vault
+from larder.plans import batches, certification, inherited, marts, vault
 from larder.plans.daily_orders import ORDERS_BY_DAY, merge_orders
 from larder.plans.decoding import is_order
 from larder.plans.documents import written_documents
-from larder.plans.model import H_PRODUCT, H_USER, S_PRODUCT_NAMES, S_USER_NAMES, VaultTable
-from larder.plans.warehouse import last_batch_time
-from larder.queries.workspace import new_layer, stored, with_validity_as_text
+from larder.plans.model import (
+    H_PRODUCT,
+    H_USER,
+    S_PRODUCT_NAMES,
+    S_USER_NAMES,
+    UNADOPTED_ROWS,
+    USER_CATEGORY_COUNTERS,
+    USER_PRODUCT_COUNTERS,
+    VAULT_TABLES,
+    Link,
+    VaultTable,
+)
+from larder.plans.warehouse import Warehouse, last_batch_time
+from larder.queries.workspace import new_layer, new_warehouse, with_validity_as_text
 from larder.reports import audits, history
 from larder.reports.orders import order_messages
 from larder.schemas import MONEY_TOTAL
 from larder.sources import inputs
+from larder.sources.files import stored
 
 _log = logging.getLogger(__name__)
 
@@ -64,20 +76,33 @@ def merge_scd2(spark: SparkSession, data_dir: str, load_time: datetime = SNAPSHO
     return with_validity_as_text(merged).drop(S_USER_NAMES.pk)
 
 
+def enforce_vault_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take over the inherited tables under their unique and foreign keys; returns the rows that were refused."""
+    return _adopted(spark, data_dir).vault.read(UNADOPTED_ROWS).drop("content")
+
+
 def adopt_inherited_vault(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take over the inherited tables and load the enriched topic on top; returns the whole user name history."""
-    tables = vault.with_hubs(S_USER_NAMES, S_PRODUCT_NAMES)
-    layer = new_layer(spark, vault.TABLES)
-    with layer.begin() as load:
-        inherited.adopt(load, {table: _inherited(spark, data_dir, table) for table in tables})
-        load.commit()
-    with layer.begin() as load:
-        messages = vault.after_last_load(load.before, inputs.read(spark, data_dir, "enriched_orders"))
-        vault.load_orders(load, messages, tables)
-        names = vault.with_business_keys(load.commit(), S_USER_NAMES)
+    names = vault.with_business_keys(_continued(spark, data_dir).vault.snapshot(), S_USER_NAMES)
     return with_validity_as_text(names).select("user_id", "username", "userlogin", "load_src", "start_dt", "end_dt")
 
 
+def recount_inherited_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill both marts for all users of the continued vault, as of the last batch; returns the rows of both."""
+    warehouse = _continued(spark, data_dir)
+    loaded, as_of = warehouse.vault.snapshot(), last_batch_time(inputs.read(spark, data_dir, "enriched_orders"))
+    with warehouse.marts.begin() as load:
+        marts.rebuild(load, loaded, as_of, known_at=as_of and max(as_of, vault.loaded_until(loaded) or as_of))
+        load.commit()
+    items = {USER_PRODUCT_COUNTERS: ("product_id", "product_name"), USER_CATEGORY_COUNTERS: ("category_name",) * 2}
+    return union_all(
+        warehouse.counters(mart)
+        .select(F.lit(mart.name), "user_id", *item, "order_cnt")
+        .toDF("mart", "user_id", "item_id", "item_name", "order_cnt")
+        for mart, item in items.items()
+    )
+
+
 def window_status_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's event log as status intervals. Of simultaneous events the highest id counts."""
     events = inputs.read(spark, data_dir, "events").dropna(subset=["user_id", "ts", "event_type"])
@@ -171,4 +196,24 @@ def sink_orders_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _inherited(spark: SparkSession, data_dir: str, table: VaultTable) -> DataFrame:
-    return inputs.read(spark, data_dir, f"stored_{table.name}")
+    if not isinstance(table, Link):
+        return inputs.read(spark, data_dir, f"stored_{table.name}")
+    links = inputs.read(spark, data_dir, "stored_links")
+    return links.where(F.col("link_name") == table.name).drop("link_name").toDF(*table.columns)
+
+
+def _adopted(spark: SparkSession, data_dir: str) -> Warehouse:
+    warehouse = new_warehouse(spark)
+    with warehouse.vault.begin() as load:
+        inherited.adopt(load, {table: _inherited(spark, data_dir, table) for table in VAULT_TABLES})
+        load.commit()
+    return warehouse
+
+
+def _continued(spark: SparkSession, data_dir: str) -> Warehouse:
+    warehouse = _adopted(spark, data_dir)
+    with warehouse.vault.begin() as load:
+        vault.quarantine(load, batches.receive(load, inputs.read(spark, data_dir, "enriched_orders")))
+        batches.load_received(load)
+        load.commit()
+    return warehouse

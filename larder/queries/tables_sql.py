@@ -39,11 +39,107 @@ SELECT h_user_pk, name, login, 'stg-service-orders', '2024-02-26 00:00:00.000000
 FROM changed"""
 
 _NEXT_VERSION = f"coalesce(lead(start_dt) OVER versions - INTERVAL 1 SECOND, {OPEN_END})"
+_HUBS = {
+    "order": "order_id",
+    "user": "user_id",
+    "product": "product_id",
+    "restaurant": "restaurant_id",
+    "category": "category_name",
+}
+_LINKS = ("order_user", "order_product", "product_category", "product_restaurant")
+_SATELLITES = ("order_cost", "order_status", "user_names", "product_names", "restaurant_names")
+
+
+def _admission(table: str, source: str, pk: str, unique: str, best_first: str, hubs: dict[str, str]) -> str:
+    """Two expressions: `judged_<table>` with every stored row, and `<table>` with those that are admitted."""
+    is_known = "".join(f" AND {column} IN (SELECT row_pk FROM h_{hub})" for column, hub in hubs.items())
+    return f"""
+judged_{table} AS MATERIALIZED (
+    SELECT *, '{table}' AS table_name, {pk} AS row_pk,
+           CASE WHEN true{is_known} THEN first({pk}) OVER (PARTITION BY {unique} ORDER BY {best_first}, {pk}) END
+               AS kept_pk
+    FROM {source}),
+{table} AS (SELECT * FROM judged_{table} WHERE row_pk = kept_pk)"""
+
+
+def _hub_admission(hub: str) -> str:
+    return _admission(f"h_{hub}", f"stored_h_{hub}", f"h_{hub}_pk", _HUBS[hub], "load_dt", {})
+
+
+def _link_admission(name: str) -> str:
+    source = f"stored_links WHERE link_name = 'l_{name}'"
+    hubs = dict(zip(("left_hub_pk", "right_hub_pk"), name.split("_"), strict=True))
+    return _admission(f"l_{name}", source, "hk_link_pk", ", ".join(hubs), "load_dt", hubs)
+
+
+def _satellite_admission(name: str) -> str:
+    hub = name.partition("_")[0]
+    unique, hubs = f"h_{hub}_pk, end_dt", {f"h_{hub}_pk": hub}
+    return _admission(f"s_{name}", f"stored_s_{name}", f"hk_{name}_pk", unique, "start_dt DESC", hubs)
+
+
+_ADMISSIONS = {
+    **{f"h_{hub}": _hub_admission(hub) for hub in _HUBS},
+    **{f"l_{name}": _link_admission(name) for name in _LINKS},
+    **{f"s_{name}": _satellite_admission(name) for name in _SATELLITES},
+}
+_ADMITTED = ",".join(_ADMISSIONS.values())
+
+REFUSED_ROWS = f"""
+WITH {_ADMITTED}
+SELECT table_name, row_pk, CASE WHEN kept_pk IS NULL THEN 'orphan' ELSE 'duplicate' END AS reason, kept_pk
+FROM ({" UNION ALL ".join(f"SELECT table_name, row_pk, kept_pk FROM judged_{table}" for table in _ADMISSIONS)})
+WHERE row_pk IS DISTINCT FROM kept_pk"""
+
+COUNTERS_OF_CONTINUED_VAULT = f"""
+WITH {vault()}, {_ADMITTED},
+owners AS (
+    SELECT order_id, user_id
+    FROM l_order_user JOIN h_order ON left_hub_pk = h_order_pk JOIN h_user ON right_hub_pk = h_user_pk
+    UNION SELECT order_id, user_id FROM loaded),
+contents AS (
+    SELECT order_id, product_id
+    FROM l_order_product JOIN h_order ON left_hub_pk = h_order_pk JOIN h_product ON right_hub_pk = h_product_pk
+    UNION SELECT order_id, product_id FROM loaded_items),
+filings AS (
+    SELECT product_id, category_name
+    FROM l_product_category JOIN h_product ON left_hub_pk = h_product_pk JOIN h_category ON right_hub_pk = h_category_pk
+    UNION SELECT product_id, category_name FROM loaded_items),
+timelines AS (
+    SELECT * FROM (
+        SELECT order_id, status, start_dt, end_dt, NULL AS batch_ts FROM s_order_status JOIN h_order USING (h_order_pk)
+        UNION ALL SELECT order_id, status, start_dt, end_dt, batch_ts FROM loaded_statuses)
+    QUALIFY row_number() OVER (PARTITION BY order_id, end_dt ORDER BY batch_ts DESC NULLS LAST) = 1),
+old_names AS (
+    SELECT product_id, productname, start_dt, end_dt FROM s_product_names JOIN h_product USING (h_product_pk)),
+renamings AS (
+    SELECT * FROM (
+        SELECT product_id, productname, start_dt FROM old_names WHERE end_dt = {OPEN_END}
+        UNION ALL
+        SELECT product_id, last(productname ORDER BY arrival, item_no), batch_ts
+        FROM loaded_items GROUP BY product_id, batch_ts)
+    QUALIFY productname IS DISTINCT FROM lag(productname) OVER (PARTITION BY product_id ORDER BY start_dt)),
+names AS (
+    SELECT product_id, last(productname ORDER BY start_dt, end_dt) AS productname
+    FROM (SELECT * FROM old_names WHERE end_dt != {OPEN_END}
+          UNION ALL
+          SELECT *, {_NEXT_VERSION} FROM renamings WINDOW versions AS (PARTITION BY product_id ORDER BY start_dt))
+    WHERE (SELECT max(batch_ts) FROM enriched_orders) BETWEEN start_dt AND end_dt GROUP BY product_id),
+purchases AS (
+    SELECT DISTINCT user_id, order_id, product_id
+    FROM timelines JOIN owners USING (order_id) JOIN contents USING (order_id)
+    WHERE status = 'CLOSED' AND (SELECT max(batch_ts) FROM enriched_orders) BETWEEN start_dt AND end_dt)
+SELECT 'user_product_counters' AS mart, user_id, product_id AS item_id, productname AS item_name, count(*) AS order_cnt
+FROM purchases JOIN names USING (product_id) GROUP BY ALL
+UNION ALL
+SELECT 'user_category_counters', user_id, category_name, category_name, count(DISTINCT order_id)
+FROM purchases JOIN filings USING (product_id) GROUP BY ALL"""
+
 CONTINUED_USER_NAMES = f"""
-WITH {vault()},
+WITH {vault()}, {_ADMITTED},
 inherited AS (
     SELECT user_id, username, userlogin, s.load_src, start_dt, end_dt
-    FROM stored_s_user_names s JOIN stored_h_user USING (h_user_pk)),
+    FROM s_user_names s JOIN h_user USING (h_user_pk)),
 changes AS (
     SELECT * FROM (
         SELECT * EXCLUDE (end_dt) FROM inherited WHERE end_dt = {OPEN_END}

@@ -12,14 +12,12 @@ from larder.functions.times import instant
 from larder.operators.intervals import is_open
 from larder.operators.joins import union_all
 from larder.plans import model, vault
-from larder.plans.certification import row_counts
 from larder.plans.marts import decode_events
 from larder.plans.warehouse import last_batch_time
 from larder.queries.workspace import loaded_vault, new_topic, new_warehouse, with_validity_as_text
 from larder.reports import history
 from larder.schemas import ENRICHED_ORDER
 from larder.sources import inputs
-from larder.sources.layer import Snapshot
 from larder.sources.topics import FolderTopic
 from larder.streaming import drills
 from larder.streaming.jobs import vault_job
@@ -126,18 +124,10 @@ def publish_closed_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_vault(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the enriched topic through the vault job, and report each table's size after each batch."""
-    topic = new_topic(spark, ENRICHED_ORDER)
-    job = vault_job(new_warehouse(spark), topic.stream())
-
-    def sizes(batch_ts: datetime | None, loaded: Snapshot) -> DataFrame:
-        return row_counts(loaded, model.VAULT_TABLES).select(
-            instant(batch_ts).alias("batch_ts"), "table_name", "row_cnt"
-        )
-
-    no_batches = sizes(None, job.layer.snapshot()).limit(0)
-    batches = topic.replay(inputs.read(spark, data_dir, "enriched_orders"))
-    return union_all([no_batches, *(sizes(batch_ts, job.catch_up()) for batch_ts in batches)])
+    """Run the vault job over the enriched topic, and report the size that each table had after each batch."""
+    loaded = vault_job(new_warehouse(spark), inputs.stream(spark, data_dir, "enriched_orders")).catch_up()
+    times = inputs.read(spark, data_dir, "enriched_orders").select("batch_ts")
+    return history.table_sizes(loaded, times).withColumnRenamed("load_dt", "batch_ts")
 
 
 def stream_resume(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,7 +137,7 @@ def stream_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     topic, warehouse = new_topic(spark, ENRICHED_ORDER), new_warehouse(spark)
     job = vault_job(warehouse, topic.stream(), tables=vault.with_hubs(model.S_ORDER_COST))
-    _replay_up_to_last_batch(job, topic, inputs.read(spark, data_dir, "enriched_orders"))
+    _run_up_to_last_batch(job, topic, inputs.read(spark, data_dir, "enriched_orders"))
     drills.fail_before_progress(job)
     loaded = job.catch_up()
 
@@ -169,7 +159,6 @@ def stream_publish_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = [model.H_ORDER, model.L_ORDER_PRODUCT, model.S_ORDER_COST]
     topic, warehouse = new_topic(spark, ENRICHED_ORDER), new_warehouse(spark)
     job = vault_job(warehouse, topic.stream(), tables=vault.with_hubs(*tables))
-    halfway = vault_job(warehouse, topic.stream(), tables=vault.with_hubs(*tables[:-1]))
 
     def visible(phase: str) -> list[DataFrame]:
         loaded = warehouse.vault.snapshot()
@@ -178,19 +167,19 @@ def stream_publish_batch(spark: SparkSession, data_dir: str) -> DataFrame:
             for table in tables
         ]
 
-    _replay_up_to_last_batch(job, topic, inputs.read(spark, data_dir, "enriched_orders"))
-    drills.fail_before_commit(halfway)
+    _run_up_to_last_batch(job, topic, inputs.read(spark, data_dir, "enriched_orders"))
+    drills.fail_between_writes(job, model.S_ORDER_COST)
     after_failure = visible("after_failure")
     job.catch_up()
     return union_all(after_failure + visible("after_retry"))
 
 
-def _replay_up_to_last_batch(job: StreamJob, topic: FolderTopic, archive: DataFrame) -> None:
-    """Pass the batches through the job one by one, but leave the last one waiting in the topic."""
-    last = last_batch_time(archive)
-    for batch_ts in topic.replay(archive):
-        if batch_ts < last:
-            job.catch_up()
+def _run_up_to_last_batch(job: StreamJob, topic: FolderTopic, archive: DataFrame) -> None:
+    """Pass the earlier batches through the job, and leave the last one waiting in the topic."""
+    is_last = F.col("batch_ts") == instant(last_batch_time(archive))
+    topic.publish(archive.where(~is_last))
+    job.catch_up()
+    topic.publish(archive.where(is_last))
 
 
 def _loaded(spark: SparkSession, data_dir: str, table: model.VaultTable) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from larder.functions.times import to_text
 from larder.plans import vault
+from larder.plans.decoding import decode
 from larder.plans.documents import Documents
 from larder.plans.enrichment import judge
 from larder.plans.model import VaultTable
@@ -16,6 +17,7 @@ from larder.plans.warehouse import Warehouse
 from larder.schemas import MESSAGE
 from larder.session import work_folder
 from larder.sources import inputs
+from larder.sources.files import stored
 from larder.sources.layer import Layer, Snapshot, Table
 from larder.sources.topics import FolderTopic
 
@@ -27,34 +29,29 @@ def raw_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def judged_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw message with its verdict and its enriched payload."""
-    return judge(raw_messages(spark, data_dir), Documents.read(spark, data_dir))
+    return judge(stored(decode(raw_messages(spark, data_dir)), "decoded"), Documents.read(spark, data_dir))
 
 
-def loaded_vault(spark: SparkSession, data_dir: str, tables: Sequence[VaultTable]) -> Snapshot:
+def loaded_vault(
+    spark: SparkSession, data_dir: str, tables: Sequence[VaultTable], side_tables: Sequence[Table] = ()
+) -> Snapshot:
     """Load all batches of the enriched topic into the given tables and their hubs, in a new vault."""
     tables = vault.with_hubs(*tables)
-    with new_layer(spark, tables).begin() as load:
+    with new_layer(spark, [*tables, *side_tables]).begin() as load:
         vault.load_orders(load, inputs.read(spark, data_dir, "enriched_orders"), tables)
         return load.commit()
 
 
-def new_warehouse(spark: SparkSession) -> Warehouse:
-    return Warehouse(spark, work_folder(spark, "warehouse")).create()
+def new_warehouse(spark: SparkSession, trigger_bytes: int | None = None) -> Warehouse:
+    return Warehouse(spark, work_folder(spark, "warehouse"), trigger_bytes=trigger_bytes).create()
 
 
 def new_layer(spark: SparkSession, tables: Sequence[Table]) -> Layer:
     return Layer(spark, work_folder(spark, "layer"), tables)
 
 
-def new_topic(spark: SparkSession, schema: str = MESSAGE) -> FolderTopic:
-    return FolderTopic(spark, work_folder(spark, "topic"), schema)
-
-
-def stored(rows: DataFrame, name: str) -> DataFrame:
-    """Write `rows` as a Parquet table, and read that table."""
-    path = work_folder(rows.sparkSession, name)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+def new_topic(spark: SparkSession, schema: str = MESSAGE, trigger_bytes: int | None = None) -> FolderTopic:
+    return FolderTopic(spark, work_folder(spark, "topic"), schema, trigger_bytes)
 
 
 def with_validity_as_text(versions: DataFrame) -> DataFrame:

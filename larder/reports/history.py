@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from larder.functions.times import instant
 from larder.operators.intervals import contains, is_open, valid_at
-from larder.operators.joins import lookup
+from larder.operators.joins import lookup, union_all
 from larder.operators.merge import latest
-from larder.plans.model import H_ORDER, H_PRODUCT, H_USER, L_ORDER_PRODUCT, S_ORDER_COST, S_ORDER_STATUS
+from larder.plans.model import H_ORDER, H_PRODUCT, H_USER, L_ORDER_PRODUCT, S_ORDER_COST, S_ORDER_STATUS, VAULT_TABLES
 from larder.schemas import MONEY_TOTAL
-from larder.sources.layer import Snapshot
+from larder.sources.layer import IS_NEW, Snapshot
 
 
 def orders_as_of(vault: Snapshot, time: datetime) -> DataFrame:
@@ -35,6 +35,28 @@ def orders_as_of(vault: Snapshot, time: datetime) -> DataFrame:
     )
 
 
+def table_sizes(vault: Snapshot, times: DataFrame) -> DataFrame:
+    """`load_dt, table_name, row_cnt`: the size that every vault table had at each of the times in a column."""
+    additions = union_all(
+        (vault.scan(table).where(IS_NEW) if table.revised_at else vault.read(table)).selectExpr(
+            f"{'load_dt' if 'load_dt' in table.columns else 'start_dt'} AS load_dt",
+            f"'{table.name}' AS table_name",
+            "false AS is_asked",
+        )
+        for table in VAULT_TABLES
+    )
+    names = F.explode(F.lit([table.name for table in VAULT_TABLES]))
+    asked = times.toDF("load_dt").distinct().withColumns({"table_name": names, "is_asked": F.lit(True)})
+    return (
+        additions.unionByName(asked)
+        .groupBy("load_dt", "table_name")
+        .agg(F.expr("count_if(NOT is_asked) AS added_cnt"), F.expr("bool_or(is_asked) AS is_asked"))
+        .withColumn("row_cnt", F.sum("added_cnt").over(Window.partitionBy("table_name").orderBy("load_dt")))
+        .where("is_asked")
+        .select("load_dt", "table_name", "row_cnt")
+    )
+
+
 def restatements(vault: Snapshot) -> DataFrame:
     """Per load and order day, by how much the amounts of orders that were already booked changed."""
     versions = Window.partitionBy(H_ORDER.pk).orderBy("start_dt")

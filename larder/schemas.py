@@ -24,6 +24,7 @@ MENU = "array<struct<_id: string, category: string>>"
 # `arrival` is a message's position in its topic. Messages with the same `batch_ts` were taken
 # together, and it is their load time.
 _DELIVERY = f"arrival bigint, received_at {TIME}, batch_ts {TIME}"
+_AUDIT = f"load_dt {TIME}, load_src string"
 _VALIDITY = f"load_src string, start_dt {TIME}, end_dt {TIME}"
 
 MESSAGE = f"{_DELIVERY}, message_key string, body string"
@@ -35,8 +36,17 @@ INPUT_TABLES = {
     "user_docs": "_id string, name string, login string",
     "restaurant_docs": f"_id string, name string, menu {MENU}",
     "document_writes": f"write_seq bigint, written_at {TIME}, doc_type string, doc_key string, body string",
-    "stored_h_user": f"h_user_pk string, user_id string, load_dt {TIME}, load_src string",
-    "stored_h_product": f"h_product_pk string, product_id string, load_dt {TIME}, load_src string",
+    "stored_h_order": f"h_order_pk string, order_id bigint, order_dt {TIME}, {_AUDIT}",
+    "stored_h_user": f"h_user_pk string, user_id string, {_AUDIT}",
+    "stored_h_product": f"h_product_pk string, product_id string, {_AUDIT}",
+    "stored_h_restaurant": f"h_restaurant_pk string, restaurant_id string, {_AUDIT}",
+    "stored_h_category": f"h_category_pk string, category_name string, {_AUDIT}",
+    "stored_links": f"hk_link_pk string, link_name string, left_hub_pk string, right_hub_pk string, {_AUDIT}",
+    "stored_s_order_cost": f"hk_order_cost_pk string, h_order_pk string, cost {MONEY}, payment {MONEY}, {_VALIDITY}",
+    "stored_s_order_status": f"hk_order_status_pk string, h_order_pk string, status string, {_VALIDITY}",
+    "stored_s_restaurant_names": (
+        f"hk_restaurant_names_pk string, h_restaurant_pk string, restaurantname string, {_VALIDITY}"
+    ),
     "stored_s_user_names": f"hk_user_names_pk string, h_user_pk string, username string, userlogin string, {_VALIDITY}",
     "stored_s_product_names": f"hk_product_names_pk string, h_product_pk string, productname string, {_VALIDITY}",
     "events": f"event_id bigint, ts {TIME}, user_id bigint, event_type string",

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 from functools import partial
+from itertools import takewhile
 
 from larder.session import run_together
 from larder.sources.layer import Layer, Load, Snapshot, Table, newest_rows
@@ -11,15 +13,19 @@ from larder.sources.layer import Layer, Load, Snapshot, Table, newest_rows
 MAX_FOLDERS = 32
 
 
-def compact(layer: Layer, max_folders: int = MAX_FOLDERS) -> Snapshot:
-    """Merge the newest folders of each table that has more than `max_folders`. Readers see no difference."""
+def compact(layer: Layer, max_folders: int = MAX_FOLDERS, max_folder_bytes: float = math.inf) -> Snapshot:
+    """Merge the newest folders of each table that has more than `max_folders`. Readers see no difference.
+
+    A folder over `max_folder_bytes`, and all older ones, are neither counted nor rewritten.
+    """
     with layer.begin() as load:
-        crowded = [
-            table
-            for table in layer.tables
-            if not table.partitioned_by and len(load.before.folders_of(table)) > max_folders
-        ]
-        run_together(layer.spark, [partial(_merge, load, table, max_folders // 2) for table in crowded])
+        merges = []
+        for table in layer.tables:
+            newest_first = reversed(load.before.folders_of(table).items())
+            small = dict(reversed(list(takewhile(lambda entry: entry[1] <= max_folder_bytes, newest_first))))
+            if not table.partitioned_by and len(small) > max_folders:
+                merges.append(partial(_merge, load, table, _worth_merging(small, max_folders // 2)))
+        run_together(layer.spark, merges)
         return load.commit()
 
 
@@ -31,20 +37,19 @@ def obsolete_folders(layer: Layer, keep_loads: int) -> list[str]:
     if keep_loads < 1:
         raise ValueError("At least the current state has to be kept.")
     newest = layer.snapshot().load_no
-    oldest = layer.snapshot(max(newest - keep_loads + 1, 0))
-    # A folder that drops out never returns, so the oldest kept state has all older folders still in use.
-    in_use = {folder.rpartition("/")[0] for folders in oldest.folders.values() for folder in folders}
+    kept = [layer.snapshot(load_no) for load_no in range(max(newest - keep_loads + 1, 0), newest + 1)]
+    in_use = {folder.rpartition("/")[0] for state in kept for folders in state.folders.values() for folder in folders}
     return [
         layer.folder / f"{table.name}/{attempt}"
         for table in layer.tables
         if layer.folder.exists(table.name)
         for attempt in layer.folder.subfolders(table.name)
-        if int(attempt.partition("-")[0]) <= oldest.load_no and f"{table.name}/{attempt}" not in in_use
+        if int(attempt.removeprefix("load=").partition("-")[0]) <= kept[0].load_no
+        and f"{table.name}/{attempt}" not in in_use
     ]
 
 
-def _merge(load: Load, table: Table, max_untouched: int) -> None:
-    folders = _worth_merging(load.before.folders_of(table), max_untouched)
+def _merge(load: Load, table: Table, folders: list[str]) -> None:
     rows = load.before.scan(table, folders=folders)
     if not table.revised_at:
         rows = newest_rows(table, rows)

@@ -33,6 +33,12 @@ class Folder:
         entries = self._fs.listStatus(self._resolve(name))
         return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
 
+    def date_files_by_name(self, name: str) -> None:
+        """Give a subfolder's files modification times that rise with their names, from the newest one's on."""
+        entries = sorted(self._fs.listStatus(self._resolve(name)), key=lambda entry: entry.getPath().getName())
+        for time, entry in enumerate(entries, max(entry.getModificationTime() for entry in entries)):
+            self._fs.setTimes(entry.getPath(), time, -1)
+
     def size(self, name: str) -> int:
         return self._fs.getContentSummary(self._resolve(name)).getLength()
 

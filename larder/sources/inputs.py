@@ -9,7 +9,7 @@ from larder.session import configure
 
 TRIGGER_BYTES_PER_CORE = 512 * 1024 * 1024
 # By default a file stream ignores files that are a week older than the newest it has seen.
-NO_AGE_LIMIT = "36500d"
+_NO_AGE_LIMIT = "36500d"
 
 
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -17,15 +17,20 @@ def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(INPUT_TABLES[name]).parquet(f"{folder}/{name}.parquet")
 
 
-def stream(spark: SparkSession, folder: str, name: str, whole_batches: bool = False) -> DataFrame:
-    """The input table as a stream from its first file on, in triggers sized to the cluster.
+def stream(spark: SparkSession, folder: str, name: str, trigger_bytes: int | None = None) -> DataFrame:
+    """The input table as a stream from its first file on."""
+    return stream_files(spark, f"{folder}/{name}.parquet", INPUT_TABLES[name], trigger_bytes)
 
-    That size can cut a batch in two. With `whole_batches`, a trigger takes all new files instead.
-    """
-    reader = configure(spark).readStream.schema(INPUT_TABLES[name]).option("maxFileAge", NO_AGE_LIMIT)
-    if not whole_batches:
-        reader = reader.option("maxBytesPerTrigger", TRIGGER_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
-    return reader.parquet(f"{folder}/{name}.parquet", recursiveFileLookup=True)
+
+def stream_files(spark: SparkSession, path: str, schema: str, trigger_bytes: int | None = None) -> DataFrame:
+    """The Parquet files under `path`, oldest first. A trigger takes `trigger_bytes` of them, or at least one."""
+    limits = {"maxFileAge": _NO_AGE_LIMIT, "maxBytesPerTrigger": trigger_bytes or default_trigger_bytes(spark)}
+    return configure(spark).readStream.schema(schema).options(**limits).parquet(path, recursiveFileLookup=True)
+
+
+def default_trigger_bytes(spark: SparkSession) -> int:
+    """A trigger size that suits the cluster. No job's tables depend on it."""
+    return TRIGGER_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
 
 
 def spread(scan: DataFrame) -> DataFrame:

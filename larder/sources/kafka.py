@@ -5,9 +5,11 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from larder.schemas import MESSAGE
+from larder.functions.times import in_utc, trigger_time
+from larder.schemas import MESSAGE, TIME
 
 MAX_PARTITIONS = 1 << 16
 
@@ -17,8 +19,8 @@ class KafkaTopic:
     """A Kafka topic, read from its earliest offset on first start.
 
     `client` holds Kafka client settings, at least `bootstrap.servers`. Delivery is at least once.
-    A message carries its `arrival` in a header, so the jobs downstream see a repeat as the same
-    message, and order an order's versions correctly however they were interleaved on the way.
+    A message carries its `arrival` and `batch_ts` in headers. So the jobs downstream put it into its
+    own batch, however triggers cut that batch, and a repeat changes no table.
     """
 
     spark: SparkSession
@@ -45,25 +47,25 @@ class KafkaTopic:
 
 
 def from_records(records: DataFrame) -> DataFrame:
-    """Kafka records as topic messages. `batch_ts` is the time of the trigger, also when it is replayed.
+    """Kafka records as topic messages.
 
-    A record without an `arrival` header gets one that is unique and rises within its partition.
+    A record without headers gets an `arrival` that is unique and rises within its partition, and the time of
+    the trigger as its `batch_ts`.
     """
-    header = "try_cast(string(get(filter(headers, header -> header.key = 'arrival'), 0).value) AS bigint)"
-    return records.selectExpr(
-        f"coalesce({header}, offset * {MAX_PARTITIONS} + partition) AS arrival",
-        f"{_in_utc('timestamp')} AS received_at",
-        f"{_in_utc('current_timestamp()')} AS batch_ts",
-        "string(key) AS message_key",
-        "string(value) AS body",
+    return records.select(
+        F.coalesce(_header("arrival", "bigint"), F.expr(f"offset * {MAX_PARTITIONS} + partition")).alias("arrival"),
+        in_utc(F.col("timestamp")).alias("received_at"),
+        F.coalesce(_header("batch_ts", TIME), trigger_time()).alias("batch_ts"),
+        F.col("key").cast("string").alias("message_key"),
+        F.col("value").cast("string").alias("body"),
     )
 
 
 def to_records(messages: DataFrame) -> DataFrame:
     """Topic messages as rows for Spark's Kafka writer."""
-    headers = "array(struct('arrival' AS key, binary(string(arrival)) AS value)) AS headers"
-    return messages.selectExpr("binary(message_key) AS key", "binary(body) AS value", headers)
+    headers = ", ".join(f"struct('{key}' AS key, binary(string({key})) AS value)" for key in ("arrival", "batch_ts"))
+    return messages.selectExpr("binary(message_key) AS key", "binary(body) AS value", f"array({headers}) AS headers")
 
 
-def _in_utc(moment: str) -> str:
-    return f"TIMESTAMP_NTZ '1970-01-01' + unix_micros({moment}) * INTERVAL 1 MICROSECOND"
+def _header(key: str, kind: str) -> Column:
+    return F.expr(f"try_cast(string(get(filter(headers, header -> header.key = '{key}'), 0).value) AS {kind})")

@@ -13,13 +13,13 @@ import json
 import uuid
 from collections.abc import Collection, Mapping, Sequence
 from contextlib import ExitStack
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from larder.operators.joins import KeySet
+from larder.operators.joins import KeySet, without_keys
 from larder.operators.merge import ACTION, INSERTED, OPENED, latest
 from larder.session import configure, run_together
 from larder.sources.files import Folder, spooled
@@ -28,9 +28,9 @@ from larder.sources.files import Folder, spooled
 LOAD_NO = "_load_no"
 IS_NEW = "_is_new"
 
-# Session setting: up to this many bytes, reading a whole table costs less than looking up keys in it.
-SMALL_TABLE_BYTES = "spark.larder.smallTableBytes"
-_DEFAULT_SMALL_TABLE_BYTES = 8 * 1024 * 1024
+# A page is the least that Parquet reads for a key.
+_PAGE_SETTINGS = {"parquet.page.row.count.limit": "2000"}
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True, eq=False)
@@ -44,6 +44,7 @@ class Table:
         revised_at: A time column that orders a key's rows. The replaced ones then stay as history.
         live_if: A SQL condition; a row that fails it withdraws its key from the table.
         partitioned_by: A date or integer column whose values get a folder each.
+        clustered: Whether each load's files cover separate ranges of the key.
         nullable, unique, non_negative, parents: The rules that loads must keep. All other columns
             are not null, and a parent's key columns are a foreign key.
     """
@@ -55,6 +56,7 @@ class Table:
     revised_at: str | None = None
     live_if: str | None = None
     partitioned_by: str | None = None
+    clustered: bool = False
     nullable: tuple[str, ...] = ()
     unique: tuple[tuple[str, ...], ...] = ()
     non_negative: tuple[str, ...] = ()
@@ -127,14 +129,23 @@ class Snapshot:
 
     def partition_folders(self, table: Table, values: Collection[object]) -> list[str]:
         """The folders of a partitioned table that hold the given values."""
-        wanted = {"null" if value is None else str(value) for value in values}
+        wanted = {_NULL_PARTITION if value is None else str(value) for value in values}
         return [folder for folder in self.folders_of(table) if folder.rpartition("=")[2] in wanted]
 
     def read(self, table: Table, needed: KeySet | None = None) -> DataFrame:
         """The current rows. Those outside `needed`, a set over one of the key columns, may be left out."""
-        rows = self.scan(table, needed)
-        if table.revised_at or len(self.folders_of(table)) > 1:
-            rows = newest_rows(table, rows)
+        folders = list(self.folders_of(table))
+        if not table.mutable or len(folders) < (1 if table.revised_at else 2):
+            rows = self.scan(table, needed)
+        elif needed:
+            rows = newest_rows(table, self.scan(table, needed))
+        else:
+            # Only the rows that may replace others are shuffled. The bulk of the table is just filtered by them.
+            if table.revised_at:
+                bulk, later = (self.scan(table).where(f"{negation} {IS_NEW}") for negation in ("", "NOT"))
+            else:
+                bulk, later = self.scan(table, folders=folders[:1]), self.scan(table, folders=folders[1:])
+            rows = without_keys(bulk, later, table.key).unionByName(newest_rows(table, later))
         return (rows.where(table.live_if) if table.live_if else rows).selectExpr(*table.columns)
 
     def scan(self, table: Table, needed: KeySet | None = None, folders: Collection[str] | None = None) -> DataFrame:
@@ -144,19 +155,19 @@ class Snapshot:
         columns = {**table.columns, LOAD_NO: "bigint", IS_NEW: "boolean"}.items()
         if not folders:
             return spark.sql(f"SELECT {', '.join(f'CAST(NULL AS {kind}) AS {name}' for name, kind in columns)} LIMIT 0")
-        schema = ", ".join(f"{name} {kind}" for name, kind in columns)
-        rows = spark.read.schema(schema).parquet(*(self.layer.folder / folder for folder in folders))
-        return needed.restrict(rows) if needed and not self._is_small(table) else rows
+        reader = spark.read.schema(", ".join(f"{name} {kind}" for name, kind in columns))
+        paths = [self.layer.folder / folder for folder in folders]
+        if table.partitioned_by:
+            rows = reader.option("basePath", self.layer.folder / table.name).parquet(*paths).drop("load")
+        else:
+            rows = reader.parquet(*paths)
+        return needed.restrict(rows) if needed else rows
 
     def record(self) -> None:
         """Add this state to the load log. Fails if another writer has taken its number."""
         entry = {"folders": self.folders, "progress": self.progress, "replaced_at": self.replaced_at}
         self.layer.folder.write_text(_log_entry(self.load_no), json.dumps(entry, indent=1))
 
-    def _is_small(self, table: Table) -> bool:
-        limit = self.layer.spark.conf.get(SMALL_TABLE_BYTES, str(_DEFAULT_SMALL_TABLE_BYTES))
-        return sum(self.folders_of(table).values()) <= int(limit)
-
 
 class Load(ExitStack):
     """Writes to a layer that stay invisible until `commit`. Tables may be written side by side."""
@@ -183,15 +194,25 @@ class Load(ExitStack):
 
     def focus(self, rows: DataFrame, *columns: str) -> None:
         """Declare that the load touches only the values that these key columns have in `rows`."""
-        self._focus.update({column: KeySet(rows, column) for column in columns})
+        self._focus.update({column: KeySet(rows, column, keep=self.keep) for column in columns})
+
+    def rewind(self, state: Snapshot, tables: Sequence[Table]) -> bool:
+        """Go on from an earlier state of these tables, before writing any. Refuses if its files are no longer kept."""
+        earlier = {table.name: state.folders_of(table) for table in tables}
+        dropped = (folder for table in tables for folder in earlier[table.name].keys() - self.before.folders_of(table))
+        if not all(map(self.layer.folder.exists, dropped)):
+            return False
+        self.before = replace(self.before, folders={**self.before.folders, **earlier})
+        self._folders.update(earlier)
+        return True
 
     def stored(self, table: Table) -> DataFrame:
         """The table's rows before the load: at least those in the load's focus."""
-        return self.before.read(table, self._keys_for(table))
+        return self.before.read(table, self.keys_for(table))
 
     def merged(self, table: Table) -> DataFrame:
         """Like `stored`, with the load's own writes so far."""
-        return self.after.read(table, self._keys_for(table))
+        return self.after.read(table, self.keys_for(table))
 
     def written(self, table: Table) -> DataFrame:
         """The rows that this load has written to the table, read back from its files."""
@@ -213,7 +234,7 @@ class Load(ExitStack):
             folders = current
             self._replaced_at[table.name] = self.load_no
         kept = {folder: size for folder, size in current.items() if folder not in folders}
-        self._folders[table.name] = kept | self._write(table.name, self._laid_out(table, rows))
+        self._folders[table.name] = kept | self._write(table.name, self._laid_out(table, rows), table.partitioned_by)
 
     def send(self, messages: DataFrame) -> None:
         """Store messages in the load's `outbox`, to be delivered to a topic after the commit."""
@@ -228,7 +249,10 @@ class Load(ExitStack):
         self.after.record()
         return self.after
 
-    def _keys_for(self, table: Table) -> KeySet | None:
+    def keys_for(self, table: Table) -> KeySet | None:
+        """The load's focus within a table, unless the table holds no rows but the load's own."""
+        if not self.before.folders_of(table):
+            return None
         return next((self._focus[column] for column in table.key if column in self._focus), None)
 
     def _laid_out(self, table: Table, rows: DataFrame) -> DataFrame:
@@ -240,18 +264,22 @@ class Load(ExitStack):
         rows = rows.selectExpr(
             *(f"CAST({name} AS {kind}) AS {name}" for name, kind in table.columns.items()),
             *(name if name in given else f"{value} AS {name}" for name, value in bookkeeping.items()),
-            f"coalesce(string({table.partitioned_by}), 'null') AS part" if table.partitioned_by else "'all' AS part",
+            *([] if table.partitioned_by else ["'all' AS part"]),
         )
         if table.partitioned_by:
             # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-            rows = rows.hint("rebalance", "part")
-        # Sorted files have narrow key ranges per row group, which later loads use to skip them.
-        return rows.sortWithinPartitions("part", *table.key)
-
-    def _write(self, parent: str, rows: DataFrame) -> dict[str, int]:
-        """Write a folder for each value of `part`, and so none without rows. Returns them with their sizes."""
-        root, attempt = self.layer.folder, f"{parent}/{self.load_no:08d}-{uuid.uuid4().hex}"
-        rows.write.parquet(root / attempt, partitionBy="part")
+            rows = rows.hint("rebalance", table.partitioned_by)
+        elif table.clustered:
+            rows = rows.repartitionByRange(*table.key)
+        # Sorted files have narrow key ranges per page, which later loads use to skip them.
+        return rows.sortWithinPartitions(table.partitioned_by or "part", *table.key)
+
+    def _write(self, parent: str, rows: DataFrame, partitioned_by: str | None = None) -> dict[str, int]:
+        """Write a folder for each partition or value of `part`, and so none without rows. Returns their sizes."""
+        # Spark recognises partitions only if every level of their path has the form name=value.
+        level = "load=" if partitioned_by else ""
+        root, attempt = self.layer.folder, f"{parent}/{level}{self.load_no:08d}-{uuid.uuid4().hex}"
+        rows.write.options(**_PAGE_SETTINGS).parquet(root / attempt, partitionBy=partitioned_by or "part")
         return {f"{attempt}/{part}": root.size(f"{attempt}/{part}") for part in root.subfolders(attempt)}
 
 

@@ -4,19 +4,14 @@ from __future__ import annotations
 
 import posixpath
 import uuid
-from collections.abc import Iterator
-from datetime import datetime
 from typing import Protocol
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from larder.functions.times import to_text
 from larder.schemas import MESSAGE
 from larder.session import configure
 from larder.sources.files import Folder
-from larder.sources.inputs import NO_AGE_LIMIT
+from larder.sources.inputs import stream_files
 
 
 class Topic(Protocol):
@@ -36,10 +31,11 @@ class FolderTopic:
     atomically, as local disks, HDFS and object stores with a hierarchical namespace do.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str = MESSAGE):
+    def __init__(self, spark: SparkSession, path: str, schema: str = MESSAGE, trigger_bytes: int | None = None):
         self._spark = configure(spark)
         self._folder = Folder(spark, path)
         self._schema = schema
+        self._trigger_bytes = trigger_bytes
         self._folder.create()
 
     def read(self) -> DataFrame:
@@ -47,9 +43,8 @@ class FolderTopic:
         return self._spark.read.schema(self._schema).parquet(self._folder.path, recursiveFileLookup=True)
 
     def stream(self) -> DataFrame:
-        """The topic as a stream. A trigger takes whole batches: all that came since the last one."""
-        reader = self._spark.readStream.schema(self._schema).option("maxFileAge", NO_AGE_LIMIT)
-        return reader.parquet(self._folder.path, recursiveFileLookup=True)
+        """The topic as a stream of bounded triggers, which may cut a batch."""
+        return stream_files(self._spark, self._folder.path, self._schema, self._trigger_bytes)
 
     def deliver(self, batch_folder: str) -> None:
         name = posixpath.basename(batch_folder).replace("=", "-")
@@ -62,17 +57,12 @@ class FolderTopic:
         messages.write.parquet(hidden)
         self.deliver(hidden)
 
-    def replay(self, archive: DataFrame) -> Iterator[datetime]:
-        """Publish a recorded topic in its original batches, oldest first.
-
-        Yields each `batch_ts` once that batch is visible, so that the caller can let the consumers
-        catch up before the next one. The archive is read only once.
-        """
+    def publish_in_order(self, messages: DataFrame, file_cnt: int) -> None:
+        """Publish `messages` in so many files, such that a stream takes them in the order of their arrival."""
         hidden = self._hidden_folder()
-        archive.withColumn("batch", to_text(F.col("batch_ts"))).write.partitionBy("batch").parquet(hidden)
-        for number, name in enumerate(self._folder.subfolders(hidden)):
-            self._folder.rename(f"{hidden}/{name}", f"{posixpath.basename(hidden)}-{number:08d}")
-            yield datetime.fromisoformat(unquote(name.removeprefix("batch=")))
+        messages.repartitionByRange(file_cnt, "arrival").write.parquet(hidden)
+        self._folder.date_files_by_name(hidden)
+        self.deliver(hidden)
 
     def _hidden_folder(self) -> str:
         # Spark's readers pass over names that start with an underscore.

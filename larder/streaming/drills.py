@@ -7,7 +7,7 @@ from dataclasses import replace
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
-from larder.sources.layer import Load, Snapshot
+from larder.sources.layer import Load, Snapshot, Table
 from larder.streaming.runner import StreamJob
 
 
@@ -15,6 +15,26 @@ class DrillFailure(Exception):
     """The failure that a drill causes on purpose."""
 
 
+def fail_between_writes(job: StreamJob, table: Table) -> bool:
+    """Run the job's next micro-batch, and fail it as it goes to write `table`. Its other tables are written.
+
+    Returns whether there was such a write to fail.
+    """
+
+    def apply(load: Load, batch: DataFrame) -> None:
+        write = load.append
+
+        def append(target: Table, rows: DataFrame) -> None:
+            if target is table:
+                raise DrillFailure(f"stopped before writing {table.name}")
+            write(target, rows)
+
+        load.append = append
+        job.apply(load, batch)
+
+    return _run_until_drill_failure(replace(job, apply=apply))
+
+
 def fail_before_commit(job: StreamJob) -> bool:
     """Run the job's next micro-batch, and fail it after its table writes but before their commit.
 

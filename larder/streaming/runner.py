@@ -27,6 +27,9 @@ from larder.sources.topics import Topic
 
 _log = logging.getLogger(__name__)
 
+# Merging larger folders would stall the stream. They are left to the `compact-tables` command.
+_MAX_MERGED_FOLDER_BYTES = 256 * 1024 * 1024
+
 
 class ProgressMismatch(Exception):
     """The stream's checkpoint is not the one that the layer's tables were loaded with."""
@@ -75,7 +78,7 @@ class StreamJob:
             committed = load.commit()
         if self.publish and committed.progress.get("stream", last)["batch_id"] == batch_id:
             self.publish(committed)
-        compact(self.layer)
+        compact(self.layer, max_folder_bytes=_MAX_MERGED_FOLDER_BYTES)
         _log.info("%s finished micro-batch %d at load %d", self.name, batch_id, committed.load_no)
 
 

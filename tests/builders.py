@@ -67,6 +67,21 @@ def raw_order(order_id=1, user="u1", items=(("p1", "Borscht"),), timeline=(("CLO
     }
 
 
+def typed_order(arrival, batch_clock, order_id=1, user="u1", products=("p1",), payment=30, closed_at="10:30"):
+    """A closed order as a row of the enriched topic."""
+    payload = {
+        "user": {"id": user, "name": "Ann", "login": "ann"},
+        "restaurant": {"id": "r1", "name": "Blue Pot"},
+        "date": at("10:00"),
+        "cost": Decimal(30),
+        "payment": Decimal(payment),
+        "final_status": "CLOSED",
+        "order_items": [{"id": product, "name": product, "category": MENU[product]} for product in products],
+        "statuses": [{"status": "CLOSED", "dttm": at(closed_at)}],
+    }
+    return (arrival, at(batch_clock), at(batch_clock), order_id, "order", at("10:31"), payload)
+
+
 def topic_rows(bodies, batch_clock="12:00", first_arrival=1):
     """Rows of a raw topic. Dicts are encoded as JSON; text and None are taken as they are."""
     return [

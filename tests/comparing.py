@@ -1,5 +1,6 @@
 """Comparing Spark results with DuckDB's, or with rows written out in a test."""
 
+import json
 import math
 from pathlib import Path
 
@@ -33,6 +34,26 @@ def assert_rows(frame, expected):
     assert len(actual) == len(expected), f"surplus rows: {(actual[len(expected) :] or expected[len(actual) :])[:3]}"
 
 
+def rows_scanned(spark, action, folder):
+    """How many rows the tasks of `action` read from files, according to an event log written to `folder`."""
+    jvm, context = spark._jvm, spark.sparkContext._jsc.sc()
+    settings = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "events", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), settings
+    )
+    log.start()
+    context.listenerBus().waitUntilEmpty()
+    context.addSparkListener(log)
+    try:
+        action()
+        context.listenerBus().waitUntilEmpty()
+    finally:
+        context.removeSparkListener(log)
+        log.stop()
+    events = map(json.loads, (folder / "events").read_text().splitlines())
+    return sum(event["Task Metrics"]["Input Metrics"]["Records Read"] for event in events if "Task Metrics" in event)
+
+
 def _in_order(rows):
     return sorted(rows, key=lambda row: [(value is None, value) for value in row if not isinstance(value, float)])
 

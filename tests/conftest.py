@@ -5,7 +5,6 @@ from pathlib import Path
 import pytest
 
 from larder.session import build_session
-from larder.sources.layer import SMALL_TABLE_BYTES
 
 pytest.register_assert_rewrite("tests.comparing")
 
@@ -28,6 +27,8 @@ def spark():
 
 @pytest.fixture(scope="session")
 def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample folders sf0.01 and sf0.1.", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -52,13 +53,6 @@ def many_slices(spark):
         yield
 
 
-@pytest.fixture
-def large_tables(spark):
-    """Treats every stored table as large, so that loads read only the keys that they need."""
-    with _configured(spark, {SMALL_TABLE_BYTES: "0"}):
-        yield
-
-
 @pytest.fixture
 def eager_skew_handling(spark):
     """Rules out broadcasts, and lets a few kilobytes count as a hot partition."""

@@ -1,5 +1,6 @@
 """The three jobs end to end on a hand-worked story, and how they fail and recover."""
 
+import time
 from dataclasses import replace
 from decimal import Decimal
 from pathlib import Path
@@ -11,16 +12,27 @@ from larder import cli
 from larder.plans import model, staging, vault
 from larder.plans.documents import DocumentStore
 from larder.plans.warehouse import Warehouse
-from larder.queries import monitors_sql
-from larder.schemas import MESSAGE
+from larder.queries import marts, monitors_sql
+from larder.schemas import ENRICHED_ORDER, MESSAGE
 from larder.sources import inputs
 from larder.sources.compaction import MAX_FOLDERS
 from larder.sources.layer import Layer, Table
 from larder.sources.topics import FolderTopic
 from larder.streaming import drills, topic_monitors
-from larder.streaming.jobs import JOB_NAMES, FreeRunning, job_named, staging_job
+from larder.streaming.jobs import JOB_NAMES, FreeRunning, job_named, staging_job, vault_job
 from larder.streaming.runner import StreamJob, deliver_to
-from tests.builders import MENU, OPEN_END, RESTAURANTS, USERS, at, frame, raw_order, topic_rows, write_inputs
+from tests.builders import (
+    MENU,
+    OPEN_END,
+    RESTAURANTS,
+    USERS,
+    at,
+    frame,
+    raw_order,
+    topic_rows,
+    typed_order,
+    write_inputs,
+)
 from tests.comparing import assert_matches_sql, assert_rows
 
 SOUPS = raw_order(1, items=[("p1", "Borscht"), ("p1", "Borscht"), ("p2", "Ramen")])
@@ -73,7 +85,7 @@ def site(spark, tmp_path):
     return Site(spark, tmp_path)
 
 
-def test_orders_flow_through_all_layers_and_corrections_follow(site, large_tables):
+def test_orders_flow_through_all_layers_and_corrections_follow(site):
     def counters():
         return [site.warehouse.counters(mart).where("user_id = 'u1'").drop("user_id") for mart in model.MARTS]
 
@@ -178,22 +190,81 @@ def test_a_second_backfill_changes_nothing(site, capsys):
     assert_rows(site.warehouse.counters(model.USER_CATEGORY_COUNTERS), [("u1", "Soup", 2), ("u1", "Drink", 1)])
 
 
-def test_a_free_running_vault_skips_the_versions_that_staging_has_replaced(site):
+def test_a_vault_that_rereads_staging_skips_the_versions_that_were_replaced(site):
     site.receive("12:00", 1, raw_order(1, user="u2"), LUNCH)
     site.receive("13:00", 5, LUNCH_PAID)
-    documents = DocumentStore(site.input)
-    running = FreeRunning(
-        [job_named(name, site.warehouse, site.messages(), documents, reread_staging=True) for name in JOB_NAMES]
-    )
-    assert [query.isActive for query in running.queries] == [True] * 3
+    site.run(*JOB_NAMES, "--reread-staging")
     counted = [("u1", "Soup", 1), ("u1", "Drink", 1), ("u2", "Soup", 1)]
     assert_rows(site.warehouse.counters(model.USER_CATEGORY_COUNTERS), counted)
-    running.drain()
-    assert not site.spark.streams.active
     assert_rows(site.warehouse.vault.read(model.S_ORDER_COST).select("payment"), [(30,), (Decimal("12.5"),)])
     assert vault.loaded_until(site.warehouse.vault.snapshot()) == at("13:00")
 
 
+def test_free_running_jobs_overlap_and_leave_clean_tables(site):
+    documents = DocumentStore(site.input)
+    first, second, third = (
+        job_named(name, site.warehouse, site.messages(), documents, reread_staging=True) for name in JOB_NAMES
+    )
+
+    def load_while_staging_advances(load, batch):
+        if load.load_no < 3:
+            site.receive(f"1{2 + load.load_no}:00", 1 + load.load_no, raw_order(1 + load.load_no))
+            deadline = time.monotonic() + 300
+            while site.load_numbers()[0] <= load.load_no:
+                assert time.monotonic() < deadline, "staging stood still during a vault load"
+                time.sleep(0.1)
+        second.apply(load, batch)
+
+    site.receive("12:00", 1, raw_order(1))
+    running = FreeRunning([first, replace(second, apply=load_while_staging_advances), third], "200 milliseconds")
+    running.wait(until=lambda: min(site.load_numbers()) >= 2)
+    running.drain()
+    assert not site.spark.streams.active
+    assert site.load_numbers()[:2] == [3, 3]
+    assert_rows(site.warehouse.counters(model.USER_CATEGORY_COUNTERS), [("u1", "Soup", 3)])
+    site.command("check-tables")
+
+
+def test_the_free_running_run_counts_only_what_users_ordered(spark, tmp_path):
+    messages = topic_rows([SOUPS, LUNCH, NO_ITEMS, PING, LUNCH_PAID, raw_order(4, user="u2")])
+    folder = write_inputs(tmp_path, order_messages=messages, user_docs=USERS, restaurant_docs=RESTAURANTS)
+    counters = marts.stream_free_running_layers(spark, folder, every_seconds=1).drop("product_name")
+    assert_rows(counters, [("u1", "p1", 2), ("u1", "p2", 1), ("u1", "p3", 1), ("u2", "p1", 1)])
+
+
+@pytest.mark.parametrize("arrivals", [(9, 5), (5, 9)])
+def test_a_superseded_message_leaves_no_trace_although_it_came_in_a_trigger_of_its_own(site, arrivals):
+    bodies = {5: raw_order(items=[("p3", "Tea")], payment=11), 9: raw_order(payment=99)}
+    for arrival in arrivals:
+        site.receive("12:00", arrival, bodies[arrival])
+        site.run("staging", "vault")
+    versions = site.warehouse.vault.read(model.S_ORDER_COST).select("payment", "start_dt", "end_dt")
+    assert_rows(versions, [(99, at("12:00"), OPEN_END)])
+    assert_rows(site.warehouse.vault.read(model.H_PRODUCT).select("product_id"), [("p1",)])
+
+
+@pytest.mark.parametrize("options", [(), ("--trigger-bytes", "1")], ids=["one trigger", "one file per trigger"])
+def test_batches_that_the_archive_has_passed_stay_apart_and_count_at_their_own_time(site, options):
+    site.warehouse.backfill_enriched(frame(site.spark, ENRICHED_ORDER, [typed_order(1, "15:00", 9, "u2")]))
+    site.receive("12:00", 1, raw_order(1))
+    closed_later = raw_order(2, items=[("p4", "Tart")], timeline=[("CLOSED", "14:00")])
+    site.receive("13:00", 2, raw_order(1, items=[("p3", "Tea")]), closed_later)
+    site.run(*JOB_NAMES, *options)
+    counted = [("u1", "Soup", 1), ("u1", "Drink", 1), ("u2", "Soup", 1)]
+    assert_rows(site.warehouse.counters(model.USER_CATEGORY_COUNTERS), counted)
+    assert (min(site.load_numbers()) > 2) == bool(options)
+
+
+def test_a_load_that_fails_between_two_writes_has_written_some_tables_and_shows_none(site):
+    write_inputs(site.input, enriched_orders=[typed_order(1, "12:00")])
+    orders = inputs.stream(site.spark, site.input, "enriched_orders")
+    job = vault_job(site.warehouse, orders, tables=vault.with_hubs(model.S_ORDER_COST))
+    assert drills.fail_between_writes(job, model.S_ORDER_COST)
+    written = {folder.parent.name for folder in site.table_folders()}
+    assert "h_order" in written and "s_order_cost" not in written
+    assert site.warehouse.vault.read(model.H_ORDER).isEmpty()
+
+
 def test_a_failing_job_stops_the_others(site):
     site.receive("12:00", 1, None)
     strict = staging_job(site.warehouse, site.messages(), DocumentStore(site.input), strict=True)

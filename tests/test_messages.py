@@ -7,7 +7,7 @@ from decimal import Decimal
 import pytest
 
 from larder.plans.decoding import as_topic_messages, decode, order_as_json
-from larder.plans.documents import Documents
+from larder.plans.documents import Documents, DocumentStore
 from larder.plans.enrichment import judge
 from larder.plans.republishing import with_enriched_json
 from larder.queries import staging, staging_sql, vault, vault_sql
@@ -46,6 +46,19 @@ def test_only_exactly_one_json_object_is_an_object(spark):
     assert column(decoded(spark, objects + others), "is_object") == [True] * len(objects) + [False] * len(others)
 
 
+def test_a_sender_cannot_pass_off_trailing_text_as_part_of_an_object(spark):
+    order = json.dumps(raw_order())
+    forged = [order + ',{"_seal":true}]} junk', order + ',{"_seal":true}', '{}],"_sealed":[' + order, order + "]}"]
+    assert not any(column(decoded(spark, [*forged, "{1.5: 2}", '{"a": 01.5}', '{"a": 1.5.5}']), "is_object"))
+
+
+def test_a_bare_number_as_an_id_keeps_its_spelling(spark):
+    ids = ["1.50", "1e2", "-0", "7", "1" * 43]
+    # The second form has a misshapen field, which takes the body through the slower parser.
+    forms = ['{"payload": {"user": {"id": %s}}}', '{"payload": {"statuses": 1, "user": {"id": %s }}}']
+    assert column(decoded(spark, [form % sent for form in forms for sent in ids]), "payload.user.id") == ids * 2
+
+
 def test_amounts_keep_every_digit_and_reject_the_rest(spark):
     amounts = {
         "1.000005": "1.00001",
@@ -55,6 +68,9 @@ def test_amounts_keep_every_digit_and_reject_the_rest(spark):
         "1.234567890123412345e13": "12345678901234.12345",
         "1e-99999999": "0",
         "1e99999999": None,
+        '"1.5e00001"': "15",
+        '"1e-99999999"': "0",
+        '"1e99999999"': None,
         "0.0000049999999999999999999999999999999999999": "0",
         **dict.fromkeys(
             ["100000000000000", "99999999999999.999995", "1e14", '"1,5"', '"n/a"', '""', "true", "[1]", "null"]
@@ -159,7 +175,7 @@ def test_the_first_verdict_that_applies_is_given(spark, documents):
         (raw_order(user="anonymous", restaurant={"id": "twice"}, statuses=None), "accepted"),
     ]
     bodies, verdicts = zip(*cases, strict=True)
-    assert tuple(column(judge(frame(spark, MESSAGE, topic_rows(bodies)), documents), "verdict")) == verdicts
+    assert tuple(column(judge(decoded(spark, bodies), documents), "verdict")) == verdicts
 
 
 def test_enrichment_edits_three_places_and_passes_the_rest_through(spark, documents):
@@ -193,11 +209,37 @@ def test_enrichment_edits_three_places_and_passes_the_rest_through(spark, docume
         lambda value: '"\\u0075ser"'.join(json.dumps(value).rsplit('"user"', 1)),
     ]
     bodies = [spell(value) for value in values for spell in spellings]
-    judged = with_enriched_json(judge(frame(spark, MESSAGE, topic_rows(bodies)), documents))
+    judged = with_enriched_json(judge(decoded(spark, bodies), documents))
     for body, message in zip(bodies, column(judged, "message"), strict=True):
         assert json.loads(message, object_pairs_hook=without_repeats) == enriched(json.loads(body))
 
 
+def test_numbers_pass_through_with_every_digit_also_beside_nested_items(spark, documents):
+    numbers = ["1.234567890123412345e13", "1" * 43, "1e400", "-0.10", "7"]
+    order = raw_order(order_items=[{"id": "p1", "name": "1.5,", "extras": {"sizes": "LIST"}}], cost="COST")
+    body = json.dumps(order).replace('"LIST"', f"[{', '.join(numbers)}]").replace('"COST"', numbers[0])
+    (message,) = column(with_enriched_json(judge(decoded(spark, [body]), documents)), "message")
+    (item,) = json.loads(message, parse_float=Decimal)["payload"]["order_items"]
+    assert (item["name"], item["extras"]["sizes"]) == ("1.5,", list(map(Decimal, numbers)))
+    assert column(decoded(spark, [message]), "payload.cost") == [Decimal("12345678901234.12345")]
+
+
+def test_only_a_batchs_own_documents_are_fetched_and_each_menu_version_once(spark, tmp_path):
+    menu = '{"name": "v%d", "menu": [{"_id": "p1", "category": "Soup"}]}'
+    writes = [(n, at(f"0{n}:00"), "restaurant", key, menu % n) for n in range(1, 9) for key in ("r1", "other")]
+    restaurants = [*RESTAURANTS, {**RESTAURANTS[0], "_id": "other"}]
+    folder = write_inputs(tmp_path, user_docs=USERS, restaurant_docs=restaurants, document_writes=writes)
+    clocks = ["02:00", "12:00", "13:00", "14:00"]
+    orders = decode(frame(spark, MESSAGE, [topic_rows([raw_order()], clock, n)[0] for n, clock in enumerate(clocks)]))
+
+    snapshot = DocumentStore(folder).for_orders(orders)
+    assert_rows(snapshot.users.select("_id"), [("u1",)])
+    assert_rows(snapshot.menu_categories().select("restaurant_id").distinct(), [("r1",)])
+    changing = DocumentStore(folder, follow_writes=True).for_orders(orders)
+    assert_rows(changing.restaurants.select("name"), [("v2",), ("v8",), ("v8",), ("v8",)])
+    assert_rows(changing.menu_categories().select("restaurant_id", "version.write_seq"), [("r1", 2), ("r1", 8)])
+
+
 def without_repeats(members):
     assert len(dict(members)) == len(members)
     return dict(members)

@@ -19,7 +19,7 @@ from larder.operators.ordering import Ordered, top_per_group
 from larder.operators.quantiles import medians, with_quantile_band
 from larder.operators.similarity import similar_pairs
 from tests.builders import OPEN_END, SECOND, at, frame
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, rows_scanned
 
 HISTORY = "id int, name string, start_dt timestamp_ntz, end_dt timestamp_ntz"
 
@@ -137,15 +137,22 @@ def test_lookup_splits_a_hot_key_where_a_plain_join_cannot(spark, eager_skew_han
     assert_rows(split, plain.collect())
 
 
-@pytest.mark.parametrize(("limit", "join"), [(1000, "BroadcastHashJoin"), (100, "SortMergeJoin")])
-def test_a_key_set_is_broadcast_only_under_its_limit(spark, tmp_path, eager_skew_handling, capsys, limit, join):
-    spark.range(100).write.parquet(str(tmp_path / "table"))
-    keys = KeySet(frame(spark, "id bigint", [(9,), (9,), (11,), (None,)]), "id", limit)
+@pytest.mark.parametrize(("limit", "join"), [(20_000, "BroadcastHashJoin"), (10_000, "SortMergeJoin")])
+def test_a_key_set_is_broadcast_if_its_distinct_keys_fit(spark, tmp_path, eager_skew_handling, capsys, limit, join):
+    spark.range(2000).write.parquet(str(tmp_path / "table"))
+    wanted = [(key,) for key in range(1000, 1600, 2)]
+    keys = KeySet(frame(spark, "id bigint", [*wanted * 20, (None,)]), "id", limit)
     restricted = keys.restrict(spark.read.parquet(str(tmp_path / "table")))
-    assert_rows(restricted, [(9,), (11,)])
-    plan = executed_plan(restricted, capsys)
-    assert join in plan
-    assert "GreaterThanOrEqual(id,9), LessThanOrEqual(id,11)" in plan
+    assert_rows(restricted, wanted)
+    assert join in executed_plan(restricted, capsys)
+
+
+@pytest.mark.parametrize("wanted", [[], [7, 55_555], [7, *range(99_000, 99_900)]], ids=["none", "few", "one old"])
+def test_a_key_set_skips_the_files_between_its_keys(spark, tmp_path, wanted):
+    spark.range(0, 100_000, 1, 20).write.parquet(str(tmp_path / "table"))
+    keys = KeySet(frame(spark, "id bigint", [(key,) for key in wanted]), "id")
+    restricted = keys.restrict(spark.read.parquet(str(tmp_path / "table")))
+    assert rows_scanned(spark, lambda: assert_rows(restricted, [(key,) for key in wanted]), tmp_path) <= 10_000
 
 
 def test_rules_count_what_they_check_and_what_fails(spark):
@@ -203,6 +210,20 @@ def test_giant_baskets_are_probed_and_not_expanded(spark):
     assert_rows(found, [([2 * n, 2 * n + 1], 3) for n in range(50_000)])
 
 
+def test_wide_baskets_that_must_be_expanded_are_joined_block_by_block(spark, monkeypatch):
+    largest_groups = []
+
+    def measured(rows, table, on, how="inner"):
+        if "basket" in on:
+            largest_groups.append(table.groupBy(*on).count().agg(F.max("count")).first()[0])
+        return lookup(rows, table, on, how)
+
+    monkeypatch.setattr("larder.operators.itemsets.lookup", measured)
+    found = frequent_itemsets(spark.range(3).selectExpr("id", "sequence(1, 500) AS items"), min_count=3, max_size=2)
+    assert_rows(found.groupBy("basket_cnt").count(), [(3, 500 * 499 // 2)])
+    assert max(largest_groups) < 200
+
+
 @pytest.mark.parametrize(("threshold", "block"), [(0.5, 1000), (0.5, 7), (0.8, 7)])
 def test_similar_pairs_equal_comparing_every_pair(spark, many_slices, monkeypatch, threshold, block):
     monkeypatch.setattr("larder.operators.similarity.SETS_PER_BLOCK", block)

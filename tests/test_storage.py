@@ -6,7 +6,6 @@ from urllib.parse import urlparse
 
 import pytest
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import functions as F
 
 from larder.operators.constraints import ConstraintViolation
 from larder.plans import certification, vault
@@ -17,6 +16,7 @@ from larder.plans.model import (
     H_USER,
     L_ORDER_USER,
     MARTS,
+    S_USER_NAMES,
     UNADOPTED_ROWS,
     USER_CATEGORY_COUNTERS,
     USER_PRODUCT_COUNTERS,
@@ -27,7 +27,7 @@ from larder.sources.compaction import compact, obsolete_folders
 from larder.sources.database import embedded_database
 from larder.sources.layer import Layer, Table
 from larder.sources.topics import FolderTopic
-from tests.builders import at, frame, topic_rows
+from tests.builders import OPEN_END, SECOND, at, frame, topic_rows, typed_order
 from tests.comparing import assert_rows
 
 OWNERS = Table("owners", {"owner": "string"}, key=("owner",))
@@ -127,6 +127,24 @@ def test_compaction_keeps_the_rows_and_spares_a_large_old_folder(spark, layer):
     assert_rows(wholly.scan(STOCK).select(*STOCK.columns), expected)
 
 
+def test_a_size_limit_keeps_large_folders_out_of_a_merge(spark, layer):
+    for amount in (1, 2):
+        append(layer, {STOCK: [(item, str(item), amount) for item in range(5000)]})
+    large = layer.snapshot().folders_of(STOCK)
+    for amount in (3, 4):
+        append(layer, {STOCK: [(1, "a", amount)]})
+    merged = compact(layer, max_folders=1, max_folder_bytes=min(large.values()) - 1)
+    assert list(merged.folders_of(STOCK))[:-1] == list(large)
+    assert_rows(merged.read(STOCK).groupBy("amount").count(), [(2, 4999), (4, 1)])
+
+
+def test_reading_a_changed_table_does_not_shuffle_its_bulk(layer, capsys):
+    append(layer, {STOCK: [(item, "a", 1) for item in range(100)]})
+    append(layer, {STOCK: [(1, "a", 2)]}).read(STOCK).explain()
+    above_bulk = capsys.readouterr().out.partition("FileScan")[0]
+    assert "LeftAnti" in above_bulk and "Exchange" not in above_bulk
+
+
 def test_folders_become_obsolete_only_when_no_kept_state_or_open_load_has_them(spark, layer):
     with layer.begin() as failed:
         failed.append(STOCK, rows_of(spark, STOCK, [(9, "a", 9)]))
@@ -141,7 +159,7 @@ def test_folders_become_obsolete_only_when_no_kept_state_or_open_load_has_them(s
     assert not (layer.folder / merged).startswith(tuple(obsolete))
 
 
-def test_an_order_moves_to_its_new_day_and_other_days_are_not_rewritten(spark, tmp_path, large_tables):
+def test_an_order_moves_to_its_new_day_and_other_days_are_not_rewritten(spark, tmp_path, capsys):
     def merged(*orders):
         rows = [
             (
@@ -168,39 +186,91 @@ def test_an_order_moves_to_its_new_day_and_other_days_are_not_rewritten(spark, t
     assert len(after.folders_of(ORDERS_BY_DAY)) == 3
     untouched = after.folders_of(ORDERS_BY_DAY).keys() & before.folders_of(ORDERS_BY_DAY).keys()
     assert list(untouched) == before.partition_folders(ORDERS_BY_DAY, [date(2024, 3, 12)])
+    assert untouched.pop().endswith("/order_day=2024-03-12")
+    after.read(ORDERS_BY_DAY).where("order_day = DATE '2024-03-12'").explain()
+    assert "PartitionFilters: [isnotnull(order_day" in capsys.readouterr().out
 
 
-def test_adoption_rekeys_rows_and_sets_orphans_and_repeats_aside(spark, tmp_path):
+@pytest.fixture(scope="module")
+def adopted(spark, tmp_path_factory):
     one, two = at("01:00"), at("02:00")
     stored = {
-        H_USER: [("old-a", "u1", one, "legacy"), ("old-b", "u1", two, "legacy")],
-        H_ORDER: [("old-o", 7, one, one, "legacy")],
-        L_ORDER_USER: [("link", "old-o", "old-b", two, "legacy"), ("lost", "old-o", "gone", one, "legacy")],
+        H_USER: [("user-b", "u1", one, "legacy"), ("user-a", "u1", two, "legacy")],
+        H_ORDER: [("order", 7, one, one, "legacy")],
+        L_ORDER_USER: [("link", "order", "user-b", two, "legacy"), ("lost", "order", "user-a", one, "legacy")],
+        S_USER_NAMES: [
+            ("name-a", "user-b", "Brief", "ann", "legacy", two, two - SECOND),
+            ("name-b", "user-b", "Stale", "ann", "legacy", one, OPEN_END),
+            ("name-c", "user-b", "Current", "ann", "legacy", two, OPEN_END),
+        ],
     }
-    with Layer(spark, str(tmp_path), vault.TABLES).begin() as load:
+    with Layer(spark, str(tmp_path_factory.mktemp("vault")), vault.TABLES).begin() as load:
         adopt(load, {table: rows_of(spark, table, rows) for table, rows in stored.items()})
-        adopted = load.commit()
+        return load.commit()
+
+
+def test_adoption_keeps_keys_and_versions_and_sets_orphans_and_duplicates_aside(adopted):
     assert_rows(vault.with_business_keys(adopted, L_ORDER_USER).select("order_id", "user_id"), [(7, "u1")])
-    assert adopted.read(H_USER).where(F.col(H_USER.pk) == vault.hub_key(H_USER)).first().load_dt == one
-    assert_rows(adopted.read(UNADOPTED_ROWS).select("old_pk", "reason"), [("old-b", "repeat"), ("lost", "orphan")])
-    assert vault.loaded_until(adopted) == two
+    assert_rows(adopted.read(S_USER_NAMES).select("username"), [("Brief",), ("Current",)])
+    refused = adopted.read(UNADOPTED_ROWS)
+    assert_rows(
+        refused.select("row_pk", "reason", "kept_pk"),
+        [("user-a", "duplicate", "user-b"), ("lost", "orphan", None), ("name-b", "duplicate", "name-c")],
+    )
+    assert '"username":"Stale"' in refused.where("row_pk = 'name-b'").first().content
+    assert vault.loaded_until(adopted) == at("02:00")
+
+
+def test_loads_continue_an_adopted_history_under_its_own_keys(spark, adopted):
+    with adopted.layer.begin() as load:
+        vault.load_orders(load, frame(spark, ENRICHED_ORDER, [typed_order(1, "12:00", order_id=7)]))
+        assert_rows(load.after.read(L_ORDER_USER).select(*L_ORDER_USER.key), [("order", "user-b")])
+        assert_rows(
+            load.after.read(S_USER_NAMES).where("h_user_pk = 'user-b'").select("username", "end_dt"),
+            [("Brief", at("01:59:59")), ("Current", at("11:59:59")), ("Ann", OPEN_END)],
+        )
+
+
+@pytest.mark.parametrize(
+    ("table", "row", "rule"),
+    [
+        (S_USER_NAMES, ("new", "user-b", "B", "b", "x", at("03:00"), OPEN_END), "unique h_user_pk, end_dt"),
+        (S_USER_NAMES, ("name-c", "user-b", "B", "b", "x", at("03:00"), at("04:00")), "unique hk_user_names_pk"),
+        (S_USER_NAMES, ("new", "user-a", "B", "b", "x", at("03:00"), OPEN_END), "key in h_user"),
+        (H_USER, ("new", "u1", at("03:00"), "x"), "unique user_id"),
+    ],
+)
+def test_a_load_is_checked_against_the_rows_of_earlier_loads(adopted, table, row, rule):
+    with pytest.raises(ConstraintViolation) as refusal:
+        append(adopted.layer, {table: [row]}, certified=True)
+    assert refusal.value.violations == {f"{table.name}: {rule}": 1}
 
 
 def test_a_topic_shows_whole_batches_only(spark, tmp_path):
     topic = FolderTopic(spark, str(tmp_path))
-    archive = frame(spark, MESSAGE, topic_rows(["c"], "02:30:00.5", 3) + topic_rows(["a", "b"], "02:30"))
+    batch = frame(spark, MESSAGE, topic_rows(["a", "b"]))
     with pytest.raises(Exception, match="made-up failure"):
         topic.publish(spark.range(0, 8, 1, 8).selectExpr("if(id = 7, raise_error('made-up failure'), 'x') AS body"))
     assert topic.read().isEmpty()
-    assert [(time, topic.read().count()) for time in topic.replay(archive)] == [(at("02:30"), 2), (at("02:30:00.5"), 3)]
-    assert_rows(topic.read(), archive.collect())
+    topic.publish(batch)
+    assert_rows(topic.read(), batch.collect())
+
+
+def test_a_backlog_is_streamed_in_bounded_triggers_and_in_arrival_order(spark, tmp_path):
+    topic, triggers = FolderTopic(spark, str(tmp_path / "topic"), trigger_bytes=1), []
+    topic.publish_in_order(frame(spark, MESSAGE, topic_rows(["a"] * 40)[::-1]), file_cnt=5)
+    writer = topic.stream().writeStream.foreachBatch(lambda batch, _: triggers.append(sorted(batch.collect())))
+    writer.trigger(availableNow=True).start(checkpointLocation=str(tmp_path / "progress")).awaitTermination()
+    assert len(triggers) == 5
+    assert [row.arrival for trigger in triggers for row in trigger] == list(range(1, 41))
 
 
-def test_kafka_records_keep_key_body_and_arrival(spark):
+def test_kafka_records_keep_key_body_arrival_and_batch(spark):
     sent = kafka.to_records(frame(spark, MESSAGE, [(77, at("01:00"), at("01:00"), "5", '{"a": "Чай"}')]))
     stored = sent.selectExpr(
         "*", "3 AS partition", "2L AS offset", "TIMESTAMP '2024-03-10 02:30:00.000001Z' AS timestamp"
     )
+    assert_rows(kafka.from_records(stored).select("batch_ts"), [(at("01:00"),)])
     foreign = stored.selectExpr("* EXCEPT (headers)", "slice(headers, 1, 0) AS headers")
     assert_rows(
         kafka.from_records(stored.unionByName(foreign)).drop("batch_ts"),

@@ -3,10 +3,11 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
-from larder.plans import marts, vault
+from larder.plans import batches, marts, vault
 from larder.plans.certification import row_counts
-from larder.plans.model import USER_CATEGORY_COUNTERS, USER_PRODUCT_COUNTERS, VAULT_TABLES, Hub, Satellite
+from larder.plans.model import TAKEN_EVENTS, USER_CATEGORY_COUNTERS, USER_PRODUCT_COUNTERS, VAULT_TABLES, Hub, Satellite
 from larder.plans.warehouse import Warehouse
 from larder.queries import (
     audits,
@@ -25,8 +26,8 @@ from larder.schemas import ENRICHED_ORDER
 from larder.sources import inputs
 from larder.sources.compaction import compact
 from larder.streaming import order_monitors as monitors
-from tests.builders import OPEN_END, SECOND, at, frame, unruly_orders, write_inputs
-from tests.comparing import assert_matches_sql, assert_rows
+from tests.builders import OPEN_END, SECOND, at, frame, typed_order, unruly_orders, write_inputs
+from tests.comparing import assert_matches_sql, assert_rows, rows_scanned
 from tests.row_by_row import RowByRowWarehouse
 
 
@@ -52,7 +53,7 @@ def by_business_keys(snapshot, table):
 
 
 @pytest.mark.parametrize(("seed", "batches_per_load"), [(1, [6]), (2, [1, 3, 2])])
-def test_any_grouping_of_batches_equals_loading_row_by_row(spark, tmp_path, large_tables, seed, batches_per_load):
+def test_any_grouping_of_batches_equals_loading_row_by_row(spark, tmp_path, seed, batches_per_load):
     messages = unruly_orders(seed)
     times = iter(sorted({message["batch_ts"] for message in messages}))
     groups = [{next(times) for _ in range(size)} for size in batches_per_load]
@@ -62,11 +63,53 @@ def test_any_grouping_of_batches_equals_loading_row_by_row(spark, tmp_path, larg
     warehouse = Warehouse(spark, str(tmp_path))
     for batch in loads:
         load_vault(warehouse, batch)
-    loaded = compact(warehouse.vault, max_folders=1)
+    compact(warehouse.vault, max_folders=1)
     for batch in loads:
         load_marts(warehouse, batch)
+    assert_equals_row_by_row(warehouse, messages)
 
-    expected = RowByRowWarehouse(messages)
+
+def test_any_cut_and_order_of_triggers_equals_loading_row_by_row(spark, tmp_path):
+    messages = sorted(unruly_orders(seed=2), key=lambda message: message["batch_ts"])
+    # Every cut goes through a batch. The third trigger goes back to earlier batches, and the last repeats messages.
+    cuts = [messages[:40], messages[200:300], messages[40:200], messages[300:370], messages[360:]]
+    triggers = [frame(spark, ENRICHED_ORDER, cut) for cut in cuts]
+    warehouse = Warehouse(spark, str(tmp_path))
+    for trigger in triggers:
+        with warehouse.vault.begin() as load:
+            batches.receive(load, trigger)
+            batches.load_received(load)
+            load.commit()
+        compact(warehouse.vault, max_folders=2)
+    for trigger in (triggers[4].union(triggers[3]), triggers[0].union(triggers[1]), triggers[2]):
+        events = vault.announced_closed(trigger).select("payload.user.id", "batch_ts", "arrival", "object_id")
+        with warehouse.marts.begin() as load:
+            marts.take_events(load, warehouse.vault.snapshot(), events.toDF(*TAKEN_EVENTS.columns))
+            load.commit()
+    assert_equals_row_by_row(warehouse, messages)
+
+
+def test_a_recount_of_one_user_reads_a_small_part_of_the_vault(spark, tmp_path, many_slices):
+    template = frame(spark, ENRICHED_ORDER, [typed_order(0, "12:00", products=("p1", "p2", "p3"))])
+    messages = template.withColumn("arrival", F.explode(F.sequence(F.lit(0), F.lit(39_999)))).repartition(8)
+    payload = F.col("payload").withField("user.id", F.expr("concat('u', arrival % 8000)"))
+    warehouse = Warehouse(spark, str(tmp_path))
+    with warehouse.vault.begin() as load:
+        orders = messages.withColumns({"object_id": F.col("arrival"), "payload": payload})
+        vault.load_orders(load, orders, marts.counted_from(USER_CATEGORY_COUNTERS))
+        loaded = load.commit()
+
+    request = frame(spark, "user_id string, as_of timestamp_ntz", [("u77", at("12:00"))])
+    with warehouse.marts.begin() as load:
+        scanned = rows_scanned(spark, lambda: marts.recount(load, loaded, request, [USER_CATEGORY_COUNTERS]), tmp_path)
+        load.commit()
+    assert_rows(warehouse.counters(USER_CATEGORY_COUNTERS), [("u77", "Soup", 5), ("u77", "Drink", 5)])
+    # The order links and statuses have 200,000 rows.
+    assert 0 < scanned < 10_000
+
+
+def assert_equals_row_by_row(warehouse, messages):
+    loaded, expected = warehouse.vault.snapshot(), RowByRowWarehouse(messages)
     for table in VAULT_TABLES:
         assert_rows(by_business_keys(loaded, table), expected.rows(table.name))
     assert_rows(row_counts(loaded, VAULT_TABLES), [(t.name, len(expected.rows(t.name))) for t in VAULT_TABLES])
@@ -96,7 +139,7 @@ MONITORS = {
 
 
 @pytest.mark.parametrize("monitor", MONITORS)
-def test_monitor_is_right_after_every_cut_and_restart(spark, tmp_path, large_tables, monitor):
+def test_monitor_is_right_after_every_cut_and_restart(spark, tmp_path, monitor):
     result, sql = MONITORS[monitor]
     messages = unruly_orders(seed=3)
     random.Random(3).shuffle(messages)
