@@ -17,7 +17,6 @@ _WORDS_PER_CALL = 2000
 
 # The bytes with which a Unicode white-space character outside ASCII starts in UTF-8.
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
-_STARTS_NO_SPACE = (np.arange(256) > ord(" ")) & ~np.isin(np.arange(256), _WIDE_SPACE_LEADS)
 
 # Steps of a tokenizer that treat a text alike whether or not it is cut before the last blank ahead of a word.
 _WORD_SPLITTERS = (
@@ -31,7 +30,12 @@ _WORD_SPLITTERS = (
         "invert": True,
     },
 )
-_LOCAL_STEPS = ({"type": "NFC"}, {"type": "NFD"}, {"type": "Lowercase"}, {"type": "ByteLevel", "add_prefix_space": False})
+_LOCAL_STEPS = (
+    {"type": "NFC"},
+    {"type": "NFD"},
+    {"type": "Lowercase"},
+    {"type": "ByteLevel", "add_prefix_space": False},
+)
 _BLANK_FOLDING = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
 
 
@@ -57,7 +61,11 @@ class Encoder:
         self._tokenizer = Tokenizer.from_buffer(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self.works_by_word = _works_by_word(json.loads(definition))
+        config = json.loads(definition)
+        self.works_by_word = _works_by_word(config)
+        # An added token ends the text before it, which changes how the blanks there are grouped.
+        doubtful = [*_WIDE_SPACE_LEADS, *(token["content"].encode()[0] for token in config["added_tokens"])]
+        self._starts_word = (np.arange(256) > ord(" ")) & ~np.isin(np.arange(256), doubtful)
         self.vocabulary_size = self._tokenizer.get_vocab_size()
         self._words = pa.array([], pa.binary())
         self._ids = Ragged(np.empty(0, "<u4"), offsets_of([]))
@@ -68,7 +76,8 @@ class Encoder:
         is_edge = np.zeros(len(text.values) + 1, bool)
         if self.works_by_word:
             is_blank = (text.values == ord(" ")) | (text.values == ord("\n"))
-            is_edge[:-2] = is_blank[:-1] & _STARTS_NO_SPACE[text.values[1:]]
+            is_edge[:-2] = is_blank[:-1] & self._starts_word[text.values[1:]]
+            is_edge[text.offsets - 1] = False
         is_edge[text.offsets] = True
         edges = np.flatnonzero(is_edge)
 
@@ -105,7 +114,8 @@ def _works_by_word(config: dict) -> bool:
     drops_blanks = any(step["type"] != "ByteLevel" for step in splitters)
     harmless = (*_WORD_SPLITTERS, *_LOCAL_STEPS, *([_BLANK_FOLDING] if drops_blanks else []))
     spans_blanks = any(
-        token["lstrip"] or token["rstrip"] or any(map(str.isspace, token["content"])) for token in config["added_tokens"]
+        token["lstrip"] or token["rstrip"] or any(map(str.isspace, token["content"]))
+        for token in config["added_tokens"]
     )
     return bool(splitters) and all(_is_one_of(step, harmless) for step in steps) and not spans_blanks
 
