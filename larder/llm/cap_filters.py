@@ -10,7 +10,9 @@ from its scores with the few words, without looking at the many directions.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import count, islice
 
 import numpy as np
 
@@ -19,8 +21,9 @@ from larder.llm.arrays import Ragged, offsets_of
 _MAX_WORDS_PER_BLOCK = 64
 _WIDEST_CAP_SHARE = 1 / 32
 _MIN_DIMENSIONS = 16
-_TRIAL_CODES = 4
-_TRIAL_PAIRS = 2000
+_TRIAL_PAIRS = 10_000
+_TRIAL_MISS_RATE = 0.001
+_TRIAL_DIMENSIONS = 64
 # Coordinates on this grid multiply and add up exactly, so every machine lists the same filters for a vector.
 _GRID = 2.0**20
 
@@ -51,15 +54,12 @@ class CapFilters:
         block_cnt = max(2, math.ceil(math.log(direction_cnt, _MAX_WORDS_PER_BLOCK)))
         word_cnt = math.ceil(direction_cnt ** (1 / block_cnt))
 
-        def codes(count: int) -> np.ndarray:
-            return np.array([_product_code(space, block_cnt, word_cnt, random) for _ in range(count)])
-
-        trial = cls(codes(_TRIAL_CODES), math.cos(radius))
-        first, second = (trial.passed_by(side) for side in _pairs_at(threshold, space, random))
-        hits = sum(len(np.unique(np.intersect1d(*both) // word_cnt**block_cnt)) for both in zip(first, second))
-        hit_rate = (hits + 1) / (_TRIAL_CODES * _TRIAL_PAIRS + 2)
-        code_cnt = math.ceil(math.log(miss_rate) / math.log1p(-hit_rate))
-        return cls(np.ascontiguousarray(codes(code_cnt)[..., :dimensions]), trial.height)
+        codes = (_product_code(space, block_cnt, word_cnt, random) for _ in count())
+        tried = list(_codes_that_pass_trial(codes, math.cos(radius), _pairs_at(threshold, dimensions, random)))
+        # Misses fall geometrically with the number of codes.
+        code_cnt = math.ceil(len(tried) * math.log(miss_rate, _TRIAL_MISS_RATE))
+        chosen = [*tried, *islice(codes, max(code_cnt - len(tried), 0))][:code_cnt]
+        return cls(np.array([code[..., :dimensions] for code in chosen]), math.cos(radius))
 
     def passed_by(self, units: np.ndarray) -> Ragged:
         """For each unit vector, the numbers of all filters that it passes, in ascending order.
@@ -68,7 +68,8 @@ class CapFilters:
         lift it to the height, so every choice kept leads to a filter.
         """
         code_cnt, block_cnt, word_cnt, dimensions = self.words.shape
-        scores = (_on_grid(units) @ self.words.reshape(-1, dimensions).T).reshape(-1, block_cnt, word_cnt)
+        all_words = self.words.reshape(-1, dimensions)[:, : units.shape[1]]
+        scores = (_on_grid(units) @ all_words.T).reshape(-1, block_cnt, word_cnt)
         best = scores.max(axis=2)
         searches = np.flatnonzero(best.sum(axis=1) >= self.height)
         filters, reachable = searches % code_cnt, best.sum(axis=1)[searches]
@@ -101,7 +102,19 @@ def _product_code(dimensions: int, block_cnt: int, word_cnt: int, random: np.ran
     return _on_grid(np.array(blocks) / math.sqrt(block_cnt))
 
 
-def _pairs_at(cosine: float, dimensions: int, random: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
-    first, other = (unit_rows(random.standard_normal((_TRIAL_PAIRS, dimensions))) for _ in range(2))
+def _codes_that_pass_trial(codes: Iterator[np.ndarray], height: float, pairs: np.ndarray) -> Iterator[np.ndarray]:
+    """As many codes as it takes until hardly any of the pairs lacks a common filter."""
+    while pairs.shape[1] > _TRIAL_MISS_RATE * _TRIAL_PAIRS:
+        code = next(codes)
+        sides = map(CapFilters(code[None], height).passed_by, pairs)
+        met = np.intersect1d(*(passed.values * _TRIAL_PAIRS + passed.owners() for passed in sides)) % _TRIAL_PAIRS
+        pairs = np.delete(pairs, met, axis=1)
+        yield code
+
+
+def _pairs_at(cosine: float, dimensions: int, random: np.random.Generator) -> np.ndarray:
+    """Random pairs of unit vectors with this cosine. Of many dimensions, the first few stand for all."""
+    shape = _TRIAL_PAIRS, min(max(dimensions, 2), _TRIAL_DIMENSIONS)
+    first, other = (unit_rows(random.standard_normal(shape)) for _ in range(2))
     sideways = unit_rows(other - (first * other).sum(axis=1, keepdims=True) * first)
-    return first, cosine * first + math.sqrt(1 - cosine**2) * sideways
+    return np.array([first, cosine * first + math.sqrt(1 - cosine**2) * sideways])

@@ -41,36 +41,33 @@ def near_duplicate_vectors(
     it is missed with a probability of about `miss_rate`, and closer ones far more rarely. Caps narrow as the
     table grows, so that an average filter fills half a stripe.
 
-    A vector has no links if it is null, empty or zero, has a null or non-finite component, is not of the
-    table's most common length, or has a null id; in the last case its component is null and it is kept.
-    Repeated rows are linked like any copies, and rows with the same id share a component. An empty table
-    stays empty. Other columns are ignored.
+    A vector has no links if it is null, empty or zero, has a null or non-finite component, or has a null id;
+    in the last case its component is null and it is kept. Vectors of different lengths never link. Repeated
+    rows are linked like any copies, and rows with the same id share a component. An empty table stays empty.
+    Other columns are ignored.
     """
     if not 0 < threshold <= 1 or not 0 < miss_rate < 1:
         raise ValueError("The threshold must be above 0 and at most 1, and the miss rate between 0 and 1.")
     rows = vectors.select(F.col(id_column).cast("long").alias("id"), F.col(vector_column).alias("vector"))
-    is_sound = F.expr(
-        "id IS NOT NULL AND forall(vector, x -> coalesce(abs(x) < double('inf'), false)) AND exists(vector, x -> x != 0)"
-    )
-    lengths = rows.where(is_sound).groupBy(F.size("vector").alias("length")).count()
-    dimensions, vector_cnt = lengths.orderBy(F.desc("count"), "length").first() or (1, 1)
-    filters = CapFilters.design(dimensions, stripe_size / 2 / vector_cnt, threshold, miss_rate, seed)
+    is_finite = F.expr("forall(vector, x -> coalesce(abs(x) < double('inf'), false))")
+    is_sound = F.col("id").isNotNull() & is_finite & F.expr("exists(vector, x -> x != 0)")
+    dimensions, vector_cnt = rows.where(is_sound).agg(F.max(F.size("vector")), F.count("*")).first()
+    filters = CapFilters.design(dimensions or 1, stripe_size / 2 / (vector_cnt or 1), threshold, miss_rate, seed)
 
     # Two hashes identify a vector, so that the joins need not carry it.
     digest = F.struct(F.xxhash64("vector").alias("low"), F.xxhash64(F.lit(1), "vector").alias("high"))
-    rows = rows.withColumn("digest", F.when(is_sound & (F.size("vector") == dimensions), digest))
-    distinct = rows.where("digest IS NOT NULL").groupBy("digest").agg(
-        F.min("id").alias("node"), F.count("*").alias("copies"), F.first("vector").alias("vector")
-    )
-    passed = map_column("vector", lambda lists: filters.passed_by(_units(lists)).to_lists(), "array<long>", _BATCH_BYTES)
-    distinct = stored(distinct.withColumn("filters", passed), "distinct-vectors")
+    rows = rows.withColumn("digest", F.when(is_sound, digest))
+    copies = rows.where("digest IS NOT NULL").groupBy("digest")
+    distinct = copies.agg(F.min("id").alias("node"), F.count("*").alias("copies"), F.first("vector").alias("vector"))
+    passed = map_column("vector", partial(_passed_filters, filters=filters), "array<long>", _BATCH_BYTES)
+    distinct = stored(distinct.withColumns({"tag": F.col("digest.low"), "filters": passed}), "distinct-vectors")
 
     verify = partial(_verify_tile, filters=filters, threshold=threshold)
     tiles = _tiles(distinct, stripe_size)
-    found = map_groups(tiles, ["filter", "low", "high"], verify, "node long, tag long, links long, root long")
+    found = map_groups(tiles, ["filter", "length", "low", "high"], verify, "node long, tag long, links long, root long")
     found = stored(found, "vector-links")
     link_cnts = found.groupBy("node", "tag").agg(F.sum("links").alias("links"))
-    originals = distinct.selectExpr("digest", "node", "digest.low AS tag", "copies").join(link_cnts, ["node", "tag"], "left")
+    originals = distinct.select("digest", "node", "tag", "copies").join(link_cnts, ["node", "tag"], "left")
     counted = lookup(rows.select("id", "digest"), originals, ["digest"], "left")
     counted = stored(counted.selectExpr("id", "node", "nvl(copies - 1, 0) + nvl(links, 0) AS n_links"), "link-counts")
 
@@ -86,7 +83,7 @@ def near_duplicate_vectors(
 
 def _tiles(distinct: DataFrame, stripe_size: int) -> DataFrame:
     """Every vector in every tile `filter, low, high` of which its own `stripe` is one side."""
-    postings = distinct.selectExpr("explode(filters) AS filter", "node", "digest.low AS tag", "copies", "vector")
+    postings = distinct.selectExpr("explode(filters) AS filter", "node", "tag", "copies", "vector")
     sizes = postings.groupBy("filter").agg(F.ceil(F.count("*") / stripe_size).alias("stripe_cnt"))
     # Stored, so that Spark knows its size beforehand and spares the vectors a shuffle if it is small.
     crowded = stored(sizes.where("stripe_cnt > 1"), "crowded-filters")
@@ -94,11 +91,19 @@ def _tiles(distinct: DataFrame, stripe_size: int) -> DataFrame:
         "*", "pmod(tag, nvl(stripe_cnt, 1)) AS stripe", "explode(sequence(0, nvl(stripe_cnt, 1) - 1)) AS partner"
     )
     sides = {"low": F.least("stripe", "partner"), "high": F.greatest("stripe", "partner")}
-    return dealt.withColumns(sides).drop("stripe_cnt", "partner")
+    return dealt.withColumns({"length": F.size("vector"), **sides}).drop("stripe_cnt", "partner")
 
 
 def _units(lists: pa.Array) -> np.ndarray:
-    return unit_rows(lists.flatten().to_numpy(zero_copy_only=False).reshape(len(lists), -1))
+    """The vectors at length one. Zeros fill up the shorter ones."""
+    lengths = lists.value_lengths().to_numpy()
+    vectors = np.zeros((len(lists), lengths.max()))
+    vectors[np.arange(lengths.max()) < lengths[:, None]] = lists.flatten().to_numpy(zero_copy_only=False)
+    return unit_rows(vectors)
+
+
+def _passed_filters(lists: pa.Array, filters: CapFilters) -> pa.Array:
+    return filters.passed_by(_units(lists)).to_lists()
 
 
 def _verify_tile(tile: pa.Table, filters: CapFilters, threshold: float) -> pa.Table:
