@@ -35,6 +35,8 @@ _HASH_MULTIPLIER = np.uint32(0x9E3779B1)
 # Letters and all bytes of non-ASCII characters stand for themselves; everything else is a blank.
 _FOLDED = np.array([byte if byte > 127 or chr(byte).isalpha() else ord(" ") for byte in range(256)], np.uint32)
 _UNSEEN_SHARE = 0.01
+# A text's n-grams are far from independent, so even the longest counts as no more than this many observations.
+_MOST_OBSERVATIONS = 100
 _MAX_EXHAUSTIVE_LANGUAGES = 6
 _BATCH_BYTES = 256 * 1024
 
@@ -49,7 +51,7 @@ class LanguageModel:
     ngram_weights: np.ndarray
     """The log-likelihood ratio of each bit and hashed n-gram."""
     calibration: np.ndarray
-    """For each bit, the weights that turn its evidence and the text's length into log-odds."""
+    """For each bit, the weights that turn its evidence and the text's certainty into log-odds."""
     reliability: np.ndarray
     """For each language, its bits' shares in the distance."""
 
@@ -83,7 +85,7 @@ def fit_language_model(
     N-grams are counted over all those texts, whole. The classifiers' scale and reliability are then fitted on
     at most `calibration_size` texts per language. More than `MAX_LANGUAGES` labels are refused.
     """
-    rows = labelled.select(F.col(label_column).cast("string").alias("lang"), F.col(text_column).cast("string").alias("text"))
+    rows = labelled.select(*(F.col(name).cast("string") for name in (label_column, text_column))).toDF("lang", "text")
     rows = rows.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     text_cnts = dict(rows.groupBy("lang").count().orderBy("lang").take(MAX_LANGUAGES + 1))
     if len(text_cnts) > MAX_LANGUAGES:
@@ -97,9 +99,9 @@ def fit_language_model(
     ngram_weights = _bit_weights(_ngram_counts(rows, len(languages)), codewords)
 
     shares = F.lit([2.0 * calibration_size / count for count in text_cnts.values()])
-    likely = rows.withColumn("draw", sampling_rank("text")).where(F.col("draw") < F.get(shares, F.col("language").cast("int")))
-    weigh = partial(_evidence_lists, ngram_weights=ngram_weights)
-    weighed = likely.select("language", "draw", map_column("text", weigh, "array<double>", _BATCH_BYTES).alias("evidence"))
+    likely = rows.withColumn("draw", sampling_rank("text")).where(F.col("draw") < shares[F.col("language")])
+    weigh = map_column("text", partial(_evidence_lists, ngram_weights=ngram_weights), "array<double>", _BATCH_BYTES)
+    weighed = likely.select("language", "draw", weigh.alias("evidence"))
     sample = sorted(top_per_group(weighed, ["language"], ["draw"], calibration_size).collect())
     truth = np.array([row.language for row in sample], int)
     evidence = np.array([row.evidence for row in sample]).reshape(len(sample), codewords.shape[1] + 1)
@@ -175,14 +177,15 @@ def _bit_weights(counts: np.ndarray, codewords: np.ndarray) -> np.ndarray:
 
 
 def _evidence(texts: pa.Array, ngram_weights: np.ndarray) -> np.ndarray:
-    """For each text of n n-grams: each bit's summed weights over the root of n, and last that root."""
+    """For each text: each bit's mean n-gram weight times the text's certainty, and last that certainty."""
     sums, ngram_cnts = np.zeros((len(ngram_weights), len(texts))), np.zeros(len(texts))
     for ngrams in _ngrams(texts):
         ngram_cnts += ngrams.lengths
         for bit, weights in enumerate(ngram_weights):
             sums[bit] += Ragged(weights.take(ngrams.values), ngrams.offsets).reduce(np.add, 0)
-    roots = np.sqrt(np.maximum(ngram_cnts, 1))
-    return np.column_stack([*(sums / roots), roots])
+    ngram_cnts = np.maximum(ngram_cnts, 1)
+    certainty = (1 / ngram_cnts + 1 / _MOST_OBSERVATIONS) ** -0.5
+    return np.column_stack([*(sums / ngram_cnts * certainty), certainty])
 
 
 def _evidence_lists(texts: pa.Array, ngram_weights: np.ndarray) -> pa.Array:
