@@ -7,9 +7,9 @@
    named after the least of them, so that a group of near copies travels to few cells.
 3. A cell's sets are stored in a trie, and each of them searches it.
 
-Only connectivity is asked for, so no pair is compared once a chain of links joins it. That is what keeps a
-huge group of near copies linear. A large cell is first joined stripe by stripe. Afterwards only the sets
-outside its largest component search the other stripes, which leaves no link between components unseen.
+For the components, no pair is compared once a chain of links joins it. That is what keeps a huge group of
+near copies linear. A large cell is first joined stripe by stripe. Afterwards only the sets outside its
+largest component search the other stripes, which leaves no link between components unseen.
 """
 
 from __future__ import annotations
@@ -44,6 +44,7 @@ def similarity_classes(
     threshold: float = 0.8,
     id_column: str = "doc_id",
     text_column: str = "text",
+    count_links: bool = False,
     stripe_size: int = 512,
     block_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
@@ -52,7 +53,9 @@ def similarity_classes(
     A text's set holds its distinct runs of `shingle_words` words, with A to Z in lower case; a shorter text
     is one shingle. Two documents are linked if their sets' Jaccard similarity is at least `threshold`,
     compared in integers. Shingles are told apart by 58-bit hashes. `stripe_size` and `block_bytes` size the
-    tasks and do not affect the result.
+    tasks and do not affect the result. `count_links` adds `n_links`, the rows that are linked directly. Pairs
+    are counted where they are found and never stored, but that work grows with the square of a group of
+    distinct near copies.
 
     A null, empty or blank text has no shingles and no links, and a long one is processed whole. Rows with
     the same id share a component. A row with a null id has no links and a null component. An empty table
@@ -66,13 +69,17 @@ def similarity_classes(
 
     candidates = profiles.where("digest IS NOT NULL")
     alike = [F.first(name).alias(name) for name in ("n_shingles", "prefix_length", "tokens")]
-    sets = stored(candidates.groupBy("digest").agg(F.min("id").alias("id"), *alike), "distinct-sets")
+    sets = candidates.groupBy("digest").agg(F.min("id").alias("id"), F.count("*").alias("copies"), *alike)
+    sets = stored(sets, "distinct-sets")
     copies = lookup(candidates.select("digest", "id"), sets.selectExpr("digest", "id AS original"), ["digest"])
-    components = _join_cells(sets, copies.select("id", "original"), ratio, stripe_size)
+    members = _cell_members(sets, stripe_size)
+    classes = _with_component(profiles, _join_cells(members, sets, copies.select("id", "original"), ratio, stripe_size))
 
-    return _with_component(profiles.select("id", "n_shingles"), components).select(
-        F.col("id").alias(id_column), "n_shingles", F.col("component").alias("component_id")
-    )
+    columns = [F.col("id").alias(id_column), "n_shingles", F.col("component").alias("component_id")]
+    if not count_links:
+        return classes.select(*columns)
+    counted = lookup(classes, _link_counts(members, sets, ratio), ["digest"], "left")
+    return counted.select(*columns, F.zeroifnull("n_links").alias("n_links"))
 
 
 def _shingle_sets(texts: pa.ChunkedArray, shingle_words: int) -> Ragged:
@@ -103,7 +110,9 @@ def _ordered_sets(blocks: TextBlocks, shingle_words: int, threshold: Fraction) -
     )
 
 
-def _order_block(block: pa.Table, answers: pa.Table, census: Census, shingle_words: int, threshold: Fraction) -> pa.Table:
+def _order_block(
+    block: pa.Table, answers: pa.Table, census: Census, shingle_words: int, threshold: Fraction
+) -> pa.Table:
     sets = _shingle_sets(block["text"], shingle_words)
     frequencies = census.totals(sets.values, np.ones(len(sets.values), np.int8), answers)
     is_shared = frequencies > 1
@@ -128,19 +137,25 @@ def _order_block(block: pa.Table, answers: pa.Table, census: Census, shingle_wor
     )
 
 
-def _cell_members(sets: DataFrame, stripe_size: int) -> DataFrame:
-    """`cell, id, units, stripe_cnt`, such that every two similar sets are together in at least one cell."""
+def _postings(sets: DataFrame) -> DataFrame:
+    """Every token that stands among the first of several sets, with each such set's `id` and the token's `cell`."""
     units = F.ceil(F.size("tokens") / _TOKENS_PER_UNIT).alias("units")
     prefixes = sets.select("id", units, F.slice("tokens", 1, F.col("prefix_length").cast("int")).alias("prefix"))
     postings = prefixes.select("id", "units", F.explode("prefix").alias("token"))
-    cells = postings.groupBy("token").agg(F.min("id").alias("cell"), F.max("id").alias("last")).where("cell < last")
-    members = stored(lookup(postings, cells, ["token"]).select("cell", "id", "units").distinct(), "cell-members")
+    cells = postings.groupBy("token").agg(F.min("id").alias("cell"), F.count("*").alias("holders"))
+    return lookup(postings, cells.where("holders > 1"), ["token"])
+
+
+def _cell_members(sets: DataFrame, stripe_size: int) -> DataFrame:
+    """`cell, id, units, stripe_cnt`, such that every two similar sets are together in at least one cell."""
+    members = stored(_postings(sets).select("cell", "id", "units").distinct(), "cell-members")
     return lookup(members, members.groupBy("cell").agg(_stripe_cnt(stripe_size).alias("stripe_cnt")), ["cell"])
 
 
-def _join_cells(sets: DataFrame, known_links: DataFrame, threshold: Fraction, stripe_size: int) -> DataFrame:
+def _join_cells(
+    members: DataFrame, sets: DataFrame, known_links: DataFrame, threshold: Fraction, stripe_size: int
+) -> DataFrame:
     """`node, component` for all linked documents."""
-    members = _cell_members(sets, stripe_size)
     # The set that names a cell visits all its stripes, which usually connects them at once.
     stripes = F.when(F.col("id") == F.col("cell"), _all_of("stripe_cnt")).otherwise(F.array(_one_of("stripe_cnt")))
     within = members.select("cell", F.explode(stripes).alias("stripe"), "id", F.col("id").alias("component"))
@@ -180,9 +195,7 @@ def _search_tiles(tiles: DataFrame, sets: DataFrame, threshold: Fraction) -> Dat
 
 def _search_tile(tile: pa.Table, threshold: Fraction) -> pa.Table:
     """A spanning forest of the links between the tile's probes and its stored sets."""
-    lists = tile["tokens"].combine_chunks()
-    tokens = Ragged(lists.values.to_numpy(), lists.offsets.to_numpy())
-    sets = [OrderedSet(size, tokens[row]) for row, size in enumerate(tile["n_shingles"].to_pylist())]
+    sets = _sets_of(tile)
     components = tile["component"].to_numpy().copy()
     held = np.flatnonzero(tile["is_stored"].to_numpy())
     trie = SetTrie([sets[row] for row in held], threshold)
@@ -200,6 +213,35 @@ def _search_tile(tile: pa.Table, threshold: Fraction) -> pa.Table:
     return pa.table({"component": merged, "other": components[witnesses]})
 
 
+def _link_counts(members: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """`digest, n_links`. Every set searches all stripes of its cells, and a pair counts in one cell only."""
+    openers = _postings(sets).groupBy("cell", "id").agg(F.collect_list("token").alias("openers"))
+    visits = openers.join(members.select("cell", "id", "stripe_cnt").distinct(), ["cell", "id"])
+    tiles = visits.withColumn("stripe", F.explode(_all_of("stripe_cnt")))
+    tiles = lookup(tiles.withColumn("is_stored", F.col("stripe") == _one_of("stripe_cnt")), sets, ["id"])
+    count = partial(_count_tile, threshold=threshold)
+    found = map_groups(tiles, ["cell", "stripe"], count, "digest binary, links long")
+    return found.union(sets.selectExpr("digest", "copies - 1")).groupBy("digest").agg(F.sum("links").alias("n_links"))
+
+
+def _count_tile(tile: pa.Table, threshold: Fraction) -> pa.Table:
+    """For each set, the rows of the similar stored sets whose first token in common with it leads to this cell."""
+    sets, copies = _sets_of(tile), tile["copies"].to_pylist()
+    held = np.flatnonzero(tile["is_stored"].to_numpy())
+    trie = SetTrie([sets[row] for row in held], threshold)
+    links = [
+        sum(copies[held[number]] for number in trie.search(sets[row], openers=set(own)) if held[number] != row)
+        for row, own in enumerate(tile["openers"].to_pylist())
+    ]
+    return pa.table({"digest": tile["digest"], "links": links})
+
+
+def _sets_of(tile: pa.Table) -> list[OrderedSet]:
+    lists = tile["tokens"].combine_chunks()
+    tokens = Ragged(lists.values.to_numpy(), lists.offsets.to_numpy())
+    return [OrderedSet(size, tokens[row]) for row, size in enumerate(tile["n_shingles"].to_pylist())]
+
+
 def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
     joined = lookup(rows, components.withColumnRenamed("node", "id"), ["id"], "left")
     return joined.withColumn("component", F.coalesce("component", "id"))

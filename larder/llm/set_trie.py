@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Container, Iterator, Sequence
 from dataclasses import dataclass, field
 from fractions import Fraction
 from itertools import pairwise
@@ -55,22 +55,30 @@ class SetTrie:
                 forks = [low, *(place + 1 for place in range(low, high - 1) if shared[place] == depth), high]
                 pending += [(siblings[-1].children, *branch, depth) for branch in pairwise(forks)]
 
-    def search(self, probe: OrderedSet, is_settled: Callable[[np.ndarray], bool]) -> Iterator[int]:
+    def search(
+        self,
+        probe: OrderedSet,
+        is_settled: Callable[[np.ndarray], bool] | None = None,
+        openers: Container[int] | None = None,
+    ) -> Iterator[int]:
         """The numbers of the stored sets that are similar enough to `probe`.
 
         A subtree is left when what remains of the probe, or of the subtree's sets, cannot make up the
-        required overlap. It is also left when `is_settled` says that its members no longer matter.
+        required overlap. It is also left when `is_settled` says that its members no longer matter, or when
+        the first token that it has in common with the probe is not one of the `openers`.
         """
         debt = self._cost * probe.size
         pending = [(root, 0, probe.tokens) for root in self._roots]
         while pending:
             node, overlap, unseen = pending.pop()
-            if is_settled(node.members):
+            if is_settled and is_settled(node.members):
                 continue
             if len(node.path) and len(unseen):
                 places = unseen.searchsorted(node.path, "right")
-                overlap += int(np.count_nonzero(unseen[places - 1] == node.path))
-                unseen = unseen[places[-1] :]
+                common = node.path[unseen[places - 1] == node.path]
+                if openers is not None and not overlap and len(common) and common[0] not in openers:
+                    continue
+                overlap, unseen = overlap + len(common), unseen[places[-1] :]
             probe_reserve = self._gain * len(unseen) - self._cost * node.least_size
             if self._gain * overlap + min(probe_reserve, node.best_reserve) < debt:
                 continue
