@@ -8,6 +8,7 @@ only into that shard, and removing one moves only the records that it held.
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Mapping, Sequence
 
@@ -32,12 +33,15 @@ def rendezvous_shard(key: Column, weights: Mapping[int, float], seed: int = 0) -
     if not any(weights.values()) or not all(0 <= weight < math.inf for weight in weights.values()):
         raise ValueError("Shard weights must be finite and not negative, and at least one must be positive.")
     key_hash = F.xxhash64(F.lit(seed), key.cast("string"))
+    # One constant holds all shards, so the plan does not grow with their number.
+    entries = [{"shard": shard, "weight": weight} for shard, weight in weights.items() if weight]
+    shards = F.from_json(F.lit(json.dumps(entries)), "array<struct<shard: int, weight: double>>")
 
-    def draw(shard: int) -> Column:
-        uniform = (F.shiftrightunsigned(F.xxhash64(key_hash, F.lit(shard)), 12) + 0.5) / 2.0**52
-        return F.struct((-F.log(uniform) / weights[shard]).alias("wait"), F.lit(shard).alias("shard"))
+    def draw(entry: Column) -> Column:
+        uniform = (F.shiftrightunsigned(F.xxhash64(key_hash, entry["shard"]), 12) + 0.5) / 2.0**52
+        return F.struct((-F.log(uniform) / entry["weight"]).alias("wait"), entry["shard"].alias("shard"))
 
-    return F.array_min(F.array(*(draw(shard) for shard in weights if weights[shard])))["shard"]
+    return F.array_min(F.transform(shards, draw))["shard"]
 
 
 def assign_shards(
