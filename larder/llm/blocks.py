@@ -73,7 +73,7 @@ class Census:
     def take(
         self, blocks: TextBlocks, entries: Callable[..., tuple[np.ndarray, np.ndarray]], *answers: DataFrame
     ) -> DataFrame:
-        """The answers for all blocks. `entries` is called like `TextBlocks.apply`'s work and gives hashes and values."""
+        """The answers for all blocks. `entries` gives a block's hashes and values, and may use earlier `answers`."""
         reports = blocks.apply(
             lambda block, *answered: self._report(block["block"][0], *entries(block, *answered)),
             "bucket long, block long, start long, keys binary, totals binary",

@@ -143,7 +143,8 @@ class _Reader:
         parent, region = self._current, _region(tag, attributes)
         if parent.region == Region.HIDDEN:
             region = Region.HIDDEN
-        element = Element(tag, parent, parent.depth + 1, region, parent.is_link or (tag == "a" and "href" in attributes.lower()))
+        is_link = parent.is_link or (tag == "a" and "href" in attributes.lower())
+        element = Element(tag, parent, parent.depth + 1, region, is_link)
         element.block = element if tag in _BLOCK_TAGS else parent.block
         element.has_lead = tag in ("h1", "main")
         self._elements.append(element)

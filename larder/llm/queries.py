@@ -47,7 +47,7 @@ def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's predicted language, by a model that has not seen the held-out third."""
-    docs = spread(read_table(spark, folder, "documents")).select("doc_id", "text", "lang", is_held_out().alias("held_out"))
+    docs = spread(read_table(spark, folder, "documents")).withColumn("held_out", is_held_out())
     model = fit_language_model(docs.where("NOT held_out"))
     return identify_language(docs, model).select("doc_id", "held_out", "lang_pred", "score", "ambiguous")
 
@@ -93,7 +93,7 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What every document loses to 13-word runs that an earlier one holds, with a digest of the words kept."""
     cleaned = remove_repeated_passages(read_table(spark, folder, "documents"), window=13)
-    kept_words = F.trim(F.regexp_replace("text", r"\s{2,}|[\t-\r]", " "))
+    kept_words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"\s{2,}|[\t-\r]", " "))
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
 
 

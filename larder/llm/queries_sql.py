@@ -7,7 +7,9 @@ WITH RECURSIVE split AS (
     ) AS words
     FROM documents
 ),
-words AS (SELECT doc_id, len(words) AS n_words, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split),
+words AS (
+    SELECT doc_id, len(words) AS n_words, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split
+),
 shingles AS MATERIALIZED (
     SELECT DISTINCT doc_id, shingle FROM (
         SELECT doc_id, place, n_words,
@@ -36,7 +38,9 @@ SELECT doc_id, n_shingles, min(origin) AS component_id FROM sizes JOIN reached U
 
 REPEATED_PASSAGES = r"""
 WITH split AS (SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words FROM documents),
-words AS (SELECT doc_id, len(words) AS n_words, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split),
+words AS (
+    SELECT doc_id, len(words) AS n_words, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split
+),
 passages AS (
     SELECT *, string_agg(word, ' ') OVER (
         PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING
