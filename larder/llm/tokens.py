@@ -8,11 +8,14 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from larder.llm.arrays import Ragged, offsets_of
+from larder.llm.words import hash_each
 
-_MAX_MEMO_BYTES = 32 * 1024 * 1024
+_MAX_MEMO_BYTES = 64 * 1024 * 1024
+_MEMO_SLOTS = 1 << 23
 _WORDS_PER_CALL = 2000
 
 # The bytes with which a Unicode white-space character outside ASCII starts in UTF-8.
@@ -67,8 +70,7 @@ class Encoder:
         doubtful = [*_WIDE_SPACE_LEADS, *(token["content"].encode()[0] for token in config["added_tokens"])]
         self._starts_word = (np.arange(256) > ord(" ")) & ~np.isin(np.arange(256), doubtful)
         self.vocabulary_size = self._tokenizer.get_vocab_size()
-        self._words = pa.array([], pa.binary())
-        self._ids = Ragged(np.empty(0, "<u4"), offsets_of([]))
+        self._forget()
 
     def encode(self, texts: pa.Array | pa.ChunkedArray, end_id: int) -> Ragged:
         """Each text's ids followed by `end_id`, as little-endian unsigned 32-bit integers. Null counts as empty."""
@@ -81,31 +83,63 @@ class Encoder:
         is_edge[text.offsets] = True
         edges = np.flatnonzero(is_edge)
 
-        codes = self._learn(Ragged(text.values, edges).to_binary())
-        ids = Ragged(codes, np.searchsorted(edges, text.offsets)).expand(self._ids)
-        self._forget()
+        words = Ragged(text.values, edges).to_binary().dictionary_encode()
+        codes = Ragged(words.indices.to_numpy(), np.searchsorted(edges, text.offsets))
+        ids = codes.expand(self._ids_of(words.dictionary))
         return Ragged(np.insert(ids.values, ids.offsets[1:], end_id), offsets_of(ids.lengths + 1))
 
-    def _learn(self, words: pa.Array) -> np.ndarray:
-        """Encode the words that are new, and return every word's row in the memo."""
-        known_cnt = len(self._words)
-        coded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        new_words = coded.dictionary[known_cnt:].view(pa.string()).to_numpy(zero_copy_only=False).tolist()
-        ids, lengths = [self._ids.values], [self._ids.lengths]
-        for start in range(0, len(new_words), _WORDS_PER_CALL):
-            some = new_words[start : start + _WORDS_PER_CALL]
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoding.ids, "<u4"))
-            lengths.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some)))
-        self._words, self._ids = coded.dictionary, Ragged(np.concatenate(ids), offsets_of(np.concatenate(lengths)))
-        return coded.indices.to_numpy()[known_cnt:]
+    def _ids_of(self, words: pa.BinaryArray) -> Ragged:
+        """The ids of distinct words. A word's hash leads to the one row of the memo that can hold it."""
+        if self._words.nbytes + self._ids.nbytes > _MAX_MEMO_BYTES:
+            self._forget()
+        slots = (hash_each(words) % _MEMO_SLOTS).astype(np.intp)
+        rows = self._rows[slots]
+        new = np.flatnonzero(pc.not_equal(self._words.rows.take(rows).to_binary(), words))
+        # The first word to claim a slot keeps it, since early words tend to be the frequent ones.
+        claiming = new[rows[new] == 0]
+        rows[new] = len(self._words.rows) + np.arange(len(new))
+        for start in range(0, len(new), _WORDS_PER_CALL):
+            self._learn(words.take(new[start : start + _WORDS_PER_CALL]))
+        self._rows[slots[claiming]] = rows[claiming]
+        return self._ids.rows.take(rows)
+
+    def _learn(self, words: pa.BinaryArray) -> None:
+        texts = words.view(pa.string()).to_numpy(zero_copy_only=False).tolist()
+        encoding = self._tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
+        lengths = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(texts))
+        self._ids.extend(Ragged(np.array(encoding.ids, "<u4"), offsets_of(lengths)))
+        self._words.extend(Ragged.of_bytes(words))
 
     def _forget(self) -> None:
-        """Keep the memo bounded. The words met first stay, since they tend to be the frequent ones."""
-        while self._words.nbytes + self._ids.values.nbytes > _MAX_MEMO_BYTES:
-            kept = len(self._words) * 3 // 4
-            self._words = self._words[:kept]
-            self._ids = Ragged(self._ids.values[: self._ids.offsets[kept]], self._ids.offsets[: kept + 1])
+        self._rows = np.zeros(_MEMO_SLOTS, np.int32)
+        self._words, self._ids = _Shelf("u1"), _Shelf("<u4")
+
+
+class _Shelf:
+    """Ragged rows with room to grow, so that adding some does not copy all. Row 0 is empty."""
+
+    def __init__(self, kind: str):
+        self._values, self._offsets = np.empty(0, kind), np.zeros(2, np.int64)
+        self.rows = Ragged(self._values, self._offsets)
+
+    @property
+    def nbytes(self) -> int:
+        return self.rows.values.nbytes + self.rows.offsets.nbytes
+
+    def extend(self, more: Ragged) -> None:
+        self._values, values = _appended(self._values, len(self.rows.values), more.values)
+        self._offsets, offsets = _appended(self._offsets, len(self.rows), more.offsets + len(self.rows.values))
+        self.rows = Ragged(values, offsets)
+
+
+def _appended(space: np.ndarray, start: int, more: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """`space` with `more` written from `start` on, enlarged if need be, and the part of it that is now in use."""
+    end = start + len(more)
+    if end > len(space):
+        space, old = np.empty(2 * end, space.dtype), space
+        space[:start] = old[:start]
+    space[start:end] = more
+    return space, space[:end]
 
 
 def _works_by_word(config: dict) -> bool:

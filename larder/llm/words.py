@@ -14,6 +14,10 @@ import xxhash
 from larder.llm.arrays import GOLDEN_GAMMA, Ragged, mix, offsets_of
 
 
+def hash_each(words: pa.BinaryArray) -> np.ndarray:
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, words.to_numpy(zero_copy_only=False)), np.uint64, len(words))
+
+
 @dataclass(frozen=True)
 class Words:
     """The words of a batch of texts."""
@@ -38,10 +42,8 @@ class Words:
         ends = np.flatnonzero(in_word & ~continues[1:]) + 1
 
         coded = Ragged(data[in_word], offsets_of(ends - starts)).to_binary().dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
-        vocabulary = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))
         codes = Ragged(coded.indices.to_numpy(), np.searchsorted(starts, text_bytes.offsets))
-        return cls(text_bytes, starts, codes, vocabulary)
+        return cls(text_bytes, starts, codes, hash_each(coded.dictionary))
 
     def remaining(self) -> np.ndarray:
         """For each word, the number of words from it to the end of its text."""
