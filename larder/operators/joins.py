@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
+from itertools import takewhile
+from os.path import commonprefix
 from threading import Lock
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
@@ -70,9 +72,9 @@ class KeySet:
     def restrict(self, table: DataFrame) -> DataFrame:
         """The rows of `table` whose value is in the set.
 
-        The least values are pushed into the scan one by one, and the others as their range. So a small set
-        reads only its own pages of a sorted table, and a few old keys do not widen the range of recent ones.
-        A larger set is then broadcast if it is under the size limit, and otherwise joined by shuffle.
+        A small set is pushed into the scan value by value, and reads only its own pages of a sorted table.
+        A larger one is pushed in as its range, which a few much older keys do not widen. It is then broadcast
+        if it is under the size limit, and otherwise joined by shuffle.
         """
         with self._measuring:
             self._restriction = self._restriction or self._measure()
@@ -86,20 +88,27 @@ class KeySet:
         greatest, size, least = extent.select("*", least.scalar().cast("array<string>")).first()
 
         kind = values.schema[0].dataType.simpleString()
-        *listed, greatest = (F.lit(text).cast(kind) for text in (*least, greatest))
-        may_match = F.lit(False)
-        for start in range(0, min(len(listed), MAX_LISTED_KEYS), _KEYS_PER_LIST):
-            may_match |= key.isin(listed[start : start + _KEYS_PER_LIST])
-        if len(listed) <= MAX_LISTED_KEYS:
-            return lambda table: table.where(may_match)
-
-        may_match |= key.between(listed[-1], greatest)
+        if len(least) <= MAX_LISTED_KEYS:
+            is_listed = _is_one_of(key, least, kind)
+            return lambda table: table.where(is_listed)
+
+        leading_digits = commonprefix([least[-1], greatest])
+        strays = list(takewhile(lambda text: not text.startswith(leading_digits), least))
+        in_range = key.between(F.lit(least[len(strays)]).cast(kind), F.lit(greatest).cast(kind))
+        may_match = _is_one_of(key, strays, kind) | in_range
         values = self._keep(values) if self._keep else values
         if size <= self._max_broadcast_bytes:
             return lambda table: table.where(may_match).join(F.broadcast(values), self.column, "left_semi")
         return lambda table: lookup(table.where(may_match), values, [self.column], "left_semi")
 
 
+def _is_one_of(key: Column, texts: Sequence[str], kind: str) -> Column:
+    is_listed = F.lit(False)
+    for start in range(0, len(texts), _KEYS_PER_LIST):
+        is_listed |= key.isin([F.lit(text).cast(kind) for text in texts[start : start + _KEYS_PER_LIST]])
+    return is_listed
+
+
 def _total_bytes(columns: Sequence[str]) -> str:
     lengths = "".join(f"zeroifnull(octet_length(string(`{name}`))) + " for name in columns)
     return f"sum({lengths}{_ROW_OVERHEAD_BYTES}) AS size"

@@ -201,6 +201,7 @@ def test_a_vault_that_rereads_staging_skips_the_versions_that_were_replaced(site
 
 
 def test_free_running_jobs_overlap_and_leave_clean_tables(site):
+    site.receive("12:00", 1, raw_order(1))
     documents = DocumentStore(site.input)
     first, second, third = (
         job_named(name, site.warehouse, site.messages(), documents, reread_staging=True) for name in JOB_NAMES
@@ -215,7 +216,6 @@ def test_free_running_jobs_overlap_and_leave_clean_tables(site):
                 time.sleep(0.1)
         second.apply(load, batch)
 
-    site.receive("12:00", 1, raw_order(1))
     running = FreeRunning([first, replace(second, apply=load_while_staging_advances), third], "200 milliseconds")
     running.wait(until=lambda: min(site.load_numbers()) >= 2)
     running.drain()
@@ -252,7 +252,7 @@ def test_batches_that_the_archive_has_passed_stay_apart_and_count_at_their_own_t
     site.run(*JOB_NAMES, *options)
     counted = [("u1", "Soup", 1), ("u1", "Drink", 1), ("u2", "Soup", 1)]
     assert_rows(site.warehouse.counters(model.USER_CATEGORY_COUNTERS), counted)
-    assert (min(site.load_numbers()) > 2) == bool(options)
+    assert site.load_numbers()[:2] == ([2, 3] if options else [1, 2])
 
 
 def test_a_load_that_fails_between_two_writes_has_written_some_tables_and_shows_none(site):
