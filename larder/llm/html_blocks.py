@@ -61,6 +61,9 @@ class Region(IntEnum):
     ARTICLE = 6
 
 
+_CONTENT_TAGS = {"article": Region.ARTICLE, "main": Region.MAIN}
+
+
 @dataclass(slots=True, eq=False)
 class Element:
     tag: str
@@ -75,6 +78,8 @@ class Element:
     has_lead: bool = False
     """Whether a main heading or the main element lies in it."""
     in_article: bool = False
+    span: range = range(0)
+    """The numbers, in page order, of this element and all that lie in it."""
 
 
 @dataclass(slots=True)
@@ -167,12 +172,17 @@ class _Reader:
         """Add up sizes from the leaves, and then hand regions down from the root."""
         self._end_block()
         root, *inner = self._elements
+        for number, element in enumerate(self._elements):
+            element.span = range(number, number + 1)
         for element in reversed(inner):
-            element.parent.prose_chars += element.prose_chars
-            element.parent.has_lead |= element.has_lead
+            parent = element.parent
+            parent.prose_chars += element.prose_chars
+            parent.has_lead |= element.has_lead
+            parent.span = range(parent.span.start, max(parent.span.stop, element.span.stop))
         for element in inner:
-            if element.region == Region.SUSPECT and element.has_lead and 2 * element.prose_chars > root.prose_chars:
-                element.region = Region.UNMARKED
+            is_major = element.tag in _CONTENT_TAGS or 2 * element.prose_chars > root.prose_chars
+            if element.region == Region.SUSPECT and element.has_lead and is_major:
+                element.region = _CONTENT_TAGS.get(element.tag, Region.UNMARKED)
             weaker, stronger = sorted((element.region, element.parent.region))
             element.region = weaker if weaker < Region.UNMARKED else stronger
             element.in_article = element.parent.in_article or element.region == Region.ARTICLE
@@ -213,8 +223,4 @@ def _region(tag: str, attributes: str) -> Region:
     if tag in ("html", "body"):
         return Region.UNMARKED
     named = _named_region(f"{values.get('class', '')} {values.get('id', '')}")
-    if named < Region.UNMARKED:
-        return named
-    if "article" in (tag, role):
-        return Region.ARTICLE
-    return Region.MAIN if "main" in (tag, role) else named
+    return named if named < Region.UNMARKED else _CONTENT_TAGS.get(tag) or _CONTENT_TAGS.get(role, named)

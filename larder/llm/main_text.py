@@ -24,13 +24,15 @@ from larder.llm.tasks import map_column
 
 # Log-odds of being content per unit of each feature of a block's shape, before any training.
 PRIOR_WEIGHTS = {
-    "constant": -3.0,
+    "constant": -4.5,
     "log_length": 0.7,
     "link_share": -5.0,
     "ends_sentence": 0.5,
     "is_paragraph": 1.0,
     "is_heading": 1.5,
-    "family_share": 3.0,
+    "is_main_heading": 2.0,
+    "family_share": 2.0,
+    "in_core": 3.0,
 }
 # Log-odds that markup adds. A block outside the region that holds the page's content loses as much.
 _REGION_ODDS = {Region.UNMARKED: 0.0, Region.MAIN: 2.5, Region.ARTICLE: 5.0}
@@ -124,12 +126,22 @@ def _family(block: Block) -> Element:
     return container.block
 
 
+def _core(family_chars: Counter[Element]) -> range:
+    """The span of the element with most prose close below it. Holding the main heading counts in its favour."""
+    scores = Counter(family_chars)
+    for family, chars in family_chars.items():
+        if family.parent and family.parent.tag not in ("body", "html"):
+            scores[family.parent.block] += chars / 2
+    core = max(scores, key=lambda element: scores[element] * (1.5 if element.has_lead else 1), default=None)
+    return core.span if core else range(0)
+
+
 def _shapes(blocks: list[Block]) -> list[tuple[float, ...]]:
     """Each block's features, in the order of `PRIOR_WEIGHTS`."""
     families, family_chars = list(map(_family, blocks)), Counter()
     for block, family in zip(blocks, families):
         family_chars[family] += _prose_chars(block)
-    largest = max(family_chars.values(), default=0) or 1
+    largest, core = max(family_chars.values(), default=0) or 1, _core(family_chars)
     return [
         (
             1.0,
@@ -138,7 +150,9 @@ def _shapes(blocks: list[Block]) -> list[tuple[float, ...]]:
             float(block.text.endswith(_SENTENCE_ENDS)),
             float(block.element.tag in _PARAGRAPH_TAGS),
             float(block.element.tag in _HEADING_TAGS),
+            float(block.element.tag == "h1"),
             family_chars[family] / largest,
+            float(block.element.span.start in core),
         )
         for block, family in zip(blocks, families)
     ]

@@ -36,6 +36,10 @@ LAYOUTS = [
     f"""<article><header><h1>Harbour</h1></header><p>{FIRST}<div class="ad">{CHATTER}</div><p>Yes.
         <div class="share">Share</div><!-- <p>{CHATTER} --><p style="display: none">x<P TITLE="a > b">{SECOND}""",
     f"<div>{MENU}</div><div>{''.join(f'<div>{block}</div>' for block in STORY_BLOCKS)}</div><div>{MENU}</div>",
+    f"""<div><div><p>{CHATTER}</p></div><div>{MENU}</div></div><div>{STORY}</div>
+        <div><h3>2 replies</h3>{f"<div><a href='/u'>Ann</a><p>{CHATTER}</p></div>" * 2}</div>""",
+    f"<div>{MENU}</div><div><h1>Harbour</h1>{''.join(f'<div><p>{block}</div>' for block in STORY_BLOCKS[1:])}</div>",
+    f"<article class='post has-comments'>{STORY}</article><div class='comments'>{f'<p>{CHATTER}' * 9}</div>",
 ]
 PAGES = {
     **{layout: STORY_BLOCKS for layout in LAYOUTS},

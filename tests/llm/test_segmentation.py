@@ -3,7 +3,6 @@ import random
 from collections import Counter, defaultdict
 from pathlib import Path
 
-import numpy as np
 import pytest
 from sentencepiece import SentencePieceProcessor
 
