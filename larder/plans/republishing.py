@@ -39,8 +39,8 @@ def _member_text(key: str, value_pattern: str) -> Column:
 
     An accepted message has the key in its payload, so a single occurrence can only be that one.
     """
-    occurs_once = F.regexp_count("body", F.lit(f'"{key}"')) == 1
-    return F.when(occurs_once, F.regexp_extract("body", rf'"{key}"\s*:\s*{value_pattern}', 0)).otherwise("")
+    is_not_repeated = F.substring_index("body", f'"{key}"', 2) == F.col("body")
+    return F.when(is_not_repeated, F.regexp_extract("body", rf'"{key}"\s*:\s*{value_pattern}', 0)).otherwise("")
 
 
 def _spliced() -> Column:
