@@ -17,7 +17,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from larder.llm.arrays import Ragged, mix
-from larder.llm.tasks import map_column
+from larder.llm.tasks import as_text, map_column
 from larder.llm.words import Words
 
 _SAMPLE_BYTES = 4
@@ -43,8 +43,7 @@ def fingerprint(text: Column | str, samples: int = 64, weighting: Weighting = te
     """
     if samples < 1:
         raise ValueError("A fingerprint needs at least one sample.")
-    text = F.col(text) if isinstance(text, str) else text
-    return map_column(text.cast("string"), partial(_sign, samples=samples, weighting=weighting, seed=seed), "binary")
+    return map_column(as_text(text), partial(_sign, samples=samples, weighting=weighting, seed=seed), "binary")
 
 
 def likeness(first: Column, second: Column) -> Column:

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from larder.llm.arrays import Ragged, offsets_of, ranges
 from larder.llm.blocks import Census, TextBlocks
 from larder.llm.set_trie import OrderedSet, SetTrie
-from larder.llm.tasks import BATCH_BYTES, map_groups
+from larder.llm.tasks import BATCH_BYTES, ids_and_texts, map_groups
 from larder.llm.words import Words
 from larder.operators.graph import connected_components
 from larder.operators.joins import lookup
@@ -64,7 +64,7 @@ def similarity_classes(
     if shingle_words < 1 or not 0 < threshold <= 1:
         raise ValueError("A shingle needs at least one word, and the threshold must be above 0 and at most 1.")
     ratio = Fraction(threshold).limit_denominator(1_000_000)
-    rows = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
+    rows = ids_and_texts(docs, id_column, text_column)
     profiles = stored(_ordered_sets(TextBlocks.of(rows, block_bytes), shingle_words, ratio), "shingle-sets")
 
     candidates = profiles.where("digest IS NOT NULL")

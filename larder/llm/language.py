@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from larder.llm.arrays import Ragged
 from larder.llm.learning import fit_logistic, logistic_loss, sampling_rank
-from larder.llm.tasks import map_column, map_partitions
+from larder.llm.tasks import as_text, map_column, map_partitions
 from larder.operators.ordering import top_per_group
 
 UNDETERMINED = "und"
@@ -85,7 +85,7 @@ def fit_language_model(
     N-grams are counted over all those texts, whole. The classifiers' scale and reliability are then fitted on
     at most `calibration_size` texts per language. More than `MAX_LANGUAGES` labels are refused.
     """
-    rows = labelled.select(*(F.col(name).cast("string") for name in (label_column, text_column))).toDF("lang", "text")
+    rows = labelled.select(as_text(label_column).alias("lang"), as_text(text_column).alias("text"))
     rows = rows.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     text_cnts = dict(rows.groupBy("lang").count().orderBy("lang").take(MAX_LANGUAGES + 1))
     if len(text_cnts) > MAX_LANGUAGES:
@@ -120,7 +120,7 @@ def identify_language(
     """
     classify = partial(model.classify, ambiguity_ratio=ambiguity_ratio)
     kind = "struct<lang_pred: string, score: double, ambiguous: boolean>"
-    verdict = map_column(F.col(text_column).cast("string"), classify, kind, _BATCH_BYTES)
+    verdict = map_column(as_text(text_column), classify, kind, _BATCH_BYTES)
     return docs.withColumns({name: verdict[name] for name in ("lang_pred", "score", "ambiguous")})
 
 

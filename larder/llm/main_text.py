@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from larder.llm.html_blocks import Block, Element, Region, text_blocks
 from larder.llm.learning import fit_logistic, sampling_rank
 from larder.llm.min_cut import source_side
-from larder.llm.tasks import map_column
+from larder.llm.tasks import as_text, map_column
 
 # Log-odds of being content per unit of each feature of a block's shape, before any training.
 PRIOR_WEIGHTS = {
@@ -59,13 +59,12 @@ def main_text(page: Column | str, weights: Sequence[float] = tuple(PRIOR_WEIGHTS
     boilerplate. The result depends on the page and the `weights` of `fit_block_weights` alone, so repeated
     rows get equal texts and no other column matters.
     """
-    page = F.col(page) if isinstance(page, str) else page
     shape_weights = np.array(weights)
 
     def extract(pages: pa.Array) -> pa.Array:
         return pa.array([extract_page(own or "", shape_weights) for own in pages.to_pylist()], pa.string())
 
-    return map_column(page.cast("string"), extract, "string")
+    return map_column(as_text(page), extract, "string")
 
 
 def fit_block_weights(pages: DataFrame, html_column: str = "html", sample_size: int = 1000) -> tuple[float, ...]:
@@ -74,7 +73,7 @@ def fit_block_weights(pages: DataFrame, html_column: str = "html", sample_size:
     Pages that mark their article and their furniture label their own blocks. What is learned about the blocks'
     shape carries over to pages that do not. Without such pages, the result is `PRIOR_WEIGHTS`.
     """
-    rows = pages.select(F.col(html_column).cast("string").alias("html")).withColumn("draw", sampling_rank("html"))
+    rows = pages.select(as_text(html_column).alias("html")).withColumn("draw", sampling_rank("html"))
     likely = rows.where(F.col("html").isNotNull() & (F.col("draw") < 2.0 * sample_size / max(pages.count(), 1)))
 
     def label(batch: pa.Array) -> pa.Array:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from larder.llm.arrays import Ragged, offsets_of, ranges
 from larder.llm.blocks import TextBlocks
-from larder.llm.tasks import BATCH_BYTES, read_file
+from larder.llm.tasks import BATCH_BYTES, ids_and_texts, read_file
 from larder.llm.tokens import encoder_for
 
 # Per token, a transformer layer of width d spends 24 d^2 operations on its matrices and 4 d n on attention.
@@ -59,8 +59,7 @@ def pack_documents(
     """
     if capacity < 1:
         raise ValueError("A sequence must hold at least one token.")
-    rows = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
-    blocks = TextBlocks.of(rows, block_bytes)
+    blocks = TextBlocks.of(ids_and_texts(docs, id_column, text_column), block_bytes)
     pack = partial(
         _pack_block,
         block_cnt=blocks.count,

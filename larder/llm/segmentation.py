@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from larder.llm.arrays import Ragged, offsets_of
 from larder.llm.piece_lattice import END, Lattice, vocabulary_for
-from larder.llm.tasks import map_column, map_partitions, read_file
+from larder.llm.tasks import as_text, map_column, map_partitions, read_file
 
 _BATCH_BYTES = 2 * 1024 * 1024
 _SAMPLES = "sample int, ids array<int>, log_prob double, log_inclusion double, round_trips boolean"
@@ -55,7 +55,7 @@ def sample_segmentations(
     rows = docs.select(
         F.col(key_column).alias("key"),
         F.xxhash64(F.lit(seed), F.col(key_column).cast("string")).alias("seed"),
-        F.col(text_column).cast("string").alias("text"),
+        as_text(text_column).alias("text"),
     )
     sample = partial(_sample_batch, model=read_file(docs.sparkSession, model_path), samples=samples, alpha=alpha)
     sampled = map_partitions(rows, partial(map, sample), f"key {rows.dtypes[0][1]}, {_SAMPLES}", _BATCH_BYTES)

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from larder.llm.arrays import Ragged, offsets_of, ranges
 from larder.llm.blocks import Census, TextBlocks
-from larder.llm.tasks import BATCH_BYTES
+from larder.llm.tasks import BATCH_BYTES, ids_and_texts
 from larder.llm.words import Words
 
 # Perfect difference sets by period: the smallest covers that these periods have.
@@ -67,11 +67,7 @@ def remove_repeated_passages(
         raise ValueError("A window needs at least one word.")
     reserved = {id_column.lower(), text_column.lower(), "n_words", "n_removed", "removed"}
     carried = {f"carried_{place}": name for place, name in enumerate(carry) if name.lower() not in reserved}
-    rows = docs.select(
-        F.col(id_column).cast("long").alias("id"),
-        F.col(text_column).cast("string").alias("text"),
-        *(F.col(name).alias(alias) for alias, name in carried.items()),
-    )
+    rows = ids_and_texts(docs, id_column, text_column, *(F.col(name).alias(alias) for alias, name in carried.items()))
     blocks = TextBlocks.of(rows, block_bytes)
     period = max(period for period in DIFFERENCE_COVERS if window - period + 1 >= min(window, _MIN_ANCHOR_WORDS))
     search = _Search(window, period, blocks.counting("anchors"), blocks.minimising("windows"))

@@ -24,6 +24,16 @@ BATCH_BYTES = 4 * 1024 * 1024
 Sliceable = TypeVar("Sliceable", pa.Array, pa.RecordBatch)
 
 
+def as_text(column: Column | str) -> Column:
+    """A column as text that Arrow accepts: bytes that are not valid UTF-8 become replacement characters."""
+    return F.make_valid_utf8((F.col(column) if isinstance(column, str) else column).cast("string"))
+
+
+def ids_and_texts(docs: DataFrame, id_column: str, text_column: str, *others: Column) -> DataFrame:
+    """The given columns alone, the first two as `id` and `text`, so that no other name can clash."""
+    return docs.select(F.col(id_column).cast("long").alias("id"), as_text(text_column).alias("text"), *others)
+
+
 def slices(batch: Sliceable, max_bytes: int = BATCH_BYTES) -> Iterator[Sliceable]:
     """Cut a batch into runs of rows of at most `max_bytes`. A larger row comes alone, and whole."""
     if len(batch) > 1 and batch.nbytes > max_bytes:

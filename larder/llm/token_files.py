@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from larder.llm.arrays import Ragged, offsets_of
-from larder.llm.tasks import map_partitions, read_file
+from larder.llm.tasks import ids_and_texts, map_partitions, read_file
 from larder.llm.tokens import encoder_for
 from larder.sources.files import Folder
 
@@ -57,7 +57,7 @@ def write_token_files(
     if sequence_length < 1 or sequences_per_batch < 1:
         raise ValueError("Sequences and batches cannot be empty.")
     target = Folder(docs.sparkSession, folder)
-    rows = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
+    rows = ids_and_texts(docs, id_column, text_column)
     order = [F.col("id").asc_nulls_last(), F.xxhash64("text")]
     write = partial(
         _write_part,

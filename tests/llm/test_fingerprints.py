@@ -30,6 +30,12 @@ def test_samples_collide_at_the_rate_of_the_generalised_jaccard_similarity(spark
         assert abs(rate - similarity) <= 4 * math.sqrt(similarity * (1 - similarity) / samples)
 
 
+def test_invalid_bytes_count_as_replacement_characters(spark):
+    # The broken text is made up for the test.
+    texts = spark.sql("SELECT string(X'61FF62') AS broken, 'a\ufffdb' AS mended")
+    assert texts.select(fingerprint("broken") == fingerprint("mended")).first()[0]
+
+
 def test_a_fingerprint_depends_on_the_whole_text_and_nothing_else(spark):
     long = prose(random.Random(2), 100_000)
     rows = list(enumerate([*ODD_TEXTS, long, long + " tail" * 50_000, "ONE"]))
