@@ -4,10 +4,14 @@ Equal vectors are handled once. The others meet in their filters, where cosines
 products. A crowded filter is cut into stripes, and each pair of stripes is a task of its own. Pairs never
 leave a task: it reports each vector's number of links and a spanning forest. A pair that shares several
 filters counts in the first of them only.
+
+Vectors within half the link angle of one pivot are all linked to each other. Such a clique is counted
+without comparing its pairs, which keeps a huge group of close copies linear.
 """
 
 from __future__ import annotations
 
+import math
 from functools import partial
 
 import numpy as np
@@ -23,6 +27,9 @@ from larder.operators.joins import lookup
 from larder.sources.files import stored
 
 _BATCH_BYTES = 512 * 1024
+# The pivots travel with the tasks. Groups beyond this many are compared pair by pair, with the same result.
+_MAX_PIVOTS = 1024
+_NO_CLIQUE = -1
 
 
 def near_duplicate_vectors(
@@ -61,11 +68,12 @@ def near_duplicate_vectors(
     distinct = copies.agg(F.min("id").alias("node"), F.count("*").alias("copies"), F.first("vector").alias("vector"))
     passed = map_column("vector", partial(_passed_filters, filters=filters), "array<long>", _BATCH_BYTES)
     distinct = stored(distinct.withColumns({"tag": F.col("digest.low"), "filters": passed}), "distinct-vectors")
+    distinct = _with_cliques(distinct, threshold, stripe_size)
 
     verify = partial(_verify_tile, filters=filters, threshold=threshold)
     tiles = _tiles(distinct, stripe_size)
     found = map_groups(tiles, ["filter", "length", "low", "high"], verify, "node long, tag long, links long, root long")
-    found = stored(found, "vector-links")
+    found = stored(found, "vector-links").unionByName(_clique_links(distinct))
     link_cnts = found.groupBy("node", "tag").agg(F.sum("links").alias("links"))
     originals = distinct.select("digest", "node", "tag", "copies").join(link_cnts, ["node", "tag"], "left")
     counted = lookup(rows.select("id", "digest"), originals, ["digest"], "left")
@@ -81,17 +89,56 @@ def near_duplicate_vectors(
     )
 
 
+def _with_cliques(distinct: DataFrame, threshold: float, stripe_size: int) -> DataFrame:
+    """Add `clique`, the first pivot that is near enough. Pivots are random members of the most crowded filters."""
+    members = distinct.selectExpr("explode(filters) AS filter", "tag").groupBy("filter")
+    crowded = members.agg(F.count("*").alias("size"), F.min("tag").alias("tag")).where(F.col("size") > stripe_size)
+    chosen = F.broadcast(crowded.orderBy(F.desc("size"), "filter").limit(_MAX_PIVOTS))
+    pivots = distinct.join(chosen, "tag", "left_semi").select("tag", "vector").toArrow().sort_by("tag")
+    if not len(pivots):
+        return distinct.withColumn("clique", F.lit(_NO_CLIQUE))
+    assign = partial(_first_near, pivots=pivots["vector"].combine_chunks(), threshold=threshold)
+    return stored(distinct.withColumn("clique", map_column("vector", assign, "long", _BATCH_BYTES)), "vector-cliques")
+
+
+def _first_near(lists: pa.Array, pivots: pa.Array, threshold: float) -> pa.Array:
+    width = min(max(own.value_lengths().to_pylist()) for own in (lists, pivots))
+    # The margin keeps rounding from admitting a pair just below the threshold.
+    is_near = _units(lists)[:, :width] @ _units(pivots)[:, :width].T > math.sqrt((1 + threshold) / 2) + 1e-9
+    is_near &= lists.value_lengths().to_numpy()[:, None] == pivots.value_lengths().to_numpy()
+    return pa.array(np.where(is_near.any(axis=1), is_near.argmax(axis=1), _NO_CLIQUE))
+
+
+def _clique_links(distinct: DataFrame) -> DataFrame:
+    members = distinct.where(F.col("clique") != _NO_CLIQUE)
+    cliques = members.groupBy("clique").agg(F.sum("copies").alias("size"), F.min("node").alias("root"))
+    return members.join(F.broadcast(cliques), "clique").selectExpr("node", "tag", "size - copies AS links", "root")
+
+
 def _tiles(distinct: DataFrame, stripe_size: int) -> DataFrame:
-    """Every vector in every tile `filter, low, high` of which its own `stripe` is one side."""
-    postings = distinct.selectExpr("explode(filters) AS filter", "node", "tag", "copies", "vector")
-    sizes = postings.groupBy("filter").agg(F.ceil(F.count("*") / stripe_size).alias("stripe_cnt"))
+    """Every vector in every tile `filter, low, high` of which its own `stripe` is one side.
+
+    A crowded filter's largest clique is its core, and gets stripes of its own, which never meet each other.
+    """
+    postings = distinct.selectExpr("explode(filters) AS filter", "node", "tag", "copies", "clique", "vector")
+    largest = F.expr(f"max(struct(count, clique)) FILTER (WHERE clique != {_NO_CLIQUE}) AS core")
+    sizes = postings.groupBy("filter", "clique").count().groupBy("filter").agg(F.sum("count").alias("size"), largest)
+    crowded = sizes.where(F.col("size") > stripe_size).selectExpr(
+        "filter",
+        "core.clique AS core",
+        f"ceil(nvl(core.count, 0) / {stripe_size}) AS core_cnt",
+        f"ceil((size - nvl(core.count, 0)) / {stripe_size}) AS rest_cnt",
+    )
     # Stored, so that Spark knows its size beforehand and spares the vectors a shuffle if it is small.
-    crowded = stored(sizes.where("stripe_cnt > 1"), "crowded-filters")
-    dealt = lookup(postings, crowded, ["filter"], "left").selectExpr(
-        "*", "pmod(tag, nvl(stripe_cnt, 1)) AS stripe", "explode(sequence(0, nvl(stripe_cnt, 1) - 1)) AS partner"
+    sized = lookup(postings, stored(crowded, "crowded-filters"), ["filter"], "left")
+    sized = sized.fillna({"core_cnt": 0, "rest_cnt": 1}).where("rest_cnt > 0")
+    dealt = sized.selectExpr(
+        *postings.columns,
+        "if(clique = core, rest_cnt + pmod(tag, core_cnt), pmod(tag, rest_cnt)) AS stripe",
+        "explode(sequence(0, if(clique = core, rest_cnt, rest_cnt + core_cnt) - 1)) AS partner",
     )
     sides = {"low": F.least("stripe", "partner"), "high": F.greatest("stripe", "partner")}
-    return dealt.withColumns({"length": F.size("vector"), **sides}).drop("stripe_cnt", "partner")
+    return dealt.withColumns({"length": F.size("vector"), **sides}).drop("partner")
 
 
 def _units(lists: pa.Array) -> np.ndarray:
@@ -110,14 +157,15 @@ def _verify_tile(tile: pa.Table, filters: CapFilters, threshold: float) -> pa.Ta
     """For each vector with links in this tile: how many rows they lead to, and the least node connected to it."""
     tile = tile.sort_by("stripe")
     units = _units(tile["vector"].combine_chunks())
-    stripes = run_offsets(tile["stripe"].to_numpy())
-    low, high = slice(0, stripes[1]), slice(stripes[-2], None)
+    stripes = tile["stripe"].to_numpy()
+    low, high = (slice(*stripes.searchsorted(np.add(tile[side][0].as_py(), [0, 1]))) for side in ("low", "high"))
     links = np.zeros((len(tile), len(tile)), bool)
     links[low, high] = units[low] @ units[high].T >= threshold
     np.fill_diagonal(links, False)
     linked = np.flatnonzero(links.any(axis=0) | links.any(axis=1))
     tile, links = tile.take(linked), links[linked][:, linked]
-    links = links | links.T
+    cliques = tile["clique"].to_numpy()
+    links = (links | links.T) & ((cliques[:, None] != cliques) | (cliques == _NO_CLIQUE))
 
     passed = filters.passed_by(units[linked])
     _drop_pairs_sharing(links, passed.where(passed.values < np.repeat(tile["filter"].to_numpy(), passed.lengths)))

@@ -68,6 +68,16 @@ def test_links_and_components_equal_those_from_comparing_every_pair(spark, strip
     assert_rows(near_duplicate_vectors(frame(spark, VECTORS, rows), stripe_size=stripe_size), groups(rows))
 
 
+def test_a_huge_group_of_close_copies_is_not_compared_pair_by_pair(spark):
+    # With stripes of 20, comparing these would shuffle 200 million vectors.
+    close = spark.range(20_000).selectExpr("id AS vec_id", "array(1D, sin(id) / 50, cos(id) / 50) AS embedding")
+    found = near_duplicate_vectors(close.union(frame(spark, VECTORS, [(-1, [0.9, 0.19**0.5, 0.0])])), stripe_size=20)
+    angles = np.arange(20_000)
+    near_side = int(((0.9 + 0.19**0.5 * np.sin(angles) / 50) / math.hypot(1, 1 / 50) >= 0.9).sum())
+    expected = [(near_side, -1, 1), (19_999, -1, 20_000 - near_side), (20_000, -1, near_side)]
+    assert_rows(found.groupBy("n_links", "component_id").count(), expected)
+
+
 def test_unusable_vectors_and_odd_ids_are_defined(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]] * 2
     rows = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [1e300, 1e299]), (3, [-1.0, 0.0]), (None, [1.0, 0.0])]
