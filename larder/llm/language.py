@@ -18,13 +18,12 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from larder.llm.arrays import Ragged
 from larder.llm.learning import fit_logistic, logistic_loss, sampling_rank
 from larder.llm.tasks import as_text, map_column, map_partitions
-from larder.operators.ordering import top_per_group
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 256
@@ -83,7 +82,8 @@ def fit_language_model(
     """Learn from all rows that have a label and a text with a letter; other rows and columns are ignored.
 
     N-grams are counted over all those texts, whole. The classifiers' scale and reliability are then fitted on
-    at most `calibration_size` texts per language. More than `MAX_LANGUAGES` labels are refused.
+    a balanced sample of at most `calibration_size` times as many texts as there are languages. More than
+    `MAX_LANGUAGES` labels are refused.
     """
     rows = labelled.select(as_text(label_column).alias("lang"), as_text(text_column).alias("text"))
     rows = rows.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
@@ -98,11 +98,7 @@ def fit_language_model(
     rows = rows.select((F.array_position(F.lit(list(languages)), F.col("lang")) - 1).alias("language"), "text")
     ngram_weights = _bit_weights(_ngram_counts(rows, len(languages)), codewords)
 
-    shares = F.lit([2.0 * calibration_size / count for count in text_cnts.values()])
-    likely = rows.withColumn("draw", sampling_rank("text")).where(F.col("draw") < shares[F.col("language")])
-    weigh = map_column("text", partial(_evidence_lists, ngram_weights=ngram_weights), "array<double>", _BATCH_BYTES)
-    weighed = likely.select("language", "draw", weigh.alias("evidence"))
-    sample = sorted(top_per_group(weighed, ["language"], ["draw"], calibration_size).collect())
+    sample = _balanced_sample(rows, list(text_cnts.values()), calibration_size, ngram_weights)
     truth = np.array([row.language for row in sample], int)
     evidence = np.array([row.evidence for row in sample]).reshape(len(sample), codewords.shape[1] + 1)
     return LanguageModel(languages, codewords, ngram_weights, *_calibrate(evidence, truth, codewords))
@@ -188,6 +184,15 @@ def _evidence(texts: pa.Array, ngram_weights: np.ndarray) -> np.ndarray:
     return np.column_stack([*(sums / ngram_cnts * certainty), certainty])
 
 
+def _balanced_sample(rows: DataFrame, text_cnts: list[int], size: int, ngram_weights: np.ndarray) -> list[Row]:
+    """The `language` and `evidence` of about `size` distinct texts of each language."""
+    # A text's expected place in a random order of its language's texts.
+    placed = rows.withColumn("place", sampling_rank("text") * F.lit(text_cnts)[F.col("language")])
+    weigh = map_column("text", partial(_evidence_lists, ngram_weights=ngram_weights), "array<double>", _BATCH_BYTES)
+    weighed = placed.where(F.col("place") < size).select("place", "language", weigh.alias("evidence")).distinct()
+    return weighed.orderBy("place", "language").limit(size * len(text_cnts)).collect()
+
+
 def _evidence_lists(texts: pa.Array, ngram_weights: np.ndarray) -> pa.Array:
     evidence = _evidence(texts, ngram_weights)
     return Ragged(evidence.ravel(), np.arange(len(texts) + 1) * evidence.shape[1]).to_lists()
