@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+from collections.abc import Iterable
 from functools import lru_cache
 
 import numpy as np
@@ -20,12 +21,14 @@ _WORDS_PER_CALL = 2000
 
 # The bytes with which a Unicode white-space character outside ASCII starts in UTF-8.
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
+_PUNCTUATION = b",.!?;:"
+_IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 
-# Steps of a tokenizer that treat a text alike whether or not it is cut before the last blank ahead of a word.
+# Steps of a tokenizer that treat a text alike whether or not it is cut before the last blank ahead of a word,
+# or between a letter and punctuation.
 _WORD_SPLITTERS = (
     {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True},
     {"type": "Whitespace"},
-    {"type": "WhitespaceSplit"},
     {
         "type": "Split",
         "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
@@ -66,8 +69,10 @@ class Encoder:
         self._tokenizer.no_padding()
         config = json.loads(definition)
         self.works_by_word = _works_by_word(config)
-        # An added token ends the text before it, which changes how the blanks there are grouped.
-        doubtful = [*_WIDE_SPACE_LEADS, *(token["content"].encode()[0] for token in config["added_tokens"])]
+        # An added token must stay whole. It also ends the text before it, which regroups the blanks there.
+        added = [token["content"].encode() for token in config["added_tokens"]]
+        self._marks = set(_PUNCTUATION).difference(*added)
+        doubtful = [*_WIDE_SPACE_LEADS, *(token[0] for token in added)]
         self._starts_word = (np.arange(256) > ord(" ")) & ~np.isin(np.arange(256), doubtful)
         self.vocabulary_size = self._tokenizer.get_vocab_size()
         self._forget()
@@ -75,19 +80,24 @@ class Encoder:
     def encode(self, texts: pa.Array | pa.ChunkedArray, end_id: int) -> Ragged:
         """Each text's ids followed by `end_id`, as little-endian unsigned 32-bit integers. Null counts as empty."""
         text = Ragged.of_bytes(texts)
-        is_edge = np.zeros(len(text.values) + 1, bool)
-        if self.works_by_word:
-            is_blank = (text.values == ord(" ")) | (text.values == ord("\n"))
-            is_edge[:-2] = is_blank[:-1] & self._starts_word[text.values[1:]]
-            is_edge[text.offsets - 1] = False
-        is_edge[text.offsets] = True
-        edges = np.flatnonzero(is_edge)
-
+        edges = self._word_edges(text)
         words = Ragged(text.values, edges).to_binary().dictionary_encode()
         codes = Ragged(words.indices.to_numpy(), np.searchsorted(edges, text.offsets))
         ids = codes.expand(self._ids_of(words.dictionary))
         return Ragged(np.insert(ids.values, ids.offsets[1:], end_id), offsets_of(ids.lengths + 1))
 
+    def _word_edges(self, text: Ragged) -> np.ndarray:
+        data = text.values
+        is_edge = np.zeros(len(data) + 1, bool)
+        if self.works_by_word:
+            blanks = _positions_of(b" \n", data[:-1])
+            is_edge[blanks] = self._starts_word[data[blanks + 1]]
+            is_edge[text.offsets - 1] = False
+            marks = _positions_of(self._marks, data)
+            is_edge[marks] = _IS_LETTER[data[marks - 1]]
+        is_edge[text.offsets] = True
+        return np.flatnonzero(is_edge)
+
     def _ids_of(self, words: pa.BinaryArray) -> Ragged:
         """The ids of distinct words. A word's hash leads to the one row of the memo that can hold it."""
         if self._words.nbytes + self._ids.nbytes > _MAX_MEMO_BYTES:
@@ -132,6 +142,13 @@ class _Shelf:
         self.rows = Ragged(values, offsets)
 
 
+def _positions_of(wanted: Iterable[int], data: np.ndarray) -> np.ndarray:
+    is_wanted = np.zeros(len(data), bool)
+    for byte in wanted:
+        is_wanted |= data == byte
+    return np.flatnonzero(is_wanted)
+
+
 def _appended(space: np.ndarray, start: int, more: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """`space` with `more` written from `start` on, enlarged if need be, and the part of it that is now in use."""
     end = start + len(more)

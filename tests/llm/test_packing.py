@@ -44,7 +44,7 @@ def test_remembered_words_give_the_tokenizers_own_ids(monkeypatch, name, prefix_
     assert encoder.works_by_word != prefix_space
 
     rng = random.Random(1)
-    parts = [*"   \n\n\t\r\x1c\x85\xa0  　́ab1.'Σé«—", "'s", "the", "<|endoftext|>"]
+    parts = [*"   \n\n\t\r\x1c\x85\xa0  　́ab1.,!'Σé«—", "'s", "the", "<|endoftext|>"]
     for _ in range(3):
         texts = ODD_TEXTS + ["".join(rng.choices(parts, k=rng.randrange(12))) for _ in range(1500)]
         expected = [[*tokenizer.encode(text or "", add_special_tokens=False).ids, 7] for text in texts]
