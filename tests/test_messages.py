@@ -10,6 +10,7 @@ from larder.plans.decoding import as_topic_messages, decode, order_as_json
 from larder.plans.documents import Documents, DocumentStore
 from larder.plans.enrichment import judge
 from larder.plans.republishing import with_enriched_json
+from larder.plans.staging import RejectedMessages
 from larder.queries import staging, staging_sql, vault, vault_sql
 from larder.schemas import ENRICHED_ORDER, INPUT_TABLES, MESSAGE
 from tests.builders import MENU, RESTAURANTS, USERS, at, frame, raw_order, topic_rows, unruly_orders, write_inputs
@@ -269,6 +270,15 @@ def test_each_batch_sees_the_highest_write_made_by_its_time(spark, tmp_path):
     )
 
 
+def test_strict_validation_fails_on_one_bad_message_and_passes_without(spark, tmp_path):
+    good = topic_rows([raw_order(), {}])
+    folder = write_inputs(tmp_path, order_messages=good, user_docs=USERS, restaurant_docs=RESTAURANTS)
+    assert_rows(staging.validate_order_messages(spark, folder, strict=True), [(1, "accepted"), (2, "skipped")])
+    write_inputs(tmp_path, order_messages=topic_rows([raw_order(user="nobody")], first_arrival=3))
+    with pytest.raises(RejectedMessages, match="arrival 3"):
+        staging.validate_order_messages(spark, folder, strict=True)
+
+
 def test_published_messages_equal_their_bodies_but_for_the_enrichment(spark, data_dir):
     def without_enrichment(text):
         value = json.loads(text, parse_float=Decimal)

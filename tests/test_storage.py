@@ -1,5 +1,6 @@
 """Layers, their certification and compaction, topics, and the database export."""
 
+from dataclasses import replace
 from datetime import date, timedelta
 from pathlib import Path
 from urllib.parse import urlparse
@@ -21,6 +22,7 @@ from larder.plans.model import (
     USER_CATEGORY_COUNTERS,
     USER_PRODUCT_COUNTERS,
 )
+from larder.queries import tables, tables_sql
 from larder.schemas import ENRICHED_ORDER, MESSAGE
 from larder.sources import kafka
 from larder.sources.compaction import compact, obsolete_folders
@@ -28,7 +30,7 @@ from larder.sources.database import embedded_database
 from larder.sources.layer import Layer, Table
 from larder.sources.topics import FolderTopic
 from tests.builders import OPEN_END, SECOND, at, frame, topic_rows, typed_order
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, run_sql
 
 OWNERS = Table("owners", {"owner": "string"}, key=("owner",))
 STOCK = Table(
@@ -72,6 +74,18 @@ def test_a_load_shows_only_once_committed_and_old_states_stay_readable(spark, la
     assert append(layer, {STOCK: []}).load_no == layer.create().snapshot().load_no == 2
 
 
+def test_a_load_can_go_on_from_an_earlier_state_while_its_files_are_kept(spark, layer):
+    first = append(layer, {OWNERS: [("a",)], STOCK: [(1, "a", 1)]})
+    append(layer, {OWNERS: [("b",)], STOCK: [(2, "b", 1)]})
+    with layer.begin() as load:
+        assert not load.rewind(replace(first, folders={"stock": {"stock/removed": 1}}), [STOCK])
+        assert load.rewind(first, [STOCK])
+        load.append(STOCK, rows_of(spark, STOCK, [(3, "b", 1)]))
+        load.commit()
+    assert_rows(layer.read(STOCK), [(1, "a", 1), (3, "b", 1)])
+    assert layer.read(OWNERS).count() == 2
+
+
 def test_the_second_of_two_writers_is_refused(spark, layer):
     with layer.begin() as slow:
         slow.append(OWNERS, rows_of(spark, OWNERS, [("slow",)]))
@@ -100,6 +114,13 @@ def test_a_load_that_breaks_a_rule_publishes_nothing(layer):
     assert_rows(layer.read(OWNERS), [("a",)])
 
 
+def test_the_constraint_report_can_refuse_the_load(spark, data_dir):
+    with pytest.raises(ConstraintViolation) as refusal:
+        tables.check_constraints(spark, data_dir, refuse=True)
+    report = run_sql(tables_sql.RULE_VIOLATIONS, data_dir)[1]
+    assert refusal.value.violations == {rule: violations for rule, _, violations in report if violations}
+
+
 def test_analyzing_a_table_replaces_only_its_own_statistics(spark, layer):
     words = frame(spark, "word string", [("🙂é",), ("",), ("",), (None,)])
     certification.analyze(layer, "kept", words, ["word"])
