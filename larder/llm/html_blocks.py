@@ -31,8 +31,8 @@ _FURNITURE_ROLES = _names("alert alertdialog banner complementary contentinfo di
 _FURNITURE_WORDS = _names(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie "
     "cookies copyright disclaimer foot footer gdpr masthead menu modal nav navbar navigation newsletter notice pager "
-    "pagination popup promo recommended related replies reply share sharing side sidebar signup social sponsor "
-    "sponsored subscribe toolbar topbar widget"
+    "pagination paywall popup promo promotion recommended related replies reply respond share sharing side sidebar "
+    "signup social sponsor sponsored subscribe toolbar topbar trending widget"
 )
 _CONTENT_WORDS = _names("article content entry main post story")
 
@@ -44,6 +44,7 @@ _RAW_TEXT_ENDS = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*+>?|\Z", re.IGNORECAS
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_SENTENCE_ENDS = tuple(".!?…。！？\"”»")
 _OVERLONG_NUMBER = re.compile(r"&#0*(\d{8})\d*")
 
 
@@ -92,6 +93,14 @@ class Block:
     distance: int
     """The steps through the tree from the block before."""
 
+    @property
+    def prose_chars(self) -> float:
+        return len(self.text) * (1 - self.link_share)
+
+    @property
+    def ends_sentence(self) -> bool:
+        return self.text.endswith(_SENTENCE_ENDS)
+
 
 def text_blocks(page: str) -> list[Block]:
     """The blocks of a page in order. Broken markup is tolerated, and time is linear in the page's length."""
@@ -222,5 +231,5 @@ def _region(tag: str, attributes: str) -> Region:
         return Region.HEADER if tag == "header" else Region.SUSPECT
     if tag in ("html", "body"):
         return Region.UNMARKED
-    named = _named_region(f"{values.get('class', '')} {values.get('id', '')}")
+    named = _named_region(f"{values.get('class', '')} {values.get('id', '')} {values.get('itemprop', '')}")
     return named if named < Region.UNMARKED else _CONTENT_TAGS.get(tag) or _CONTENT_TAGS.get(role, named)

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.llm.html_blocks import Block, Element, Region, text_blocks
+from larder.llm.html_threads import thread_blocks
 from larder.llm.learning import fit_logistic, sampling_rank
 from larder.llm.min_cut import source_side
 from larder.llm.tasks import as_text, map_column
@@ -46,7 +47,6 @@ _CAPACITY_PER_ODDS = 32
 _PARAGRAPH_TAGS = frozenset({"p", "blockquote", "pre"})
 _HEADING_TAGS = frozenset({"h1", "h2", "h3", "h4", "h5", "h6"})
 _GROUPING_TAGS = frozenset({"blockquote", "dl", "figure", "li", "ol", "table", "tbody", "thead", "tr", "ul"})
-_SENTENCE_ENDS = tuple(".!?…。！？\"”»")
 _EXAMPLES_PER_PAGE = 50
 _STIFFNESS_PER_EXAMPLE = 0.2
 
@@ -87,7 +87,7 @@ def fit_block_weights(pages: DataFrame, html_column: str = "html", sample_size:
 
 
 def extract_page(page: str, weights: np.ndarray) -> str:
-    blocks = text_blocks(page)
+    blocks = _blocks_of(page)
     if not blocks:
         return ""
     odds = np.array(_shapes(blocks)) @ weights + _markup_odds(blocks)
@@ -95,9 +95,17 @@ def extract_page(page: str, weights: np.ndarray) -> str:
     return "\n\n".join(block.text for block, keep in zip(blocks, is_content) if keep)
 
 
+def _blocks_of(page: str) -> list[Block]:
+    """The page's blocks, with those in a thread of comments marked as if a class name had said so."""
+    blocks = text_blocks(page)
+    for block in thread_blocks(blocks):
+        block.element.region = Region.SUSPECT
+    return blocks
+
+
 def _examples(page: str) -> list[float]:
     """The sign and shape of blocks that the markup labels, one block after another."""
-    blocks = text_blocks(page)
+    blocks = _blocks_of(page)
     examples = [
         (1.0 if region == Region.ARTICLE else -1.0, *shape)
         for region, shape in zip(map(_region, blocks), _shapes(blocks))
@@ -113,7 +121,7 @@ def _region(block: Block) -> Region:
 
 
 def _prose_chars(block: Block) -> float:
-    return len(block.text) * (1 - block.link_share) if _region(block) >= Region.UNMARKED else 0.0
+    return block.prose_chars if _region(block) >= Region.UNMARKED else 0.0
 
 
 def _family(block: Block) -> Element:
@@ -146,7 +154,7 @@ def _shapes(blocks: list[Block]) -> list[tuple[float, ...]]:
             1.0,
             math.log1p(len(block.text) / 20),
             block.link_share,
-            float(block.text.endswith(_SENTENCE_ENDS)),
+            float(block.ends_sentence),
             float(block.element.tag in _PARAGRAPH_TAGS),
             float(block.element.tag in _HEADING_TAGS),
             float(block.element.tag == "h1"),

@@ -21,8 +21,19 @@ CHATTER = "I have been reading this paper for twenty years, and I must say that
 MENU = "<ul><li><a href='/'>Home</a><li><a href='/news'>News</a><li><a href='/about'>About us</a></ul>"
 STORY = f"<h1>Harbour</h1><p>{FIRST}</p><p>Yes.</p><p>{SECOND}</p>"
 STORY_BLOCKS = ["Harbour", FIRST, "Yes.", SECOND]
+POSTS = [
+    f"<div><div><div>Ann</div><div>3 May</div></div><p>{CHATTER}</p></div>",
+    f"<div><p>{CHATTER}</p><p>{CHATTER}</p><small>by Ann</small></div>",
+    f"<section><h4>Ann</h4><div><p>{CHATTER}</p></div></section>",
+    f"<article><p>{CHATTER}</p></article>",
+]
+STEP = f"<div><div>Step</div><p>{SECOND}</p></div>"
 
 LAYOUTS = [
+    *(f"<div><div>{STORY}</div><div><h2>Your views</h2>{post * 12}</div></div>" for post in POSTS),
+    *(f"<article>{STORY}<section><h2>Your views</h2>{post * 2}</section></article>" for post in POSTS),
+    f"<main><div>{STORY}</div><ol>{f'<li><b>Ann</b><p>{CHATTER}' * 12}</ol></main>",
+    f"<div itemprop='articleBody'>{STORY}<p itemprop='comment'>{CHATTER}</p></div>",
     f"""<head><title>Site</title><style>p {{}}</style><script>x = "</p><p>{CHATTER}"</script></head>
         <header><h1>Site</h1><nav>{MENU}</nav></header><div id="cookieNotice"><p>{CHATTER}</p></div>
         <main><article>{STORY}<form><p>{CHATTER}</p><button>Send</button></form>
@@ -50,6 +61,11 @@ PAGES = {
     f"<article><p>&#{'9' * 5000};</article>": ["�"],
     f"{'<div>' * 20_000}<article>{f'<p>{FIRST}' * 20_000}</article>{'</b><a ' * 20_000}": [FIRST] * 20_000,
     FIRST: [FIRST],
+    # Repeated parts that belong to the story.
+    f"<article><p>{FIRST}<div>{STEP * 3}</div></article>": [FIRST, *["Step", SECOND] * 3],
+    f"<article>{STORY}<div>{STEP * 3}</div><p>{FIRST}</article>": [*STORY_BLOCKS, *["Step", SECOND] * 3, FIRST],
+    f"<article>{STORY}<ol>{f'<li>Step<p>{SECOND}' * 3}</ol></article>": [*STORY_BLOCKS, *["Step", SECOND] * 3],
+    f"<div><p>{CHATTER}</div><article>{STEP * 3}</article>": ["Step", SECOND] * 3,
 }
 
 
