@@ -20,6 +20,7 @@ from larder.llm.substring_dedup import remove_repeated_passages
 from larder.llm.token_files import read_documents, write_token_files
 from larder.llm.tokens import vocabulary_path
 from larder.session import work_folder
+from larder.sources.files import stored
 from larder.sources.inputs import spread
 
 SHARD_CNT = 16
@@ -78,7 +79,10 @@ def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's shard and slot among 16 shards, and the shard that it would have among 17."""
+    """Every document's shard and slot among 16 shards, and the shard that it would have among 17.
+
+    Rows with the same or a null id share a shard, and their texts' digests decide their slots.
+    """
     content = F.coalesce("text", F.lit("")).cast("binary")
     docs = read_table(spark, folder, "documents").select(
         "doc_id",
@@ -86,7 +90,9 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
         F.crc32(content).alias("text_crc32"),
         F.lit("key").alias("law"),
     )
-    sharded = assign_shards(docs, "doc_id", equal_weights(SHARD_CNT))
+    # Stored, so that the texts are read only once.
+    digests = stored(docs, "text-digests")
+    sharded = assign_shards(digests, "doc_id", equal_weights(SHARD_CNT), tie_breakers=["size", "text_crc32"])
     return sharded.withColumn("grown_shard", rendezvous_shard(F.col("doc_id"), equal_weights(SHARD_CNT + 1)))
 
 

@@ -57,6 +57,16 @@ def test_slots_are_gapless_and_reproducible_with_hot_null_and_repeated_keys(spar
     assert assign_shards(documents(spark, []), "doc_id", equal_weights(3)).isEmpty()
 
 
+def test_the_run_spreads_a_hot_id_over_its_whole_shard(spark, tmp_path):
+    rows = [(n if n % 3 else None, f"text {n}") for n in range(3000)]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    found = queries.document_shards(spark, str(tmp_path)).collect()
+    assert_gapless_slots(found)
+    # Slots are numbered range by range, so rows that lay side by side would have met in one task.
+    slots = [row.slot for row in found if row.doc_id is None]
+    assert max(slots) - min(slots) > len(slots) + 50
+
+
 def test_the_run_stays_in_the_jvm_and_grows_only_into_the_new_shard(spark, data_dir, capsys):
     sharded = queries.document_shards(spark, data_dir)
     sharded.explain()
