@@ -4,6 +4,9 @@ A corpus has about as many n-grams as words, and one shuffled row for each would
 text. So a block first combines its own equal hashes, and then sends each hash bucket one row of packed
 arrays. The bucket answers only where the corpus-wide total differs from what the block already knows.
 A hash that is in every document thus reaches its bucket once per block, not once per document.
+
+There are about as many buckets as blocks. If blocks kept their size, the rows of a huge corpus would be down
+to one hash each. So beyond some 350 GB, blocks grow with the square root of the corpus: 70 MB at 100 TB.
 """
 
 from __future__ import annotations
@@ -24,6 +27,12 @@ from larder.operators.joins import union_all
 
 _ROW_OVERHEAD_BYTES = 64
 _BLOCKS_PER_BUCKET = 2
+_REPORT_OVERHEAD_BYTES = 48
+
+
+def block_bytes_for(corpus_bytes: int) -> int:
+    """The block size at which the overhead of one row from every block does not outweigh a block."""
+    return max(BATCH_BYTES, math.isqrt(corpus_bytes * _REPORT_OVERHEAD_BYTES))
 
 
 @dataclass(frozen=True)
@@ -38,10 +47,10 @@ class TextBlocks:
     count: int
 
     @classmethod
-    def of(cls, docs: DataFrame, block_bytes: int = BATCH_BYTES) -> TextBlocks:
+    def of(cls, docs: DataFrame, block_bytes: int | None = None) -> TextBlocks:
         """Deal by a hash of id and text, so that neither copies nor a repeated id crowd a block. Runs a Spark job."""
-        size = docs.agg(F.sum(F.zeroifnull(F.octet_length("text")) + _ROW_OVERHEAD_BYTES)).first()[0]
-        count = math.ceil((size or 1) / block_bytes)
+        size = docs.agg(F.sum(F.zeroifnull(F.octet_length("text")) + _ROW_OVERHEAD_BYTES)).first()[0] or 1
+        count = math.ceil(size / (block_bytes or block_bytes_for(size)))
         return cls(docs.withColumn("block", F.pmod(F.xxhash64("id", "text"), F.lit(count))), count)
 
     def apply(self, work: Callable[..., pa.Table], schema: str, *answers: DataFrame) -> DataFrame:

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from larder.llm.arrays import Ragged, offsets_of, ranges
 from larder.llm.blocks import Census, TextBlocks
 from larder.llm.set_trie import OrderedSet, SetTrie
-from larder.llm.tasks import BATCH_BYTES, ids_and_texts, map_groups
+from larder.llm.tasks import ids_and_texts, map_groups
 from larder.llm.words import Words
 from larder.operators.graph import connected_components
 from larder.operators.joins import lookup
@@ -46,7 +46,7 @@ def similarity_classes(
     text_column: str = "text",
     count_links: bool = False,
     stripe_size: int = 512,
-    block_bytes: int = BATCH_BYTES,
+    block_bytes: int | None = None,
 ) -> DataFrame:
     """One row per input row: the id, `n_shingles`, and `component_id`, the least id that links lead to.
 

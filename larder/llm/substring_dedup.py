@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from larder.llm.arrays import Ragged, offsets_of, ranges
 from larder.llm.blocks import Census, TextBlocks
-from larder.llm.tasks import BATCH_BYTES, ids_and_texts
+from larder.llm.tasks import ids_and_texts
 from larder.llm.words import Words
 
 # Perfect difference sets by period: the smallest covers that these periods have.
@@ -50,7 +50,7 @@ def remove_repeated_passages(
     id_column: str = "doc_id",
     text_column: str = "text",
     carry: Sequence[str] = (),
-    block_bytes: int = BATCH_BYTES,
+    block_bytes: int | None = None,
 ) -> DataFrame:
     """Cut out every word under a run of `window` words that also occurs in a document with a smaller id.
 
