@@ -1,5 +1,6 @@
 import math
 import random
+import struct
 from collections import Counter, defaultdict
 from pathlib import Path
 
@@ -46,6 +47,32 @@ def test_enough_samples_list_every_segmentation_once(spark, processor):
     assert {row.log_inclusion for row in found} == {0}
 
 
+def unigram_model(scores):
+    """A model file with the unknown piece and the given made-up ones, spelled out as a protocol buffer."""
+
+    def entry(piece, score, kind):
+        fields = bytes([0x0A, len(piece.encode())]) + piece.encode() + struct.pack("<BfBB", 0x15, score, 0x18, kind)
+        return bytes([0x0A, len(fields)]) + fields
+
+    return entry("<unk>", 0, kind=2) + b"".join(entry(piece, score, kind=1) for piece, score in scores.items())
+
+
+@pytest.mark.parametrize("text", ["abab  ba", " aba é b漢ab "])
+def test_a_unigram_model_gives_the_segmentations_and_scores_of_its_own_library(spark, tmp_path, text):
+    scores = {"▁": -2.5, "a": -2.1, "b": -2.3, "ab": -3.1, "ba": -3.9, "▁a": -2.9, "▁b": -4.2, "▁aba": -5.3}
+    path = tmp_path / "unigram.model"
+    path.write_bytes(unigram_model(scores))
+    unigram = SentencePieceProcessor(model_file=str(path))
+
+    sampled = sample_segmentations(documents(spark, [(1, text)]), str(path), samples=200, alpha=0.7)
+    found = sampled.withColumn("decoded", decode_pieces("ids", str(path))).collect()
+    assert sorted(row.ids for row in found) == sorted(unigram.nbest_encode(text, nbest_size=200))
+    assert max(found, key=lambda row: row.log_prob).ids == unigram.encode(text)
+    weights = [math.exp(0.7 * sum(map(unigram.get_score, row.ids))) for row in found]
+    assert [row.log_prob for row in found] == pytest.approx([math.log(weight / sum(weights)) for weight in weights])
+    assert all(row.decoded == unigram.decode(row.ids) for row in found)
+
+
 def test_draws_are_without_replacement_and_inclusion_scores_unbiased(spark, processor):
     expected, keys = probabilities(processor, "to be", 0.1), 6000
     rows = sample_segmentations(documents(spark, [(key, "to be") for key in range(keys)]), MODEL, 4, 0.1).collect()
