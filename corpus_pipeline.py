@@ -36,12 +36,23 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the least id of each group that is linked by a similarity of 0.8 or more on five-word shingles.
 
-    Documents without words or without an id are in no group and stay. Rows with the same id stay or go together.
+    Documents without words or without an id are in no group and stay. Rows with the same id stay or go together,
+    but of those that are equal in every column only one stays.
     """
     classes = similarity_classes(docs, shingle_words=5, threshold=0.8)
     # Stored, so that Spark knows its size beforehand and spares the texts a shuffle if it is small.
     duplicates = stored(classes.where("doc_id != component_id").select("doc_id"), "near-duplicates")
-    return lookup(docs.select(DOCUMENT_COLUMNS), duplicates, ["doc_id"], "left_anti")
+    return lookup(_without_repeated_rows(docs.select(DOCUMENT_COLUMNS)), duplicates, ["doc_id"], "left_anti")
+
+
+def _without_repeated_rows(docs: DataFrame) -> DataFrame:
+    """Like `distinct` for the rows that have an id, but only the texts of repeated ids are shuffled."""
+    id_cnts = docs.groupBy("doc_id").agg(F.count("doc_id").alias("rows"))
+    repeated = stored(id_cnts.where("rows > 1").select("doc_id"), "repeated-ids")
+    if repeated.isEmpty():
+        return docs
+    once, often = (lookup(docs, repeated, ["doc_id"], how) for how in ("left_anti", "left_semi"))
+    return once.unionByName(often.distinct())
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ import pytest
 
 import corpus_pipeline
 from tests.builders import frame
+from tests.comparing import assert_rows
 from tests.llm.corpus import ODD_TEXTS, mutated, prose, vocabulary
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -52,3 +53,11 @@ def test_a_stage_takes_odd_rows_clashing_columns_and_empty_tables(spark, name, r
     docs = table(spark, rows).selectExpr("*", "0 AS score", "0 AS component_id", "0 AS n_removed", "0 AS offset")
     assert stage(spark, docs, "").count() == row_cnt
     assert stage(spark, table(spark, []), "").isEmpty()
+
+
+def test_a_row_that_is_delivered_many_times_stays_once(spark):
+    first, second = (1, "one made-up text", "en", "web", 16), (1, "another under its id", "en", "web", 20)
+    copy, without_id = (2, *first[1:]), (None, "no id", "en", "web", 5)
+    rows = [*[first] * 50, second, copy, copy, without_id, without_id]
+    docs = frame(spark, DOCUMENTS, rows)
+    assert_rows(corpus_pipeline.drop_near_duplicates(spark, docs, ""), [first, second, without_id, without_id])
