@@ -45,7 +45,7 @@ def test_every_stage_takes_effect_and_clean_documents_survive(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    ("name", "row_cnt"), [("language_id", 9), ("jaccard_join", 12), ("substring_dedup", 12), ("packing", 13)]
+    ("name", "row_cnt"), [("language_id", 9), ("jaccard_join", 11), ("substring_dedup", 12), ("packing", 13)]
 )
 def test_a_stage_takes_odd_rows_clashing_columns_and_empty_tables(spark, name, row_cnt):
     stage = dict(corpus_pipeline.STAGES)[name]
