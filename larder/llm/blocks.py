@@ -22,10 +22,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.llm.arrays import Ragged, ranges, run_offsets
-from larder.llm.tasks import BATCH_BYTES, map_groups
+from larder.llm.crowds import with_salt
+from larder.llm.tasks import BATCH_BYTES, map_groups, row_bytes
 from larder.operators.joins import union_all
 
-_ROW_OVERHEAD_BYTES = 64
 _BLOCKS_PER_BUCKET = 2
 _REPORT_OVERHEAD_BYTES = 48
 
@@ -48,10 +48,13 @@ class TextBlocks:
 
     @classmethod
     def of(cls, docs: DataFrame, block_bytes: int | None = None) -> TextBlocks:
-        """Deal by a hash of id and text, so that neither copies nor a repeated id crowd a block. Runs a Spark job."""
-        size = docs.agg(F.sum(F.zeroifnull(F.octet_length("text")) + _ROW_OVERHEAD_BYTES)).first()[0] or 1
-        count = math.ceil(size / (block_bytes or block_bytes_for(size)))
-        return cls(docs.withColumn("block", F.pmod(F.xxhash64("id", "text"), F.lit(count))), count)
+        """Deal by a salted hash, so that no repeated id, text or whole row crowds a block. Runs Spark jobs."""
+        size = docs.agg(F.sum(row_bytes("text"))).first()[0] or 1
+        block_bytes = block_bytes or block_bytes_for(size)
+        count = math.ceil(size / block_bytes)
+        salted = with_salt(docs, [F.col("id"), F.col("text")], row_bytes("text"), block_bytes)
+        block = F.pmod(F.xxhash64("id", "text", "salt"), F.lit(count))
+        return cls(salted.withColumn("block", block).drop("salt"), count)
 
     def apply(self, work: Callable[..., pa.Table], schema: str, *answers: DataFrame) -> DataFrame:
         """Run `work(block)` on every block, or `work(block, its_answers)` if answers of a census are given."""

@@ -15,9 +15,13 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from larder.llm.crowds import with_salt
+
 # Slots are numbered run by run, and the table of the runs' first slots is broadcast. It has one row per run.
 MAX_RUNS = 1 << 20
 _RUNS_PER_PARTITION = 16
+# More rows than this that tie are spread over all runs of their shard.
+MAX_TIES_IN_RUN = 10_000
 
 
 def equal_weights(shard_cnt: int) -> dict[int, float]:
@@ -50,19 +54,21 @@ def assign_shards(
     """Add `shard`, and `slot`: the row's place in a reproducible shuffled order of its shard, gapless from 0.
 
     No shard passes through one task. A hash cuts it into runs, which are counted and then numbered side by
-    side. `rows` is therefore read twice, the first time only for the key and the `tie_breakers`.
+    side. The key and the `tie_breakers` are therefore read more than once.
 
-    Rows with equal or null keys share a shard and get slots of their own. Where keys repeat, name columns
-    that tell such rows apart as `tie_breakers`; they fix the order and spread a hot key over all runs.
+    Rows with equal or null keys share a shard and get slots of their own. To fix their order, name columns that
+    tell them apart as `tie_breakers`. A hot key is spread over all runs, even if its rows are equal throughout.
     An empty table stays empty. Other columns are kept; those named `shard` or `slot` are replaced.
     """
     partition_cnt = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    shard = rendezvous_shard(F.col(key), weights, seed)
+    key_text, ties = F.col("row")[key].cast("string"), [F.col("row")[name] for name in tie_breakers]
+    salted = with_salt(rows.select(F.struct("*").alias("row")), [key_text, *ties], F.lit(1), MAX_TIES_IN_RUN)
+    shard = rendezvous_shard(key_text, weights, seed)
     runs_per_shard = max(1, min(partition_cnt * _RUNS_PER_PARTITION, MAX_RUNS) // len(weights))
-    rank = F.shiftrightunsigned(F.xxhash64(F.lit("slot"), F.lit(seed), F.col(key).cast("string"), *tie_breakers), 1)
+    rank = F.shiftrightunsigned(F.xxhash64(F.lit("slot"), F.lit(seed), key_text, *ties, "salt"), 1)
     # Runs are ranges of the rank, so their number does not affect the slots.
     run = F.shiftright(F.shiftright(rank, 32) * runs_per_shard, 31)
-    placed = rows.select(F.struct("*").alias("row"), shard.alias("shard"), run.alias("run"), rank.alias("rank"))
+    placed = salted.select("row", shard.alias("shard"), run.alias("run"), rank.alias("rank"))
 
     earlier_runs = Window.partitionBy("shard").orderBy("run")
     first_slots = (
@@ -70,7 +76,7 @@ def assign_shards(
         .count()
         .select("shard", "run", (F.sum("count").over(earlier_runs) - F.col("count")).alias("first_slot"))
     )
-    in_run = Window.partitionBy("shard", "run").orderBy("rank", *(F.col("row")[name] for name in (key, *tie_breakers)))
+    in_run = Window.partitionBy("shard", "run").orderBy("rank", key_text, *ties)
     numbered = placed.withColumn("place", F.row_number().over(in_run)).join(F.broadcast(first_slots), ["shard", "run"])
     others = [F.col("row")[name].alias(name) for name in rows.columns if name.lower() not in ("shard", "slot")]
     return numbered.select(*others, "shard", (F.col("first_slot") + F.col("place") - 1).alias("slot"))

@@ -20,6 +20,7 @@ from larder.session import work_folder
 from larder.sources.files import Folder
 
 BATCH_BYTES = 4 * 1024 * 1024
+_ROW_OVERHEAD_BYTES = 64
 
 Sliceable = TypeVar("Sliceable", pa.Array, pa.RecordBatch)
 
@@ -34,6 +35,11 @@ def ids_and_texts(docs: DataFrame, id_column: str, text_column: str, *others: Co
     return docs.select(F.col(id_column).cast("long").alias("id"), as_text(text_column).alias("text"), *others)
 
 
+def row_bytes(text: str) -> Column:
+    """About how much memory a row with this text column takes."""
+    return F.zeroifnull(F.octet_length(text)) + _ROW_OVERHEAD_BYTES
+
+
 def slices(batch: Sliceable, max_bytes: int = BATCH_BYTES) -> Iterator[Sliceable]:
     """Cut a batch into runs of rows of at most `max_bytes`. A larger row comes alone, and whole."""
     if len(batch) > 1 and batch.nbytes > max_bytes:

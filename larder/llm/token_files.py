@@ -29,7 +29,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from larder.llm.arrays import Ragged, offsets_of
-from larder.llm.tasks import ids_and_texts, map_partitions, read_file
+from larder.llm.crowds import with_salt
+from larder.llm.tasks import BATCH_BYTES, ids_and_texts, map_partitions, read_file, row_bytes
 from larder.llm.tokens import encoder_for
 from larder.sources.files import Folder
 
@@ -51,14 +52,16 @@ def write_token_files(
 
     `folder` must be reachable from all executors through a file system that PyArrow knows, and must not
     have a manifest yet. A null or empty text is just `end_id`, and a long one runs over many sequences.
-    Rows with the same id are all written, ordered by a hash of the text, and null ids come last. An empty
-    table gives an empty manifest. Other columns are ignored.
+    Rows with the same id are all written, ordered by a hash of the text, and null ids come last. A row that
+    repeats very often runs over many files. An empty table gives an empty manifest. Other columns are ignored.
     """
     if sequence_length < 1 or sequences_per_batch < 1:
         raise ValueError("Sequences and batches cannot be empty.")
     target = Folder(docs.sparkSession, folder)
     rows = ids_and_texts(docs, id_column, text_column)
-    order = [F.col("id").asc_nulls_last(), F.xxhash64("text")]
+    rows = with_salt(rows, [F.col("id"), F.col("text")], row_bytes("text"), BATCH_BYTES)
+    order = [F.col("id").asc_nulls_last(), F.xxhash64("text"), F.col("salt")]
+    in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order).drop("salt")
     write = partial(
         _write_part,
         folder=target.path,
@@ -67,8 +70,7 @@ def write_token_files(
         sequence_length=sequence_length,
         sequences_per_batch=sequences_per_batch,
     )
-    manifest = map_partitions(rows.repartitionByRange(*order).sortWithinPartitions(*order), write, _MANIFEST)
-    manifest.write.parquet(target / "manifest", mode="errorifexists")
+    map_partitions(in_order, write, _MANIFEST).write.parquet(target / "manifest", mode="errorifexists")
 
 
 def read_manifest(spark: SparkSession, folder: str) -> DataFrame:

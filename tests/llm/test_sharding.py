@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from larder.llm import queries
-from larder.llm.sharding import assign_shards, equal_weights, rendezvous_shard
+from larder.llm.sharding import MAX_TIES_IN_RUN, assign_shards, equal_weights, rendezvous_shard
 from tests.comparing import assert_rows
 from tests.llm.corpus import documents, sql_rows
 
@@ -57,6 +57,20 @@ def test_slots_are_gapless_and_reproducible_with_hot_null_and_repeated_keys(spar
     assert assign_shards(documents(spark, []), "doc_id", equal_weights(3)).isEmpty()
 
 
+def test_a_row_that_repeats_very_often_is_spread_over_its_whole_shard(spark):
+    repeats = 2 * MAX_TIES_IN_RUN
+    rows = spark.range(3 * repeats).selectExpr("if(id % 3 = 0, -1, id) AS doc_id", "map('a', 1) AS salt", "2 AS crowd")
+    sharded = assign_shards(rows, "doc_id", equal_weights(2))
+    found = sharded.collect()
+    assert_rows(sharded.select("doc_id", "crowd", "slot"), [(row.doc_id, row.crowd, row.slot) for row in found])
+    assert len(found) == 3 * repeats
+    assert all(row.salt == {"a": 1} and row.crowd == 2 for row in found)
+    assert_gapless_slots(found)
+    hot = [row for row in found if row.doc_id == -1]
+    assert (len(hot), len({row.shard for row in hot})) == (repeats, 1)
+    assert max(row.slot for row in hot) - min(row.slot for row in hot) > 1.5 * repeats
+
+
 def test_the_run_spreads_a_hot_id_over_its_whole_shard(spark, tmp_path):
     rows = [(n if n % 3 else None, f"text {n}") for n in range(3000)]
     documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))

@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from larder.llm import queries
@@ -53,6 +54,15 @@ def test_documents_and_sequences_are_read_back_exactly(spark, tmp_path, many_sli
     assert np.concatenate(unpadded).astype("<u4").tobytes() == b"".join(row[3] for row in expected)
 
 
+def test_a_row_that_repeats_very_often_runs_over_many_files(spark, tmp_path, many_slices):
+    repeats, row = 600, (5, "wide" + " " * 10_000 + "apart")
+    docs = spark.range(repeats).select(F.lit(row[0]).alias("doc_id"), F.lit(row[1]).alias("text"))
+    write_token_files(docs, str(tmp_path), TOKENIZER, 2, sequence_length=16)
+    assert_rows(read_documents(spark, str(tmp_path)), stream([row] * repeats))
+    sizes = [entry.n_tokens for entry in read_manifest(spark, str(tmp_path)).collect()]
+    assert max(sizes) < sum(sizes) / 4
+
+
 def test_an_empty_table_gives_an_empty_manifest_which_is_not_overwritten(spark, tmp_path):
     write_token_files(documents(spark, []), str(tmp_path), TOKENIZER, 2)
     with pytest.raises(AnalysisException, match="already exists"):
