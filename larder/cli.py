@@ -109,7 +109,7 @@ def _parser() -> argparse.ArgumentParser:
     warehouse, validation, output = (argparse.ArgumentParser(add_help=False) for _ in range(3))
     warehouse.add_argument("--warehouse", required=True, help="folder of the warehouse")
     warehouse.add_argument("--connections", type=_json_file, default={}, help="JSON file with Kafka and JDBC settings")
-    warehouse.add_argument("--trigger-bytes", type=int, help="most that a job takes from a folder at a time")
+    warehouse.add_argument("--trigger-bytes", type=int, help="what a job takes from a folder at a time, rounded up")
     validation.add_argument("--strict", action="store_true", help="fail on a bad message instead of quarantining it")
     validation.add_argument("--follow-writes", action="store_true", help="apply document_writes to the documents")
     output.add_argument("--output", help="new folder for the result as Parquet; by default its first rows are printed")

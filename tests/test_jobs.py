@@ -255,6 +255,19 @@ def test_batches_that_the_archive_has_passed_stay_apart_and_count_at_their_own_t
     assert site.load_numbers()[:2] == ([2, 3] if options else [1, 2])
 
 
+def test_small_triggers_take_a_published_batch_whole_and_only_once(site):
+    site.receive("12:00", 1, SOUPS, LUNCH, LUNCH_PAID)
+    site.run("staging")
+    warehouse = Warehouse(site.spark, f"{site.path} behind", trigger_bytes=1)
+    warehouse.enriched.publish_in_order(site.warehouse.enriched.read(), file_cnt=3)
+    assert len(warehouse.enriched.read().inputFiles()) == 3
+
+    loaded = vault_job(warehouse, tables=[model.H_ORDER]).catch_up()
+    assert loaded.load_no == 1
+    assert_rows(loaded.scan(model.RECEIVED_ORDERS).select("arrival"), [(1,), (2,), (3,)])
+    assert_rows(warehouse.closed.read().select("arrival"), [(1,), (3,)])
+
+
 def test_a_load_that_fails_between_two_writes_has_written_some_tables_and_shows_none(site):
     write_inputs(site.input, enriched_orders=[typed_order(1, "12:00")])
     orders = inputs.stream(site.spark, site.input, "enriched_orders")
