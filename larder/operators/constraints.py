@@ -9,7 +9,8 @@ key with a null part is not checked.
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -39,11 +40,14 @@ class Unique:
     """No two rows may share `columns`. Counts distinct keys.
 
     If the rows are only a part of their table, `table` is the whole of it, these rows included.
+    If it is costly to tell current rows from replaced ones, `versions` may give all of them, with the columns
+    that identify a row. No key repeats as long as only versions of the same row share one.
     """
 
     name: str
     columns: tuple[str, ...]
     table: DataFrame | None = None
+    versions: tuple[DataFrame, tuple[str, ...]] | None = None
 
 
 @dataclass(frozen=True)
@@ -117,13 +121,59 @@ def check(subjects: Subjects) -> DataFrame:
 
 
 def enforce(subjects: Subjects) -> None:
-    """Raise `ConstraintViolation` if any rule is broken. Collects at most one row per rule."""
+    """Raise `ConstraintViolation` if any rule is broken. Collects at most one row per rule.
+
+    Violations are counted only if a pass that shuffles far less has found a sign of one.
+    """
+    if not _suspects(subjects).count():
+        return
     broken = check(subjects).where("violation_cnt > 0").collect()
     if broken:
         raise ConstraintViolation({row.rule: row.violation_cnt for row in broken})
 
 
+def _suspects(subjects: Subjects) -> DataFrame:
+    """At least one row if any rule is broken, and otherwise only where two keys share a 64-bit hash."""
+    conditions, claims, references, spaces = defaultdict(list), defaultdict(list), defaultdict(list), {}
+    for number, (rows, rule) in enumerate((rows, rule) for rows, rules in subjects for rule in rules):
+        if isinstance(rule, Check):
+            conditions[rows].append(f"NOT ({rule.condition})")
+            continue
+        applies = f"{not_null('', *rule.columns).condition} AS applies"
+        if isinstance(rule, Unique):
+            table, identity = rule.versions or (rows if rule.table is None else rule.table, ())
+            owner = f"xxhash64({_as_texts(identity)})" if identity else "bigint(NULL)"
+            claims[table].append(f"xxhash64({number}, {_as_texts(rule.columns)}) AS key, {owner} AS owner, {applies}")
+            continue
+        is_first = (rule.table, rule.columns) not in spaces
+        key = ", ".join(_fingerprint(spaces.setdefault((rule.table, rule.columns), number), rule.columns))
+        references[rows].append(f"{key}, false AS is_parent, {applies}")
+        if is_first:
+            references[rule.table].append(f"{key}, true AS is_parent, {applies}")
+
+    found = [rows.where(" OR ".join(own)) for rows, own in conditions.items()]
+    if claims:
+        # Keys that should be unique gain nothing from being counted before the shuffle.
+        keys = _stated(claims).repartition("key").groupBy("key")
+        is_shared = F.expr("count(*) > 1 AND (min(owner) = max(owner)) IS NOT TRUE AS is_shared")
+        found.append(keys.agg(is_shared).where("is_shared"))
+    if references:
+        keys = _stated(references).groupBy("key_1", "key_2")
+        found.append(keys.agg(F.expr("max(is_parent) AS has_parent")).where("NOT has_parent"))
+    return union_all(rows.selectExpr("true AS is_suspect") for rows in found)
+
+
+def _stated(fields: Mapping[DataFrame, Sequence[str]]) -> DataFrame:
+    """From one scan of each table, a row for each of its rows and each list of fields that `applies` to it."""
+    structs = {rows: ", ".join(f"struct({one})" for one in own) for rows, own in fields.items()}
+    stated = union_all(rows.selectExpr(f"inline(array({own}))") for rows, own in structs.items())
+    return stated.where("applies").drop("applies")
+
+
 def _fingerprint(space: int, columns: Sequence[str]) -> list[str]:
     """A key as 128 bits, which gives the keys of all tables one narrow shape to be shuffled in."""
-    values = ", ".join(f"string({column})" for column in columns)
-    return [f"xxhash64({half}, {space}, {values}) AS key_{half}" for half in (1, 2)]
+    return [f"xxhash64({half}, {space}, {_as_texts(columns)}) AS key_{half}" for half in (1, 2)]
+
+
+def _as_texts(columns: Sequence[str]) -> str:
+    return ", ".join(f"string({column})" for column in columns)

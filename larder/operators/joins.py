@@ -53,6 +53,7 @@ class KeySet:
 
     The set is measured once, on first use. `rows` is read again for every table, so it should be a
     stored table. If there are many tables, pass a `keep` that stores the distinct values.
+    If the tables go on to a join that drops other rows anyway, the set need not be `exact`.
     """
 
     def __init__(
@@ -61,11 +62,13 @@ class KeySet:
         column: str,
         max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
         keep: Callable[[DataFrame], DataFrame] | None = None,
+        exact: bool = True,
     ):
         self.column = column
         self._rows = rows
         self._max_broadcast_bytes = max_broadcast_bytes
         self._keep = keep
+        self._exact = exact
         self._restriction: Callable[[DataFrame], DataFrame] | None = None
         self._measuring = Lock()
 
@@ -74,7 +77,7 @@ class KeySet:
 
         A small set is pushed into the scan value by value, and reads only its own pages of a sorted table.
         A larger one is pushed in as its range, which a few much older keys do not widen. It is then broadcast
-        if it is under the size limit, and otherwise joined by shuffle.
+        if it is under the size limit, and otherwise joined by shuffle or, unless `exact`, left at its range.
         """
         with self._measuring:
             self._restriction = self._restriction or self._measure()
@@ -96,6 +99,8 @@ class KeySet:
         strays = list(takewhile(lambda text: not text.startswith(leading_digits), least))
         in_range = key.between(F.lit(least[len(strays)]).cast(kind), F.lit(greatest).cast(kind))
         may_match = _is_one_of(key, strays, kind) | in_range
+        if size > self._max_broadcast_bytes and not self._exact:
+            return lambda table: table.where(may_match)
         values = self._keep(values) if self._keep else values
         if size <= self._max_broadcast_bytes:
             return lambda table: table.where(may_match).join(F.broadcast(values), self.column, "left_semi")

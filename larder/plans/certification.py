@@ -79,11 +79,12 @@ def _enforce_rules(load: Load, written: dict[Table, DataFrame]) -> None:
     for table, rows in written.items():
         whole = merged(table) if load.before.folders_of(table) and (table.unique or not table.mutable) else None
         # In a mutable table a repeated key replaces its row. In any other it must not repeat across loads.
-        rules, unique = _rules(table, merged, None if table.mutable else whole), _unique_rules(table, whole)
-        if table.revised_at and unique:
+        rules = _rules(table, merged, None if table.mutable else whole)
+        if table.revised_at and table.unique:
+            unique = _unique_rules(table, whole, load.after.scan(table, load.keys_for(table)))
             subjects += [(rows, rules), (newest_rows(table, rows), unique)]
         else:
-            subjects.append((rows, rules + unique))
+            subjects.append((rows, rules + _unique_rules(table, whole)))
     constraints.enforce(subjects)
 
 
@@ -98,8 +99,9 @@ def _rules(table: Table, read: Callable[[Table], DataFrame], whole: DataFrame |
     ]
 
 
-def _unique_rules(table: Table, whole: DataFrame | None = None) -> list[Rule]:
-    return [Unique(f"{table.name}: unique {', '.join(columns)}", columns, whole) for columns in table.unique]
+def _unique_rules(table: Table, whole: DataFrame | None = None, revisions: DataFrame | None = None) -> list[Rule]:
+    versions = None if revisions is None else (revisions, table.key)
+    return [Unique(f"{table.name}: unique {', '.join(columns)}", columns, whole, versions) for columns in table.unique]
 
 
 def _add_statistics(load: Load, written: dict[Table, DataFrame]) -> None:

@@ -192,9 +192,12 @@ class Load(ExitStack):
         """Compute `rows` once, for repeated use until the load's `with` block ends."""
         return self.enter_context(spooled(rows, self.layer.spark))
 
-    def focus(self, rows: DataFrame, *columns: str) -> None:
-        """Declare that the load touches only the values that these key columns have in `rows`."""
-        self._focus.update({column: KeySet(rows, column, keep=self.keep) for column in columns})
+    def focus(self, rows: DataFrame, *columns: str, exact: bool = True) -> None:
+        """Declare that the load touches only the values that these key columns have in `rows`.
+
+        Unless the focus is `exact`, stored rows are never shuffled just to leave the others out.
+        """
+        self._focus.update({column: KeySet(rows, column, keep=self.keep, exact=exact) for column in columns})
 
     def rewind(self, state: Snapshot, tables: Sequence[Table]) -> bool:
         """Go on from an earlier state of these tables, before writing any. Refuses if its files are no longer kept."""

@@ -36,6 +36,15 @@ def assert_rows(frame, expected):
 
 def rows_scanned(spark, action, folder):
     """How many rows the tasks of `action` read from files, according to an event log written to `folder`."""
+    return sum(task["Input Metrics"]["Records Read"] for task in _task_metrics(spark, action, folder))
+
+
+def bytes_shuffled(spark, action, folder):
+    """How many bytes the tasks of `action` wrote to shuffles, according to an event log written to `folder`."""
+    return sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in _task_metrics(spark, action, folder))
+
+
+def _task_metrics(spark, action, folder):
     jvm, context = spark._jvm, spark.sparkContext._jsc.sc()
     settings = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
     log = jvm.org.apache.spark.scheduler.EventLoggingListener(
@@ -51,7 +60,7 @@ def rows_scanned(spark, action, folder):
         context.removeSparkListener(log)
         log.stop()
     events = map(json.loads, (folder / "events").read_text().splitlines())
-    return sum(event["Task Metrics"]["Input Metrics"]["Records Read"] for event in events if "Task Metrics" in event)
+    return [event["Task Metrics"] for event in events if "Task Metrics" in event]
 
 
 def _in_order(rows):
