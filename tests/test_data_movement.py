@@ -5,6 +5,7 @@ import pytest
 from larder.operators import constraints
 from larder.operators.constraints import ConstraintViolation, Unique
 from larder.operators.joins import KeySet
+from larder.sources import inputs
 from tests.builders import frame
 from tests.comparing import assert_rows, bytes_shuffled
 
@@ -29,3 +30,10 @@ def test_only_current_versions_of_different_rows_break_a_unique_key(spark):
 def test_a_large_key_set_that_need_not_be_exact_is_left_at_its_range(spark):
     keys = KeySet(spark.range(1000, 1600, 2), "id", max_broadcast_bytes=1, exact=False)
     assert_rows(keys.restrict(spark.range(2000)), [(key,) for key in range(1000, 1599)])
+
+
+def test_only_rows_that_leave_cores_idle_are_spread(spark):
+    cores = spark.sparkContext.defaultParallelism
+    even = spark.range(0, 100 * cores, 1, cores)
+    assert inputs.spread(even) is even
+    assert inputs.spread(even.where("id < 100")).selectExpr("spark_partition_id()").distinct().count() == cores
