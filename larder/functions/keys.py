@@ -2,37 +2,62 @@
 
 Keys are functions of the business key. A link or satellite therefore needs no join to find its
 hub key, and a retried task writes the same keys as the attempt it replaces.
+
+Random hex digits hardly compress in a shuffle, so keys travel packed: as their 16 bytes.
 """
 
 from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_UUID = r"^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}\z"
+_UUID_BYTES = 16
+_DASH_POSITIONS = (9, 14, 19, 24)
+# Makes any other key longer than a packed UUID.
+_PADDING = " " * (_UUID_BYTES + 1)
+
 
-def hash_key(namespace: str, *parts: Column | str) -> Column:
+def hash_key(namespace: str, *parts: Column | str, packed: bool = False) -> Column:
     """The MD5 of the namespace and the text parts, joined by `|`. Null if any part is null.
 
     Only the last part may itself contain `|`.
     """
     separated = [piece for part in parts for piece in (F.lit("|"), part)]
-    return _with_dashes(F.md5(F.concat(F.lit(namespace), *separated)))
+    digits = F.md5(F.concat(F.lit(namespace), *separated))
+    return F.unhex(digits) if packed else _with_dashes(digits)
 
 
-def ordered_key(namespace: str, number: Column | str) -> Column:
+def ordered_key(namespace: str, number: Column | str, packed: bool = False) -> Column:
     """A key that starts with the 64-bit `number`, so that close numbers get close keys.
 
     Where ids grow over time, a batch then covers a narrow key range, and Parquet statistics let a
     merge skip the old part of a table.
     """
     suffix = hashlib.sha256(namespace.encode()).hexdigest()[:16]
-    return _with_dashes(F.concat(F.lpad(F.lower(F.hex(number)), 16, "0"), F.lit(suffix)))
+    digits = F.concat(F.lpad(F.lower(F.hex(number)), 16, "0"), F.lit(suffix))
+    return F.unhex(digits) if packed else _with_dashes(digits)
+
+
+def with_packed(rows: DataFrame, *keys: str) -> DataFrame:
+    """Pack the given key columns. A key that is not a UUID in lower case stays as distinct as it was."""
+    packed = f"if(`%s` RLIKE r'{_UUID}', unhex(replace(`%s`, '-')), binary('{_PADDING}' || `%s`))"
+    return rows.withColumns({name: F.expr(packed.replace("%s", name)) for name in keys})
+
+
+def with_unpacked(rows: DataFrame, *keys: str) -> DataFrame:
+    """Give packed key columns their text again."""
+    uuid = "lower(hex(`%s`))"
+    for position in _DASH_POSITIONS:
+        uuid = f"overlay({uuid}, '-', {position}, 0)"
+    text = f"if(length(`%s`) = {_UUID_BYTES}, {uuid}, string(substr(`%s`, {len(_PADDING) + 1})))"
+    return rows.withColumns({name: F.expr(text.replace("%s", name)) for name in keys})
 
 
 def _with_dashes(hex_digits: Column) -> Column:
     text, dash = hex_digits, F.lit("-")
-    for position in (9, 14, 19, 24):
+    for position in _DASH_POSITIONS:
         text = F.overlay(text, dash, position, 0)
     return text

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.functions.json_values import with_object
+from larder.functions.keys import with_unpacked
 from larder.functions.times import instant, seconds
 from larder.operators.joins import KeySet, lookup
 from larder.operators.merge import changed_rows, latest
@@ -99,8 +100,8 @@ def recount(load: Load, vault: Snapshot, requests: DataFrame, marts: Sequence[Ta
     clears it. The vault may already have moved past the instants.
     """
     known_at = "known_at" if "known_at" in requests.columns else "as_of AS known_at"
-    requests = requests.selectExpr("user_id", "as_of", known_at).distinct()
-    requests = load.keep(with_hub_keys(load, vault, requests, [H_USER]).drop("user_id"))
+    requests = load.keep(requests.selectExpr("user_id", "as_of", known_at).distinct())
+    requests = with_unpacked(with_hub_keys(load, vault, requests, [H_USER]).drop("user_id"), H_USER.pk)
     first_known, *final = requests.agg(F.min("known_at"), F.max("as_of"), F.max("known_at")).first()
     if first_known is None:
         return

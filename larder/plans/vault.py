@@ -15,11 +15,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions.json_values import encode
-from larder.functions.keys import hash_key, ordered_key
+from larder.functions.keys import hash_key, ordered_key, with_packed, with_unpacked
 from larder.functions.times import to_text
 from larder.operators.intervals import is_open, timeline
 from larder.operators.joins import KeySet, lookup
 from larder.operators.merge import absent_rows, latest, revised_rows, version_changes
+from larder.operators.picking import ROW_NO, numbered, picked
 from larder.plans import by_user
 from larder.plans.certification import COLUMN_STATISTICS, certify
 from larder.plans.decoding import as_topic_messages, is_order, order_as_json
@@ -84,7 +85,11 @@ def usable(messages: DataFrame) -> DataFrame:
 
 def loaded_orders(messages: DataFrame) -> DataFrame:
     """One flat row per order and batch: its last usable message in that batch."""
-    flat = usable(messages).selectExpr(
+    return latest(_flat_orders(messages), ["order_id", "load_dt"], "arrival")
+
+
+def _flat_orders(messages: DataFrame) -> DataFrame:
+    return usable(messages).selectExpr(
         "object_id AS order_id",
         "batch_ts AS load_dt",
         "arrival",
@@ -99,13 +104,12 @@ def loaded_orders(messages: DataFrame) -> DataFrame:
         "payload.order_items AS items",
         "payload.statuses",
     )
-    return latest(flat, ["order_id", "load_dt"], "arrival")
 
 
-def hub_key(hub: Hub) -> Column:
+def hub_key(hub: Hub, packed: bool = False) -> Column:
     """The hub's surrogate key, from a column that holds its business key."""
     make_key = ordered_key if hub is H_ORDER else hash_key
-    return make_key(hub.name, hub.business_key)
+    return make_key(hub.name, hub.business_key, packed=packed)
 
 
 def own_key(table: VaultTable) -> Column:
@@ -116,14 +120,21 @@ def own_key(table: VaultTable) -> Column:
 
 
 def with_hub_keys(load: Load, vault: Snapshot, rows: DataFrame, hubs: Sequence[Hub]) -> DataFrame:
-    """Add the hubs' keys for the business keys in `rows`. Only inherited ones have to be looked up."""
+    """Add the hubs' packed keys for the business keys in stored `rows`. Only inherited ones have to be looked up.
+
+    Of numbered rows only the business keys go through the lookups, and the rest through a single join.
+    """
+    computed = {hub.pk: hub_key(hub, packed=True) for hub in hubs}
     if not vault.progress.get(HAS_INHERITED_KEYS):
-        return rows.withColumns({hub.pk: hub_key(hub) for hub in hubs})
-    keyed = rows = load.keep(rows)
+        return rows.withColumns(computed)
+    is_numbered = ROW_NO in rows.columns
+    keyed = rows.select(ROW_NO, *(hub.business_key for hub in hubs)) if is_numbered else rows
     for hub in hubs:
-        known = KeySet(rows, hub.business_key).restrict(vault.read(hub).select(hub.business_key, hub.pk))
-        keyed = lookup(keyed, known, [hub.business_key], "left").withColumn(hub.pk, F.coalesce(hub.pk, hub_key(hub)))
-    return keyed
+        known = KeySet(rows, hub.business_key, exact=False).restrict(vault.read(hub).select(hub.business_key, hub.pk))
+        keyed = lookup(keyed, with_packed(known, hub.pk), [hub.business_key], "left")
+    if is_numbered:
+        keyed = rows.join(keyed.select(ROW_NO, *computed), ROW_NO).drop(ROW_NO)
+    return load.keep(keyed).withColumns({pk: F.coalesce(pk, key) for pk, key in computed.items()})
 
 
 def with_hubs(*tables: VaultTable) -> list[VaultTable]:
@@ -150,23 +161,27 @@ def load_orders(
 ) -> None:
     """Merge typed messages, none older than the vault's last load, into `tables` and certify them."""
     about_items = [table for table in tables if any(hub in _ITEM_HUBS for hub in (table, *table.parents))]
+    hubs = [table for table in with_hubs(*tables) if isinstance(table, Hub)]
     # The columns that the chosen tables need. No others are shuffled or kept.
-    needed = {"arrival", "item_no", "load_dt", *(name for table in tables for name in table.columns)}
-    lists = {name for name, wanted in (("items", about_items), ("statuses", S_ORDER_STATUS in tables)) if wanted}
+    needed = {"order_id", "arrival", "load_dt", *(name for table in (*tables, *hubs) for name in table.columns)}
+    needed |= {name for name, wanted in (("items", about_items), ("statuses", S_ORDER_STATUS in tables)) if wanted}
 
-    def prepare(rows: DataFrame, hubs: Sequence[Hub], columns: set[str]) -> DataFrame:
-        rows = with_hub_keys(load, load.before, rows, hubs)
-        rows = load.keep(rows.select(*(name for name in rows.columns if name in columns)))
-        load.focus(rows, *(hub.pk for hub in hubs))
+    def prepare(rows: DataFrame, named: Sequence[Hub]) -> DataFrame:
+        own = {hub.pk: hub for hub in named if hub in hubs}
+        rows = with_hub_keys(load, load.before, rows, list(own.values()))
+        load.focus(with_unpacked(rows, *own), *own, exact=False)
         return rows
 
-    orders = prepare(loaded_orders(messages), _ORDER_HUBS, needed | lists)
-    newest_load = orders.agg(F.max("load_dt")).first()[0]
+    sent = _flat_orders(messages)
+    sent = load.keep(numbered(sent.select(*(name for name in sent.columns if name in needed))))
+    newest_load = sent.agg(F.max("load_dt")).first()[0]
     if newest_load is None:
         return
     load.progress[LOADED_UNTIL] = newest_load.isoformat()
     load.progress.pop(OPEN_BATCHES, None)
-    items = prepare(_items(orders), _ITEM_HUBS, needed) if about_items else None
+    arrivals = sent.selectExpr("order_id", "load_dt", "zeroifnull(arrival) AS arrival", ROW_NO)
+    orders = prepare(picked(sent, latest(arrivals, ["order_id", "load_dt"], "arrival"), load.keep), _ORDER_HUBS)
+    items = prepare(_items(orders), _ITEM_HUBS) if about_items else None
 
     def merge(table: VaultTable) -> None:
         load.append(table, _changes(table, load.stored(table), items if table in about_items else orders, load_src))
@@ -219,33 +234,39 @@ def _items(orders: DataFrame) -> DataFrame:
 
 
 def _changes(table: VaultTable, stored: DataFrame, source: DataFrame, load_src: str) -> DataFrame:
+    hub_keys = [hub.pk for hub in table.parents]
+    stored = with_packed(stored, *hub_keys)
+    # New rows get these only after their last shuffle.
+    stamps = {table.pk: own_key(table), "load_src": F.lit(load_src)}
     if not table.mutable:
-        return _first_sightings(table, stored, source, load_src)
-    source = source.withColumn("load_src", F.lit(load_src))
-    if table is S_ORDER_STATUS:
-        return _status_changes(stored, source)
-    return _version_changes(table, stored, source)
+        changes = _first_sightings(table, stored, source)
+    elif table is S_ORDER_STATUS:
+        changes = _status_changes(stored.drop(*stamps), source)
+    else:
+        changes = _version_changes(table, stored, source)
+        stamps = {name: F.coalesce(name, value) for name, value in stamps.items()}
+    return with_unpacked(changes, *hub_keys).withColumns(stamps)
 
 
-def _first_sightings(table: VaultTable, stored: DataFrame, source: DataFrame, load_src: str) -> DataFrame:
+def _first_sightings(table: VaultTable, stored: DataFrame, source: DataFrame) -> DataFrame:
     # With text only in the key, picking each key's first row is a hash aggregation and needs no sort.
     key = table.natural_key
     times = [name for name, kind in table.columns.items() if kind == TIME]
-    added = absent_rows(stored, source.select(*key, *times), key, first_by="load_dt")
-    return added.withColumns({table.pk: own_key(table), "load_src": F.lit(load_src)})
+    return absent_rows(stored, source.select(*key, *times), key, first_by="load_dt")
 
 
 def _version_changes(table: Satellite, stored: DataFrame, source: DataFrame) -> DataFrame:
     # Where one batch gives a key several values, the last message wins, and in it the last item.
     recency = [name for name in ("arrival", "item_no") if name in source.columns]
-    values = source.selectExpr(table.hub.pk, *table.attributes, "load_src", "load_dt AS start_dt", *recency)
-    incoming = latest(values, table.natural_key, *recency).withColumn(table.pk, own_key(table))
+    values = source.selectExpr(table.hub.pk, *table.attributes, "load_dt AS start_dt", *recency)
+    # An order is down to one message per batch already.
+    incoming = values if table.hub is H_ORDER else latest(values, table.natural_key, *recency)
+    incoming = incoming.withColumns(dict.fromkeys((table.pk, "load_src"), F.lit(None).cast("string")))
     return version_changes(stored, incoming, [table.hub.pk], table.attributes)
 
 
 def _status_changes(stored: DataFrame, orders: DataFrame) -> DataFrame:
-    table = S_ORDER_STATUS
-    intervals = timeline(orders.select(H_ORDER.pk, "load_dt", "load_src", "statuses"), "statuses")
+    intervals = timeline(orders.select(H_ORDER.pk, "load_dt", "statuses"), "statuses")
     # A status dated one second past the open end would give its predecessor the same key.
-    incoming = intervals.where(F.isnull("next_dt") | ~is_open()).withColumn(table.pk, own_key(table))
-    return revised_rows(stored, incoming, table.key, tracked=["status", "start_dt"], loaded_at="load_dt")
+    incoming = intervals.where(F.isnull("next_dt") | ~is_open())
+    return revised_rows(stored, incoming, S_ORDER_STATUS.key, tracked=["status", "start_dt"], loaded_at="load_dt")

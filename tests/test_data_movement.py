@@ -1,12 +1,17 @@
 """How much data the loads shuffle and write. All orders, names and texts are made up for these tests."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from larder.functions.keys import with_packed, with_unpacked
 from larder.operators import constraints
 from larder.operators.constraints import ConstraintViolation, Unique
 from larder.operators.joins import KeySet
+from larder.plans import model, vault
+from larder.plans.warehouse import Warehouse
+from larder.schemas import ENRICHED_ORDER
 from larder.sources import inputs
-from tests.builders import frame
+from tests.builders import frame, typed_order
 from tests.comparing import assert_rows, bytes_shuffled
 
 
@@ -37,3 +42,35 @@ def test_only_rows_that_leave_cores_idle_are_spread(spark):
     even = spark.range(0, 100 * cores, 1, cores)
     assert inputs.spread(even) is even
     assert inputs.spread(even.where("id < 100")).selectExpr("spark_partition_id()").distinct().count() == cores
+
+
+def long_text(number):
+    """SQL for 2,048 characters that differ with the column `number` and hardly compress."""
+    return f"array_join(transform(sequence(1, 16), part -> sha2(concat({number}, '-', part), 512)), '')"
+
+
+def many_orders(spark, count, **fields):
+    """Closed orders of three products, each by a user of its own. `fields` is SQL for other parts of the payload."""
+    template = frame(spark, ENRICHED_ORDER, [typed_order(0, "12:00", products=("p1", "p2", "p3"))])
+    payload = F.col("payload").withField("user.id", F.expr("concat('u', arrival)"))
+    for name, value in fields.items():
+        payload = payload.withField(name, F.expr(value))
+    messages = template.withColumn("arrival", F.expr(f"explode(sequence(1L, {count}L))"))
+    return messages.withColumns({"object_id": F.col("arrival"), "payload": payload})
+
+
+def test_any_key_survives_packing(spark):
+    uuid = "00ff10ab-0000-4c1d-9e2f-0123456789ab"
+    others = [uuid.upper(), uuid.replace("-", ""), f"{uuid}\n", "sixteen letters!", "", " ", "ключ"]
+    packed = with_packed(frame(spark, "key string, text string", [(key, key) for key in (uuid, *others, None)]), "key")
+    assert_rows(packed.where("length(key) <= 16").select("text"), [(uuid,)])
+    assert_rows(with_unpacked(packed, "key"), [(key, key) for key in (uuid, *others, None)])
+
+
+def test_the_vault_does_not_shuffle_whole_messages(spark, tmp_path):
+    items = f"array(struct('p1' AS id, {long_text('arrival')} AS name, 'Soup' AS category))"
+    orders = many_orders(spark, 1000, order_items=items)
+    with Warehouse(spark, str(tmp_path)).vault.begin() as load:
+        tables = vault.with_hubs(model.L_ORDER_PRODUCT)
+        assert bytes_shuffled(spark, lambda: vault.load_orders(load, orders, tables), tmp_path) < 500 * 1000
+        assert load.after.read(model.L_ORDER_PRODUCT).count() == 1000
