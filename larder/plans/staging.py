@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 
 from larder.functions.json_values import is_same_value
 from larder.functions.times import instant
-from larder.operators.merge import absent_rows
+from larder.operators.joins import KeySet
+from larder.operators.merge import absent_rows, latest
 from larder.operators.ordering import Ordered
+from larder.operators.picking import ROW_NO, numbered, picked
 from larder.plans.certification import COLUMN_STATISTICS, certify
 from larder.plans.decoding import as_topic_messages, decode, is_order, order_as_json
 from larder.plans.documents import Documents, DocumentStore
@@ -96,19 +98,29 @@ def upsert_orders(load: Load, orders: DataFrame) -> None:
 
     An order is rewritten only if that message differs from the stored one. Batches may come in any
     order: a message that is older than one seen before is ignored.
+
+    If `orders` is stored and numbered, only the messages of orders that were staged before are shuffled.
     """
-    load.focus(orders, "object_id")
+    is_numbered = ROW_NO in orders.columns
+
+    def messages_of(chosen: DataFrame) -> DataFrame:
+        return picked(orders, chosen, load.keep) if is_numbered else orders.join(chosen, "arrival", "left_semi")
+
+    load.focus(orders, "object_id", exact=False)
     seen = load.stored(LAST_ARRIVALS).withColumnRenamed("arrival", "_seen")
-    newest = orders.groupBy("object_id").agg(F.max("arrival").alias("arrival"))
-    load.append(LAST_ARRIVALS, newest.join(seen, "object_id", "left").where("_seen IS NULL OR arrival > _seen"))
-
-    # The winners are picked on two narrow columns; whole messages only pass through a join by arrival.
-    winners = orders.join(load.written(LAST_ARRIVALS), "arrival", "left_semi")
-    stored = load.stored(ORDER_EVENTS).selectExpr("object_id", "sent_dttm AS _sent", "message AS _message")
-    # Nearly every change comes with a new sender time, which spares comparing the JSON.
-    is_equal = F.equal_null("sent_dttm", "_sent") & is_same_value(F.col("message"), F.col("_message"))
-    changed = winners.join(stored, "object_id", "left").where(~is_equal.eqNullSafe(True))
-    load.append(ORDER_EVENTS, changed.withColumn(IS_NEW, F.isnull("_message")))
+    newest = latest(orders.select("object_id", "arrival", *([ROW_NO] if is_numbered else [])), ["object_id"], "arrival")
+    winners = load.keep(newest.join(seen, "object_id", "left").where("_seen IS NULL OR arrival > _seen"))
+
+    changed = messages_of(winners.where("_seen IS NULL")).withColumn(IS_NEW, F.lit(True))
+    if load.before.folders_of(ORDER_EVENTS):
+        known = winners.where("_seen IS NOT NULL")
+        stored = load.before.read(ORDER_EVENTS, KeySet(known, "object_id", exact=False))
+        stored = stored.selectExpr("object_id", "sent_dttm AS _sent", "message AS _message")
+        # Nearly every change comes with a new sender time, which spares comparing the JSON.
+        is_equal = F.equal_null("sent_dttm", "_sent") & is_same_value(F.col("message"), F.col("_message"))
+        updated = messages_of(known).join(stored, "object_id", "left").where(~is_equal.eqNullSafe(True))
+        changed = changed.unionByName(updated.withColumn(IS_NEW, F.isnull("_message")).drop("_sent", "_message"))
+    load.append_all({LAST_ARRIVALS: winners, ORDER_EVENTS: changed})
     certify(load, [ORDER_EVENTS])
 
 
@@ -165,4 +177,4 @@ def _note_batch_time(load: Load, messages: DataFrame, delay: timedelta = timedel
 
 
 def _with_message(judged: DataFrame) -> DataFrame:
-    return without_accepted_bodies(with_enriched_json(judged))
+    return numbered(without_accepted_bodies(with_enriched_json(judged)))

@@ -7,7 +7,8 @@ from larder.functions.keys import with_packed, with_unpacked
 from larder.operators import constraints
 from larder.operators.constraints import ConstraintViolation, Unique
 from larder.operators.joins import KeySet
-from larder.plans import model, vault
+from larder.operators.picking import numbered
+from larder.plans import model, staging, vault
 from larder.plans.warehouse import Warehouse
 from larder.schemas import ENRICHED_ORDER
 from larder.sources import inputs
@@ -74,3 +75,11 @@ def test_the_vault_does_not_shuffle_whole_messages(spark, tmp_path):
         tables = vault.with_hubs(model.L_ORDER_PRODUCT)
         assert bytes_shuffled(spark, lambda: vault.load_orders(load, orders, tables), tmp_path) < 500 * 1000
         assert load.after.read(model.L_ORDER_PRODUCT).count() == 1000
+
+
+def test_staging_does_not_shuffle_the_messages_of_new_orders(spark, tmp_path, eager_skew_handling):
+    columns = {"object_id": F.expr("arrival % 400"), "message": F.expr(long_text("arrival"))}
+    with Warehouse(spark, str(tmp_path)).staging.begin() as load:
+        orders = load.keep(numbered(many_orders(spark, 1000).withColumns(columns).repartition(3)))
+        assert bytes_shuffled(spark, lambda: staging.upsert_orders(load, orders), tmp_path) < 200 * 1000
+        assert_rows(load.after.read(model.ORDER_EVENTS).select("arrival"), [(last,) for last in range(601, 1001)])
