@@ -9,10 +9,13 @@ from larder.operators.constraints import ConstraintViolation, Unique
 from larder.operators.joins import KeySet
 from larder.operators.picking import numbered
 from larder.plans import model, staging, vault
+from larder.plans.documents import Documents
+from larder.plans.enrichment import look_up_orders
 from larder.plans.warehouse import Warehouse
-from larder.schemas import ENRICHED_ORDER
+from larder.schemas import ENRICHED_ORDER, INPUT_TABLES
 from larder.sources import inputs
-from tests.builders import frame, typed_order
+from larder.sources.files import stored
+from tests.builders import RESTAURANTS, USERS, frame, typed_order
 from tests.comparing import assert_rows, bytes_shuffled
 
 
@@ -83,3 +86,15 @@ def test_staging_does_not_shuffle_the_messages_of_new_orders(spark, tmp_path, ea
         orders = load.keep(numbered(many_orders(spark, 1000).withColumns(columns).repartition(3)))
         assert bytes_shuffled(spark, lambda: staging.upsert_orders(load, orders), tmp_path) < 200 * 1000
         assert_rows(load.after.read(model.ORDER_EVENTS).select("arrival"), [(last,) for last in range(601, 1001)])
+
+
+def test_item_names_stay_out_of_the_lookups(spark, tmp_path, eager_skew_handling):
+    items = f"transform(array('p3', 'p9', 'p1', 'p3'), id -> struct(id AS id, {long_text('arrival')} AS name))"
+    orders = stored(many_orders(spark, 1000, order_items=items), "orders")
+    users = frame(spark, INPUT_TABLES["user_docs"], USERS)
+    found = look_up_orders(orders, Documents(users, frame(spark, INPUT_TABLES["restaurant_docs"], RESTAURANTS)))
+    assert bytes_shuffled(spark, found.collect, tmp_path) < 500 * 1000
+    assert_rows(
+        found.where("arrival IN (2, 3)").select("user_name", "user_found", "categories", "unknown_item_cnt"),
+        [(name, bool(name), ["Drink", None, "Soup", "Drink"], 1) for name in ("Bo", None)],
+    )
