@@ -43,9 +43,13 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
 
 def without_keys(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
     """The `rows` whose key is not among those of `others`, which are measured and, if they are few, broadcast."""
-    keys = others.select(*key)
-    is_small = (keys.selectExpr(_total_bytes(key)).first()[0] or 0) <= MAX_BROADCAST_BYTES
-    return rows.join(F.broadcast(keys) if is_small else keys, list(key), "left_anti")
+    return rows.join(broadcast_if_small(others.select(*key)), list(key), "left_anti")
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Measure stored `rows`, and mark them for broadcast if they are under the size limit."""
+    is_small = (rows.selectExpr(_total_bytes(rows.columns)).first()[0] or 0) <= MAX_BROADCAST_BYTES
+    return F.broadcast(rows) if is_small else rows
 
 
 class KeySet:

@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions.json_values import encode
+from larder.functions.keys import with_packed, with_unpacked
 from larder.functions.times import EPOCH, instant
-from larder.operators.joins import lookup, union_all
+from larder.operators.joins import broadcast_if_small, lookup, union_all
 from larder.operators.merge import earliest, insert_absent, merge_versions
 from larder.plans import by_user
 from larder.plans.certification import certify
@@ -67,7 +68,7 @@ def adopt(load: Load, stored: Mapping[VaultTable, DataFrame]) -> None:
     judged: dict[VaultTable, DataFrame] = {}
 
     def admit(table: VaultTable) -> None:
-        judged[table] = load.keep(_judged(load, table, stored[table]))
+        judged[table] = _judged(load, table, stored[table])
         admitted = judged[table].where("reason IS NULL")
         # Inherited statuses have no load time, and count as always known.
         load.append(table, admitted.withColumn("load_dt", instant(EPOCH)) if table.revised_at else admitted)
@@ -92,13 +93,25 @@ def adopt(load: Load, stored: Mapping[VaultTable, DataFrame]) -> None:
 
 
 def _judged(load: Load, table: VaultTable, rows: DataFrame) -> DataFrame:
-    """The rows with the `reason` to refuse each, if any, and for a duplicate the winner's key in `kept_pk`."""
+    """The rows with the `reason` to refuse each, if any, and for a duplicate the winner's key in `kept_pk`.
+
+    Only keys are shuffled to find the flawed ones. As long as those are few, the rows themselves are not.
+    """
     if isinstance(table, Satellite):
         unique, rank = [table.hub.pk, "end_dt"], instant(EPOCH) - F.col("start_dt")
     else:
         unique, rank = table.natural_key, F.col("load_dt")
-    winners = rows.groupBy(*unique).agg(F.min(F.struct(rank, table.pk))[table.pk].alias("kept_pk"))
+    hub_keys = [hub.pk for hub in table.parents]
+    winner = F.min(F.struct(rank, table.pk))[table.pk]
+    findings = (F.when(F.count("*") > 1, winner).alias("kept_pk"), winner.isNull().alias("_is_orphan"))
+    keys = with_packed(rows, *hub_keys).groupBy(*unique).agg(*findings)
     for hub in table.parents:
-        winners = lookup(winners, load.written(hub), [hub.pk], "left_semi")
-    reason = F.when(F.isnull("kept_pk"), "orphan").when(F.col("kept_pk") != F.col(table.pk), "duplicate")
-    return lookup(rows, winners, unique, "left").withColumn("reason", reason)
+        admitted = with_packed(load.written(hub), hub.pk).selectExpr(hub.pk, "true AS _in_hub")
+        keys = lookup(keys, admitted, [hub.pk], "left")
+        keys = keys.withColumn("_is_orphan", F.expr("_is_orphan OR _in_hub IS NULL")).drop("_in_hub")
+    flawed = load.keep(with_unpacked(keys.where("_is_orphan OR kept_pk IS NOT NULL"), *hub_keys))
+
+    is_orphan = F.expr(" OR ".join(["_is_orphan IS TRUE", *(f"{name} IS NULL" for name in unique)]))
+    reason = F.when(is_orphan, "orphan").when(F.col("kept_pk") != F.col(table.pk), "duplicate")
+    marked = lookup(rows, broadcast_if_small(flawed), unique, "left")
+    return marked.withColumns({"reason": reason, "kept_pk": F.when(~is_orphan, F.col("kept_pk"))})

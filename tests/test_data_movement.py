@@ -11,6 +11,7 @@ from larder.operators.picking import numbered
 from larder.plans import model, staging, vault
 from larder.plans.documents import Documents
 from larder.plans.enrichment import look_up_orders
+from larder.plans.inherited import adopt
 from larder.plans.warehouse import Warehouse
 from larder.schemas import ENRICHED_ORDER, INPUT_TABLES
 from larder.sources import inputs
@@ -98,3 +99,17 @@ def test_item_names_stay_out_of_the_lookups(spark, tmp_path, eager_skew_handling
         found.where("arrival IN (2, 3)").select("user_name", "user_found", "categories", "unknown_item_cnt"),
         [(name, bool(name), ["Drink", None, "Soup", "Drink"], 1) for name in ("Bo", None)],
     )
+
+
+def test_adoption_shuffles_keys_and_not_attributes(spark, tmp_path, eager_skew_handling):
+    time = "TIMESTAMP_NTZ '2024-01-01 00:00:00'"
+    products = spark.range(998).selectExpr("concat('key', id)", "concat('p', id)", time, "'legacy'")
+    names = spark.range(1000).selectExpr(
+        "concat('name', id)", "concat('key', id % 999)", long_text("id"), "'legacy'", time, time
+    )
+    tables = {model.H_PRODUCT: products, model.S_PRODUCT_NAMES: names}
+    tables = {table: rows.toDF(*table.columns) for table, rows in tables.items()}
+    with Warehouse(spark, str(tmp_path)).vault.begin() as load:
+        assert bytes_shuffled(spark, lambda: adopt(load, tables), tmp_path) < 1000 * 1000
+        refused = load.after.read(model.UNADOPTED_ROWS).select("row_pk", "reason", "kept_pk")
+        assert_rows(refused, [("name998", "orphan", None), ("name999", "duplicate", "name0")])
