@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.functions.json_values import with_object
-from larder.functions.keys import with_unpacked
+from larder.functions.keys import with_packed, with_unpacked
 from larder.functions.times import instant, seconds
 from larder.operators.joins import KeySet, lookup
 from larder.operators.merge import changed_rows, latest
@@ -29,6 +29,7 @@ from larder.plans.model import (
     H_ORDER,
     H_PRODUCT,
     H_USER,
+    HUBS,
     L_ORDER_PRODUCT,
     L_ORDER_USER,
     L_PRODUCT_CATEGORY,
@@ -42,7 +43,7 @@ from larder.plans.model import (
     USER_PURCHASES,
     VaultTable,
 )
-from larder.plans.vault import with_hub_keys, with_hubs
+from larder.plans.vault import HAS_INHERITED_KEYS, with_hub_keys, with_hubs
 from larder.schemas import CLOSED, ORDER_TYPE
 from larder.session import run_together
 from larder.sources.layer import Load, Snapshot, Table
@@ -101,18 +102,19 @@ def recount(load: Load, vault: Snapshot, requests: DataFrame, marts: Sequence[Ta
     """
     known_at = "known_at" if "known_at" in requests.columns else "as_of AS known_at"
     requests = load.keep(requests.selectExpr("user_id", "as_of", known_at).distinct())
-    requests = with_unpacked(with_hub_keys(load, vault, requests, [H_USER]).drop("user_id"), H_USER.pk)
+    requests = with_hub_keys(load, vault, requests, [H_USER]).drop("user_id")
     first_known, *final = requests.agg(F.min("known_at"), F.max("as_of"), F.max("known_at")).first()
     if first_known is None:
         return
-    users = KeySet(requests, H_USER.pk)
-    counted = _at_last_request(_closed_spans(vault.read(USER_CLOSINGS, users)), requests, *final)
-    purchases = load.keep(_purchases(counted, vault.read(USER_PURCHASES, users)))
-    products = KeySet(purchases, H_PRODUCT.pk)
-    load.focus(requests.withColumnRenamed(H_USER.pk, "user_id"), "user_id")
+    user_keys = with_unpacked(requests, H_USER.pk)
+    users = KeySet(user_keys, H_USER.pk, exact=False)
+    counted = _at_last_request(_closed_spans(_read_packed(vault, USER_CLOSINGS, users)), requests, *final)
+    purchases = load.keep(_purchases(counted, _read_packed(vault, USER_PURCHASES, users)))
+    products = KeySet(with_unpacked(purchases, H_PRODUCT.pk), H_PRODUCT.pk, exact=False)
+    load.focus(user_keys.withColumnRenamed(H_USER.pk, "user_id"), "user_id", exact=False)
 
     def upsert(mart: Table) -> None:
-        counters = _counters(mart, vault, purchases, first_known, products)
+        counters = _counters(mart, vault, purchases, first_known, final[1], products)
         load.append(mart, changed_rows(load.stored(mart), counters, mart.key, mart.values))
 
     run_together(load.layer.spark, [partial(upsert, mart) for mart in marts])
@@ -128,11 +130,12 @@ def rebuild(
 ) -> None:
     """Replace the marts by a count of all users from the links and satellites, clearing stale counters and names."""
     known_at = known_at or as_of
-    spans = _closed_spans(by_user.closings(vault)).withColumns({"as_of": instant(as_of), "known_at": instant(known_at)})
-    purchases = _purchases(spans.where(_IN_SPAN), vault.read(L_ORDER_PRODUCT))
+    closings = with_packed(by_user.closings(vault), H_USER.pk, H_ORDER.pk)
+    spans = _closed_spans(closings).withColumns({"as_of": instant(as_of), "known_at": instant(known_at)})
+    purchases = _purchases(spans.where(_IN_SPAN), _read_packed(vault, L_ORDER_PRODUCT))
     if len(marts) > 1:
         purchases = load.keep(purchases)
-    writes = [partial(load.replace, mart, _counters(mart, vault, purchases, known_at)) for mart in marts]
+    writes = [partial(load.replace, mart, _counters(mart, vault, purchases, known_at, known_at)) for mart in marts]
     run_together(load.layer.spark, writes)
     certify(load, marts)
 
@@ -164,6 +167,10 @@ def drift(stored: DataFrame, recounted: DataFrame) -> DataFrame:
     )
 
 
+def _read_packed(vault: Snapshot, table: Table, needed: KeySet | None = None) -> DataFrame:
+    return with_packed(vault.read(table, needed), *(hub.pk for hub in HUBS if hub.pk in table.columns))
+
+
 def _closed_spans(closings: DataFrame) -> DataFrame:
     """Per user and order, the closed intervals, each known from `known_from` until its `revised_dt`, if any."""
     revisions = Window.partitionBy(H_USER.pk, *S_ORDER_STATUS.key).orderBy("load_dt")
@@ -206,35 +213,45 @@ def _purchases(counted: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def _counters(
-    mart: Table, vault: Snapshot, purchases: DataFrame, since: datetime | None, products: KeySet | None = None
+    mart: Table,
+    vault: Snapshot,
+    purchases: DataFrame,
+    since: datetime | None,
+    until: datetime | None,
+    products: KeySet | None = None,
 ) -> DataFrame:
-    """The mart's rows from purchases whose `known_at` is `since` or later; each counter's last one wins."""
-    if mart is USER_CATEGORY_COUNTERS:
-        return _category_counters(purchases, vault.read(L_PRODUCT_CATEGORY, products), vault.read(H_CATEGORY))
-    # A name holds right up to its successor, through the second that their intervals leave out.
-    names = vault.read(S_PRODUCT_NAMES, products).withColumn("replaced_dt", F.col("end_dt") + seconds(1))
-    return _product_counters(purchases, names.where(F.col("replaced_dt") > instant(since)))
+    """The mart's rows from packed purchases known from `since` through `until`; each counter's last one wins."""
+    count = _category_counters if mart is USER_CATEGORY_COUNTERS else _product_counters
+    return with_unpacked(count(vault, purchases, since, until, products).toDF(*mart.columns), *mart.key)
 
 
-def _product_counters(purchases: DataFrame, names: DataFrame) -> DataFrame:
+def _product_counters(
+    vault: Snapshot, purchases: DataFrame, since: datetime | None, until: datetime | None, products: KeySet | None
+) -> DataFrame:
     key = [H_USER.pk, H_PRODUCT.pk]
-    counts = latest(purchases.groupBy(*key, "known_at").agg(F.count("*").alias("order_cnt")), key, "known_at")
+    counts = purchases.groupBy(*key, "known_at").agg(F.count("*").alias("order_cnt"))
+    if since != until:
+        counts = latest(counts, key, "known_at")
+    # A name holds right up to its successor, through the second that their intervals leave out.
+    names = _read_packed(vault, S_PRODUCT_NAMES, products).withColumn("replaced_dt", F.col("end_dt") + seconds(1))
+    names = names.where(F.col("replaced_dt") > instant(since))
     named = lookup(counts, names, [H_PRODUCT.pk]).where("start_dt <= known_at AND known_at < replaced_dt")
-    # Inherited versions may overlap. The one that starts last counts, and then the one that ends last.
-    counters = latest(named, key, "start_dt", "end_dt")
-    return counters.select(*key, "productname", "order_cnt").toDF(*USER_PRODUCT_COUNTERS.columns)
+    if vault.progress.get(HAS_INHERITED_KEYS):
+        # Inherited versions may overlap. The one that starts last counts, and then the one that ends last.
+        named = latest(named, key, "start_dt", "end_dt")
+    return named.select(*key, "productname", "order_cnt")
 
 
-def _category_counters(purchases: DataFrame, filed_under: DataFrame, categories: DataFrame) -> DataFrame:
+def _category_counters(
+    vault: Snapshot, purchases: DataFrame, since: datetime | None, until: datetime | None, products: KeySet | None
+) -> DataFrame:
     key = [H_USER.pk, H_CATEGORY.pk]
     counts = (
-        lookup(purchases, filed_under, [H_PRODUCT.pk])
+        lookup(purchases, _read_packed(vault, L_PRODUCT_CATEGORY, products), [H_PRODUCT.pk])
         .where("load_dt <= known_at")
         .groupBy(*key, "known_at")
         .agg(F.count_distinct(H_ORDER.pk).alias("order_cnt"))
     )
-    return (
-        lookup(latest(counts, key, "known_at"), categories, [H_CATEGORY.pk])
-        .select(*key, "category_name", "order_cnt")
-        .toDF(*USER_CATEGORY_COUNTERS.columns)
-    )
+    if since != until:
+        counts = latest(counts, key, "known_at")
+    return lookup(counts, _read_packed(vault, H_CATEGORY), [H_CATEGORY.pk]).select(*key, "category_name", "order_cnt")

@@ -8,7 +8,7 @@ from larder.operators import constraints
 from larder.operators.constraints import ConstraintViolation, Unique
 from larder.operators.joins import KeySet
 from larder.operators.picking import numbered
-from larder.plans import model, staging, vault
+from larder.plans import marts, model, staging, vault
 from larder.plans.documents import Documents
 from larder.plans.enrichment import look_up_orders
 from larder.plans.inherited import adopt
@@ -16,7 +16,7 @@ from larder.plans.warehouse import Warehouse
 from larder.schemas import ENRICHED_ORDER, INPUT_TABLES
 from larder.sources import inputs
 from larder.sources.files import stored
-from tests.builders import RESTAURANTS, USERS, frame, typed_order
+from tests.builders import RESTAURANTS, USERS, at, frame, typed_order
 from tests.comparing import assert_rows, bytes_shuffled
 
 
@@ -113,3 +113,15 @@ def test_adoption_shuffles_keys_and_not_attributes(spark, tmp_path, eager_skew_h
         assert bytes_shuffled(spark, lambda: adopt(load, tables), tmp_path) < 1000 * 1000
         refused = load.after.read(model.UNADOPTED_ROWS).select("row_pk", "reason", "kept_pk")
         assert_rows(refused, [("name998", "orphan", None), ("name999", "duplicate", "name0")])
+
+
+def test_counting_shuffles_few_bytes_per_purchase(spark, tmp_path, eager_skew_handling):
+    item = "struct(string((arrival * 7 + i * 31) % 997) AS id, 'Tea' AS name, 'Drink' AS category)"
+    items = f"transform(sequence(0, 9), i -> {item})"
+    warehouse, mart = Warehouse(spark, str(tmp_path)), model.USER_PRODUCT_COUNTERS
+    with warehouse.vault.begin() as load:
+        vault.load_orders(load, many_orders(spark, 2000, order_items=items), marts.counted_from(mart))
+        loaded = load.commit()
+    with warehouse.marts.begin() as load:
+        assert bytes_shuffled(spark, lambda: marts.rebuild(load, loaded, at("12:00"), [mart]), tmp_path) < 160 * 20_000
+        assert_rows(load.after.read(mart).groupBy("product_name", "order_cnt").count(), [("Tea", 1, 20_000)])
