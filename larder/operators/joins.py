@@ -33,11 +33,11 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
 
     Adaptive execution splits a hot partition only when both sides come straight from a shuffle and
     nothing downstream relies on the join's partitioning. That fails as soon as `table` is an
-    aggregate on the same key, or the result is grouped by it. Joining on the key's hash as well
-    gives the join a partitioning of its own, so the split always applies. Spark still broadcasts a
+    aggregate on the same key, or the result is grouped by it. Joining on one bit of the key's hash as
+    well gives the join a partitioning of its own, so the split always applies. Spark still broadcasts a
     `table` that it measures to be small.
     """
-    rows, table = (side.withColumn("_key_hash", F.xxhash64(*on)) for side in (rows, table))
+    rows, table = (side.withColumn("_key_hash", F.xxhash64(*on).bitwiseAND(1)) for side in (rows, table))
     return rows.join(table, [*on, "_key_hash"], how).drop("_key_hash")
 
 

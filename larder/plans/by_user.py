@@ -1,13 +1,14 @@
 """The links and statuses of each user's orders, kept a second time in tables that are sorted by user.
 
 The vault's own tables are sorted by order, and one user's orders lie all over them. With these tables a
-recount reads only the pages of the users that it is asked about.
+recount reads only the pages of the users that it is asked about. Their rows are made with packed keys.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from larder.functions.keys import with_packed
 from larder.operators.joins import KeySet
 from larder.plans.model import (
     H_ORDER,
@@ -25,7 +26,7 @@ from larder.sources.layer import IS_NEW, LOAD_NO, Load, Snapshot
 
 def purchases(vault: Snapshot, orders: KeySet | None = None, since_load: int = 0) -> DataFrame:
     """The rows of `user_purchases`: every user, order and product, from the time when both links were known."""
-    products = _with_owners(vault, vault.scan(L_ORDER_PRODUCT, orders), orders, since_load)
+    products = _with_owners(vault, with_packed(vault.scan(L_ORDER_PRODUCT, orders), H_PRODUCT.pk), orders, since_load)
     return products.selectExpr(H_USER.pk, H_ORDER.pk, H_PRODUCT.pk, "greatest(load_dt, linked_dt) AS load_dt")
 
 
@@ -44,7 +45,8 @@ def extend(load: Load) -> None:
 
 
 def _with_owners(vault: Snapshot, rows: DataFrame, orders: KeySet | None, since_load: int) -> DataFrame:
-    owners = vault.scan(L_ORDER_USER, orders).selectExpr(
+    owners = with_packed(vault.scan(L_ORDER_USER, orders), *L_ORDER_USER.key).selectExpr(
         H_ORDER.pk, H_USER.pk, "load_dt AS linked_dt", f"{LOAD_NO} AS linked_in"
     )
-    return rows.join(owners, H_ORDER.pk).where(f"greatest({LOAD_NO}, linked_in) >= {since_load}")
+    owned = with_packed(rows, H_ORDER.pk).join(owners, H_ORDER.pk)
+    return owned.where(f"greatest({LOAD_NO}, linked_in) >= {since_load}")

@@ -130,8 +130,7 @@ def rebuild(
 ) -> None:
     """Replace the marts by a count of all users from the links and satellites, clearing stale counters and names."""
     known_at = known_at or as_of
-    closings = with_packed(by_user.closings(vault), H_USER.pk, H_ORDER.pk)
-    spans = _closed_spans(closings).withColumns({"as_of": instant(as_of), "known_at": instant(known_at)})
+    spans = _closed_spans(by_user.closings(vault)).withColumns({"as_of": instant(as_of), "known_at": instant(known_at)})
     purchases = _purchases(spans.where(_IN_SPAN), _read_packed(vault, L_ORDER_PRODUCT))
     if len(marts) > 1:
         purchases = load.keep(purchases)
@@ -142,11 +141,12 @@ def rebuild(
 
 def with_business_ids(vault: Snapshot, counters: DataFrame) -> DataFrame:
     """Mart rows with user and product ids in place of hub keys. A category is known by its name."""
-    for hub in (H_USER, H_PRODUCT):
-        if hub.business_key in counters.columns:
-            keyed = counters.withColumnRenamed(hub.business_key, hub.pk)
-            ids = vault.read(hub).select(hub.pk, hub.business_key)
-            counters = lookup(keyed, ids, [hub.pk]).select(*counters.columns)
+    hubs = [hub for hub in (H_USER, H_PRODUCT) if hub.business_key in counters.columns]
+    counters = with_packed(counters, *(hub.business_key for hub in hubs))
+    for hub in hubs:
+        keyed = counters.withColumnRenamed(hub.business_key, hub.pk)
+        ids = _read_packed(vault, hub).select(hub.pk, hub.business_key)
+        counters = lookup(keyed, ids, [hub.pk]).select(*counters.columns)
     return counters.drop("category_id")
 
 
@@ -159,12 +159,14 @@ def drift(stored: DataFrame, recounted: DataFrame) -> DataFrame:
         WHEN stored_cnt != recount_cnt THEN 'count'
         WHEN stored_name != recount_name THEN 'name'
     END AS drift"""
-    return (
+    stored, recounted = with_packed(stored, *key), with_packed(recounted, *key)
+    differences = (
         stored.selectExpr(*key, "order_cnt AS stored_cnt", "product_name AS stored_name")
         .join(recounted.selectExpr(*key, "order_cnt AS recount_cnt", "product_name AS recount_name"), key, "full")
         .selectExpr(*key, kind, "stored_cnt", "recount_cnt", "stored_name", "recount_name")
         .where("drift IS NOT NULL")
     )
+    return with_unpacked(differences, *key)
 
 
 def _read_packed(vault: Snapshot, table: Table, needed: KeySet | None = None) -> DataFrame:

@@ -19,6 +19,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from larder.functions.keys import with_unpacked
 from larder.operators.joins import KeySet, without_keys
 from larder.operators.merge import ACTION, INSERTED, OPENED, latest
 from larder.session import configure, run_together
@@ -223,7 +224,7 @@ class Load(ExitStack):
         return self.after.scan(table, folders=added)
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        """Add new rows and, to a mutable table, changed ones, as marked by a merge's `action`."""
+        """Add new rows and, to a mutable table, changed ones, as marked by a merge's `action`. Keys may be packed."""
         self.replace(table, rows, folders=())
 
     def append_all(self, changes: Mapping[Table, DataFrame]) -> None:
@@ -259,13 +260,14 @@ class Load(ExitStack):
         return next((self._focus[column] for column in table.key if column in self._focus), None)
 
     def _laid_out(self, table: Table, rows: DataFrame) -> DataFrame:
-        given = rows.columns
+        given = dict(rows.dtypes)
+        packed = [name for name in table.key if given.get(name) == "binary" and table.columns[name] == "string"]
         bookkeeping = {
             LOAD_NO: f"{self.load_no}L",
             IS_NEW: f"{ACTION} IN ('{INSERTED}', '{OPENED}')" if ACTION in given else "true",
         }
         rows = rows.selectExpr(
-            *(f"CAST({name} AS {kind}) AS {name}" for name, kind in table.columns.items()),
+            *(name if name in packed else f"CAST({name} AS {kind}) AS {name}" for name, kind in table.columns.items()),
             *(name if name in given else f"{value} AS {name}" for name, value in bookkeeping.items()),
             *([] if table.partitioned_by else ["'all' AS part"]),
         )
@@ -275,7 +277,7 @@ class Load(ExitStack):
         elif table.clustered:
             rows = rows.repartitionByRange(*table.key)
         # Sorted files have narrow key ranges per page, which later loads use to skip them.
-        return rows.sortWithinPartitions(table.partitioned_by or "part", *table.key)
+        return with_unpacked(rows, *packed).sortWithinPartitions(table.partitioned_by or "part", *table.key)
 
     def _write(self, parent: str, rows: DataFrame, partitioned_by: str | None = None) -> dict[str, int]:
         """Write a folder for each partition or value of `part`, and so none without rows. Returns their sizes."""

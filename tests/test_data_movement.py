@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from larder.functions.keys import with_packed, with_unpacked
 from larder.operators import constraints
 from larder.operators.constraints import ConstraintViolation, Unique
-from larder.operators.joins import KeySet
+from larder.operators.joins import KeySet, lookup
 from larder.operators.picking import numbered
 from larder.plans import marts, model, staging, vault
 from larder.plans.documents import Documents
@@ -125,3 +125,12 @@ def test_counting_shuffles_few_bytes_per_purchase(spark, tmp_path, eager_skew_ha
     with warehouse.marts.begin() as load:
         assert bytes_shuffled(spark, lambda: marts.rebuild(load, loaded, at("12:00"), [mart]), tmp_path) < 160 * 20_000
         assert_rows(load.after.read(mart).groupBy("product_name", "order_cnt").count(), [("Tea", 1, 20_000)])
+
+
+def test_a_lookup_shuffles_little_more_than_a_plain_join(spark, tmp_path_factory, eager_skew_handling):
+    rows, table = spark.range(0, 50_000, 1, 2), spark.range(0, 50_000, 2, 2)
+    plain, split = (
+        bytes_shuffled(spark, joined.count, tmp_path_factory.mktemp("events"))
+        for joined in (rows.join(table, "id"), lookup(rows, table, ["id"]))
+    )
+    assert split < 1.5 * plain
