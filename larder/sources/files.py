@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from larder.session import work_folder
 
+# Most of a warehouse is hex digits and JSON, which Snappy leaves at about twice the size.
+COMPRESSION = "zstd"
+
 
 class Folder:
     """A folder on the local disk, HDFS or an object store. Names are relative to it, or full paths."""
@@ -83,14 +86,14 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
 
 
 @contextmanager
-def spooled(rows: DataFrame, reader: SparkSession | None = None) -> Iterator[DataFrame]:
+def spooled(rows: DataFrame, reader: SparkSession | None = None, compression: str | None = None) -> Iterator[DataFrame]:
     """Hold `rows` as a Parquet table in a new work folder for the length of a block, then remove that folder.
 
     Unlike a cache, the table survives the loss of executors, and each use reads only its own columns.
     """
     spark = reader or rows.sparkSession
     folder = Folder(spark, work_folder(spark, "spool"))
-    rows.write.parquet(folder.path, mode="errorifexists")
+    rows.write.parquet(folder.path, mode="errorifexists", compression=compression)
     try:
         yield spark.read.schema(rows.schema).parquet(folder.path)
     finally:

@@ -23,7 +23,7 @@ from larder.functions.keys import with_unpacked
 from larder.operators.joins import KeySet, without_keys
 from larder.operators.merge import ACTION, INSERTED, OPENED, latest
 from larder.session import configure, run_together
-from larder.sources.files import Folder, spooled
+from larder.sources.files import COMPRESSION, Folder, spooled
 
 # Stored with every row: the load that wrote it, and whether its key was new to the table.
 LOAD_NO = "_load_no"
@@ -191,7 +191,7 @@ class Load(ExitStack):
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """Compute `rows` once, for repeated use until the load's `with` block ends."""
-        return self.enter_context(spooled(rows, self.layer.spark))
+        return self.enter_context(spooled(rows, self.layer.spark, COMPRESSION))
 
     def focus(self, rows: DataFrame, *columns: str, exact: bool = True) -> None:
         """Declare that the load touches only the values that these key columns have in `rows`.
@@ -284,7 +284,8 @@ class Load(ExitStack):
         # Spark recognises partitions only if every level of their path has the form name=value.
         level = "load=" if partitioned_by else ""
         root, attempt = self.layer.folder, f"{parent}/{level}{self.load_no:08d}-{uuid.uuid4().hex}"
-        rows.write.options(**_PAGE_SETTINGS).parquet(root / attempt, partitionBy=partitioned_by or "part")
+        writer = rows.write.options(**_PAGE_SETTINGS, compression=COMPRESSION)
+        writer.parquet(root / attempt, partitionBy=partitioned_by or "part")
         return {f"{attempt}/{part}": root.size(f"{attempt}/{part}") for part in root.subfolders(attempt)}
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from larder.schemas import MESSAGE
 from larder.session import configure
-from larder.sources.files import Folder
+from larder.sources.files import COMPRESSION, Folder
 from larder.sources.inputs import stream_files
 
 
@@ -60,13 +60,13 @@ class FolderTopic:
     def publish(self, messages: DataFrame) -> None:
         """Publish `messages` as one batch."""
         hidden = self._hidden_folder()
-        messages.write.parquet(hidden)
+        messages.write.parquet(hidden, compression=COMPRESSION)
         self.deliver(hidden)
 
     def publish_in_order(self, messages: DataFrame, file_cnt: int) -> None:
         """Publish `messages` in so many files, such that a stream takes them in the order of their arrival."""
         hidden = self._hidden_folder()
-        messages.repartitionByRange(file_cnt, "arrival").write.parquet(hidden)
+        messages.repartitionByRange(file_cnt, "arrival").write.parquet(hidden, compression=COMPRESSION)
         self._folder.date_files_by_name(hidden)
         self.deliver(hidden)
 

@@ -16,6 +16,7 @@ from larder.plans.warehouse import Warehouse
 from larder.schemas import ENRICHED_ORDER, INPUT_TABLES
 from larder.sources import inputs
 from larder.sources.files import stored
+from larder.sources.layer import Layer, Table
 from tests.builders import RESTAURANTS, USERS, at, frame, typed_order
 from tests.comparing import assert_rows, bytes_shuffled
 
@@ -134,3 +135,10 @@ def test_a_lookup_shuffles_little_more_than_a_plain_join(spark, tmp_path_factory
         for joined in (rows.join(table, "id"), lookup(rows, table, ["id"]))
     )
     assert split < 1.5 * plain
+
+
+def test_stored_keys_take_little_more_than_their_own_bytes(spark, tmp_path):
+    table = Table("keys", {"code": "string"}, key=("code",))
+    with Layer(spark, str(tmp_path), [table]).begin() as load:
+        load.append(table, spark.range(0, 20_000, 1, 1).selectExpr("md5(string(id)) AS code"))
+        assert sum(load.after.folders_of(table).values()) < 20 * 20_000
